@@ -13,7 +13,7 @@ class Config:
     posts: str
     enriched: str
     enriched_format: str = "csv"
-    reports: str | None = None
+    reports: str = "reports"
     ingested: str | None = None
     lexicon: str | None = None
     selections: str | None = None

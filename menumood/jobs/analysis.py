@@ -40,24 +40,20 @@ def run_analysis(
     log.info("Analysing %(rows)d rows from %(first)s to %(last)s", size)
     log.log(logging.WARNING if nulls else logging.INFO, "Nulls per column: %s", nulls or "none")
 
-    correlations, anova, model = findings.evidence(cells)
     daily = daily_metrics(cells).drop("records")
     types = comparison.merge_moments(cells, ["restaurant_type"])
     months = seasonality.month_means(cells, ["restaurant_type"], "sum(n)")
     details = {
         "daily_trend": daily,
-        "daily_units": seasonality.daily_units_summary(daily),
         "type_ranking": comparison.type_unit_ranking(types),
         "month_by_type": seasonality.month_pivot(months, ["restaurant_type"]),
         "best_months": seasonality.best_month_per_type(months),
-        "correlations": correlations,
-        "anova": anova,
-        "unit_model": model,
+        **findings.gather_evidence(cells)._asdict(),
     }
     stored = write_results(spark, output, details, optional=["unit_model"])
 
-    evidence = stored["correlations"], stored["anova"], stored["unit_model"]
-    conclusions = {"report": findings.report(*evidence), "verdicts": findings.verdicts(*evidence)}
+    evidence = findings.Evidence(*(stored[name] for name in findings.Evidence._fields))
+    conclusions = {"report": findings.report(evidence), "verdicts": findings.verdicts(evidence)}
     stored |= write_results(spark, output, conclusions)
     log.info("Verdicts: %s", stored["verdicts"].first().asDict())
     return stored

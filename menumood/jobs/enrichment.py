@@ -5,13 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from menumood.config import Config
-from menumood.jobs.ingestion import ingest
+from menumood.jobs.ingestion import ingest_inputs
 from menumood.operators.enrichment import enrich
-from menumood.schemas import POST_FIELDS, SALE_FIELDS
 from menumood.sources.enriched import read_enriched, write_enriched
 from menumood.sources.lexicon import read_lexicon
-from menumood.sources.raw_csv import accepted
-from menumood.workspace import new_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -24,14 +21,8 @@ def run_enrichment(spark: SparkSession, config: Config) -> DataFrame:
     The table is touched only after both inputs have been read, so a missing input leaves the
     earlier one in place. Returns the stored table.
     """
-    ingested = config.ingested or new_folder(spark, "ingested")
-    sales, posts = side_by_side(
-        spark,
-        lambda: ingest(spark, config.sales, SALE_FIELDS, f"{ingested}/sales"),
-        lambda: ingest(spark, config.posts, POST_FIELDS, f"{ingested}/posts"),
-    )
-    lexicon = read_lexicon(spark, config.lexicon)
-    enriched = enrich(accepted(sales).drop("file_name"), accepted(posts), lexicon)
+    sales, posts = ingest_inputs(spark, config)
+    enriched = enrich(sales, posts, read_lexicon(spark, config.lexicon))
     counts = write_enriched(enriched, config.enriched, config.enriched_format)
 
     stored = read_enriched(spark, config.enriched, config.enriched_format)

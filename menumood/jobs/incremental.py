@@ -9,11 +9,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from menumood.config import Config
 from menumood.functions.dates import month_start
+from menumood.jobs.ingestion import ingest_inputs
 from menumood.operators.cleaning import clean_sales, dated_rows
 from menumood.operators.enrichment import attach_sentiment, daily_totals
 from menumood.operators.grouping import summarize, sums
 from menumood.operators.sentiment import daily_post_totals, score_posts, social_from_totals
+from menumood.sources.lexicon import read_lexicon
 from menumood.sources.merged import MergedTable
 
 log = logging.getLogger(__name__)
@@ -82,3 +85,10 @@ def add_daily_totals(run: int, sales: DataFrame, folder: str) -> None:
         "min(first_run) AS first_run",
         "max(last_run) AS last_run",
     )
+
+
+def run_delivery(spark: SparkSession, config: Config, run: int, folder: str) -> None:
+    """Apply the configured CSV files, as delivery ``run``, to both tables under ``folder``."""
+    sales, posts = ingest_inputs(spark, config)
+    enrich_delivery(run, sales, posts, read_lexicon(spark, config.lexicon), folder)
+    add_daily_totals(run, sales, f"{folder}/daily_totals")

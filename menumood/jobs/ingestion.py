@@ -5,11 +5,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from menumood.config import Config
 from menumood.jobs.results import write_results
 from menumood.operators.cleaning import undated_rows
 from menumood.operators.quality import undated_summary
-from menumood.sources.raw_csv import Paths, read_records
-from menumood.workspace import observed
+from menumood.schemas import POST_FIELDS, SALE_FIELDS
+from menumood.sources.raw_csv import Paths, accepted, read_records
+from menumood.workspace import new_folder, observed, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,17 @@ def ingest(spark: SparkSession, paths: Paths, fields: Mapping[str, str], output:
     return spark.read.schema(sorted_out.schema).parquet(output).drop("status")
 
 
+def ingest_inputs(spark: SparkSession, config: Config) -> tuple[DataFrame, DataFrame]:
+    """``ingest`` the configured files and return the accepted sales and the accepted posts."""
+    output = config.ingested or new_folder(spark, "ingested")
+    sales, posts = side_by_side(
+        spark,
+        lambda: ingest(spark, config.sales, SALE_FIELDS, f"{output}/sales"),
+        lambda: ingest(spark, config.posts, POST_FIELDS, f"{output}/posts"),
+    )
+    return accepted(sales).drop("file_name"), accepted(posts).drop("file_name")
+
+
 def quarantine_undated(sales: DataFrame, posts: DataFrame, output: str) -> DataFrame:
     """Store the rows that enrichment drops in ``output/sales`` and ``output/posts``, unchanged.
 

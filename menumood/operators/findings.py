@@ -1,6 +1,7 @@
 """The conclusions of the batch analysis, drawn from its tests and its unit forecast."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -27,10 +28,20 @@ def type_days(enriched: DataFrame) -> DataFrame:
     )
 
 
-def evidence(cells: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """From ``type_days``, one row each: the correlations, the type ANOVA and the unit model."""
+class Evidence(NamedTuple):
+    """The four one-row tables that the conclusions rest on."""
+
+    daily_units: DataFrame
+    correlations: DataFrame
+    anova: DataFrame
+    unit_model: DataFrame
+
+
+def gather_evidence(cells: DataFrame) -> Evidence:
+    """Summarise, test and model the ``type_days``."""
     daily = daily_metrics(cells)
-    return (
+    return Evidence(
+        daily_units_summary(daily),
         sentiment_summary(sentiment_tests(daily)),
         one_way_anova(merge_moments(cells, ["restaurant_type"]), (), "restaurant_type"),
         training_models(packed_series(daily, (), "quantity_sold")),
@@ -46,11 +57,12 @@ def _section(row: DataFrame, section: str, column: str, *metrics: str) -> DataFr
     return row.selectExpr(f"'{section}' AS section", f"explode(map({pairs})) AS (metric, {column})")
 
 
-def report(correlations: DataFrame, anova: DataFrame, model: DataFrame) -> DataFrame:
+def report(evidence: Evidence) -> DataFrame:
     """One row per reported number: test results as ``value``, model output as ``estimate``.
 
     The forecast section, whose days follow the last training day, is absent without a model.
     """
+    _, correlations, anova, model = evidence
     fitted = model.where("status = 'fitted'")
     days = fitted.selectExpr("*", f"explode(sequence(1, {DEFAULT_HORIZON})) AS step").selectExpr(
         "'forecast' AS section",
@@ -66,12 +78,14 @@ def report(correlations: DataFrame, anova: DataFrame, model: DataFrame) -> DataF
     ).selectExpr("section", "metric", "date", "value", "estimate")
 
 
-def verdicts(correlations: DataFrame, anova: DataFrame, model: DataFrame) -> DataFrame:
+def verdicts(evidence: Evidence) -> DataFrame:
     """One row: whether sentiment relates to units, whether types differ, and where demand heads."""
+    daily_units, correlations, anova, model = evidence
     answers = _stacked(
         correlations.selectExpr("related", "related AND r_units > 0 AS sentiment_helps"),
         anova.selectExpr("significant AS types_differ", "best_level AS best_type"),
-        with_outlook(model).selectExpr("observed_mean", "forecast_mean", "trend"),
+        daily_units.selectExpr("mean_units AS observed_mean"),
+        with_outlook(model).selectExpr("forecast_mean", "trend"),
     )
     return summarize(answers, (), *(f"max({name}) AS {name}" for name in answers.columns))
 

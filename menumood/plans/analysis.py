@@ -17,7 +17,7 @@ def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sentiment relates to sales, whether types differ, and where demand is heading."""
     cells = checkpoint(findings.type_days(Dataset(spark, data_dir).enriched()))
-    return findings.verdicts(*findings.evidence(cells))
+    return findings.verdicts(findings.gather_evidence(cells))
 
 
 def restaurant_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:

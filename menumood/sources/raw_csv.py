@@ -162,8 +162,11 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
         .selectExpr(_FILE_NAME, "monotonically_increasing_id() AS line", "value")
     )
     first = f"min_by(value, line) FILTER (WHERE value NOT IN ('', {_CARRIAGE_RETURN}))"
+    names = with_empty_files(spark.read.format("binaryFile").load(folder).selectExpr(_FILE_NAME), folder)
     return summarize(
-        with_empty_files(lines, folder), ["file_name"], f"coalesce({first}, '') AS content"
+        lines.unionByName(names, allowMissingColumns=True),
+        ["file_name"],
+        f"coalesce({first}, '') AS content",
     )
 
 

@@ -15,6 +15,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_selections(spark: SparkSession, path: str | None) -> DataFrame:
+    """The saved selections at ``path``; without a path, selection 0, which matches everything."""
+    fields = TABLES["dashboard_filters"]
+    if path:
+        return spark.read.schema(ddl(fields)).parquet(path)
+    return spark.createDataFrame([{"filter_id": 0}], ddl(fields))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored rows."""
     df.write.parquet(path, mode="overwrite")

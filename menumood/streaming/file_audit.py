@@ -27,6 +27,12 @@ def _record_findings(records: DataFrame) -> DataFrame:
     )
 
 
+def _stored_audit(spark: SparkSession, output: str) -> DataFrame:
+    counts = ", ".join(f"{name} bigint" for name in ("records", *_PROBLEMS))
+    schema = f"file_name string, {counts}, passed boolean, batch bigint"
+    return spark.read.schema(schema).parquet(f"{output}/audit")
+
+
 def start_file_audit(
     spark: SparkSession,
     landing: str,
@@ -53,14 +59,13 @@ def start_file_audit(
             records = ingest(batch.sparkSession, paths, SALE_FIELDS, folder)
             findings = findings.unionByName(_record_findings(records))
         audit = summarize(findings, ["file_name"], *sums("records", *_PROBLEMS))
-        if number:
-            # Empty files are found by listing the folder, so earlier batches have seen some.
-            seen = batch.sparkSession.read.schema("file_name string, batch bigint")
-            seen = seen.parquet(f"{output}/audit").where(f"batch < {number}")
-            audit = audit.join(seen, "file_name", "left_anti")
+        # Empty files are found by listing the folder, so earlier batches have seen some of them.
+        earlier = _stored_audit(batch.sparkSession, output).where(f"batch < {number}")
+        audit = audit.join(earlier, "file_name", "left_anti")
         audit = audit.selectExpr("*", f"{' + '.join(_PROBLEMS)} = 0 AS passed")
         audit.write.parquet(f"{output}/audit/batch={number}", mode="overwrite")
 
+    files.touch(spark, f"{output}/audit/_created")
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     # A file that was moved into the folder keeps its old timestamp and must still be taken.
     arrivals = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").load(landing)
@@ -69,4 +74,4 @@ def start_file_audit(
 
 def read_file_audit(spark: SparkSession, output: str) -> DataFrame:
     """The audit table that ``start_file_audit`` keeps in ``output``."""
-    return spark.read.parquet(f"{output}/audit").drop("batch")
+    return _stored_audit(spark, output).drop("batch")

@@ -14,10 +14,11 @@ from menumood.functions.dates import month_start
 from menumood.jobs.ingestion import ingest_inputs
 from menumood.operators.cleaning import clean_sales, dated_rows
 from menumood.operators.enrichment import attach_sentiment, daily_totals
-from menumood.operators.grouping import summarize, sums
+from menumood.operators.grouping import sums, totals
 from menumood.operators.sentiment import daily_post_totals, score_posts, social_from_totals
 from menumood.sources.lexicon import read_lexicon
 from menumood.sources.merged import MergedTable
+from menumood.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -41,26 +42,21 @@ def enrich_delivery(
         log.info("Run %d has already been applied", run)
         return
 
-    post_totals = MergedTable(spark, f"{folder}/post_totals", "year")
-    post_totals.merge(
-        run,
-        daily_post_totals(score_posts(posts, lexicon)).selectExpr("*", "year(date) AS year"),
-        ["date"],
-        *sums("score_total", "post_records", "num_posts"),
-    )
-    social = social_from_totals(post_totals.read())
-
     new_sales = clean_sales(sales)
-    dates = new_sales.select("date").union(dated_rows(posts).select("date"))
-    days = summarize(dates.distinct(), (), "collect_list(date) AS days").first().days
-
-    def refresh(rows: DataFrame) -> DataFrame:
-        # Ranges of days give few files per day, and the hash lets a huge day span several tasks.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        arranged = rows.repartitionByRange(tasks, "date", F.xxhash64(*rows.columns))
-        return attach_sentiment(arranged, social).withColumn("last_run", F.expr(f"{run:d}L"))
+    post_totals = write_table(
+        daily_post_totals(score_posts(posts, lexicon)), f"{folder}/post_totals/run={run:d}"
+    )
+    all_runs = spark.read.schema(post_totals.schema).parquet(f"{folder}/post_totals")
+    social = social_from_totals(totals(all_runs, ["date"], *post_totals.drop("date").columns))
 
-    enriched.rewrite(run, days, new_sales, refresh)
+    dates = new_sales.select("date").union(post_totals.select("date")).distinct()
+    days = [row.date for row in dates.collect()]
+    enriched.rewrite(
+        run,
+        days,
+        new_sales,
+        lambda rows: attach_sentiment(rows, social).withColumn("last_run", F.expr(f"{run:d}L")),
+    )
     log.info("Run %d touched %d days", run, len(days))
 
 

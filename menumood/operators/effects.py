@@ -7,23 +7,28 @@ variables once both sets of effects are taken out of each:
 1. One pass reduces the records to sums per restaurant, item and month.
 2. Restaurant effects are group means, so they are removed directly.
 3. Item effects solve a sparse linear system, by conjugate gradients over the table of
-   restaurant-item pairs. Each step is two joins and a checkpoint.
+   restaurant-item pairs. Each step is a few joins and writes its state to the shared folder.
 4. Only the 15 x 15 matrix of cross products leaves the cluster.
 """
 
 from collections.abc import Callable
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from menumood.operators.grouping import known, summarize
-from menumood.workspace import checkpoint, checkpoint_measured, side_by_side
+from menumood.operators.skew import checkpoint_sized, lookup_join
+from menumood.sources.tables import write_table
+from menumood.workspace import checkpoint, checkpoint_measured, new_folder, observed, side_by_side
 
 TERMS = ("sentiment", "has_promotion")
 TARGET = "quantity_sold"
 MAX_STEPS = 1000
 # A variable's item effects are solved when its squared residual has shrunk by this factor.
 CONVERGED = 1e-11
+# A squared residual below this share of the sum of squares is rounding noise from the start.
+NOISE = 1e-24
 # A variable is redundant when the others leave less than this share of its sum of squares.
 REDUNDANT = 1e-9
 
@@ -62,49 +67,39 @@ def _cells(enriched: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return cells, np.nan_to_num(np.block([[np.array(measured, float), monthly], [monthly.T, counts]]))
 
 
-def _with_image(items: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``image``: per item, the sum over its records of ``direction`` less restaurant means."""
-    means = summarize(
-        links.join(items.select("item", "direction"), "item"),
-        ["restaurant"],
-        _vector(lambda j: f"sum(n * direction[{j}]) / sum(n)") + " AS mean",
-    )
-    pulls = summarize(
-        links.join(means, "restaurant"),
-        ["item"],
-        _vector(lambda j: f"sum(n * mean[{j}])") + " AS pull",
-    )
-    return items.join(pulls, "item").selectExpr(
-        "* EXCEPT (pull)", "zip_with(direction, pull, (d, p) -> n * d - p) AS image"
-    )
+def _dot(a: str, b: str, divisor: str = "1") -> str:
+    return _vector(lambda j: f"sum({a}[{j}] * {b}[{j}] / {divisor})")
 
 
-def _item_effects(items: DataFrame, links: DataFrame, noise: np.ndarray) -> DataFrame:
-    """Solve for each item's ``effect`` on all variables at once, given its ``target`` sums."""
+def _moved(start: str, sizes: np.ndarray, way: str) -> str:
+    steps = _vector(lambda j: f"{float(sizes[j])!r}D")
+    return f"transform({start}, (value, j) -> value + {steps}[j] * {way}[j])"
 
-    def dot(a: str, b: str, weight: str = "1") -> str:
-        return _vector(lambda j: f"sum({a}[{j}] * {b}[{j}] / {weight})")
 
-    def moved(start: str, sizes: np.ndarray, way: str) -> str:
-        steps = _vector(lambda j: f"{float(sizes[j])!r}D")
-        return f"transform({start}, (value, j) -> value + {steps}[j] * {way}[j])"
+def _solve(
+    items: DataFrame, with_image: Callable[[DataFrame], DataFrame], noise: np.ndarray
+) -> DataFrame:
+    """Find each item's ``effect`` whose image is its ``target``, for all variables at once.
 
+    These are conjugate gradients, scaled by the items' record counts ``n``. The sums that decide
+    a step are observed while the state is written, so a step is a single Spark action.
+    """
+    folder = new_folder(items.sparkSession, "effects")
     scaled_residual = "transform(residual, value -> value / n)"
     state = items.selectExpr(
         "*", f"array_repeat(0D, {_WIDTH}) AS effect", "target AS residual"
     ).selectExpr("*", f"{scaled_residual} AS direction")
+    sums = {
+        "error": _dot("residual", "residual", "n"),
+        "overlap": _dot("residual", "image", "n"),
+        "reach": _dot("image", "image", "n"),
+        "curvature": _dot("direction", "image"),
+    }
     goal = None
-    for _ in range(MAX_STEPS):
-        state, found = checkpoint_measured(
-            _with_image(state, links),
-            f"{dot('residual', 'residual', 'n')} AS error",
-            f"{dot('residual', 'image', 'n')} AS overlap",
-            f"{dot('image', 'image', 'n')} AS reach",
-            f"{dot('direction', 'image')} AS curvature",
-        )
-        error, overlap, reach, curvature = (
-            np.array(found[name]) for name in ("error", "overlap", "reach", "curvature")
-        )
+    for number in range(MAX_STEPS):
+        state, found = observed(with_image(state), *(f"{s} AS {name}" for name, s in sums.items()))
+        state = write_table(state, f"{folder}/{number % 2}")
+        error, overlap, reach, curvature = np.array(itemgetter(*sums)(found.get))
         goal = CONVERGED * error + noise if goal is None else goal
         active = (error > goal) & (curvature > 0)
         step = np.divide(error, curvature, out=np.zeros(_WIDTH), where=active)
@@ -112,10 +107,10 @@ def _item_effects(items: DataFrame, links: DataFrame, noise: np.ndarray) -> Data
         momentum = np.divide(new_error, error, out=np.zeros(_WIDTH), where=active)
         state = state.selectExpr(
             "* EXCEPT (effect, residual, image)",
-            f"{moved('effect', step, 'direction')} AS effect",
-            f"{moved('residual', -step, 'image')} AS residual",
+            f"{_moved('effect', step, 'direction')} AS effect",
+            f"{_moved('residual', -step, 'image')} AS residual",
         ).selectExpr(
-            "* EXCEPT (direction)", f"{moved(scaled_residual, momentum, 'direction')} AS direction"
+            "* EXCEPT (direction)", f"{_moved(scaled_residual, momentum, 'direction')} AS direction"
         )
         if not (active & (new_error > goal)).any():
             return state
@@ -125,25 +120,44 @@ def _item_effects(items: DataFrame, links: DataFrame, noise: np.ndarray) -> Data
 def _explained_products(cells: DataFrame, squares: np.ndarray) -> np.ndarray:
     """The part of the variables' cross products that restaurant and item effects account for."""
     elements = [*_MEASURED, *(f"IF(month = {month}, n, 0)" for month in _MONTHS)]
-    links, restaurants = side_by_side(
+    by_restaurant = summarize(
+        cells,
+        ["restaurant"],
+        _vector(lambda j: f"sum(double({elements[j]}))") + " AS total",
+        _vector(lambda j: f"sum(double({elements[j]})) / sum(n)") + " AS mean",
+    )
+    links, (restaurants, restaurant_bytes) = side_by_side(
         cells.sparkSession,
         lambda: checkpoint(summarize(cells, ["restaurant", "item"], "sum(n) AS n")),
-        lambda: checkpoint(
-            summarize(
-                cells,
-                ["restaurant"],
-                _vector(lambda j: f"sum(double({elements[j]}))") + " AS total",
-                _vector(lambda j: f"sum(double({elements[j]})) / sum(n)") + " AS mean",
-            )
-        ),
+        lambda: checkpoint_sized(by_restaurant),
     )
-    items = summarize(
-        cells.join(restaurants, "restaurant"),
-        ["item"],
-        "sum(n) AS n",
-        _vector(lambda j: f"sum({elements[j]} - n * mean[{j}])") + " AS target",
+    items, item_bytes = checkpoint_sized(
+        summarize(
+            lookup_join(cells, restaurants, ["restaurant"], size=restaurant_bytes),
+            ["item"],
+            "sum(n) AS n",
+            _vector(lambda j: f"sum({elements[j]} - n * mean[{j}])") + " AS target",
+        )
     )
-    solved = _item_effects(checkpoint(items), links, noise=1e-24 * squares)
+
+    def with_image(state: DataFrame) -> DataFrame:
+        """Per item, add up ``direction`` less its restaurant mean over the item's records."""
+        means = summarize(
+            lookup_join(links, state.select("item", "direction"), ["item"], size=item_bytes),
+            ["restaurant"],
+            _vector(lambda j: f"sum(n * direction[{j}]) / sum(n)") + " AS mean",
+        )
+        pulls = summarize(
+            lookup_join(links, means, ["restaurant"], size=restaurant_bytes),
+            ["item"],
+            _vector(lambda j: f"sum(n * mean[{j}])") + " AS pull",
+        )
+        return state.join(pulls, "item").selectExpr(
+            "* EXCEPT (pull)", "zip_with(direction, pull, (d, p) -> n * d - p) AS image"
+        )
+
+    solved = _solve(items, with_image, NOISE * squares)
+    # The last pair of factors cancels, to first order, what the solver left unsolved.
     factors = (
         restaurants.selectExpr("total AS a", "mean AS b")
         .union(solved.select("target", "effect"))

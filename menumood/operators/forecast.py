@@ -74,7 +74,7 @@ def fit_models(
     if keys:
         # A series is small but slow to fit, so tasks must not be merged by their size in bytes.
         tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        series = series.repartition(tasks, *keys)
+        series = series.repartition(tasks)
     screened = series.selectExpr("*", f"slice(values, 1, int({days})) AS history").selectExpr(
         "*",
         f"""CASE WHEN size(history) < {MIN_DAYS} THEN 'too_short'

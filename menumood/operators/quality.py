@@ -1,7 +1,6 @@
 """Audits of the data: nulls, dropped rows, repeats, coverage and lateness."""
 
 import logging
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +19,19 @@ log = logging.getLogger(__name__)
 GRACE_DAYS = 1
 
 
-def _null_counts(df: DataFrame, columns: Iterable[str] | None = None) -> dict[str, str]:
-    """Per column, the aggregate that counts its missing values. NaN is missing too."""
-    kinds = dict(df.dtypes)
-    counts = {}
-    for name in df.columns if columns is None else columns:
-        nan = f" OR isnan({quoted(name)})" if kinds[name] in ("float", "double") else ""
-        counts[name] = f"count_if({quoted(name)} IS NULL{nan})"
-    return counts
+def _is_missing(df: DataFrame) -> dict[str, str]:
+    """Per column, the condition that its value is missing. NaN is missing too."""
+    return {
+        name: f"nanvl({quoted(name)}, NULL) IS NULL"
+        if kind in ("float", "double")
+        else f"{quoted(name)} IS NULL"
+        for name, kind in df.dtypes
+    }
 
 
-def null_cell_metrics(df: DataFrame, columns: Iterable[str] | None = None) -> list[str]:
-    """The aggregates ``records`` and ``null_cells``, to group by or to observe during a write."""
-    cells = " + ".join(_null_counts(df, columns).values())
-    return ["count(*) AS records", f"{cells} AS null_cells"]
+def nulls_in_row(df: DataFrame) -> str:
+    """The SQL expression for the number of missing values in a row of ``df``."""
+    return " + ".join(f"int({missing})" for missing in _is_missing(df).values())
 
 
 def report_nulls(records: int, null_cells: int) -> None:
@@ -46,8 +44,9 @@ def report_nulls(records: int, null_cells: int) -> None:
 
 def validate(df: DataFrame) -> DataFrame:
     """Count and log the null cells; returns one row of ``records, null_cells, passed``."""
+    counts = summarize(df, (), "count(*) AS records", f"{total(nulls_in_row(df))} AS null_cells")
     audit, found = checkpoint_measured(
-        summarize(df, (), *null_cell_metrics(df)).selectExpr("*", "null_cells = 0 AS passed"),
+        counts.selectExpr("*", "null_cells = 0 AS passed"),
         "max(records) AS records",
         "max(null_cells) AS null_cells",
     )
@@ -57,7 +56,9 @@ def validate(df: DataFrame) -> DataFrame:
 
 def null_profile(df: DataFrame) -> DataFrame:
     """The ``null_count`` of every column that has nulls."""
-    counts = ", ".join(f"{literal(name)}, {count}" for name, count in _null_counts(df).items())
+    counts = ", ".join(
+        f"{literal(name)}, count_if({missing})" for name, missing in _is_missing(df).items()
+    )
     return (
         summarize(df, (), f"map({counts}) AS counts")
         .selectExpr("explode(counts) AS (column_name, null_count)")

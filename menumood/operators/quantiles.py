@@ -53,7 +53,7 @@ def box_stats(counts: DataFrame, keys: Keys) -> DataFrame:
     placed = running_totals(counts, keys, "value", "weight")
     inside = "value BETWEEN low_fence AND high_fence"
     return summarize(
-        placed.drop("before", "n").join(_quartiles(placed, keys), list(keys)),
+        lookup_join(placed.drop("before", "n"), _quartiles(placed, keys), keys),
         keys,
         "max(n) AS n",
         *(f"max(double({name})) AS {name}" for name in QUARTILES),
@@ -117,7 +117,7 @@ def describe(df: DataFrame, keys: Keys = ()) -> DataFrame:
     )
     names = ", ".join(map(literal, numbers))
     return summarize(
-        placed.drop("before", "n").join(centres, groups),
+        lookup_join(placed.drop("before", "n"), centres, groups),
         [*keys, f"elt(position + 1, {names}) AS column_name"],
         "max(n) AS n",
         "max(mean) AS mean",

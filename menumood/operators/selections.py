@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menumood.operators.grouping import by_level, known
-from menumood.operators.skew import running_totals
+from menumood.operators.skew import lookup_join, running_totals
 from menumood.schemas import SALE_FIELDS
 
 # The columns that a selection can pin to one value, from the most to the least selective.
@@ -53,21 +53,21 @@ def match_selections(df: DataFrame, selections: DataFrame) -> DataFrame:
     }
     anywhere = "struct(-1 AS _choice, 0 AS _hash)"
     first_set = " ".join(f"WHEN {name} IS NOT NULL THEN {place}" for name, place in places.items())
+    wanted = {name: f"_wanted_{name}" for name in CHOICES}
     filed = selections.selectExpr(
         "filter_id",
-        f"struct(start_date, end_date, {', '.join(CHOICES)}) AS _wanted",
+        "start_date AS _start",
+        "end_date AS _end",
+        *(f"{name} AS {alias}" for name, alias in wanted.items()),
         f"inline(array(CASE {first_set} ELSE {anywhere} END))",
     )
-    passes = [f"(_wanted.{name} IS NULL OR _wanted.{name} = {name})" for name in CHOICES]
-    passes.append(
-        """(_wanted.start_date IS NULL OR _wanted.end_date IS NULL
-            OR date BETWEEN _wanted.start_date AND _wanted.end_date)"""
-    )
+    passes = [f"({alias} IS NULL OR {alias} = {name})" for name, alias in wanted.items()]
+    in_range = "(_start IS NULL OR _end IS NULL OR date BETWEEN _start AND _end)"
+    probes = df.selectExpr("*", f"inline(array({', '.join(places.values())}, {anywhere}))")
     return (
-        df.selectExpr("*", f"inline(array({', '.join(places.values())}, {anywhere}))")
-        .join(filed, ["_choice", "_hash"])
-        .where(" AND ".join(passes))
-        .drop("_choice", "_hash", "_wanted")
+        lookup_join(probes, filed, ["_choice", "_hash"])
+        .where(" AND ".join([in_range, *passes]))
+        .drop("_choice", "_hash", "_start", "_end", *wanted.values())
     )
 
 

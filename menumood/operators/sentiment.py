@@ -14,7 +14,7 @@ from menumood.functions.numbers import finite
 from menumood.functions.sql import is_in, literal
 from menumood.functions.text import tokens
 from menumood.operators.cleaning import dated_rows
-from menumood.operators.grouping import ranked, summarize
+from menumood.operators.grouping import known, ranked, summarize
 from menumood.schemas import require_columns
 
 NEGATION = -0.5
@@ -28,11 +28,14 @@ MAX_INLINE_TERMS = 5_000
 EXACT_SCORE = "CAST(post_sentiment AS DECIMAL(28, 18))"
 
 
-def _token_value(weight: str, boost: str, negates_1: str, negates_2: str, following: str) -> str:
-    """The value of a polar token; ``negates_k`` says whether the token k places back negates."""
-    return f"""greatest(-1D, least(1D, {weight} * coalesce({boost}, 1D)
-        * IF({negates_1} OR ({boost} IS NOT NULL AND {negates_2}), {NEGATION}D, 1D)
-        * IF({following} = '!', {EXCLAMATION}D, 1D)))"""
+def _token_value(weight: str, factor: str, negated_boost: str, following: str) -> str:
+    """The value of a polar token.
+
+    ``factor`` is the weight of an intensifier or negator just before it, and ``negated_boost``
+    says whether that is an intensifier which itself follows a negator.
+    """
+    return f"""greatest(-1D, least(1D, {weight} * coalesce({factor}, 1D)
+        * IF({negated_boost}, {NEGATION}D, 1D) * IF({following} = '!', {EXCLAMATION}D, 1D)))"""
 
 
 def _score_inline(posts: DataFrame, entries: list[Row]) -> DataFrame:
@@ -45,11 +48,11 @@ def _score_inline(posts: DataFrame, entries: list[Row]) -> DataFrame:
         pairs = ", ".join(f"{literal(term)}, {weight!r}D" for term, weight in weights.items())
         return f"map({pairs})[{token}]" if pairs else "double(NULL)"
 
+    one_back, two_back = "get(tokens, i - 1)", "get(tokens, i - 2)"
     value = _token_value(
         weight=weight_of("token", polar),
-        boost=weight_of("get(tokens, i - 1)", boosts),
-        negates_1=is_in("get(tokens, i - 1)", negators),
-        negates_2=is_in("get(tokens, i - 2)", negators),
+        factor=weight_of(one_back, boosts | negators),
+        negated_boost=f"{is_in(one_back, boosts)} AND {is_in(two_back, negators)}",
         following="get(tokens, i + 1)",
     )
     values = f"transform(tokens, (token, i) -> IF({is_in('token', polar)}, {value}, NULL))"
@@ -79,9 +82,8 @@ def _score_by_join(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
         hits = hits.join(earlier, f"term_{back}", "left")
     value = _token_value(
         weight="weight",
-        boost="IF(kind_1 = 'intensifier', weight_1, NULL)",
-        negates_1="kind_1 = 'negator'",
-        negates_2="kind_2 = 'negator'",
+        factor="IF(kind_1 IN ('intensifier', 'negator'), weight_1, NULL)",
+        negated_boost="kind_1 = 'intensifier' AND kind_2 = 'negator'",
         following="following",
     )
     scores = summarize(
@@ -98,9 +100,8 @@ def score_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """
     require_columns(posts, ["date", "post_text"])
     tokenized = dated_rows(posts).withColumn("tokens", F.expr(tokens("post_text")))
-    usable = lexicon.selectExpr("term", "kind", f"{finite('double(weight)')} AS weight").where(
-        "term IS NOT NULL AND (kind = 'negator' OR weight IS NOT NULL)"
-    )
+    weight = f"IF(kind = 'negator', {NEGATION}D, {finite('double(weight)')}) AS weight"
+    usable = known(lexicon.selectExpr("term", "kind", weight), "term", "weight")
     entries = usable.take(MAX_INLINE_TERMS + 1)
     if len(entries) <= MAX_INLINE_TERMS:
         return _score_inline(tokenized, entries)

@@ -1,6 +1,7 @@
 """Estimates from small mergeable summaries, for when exact figures cost too much."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +13,9 @@ from menumood.operators.grouping import Keys, known, summarize
 from menumood.operators.performance import top_items
 from menumood.operators.quantiles import QUARTILES
 
+# Arrow batches that a task holds before it folds them into its summary.
+BATCHES_PER_FOLD = 32
+
 
 def approx_quartiles(
     df: DataFrame, keys: Keys, measure: str, rank_error: float = 0.002
@@ -67,8 +71,8 @@ def approx_top_items(sales: DataFrame, k: int = 10, counters: int = 2000) -> Dat
 
     def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = []
-        for batch in batches:
-            rows = pa.concat_tables([*kept, pa.table(batch.columns, names=columns)])
+        while chunk := list(islice(batches, BATCHES_PER_FOLD)):
+            rows = pa.concat_tables([*kept, pa.Table.from_batches(chunk)])
             units = rows.group_by(columns[:2], use_threads=False).aggregate([(columns[2], "sum")])
             units = units.rename_columns({"quantity_sold_sum": "quantity_sold"}).select(columns)
             months = units["month_start"]

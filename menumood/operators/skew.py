@@ -6,6 +6,7 @@ Each measures its input first and takes the cheap way only if the measured size
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from menumood.functions.numbers import total
 from menumood.functions.sql import ALL_ROWS, SO_FAR, over, quoted
 from menumood.operators.grouping import Keys, summarize
 from menumood.workspace import checkpoint, checkpoint_measured
@@ -15,23 +16,34 @@ MAX_ROWS_PER_WINDOW = 1_000_000
 SALTS = 32
 
 
-def _row_bytes(df: DataFrame) -> str:
-    """An upper estimate of the size of a row of text and number columns."""
-    texts = [quoted(name) for name, kind in df.dtypes if kind in ("string", "binary")]
-    lengths = [f"coalesce(octet_length({name}), 0)" for name in texts]
-    return " + ".join([f"{24 * len(df.columns)}L", *lengths])
+def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a table of text, numbers and arrays of numbers, and bound its size in bytes."""
+    lengths = [f"{24 * len(df.columns)}L"]
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            lengths.append(f"coalesce(octet_length({quoted(name)}), 0)")
+        elif kind.startswith("array"):
+            lengths.append(f"8 * coalesce(array_size({quoted(name)}), 0)")
+    stored, size = checkpoint_measured(df, f"{total(' + '.join(lengths))} AS bytes")
+    return stored, size["bytes"]
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key; ``how`` is ``inner`` or ``left``.
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """Join many ``rows`` to a ``table`` with few rows per key; ``how`` is ``inner`` or ``left``.
 
-    A small table is broadcast, so the rows stay where they are. A large one is copied once per
-    salt, which spreads a hot key over that many tasks; adaptive execution splits them further.
+    The table's ``size`` in bytes is measured unless the caller has done so. A small table is
+    broadcast, so the rows stay where they are. A large one is copied once per salt, which spreads
+    a hot key over that many tasks; adaptive execution splits them further.
     """
-    table, size = checkpoint_measured(table, f"coalesce(sum({_row_bytes(table)}), 0) AS bytes")
-    if size["bytes"] <= MAX_BROADCAST_BYTES:
+    if size is None:
+        table, size = checkpoint_sized(table)
+    if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64(*), {SALTS})) AS _salt")
+    # Unlike a random salt, this one is the same when a lost task is run again. The partition
+    # number spreads even identical rows.
+    salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {SALTS}) AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

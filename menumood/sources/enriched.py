@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from menumood.functions.dates import strict_day
 from menumood.functions.fields import text_value, typed_value
+from menumood.functions.numbers import total
 from menumood.functions.sql import quoted
-from menumood.operators.quality import null_cell_metrics, report_nulls
+from menumood.operators.quality import nulls_in_row, report_nulls
 from menumood.schemas import ENRICHED_FIELDS, FLAGS, require_columns
 from menumood.workspace import observed
 
@@ -34,9 +35,13 @@ def write_enriched(enriched: DataFrame, path: str, file_format: str = "parquet")
     ``records`` and of ``null_cells``.
     """
     _check_format(file_format)
-    audited, audit = observed(enriched, *null_cell_metrics(enriched))
+    audited, audit = observed(
+        enriched.selectExpr("*", f"{nulls_in_row(enriched)} AS _nulls"),
+        "count(*) AS records",
+        f"{total('_nulls')} AS null_cells",
+    )
     options = _CSV_OPTIONS if file_format == "csv" else {}
-    audited.write.save(path, file_format, mode="overwrite", **options)
+    audited.drop("_nulls").write.save(path, file_format, mode="overwrite", **options)
     counts = audit.get
     report_nulls(**counts)
     return counts
@@ -48,7 +53,7 @@ def _stored_value(name: str) -> str:
     if kind in ("string", "date"):
         return text_value(field)
     if kind == "bigint":
-        return typed_value(field, kind, name in FLAGS)
+        return f"coalesce(try_cast({field} AS {kind}), {typed_value(field, kind, name in FLAGS)})"
     return f"CAST({text_value(field)} AS {kind})"
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from menumood.operators.grouping import Keys, summarize
 from menumood.sources import files
-from menumood.workspace import checkpoint_measured
+from menumood.sources.tables import write_table
+from menumood.workspace import observed
 
 _READY = "_ready-"
 
@@ -24,12 +25,13 @@ class MergedTable:
         self.spark = spark
         self.partition = partition
         self.path = f"{folder}/data"
+        self._changes = f"{folder}/changes"
         self._staged = f"{folder}/staged"
         self._runs = f"{folder}/runs"
 
     def read(self) -> DataFrame:
         """The stored rows. At least one run must have finished, even if it brought none."""
-        if files.first_match(self.spark, f"{self.path}/{self.partition}=*"):
+        if self._has_rows():
             return self.spark.read.parquet(self.path)
         return self.spark.read.parquet(self._staged).limit(0)
 
@@ -51,27 +53,34 @@ class MergedTable:
 
         Call it only for a run that the table ``needs``.
         """
+        if not files.exists(self.spark, self._runs):
+            # The first run has no stored rows to lose, so it goes straight into the table.
+            settled = settle(additions)
+            self._publish(run, settled, "static")
+            if not self._has_rows():
+                write_table(settled, self._staged)
+            return
         rows = additions
         touched = f"{self.path}/{self.partition}={{{','.join(map(str, partitions))}}}"
         if partitions and files.first_match(self.spark, touched):
             stored = self.spark.read.option("basePath", self.path).parquet(touched)
             rows = stored.unionByName(additions, allowMissingColumns=True)
-        settled = settle(rows)
-        settled.write.parquet(self._staged, mode="overwrite")
+        staged = write_table(settle(rows), self._staged)
         files.touch(self.spark, f"{self._staged}/{_READY}{run:d}")
-        self._publish(run, self.spark.read.schema(settled.schema).parquet(self._staged))
+        self._publish(run, staged)
 
     def merge(self, run: int, changes: DataFrame, keys: Keys, *aggregates: str) -> None:
         """Combine ``changes`` with the stored rows of the same keys, unless ``run`` is done."""
         if not self.needs(run):
             return
-        changes, found = checkpoint_measured(changes, f"collect_set({self.partition}) AS touched")
-
-        def combine(rows: DataFrame) -> DataFrame:
-            merged = summarize(rows, [*keys, self.partition], *aggregates)
-            return merged.hint("rebalance", self.partition)
-
-        self.rewrite(run, found["touched"], changes, combine)
+        changes, found = observed(changes, f"collect_set({self.partition}) AS touched")
+        changes.write.parquet(self._changes, mode="overwrite")
+        self.rewrite(
+            run,
+            found.get["touched"],
+            self.spark.read.schema(changes.schema).parquet(self._changes),
+            lambda rows: summarize(rows, [*keys, self.partition], *aggregates),
+        )
 
     def upsert(self, run: int, changes: DataFrame, keys: Keys) -> None:
         """Insert or replace rows by ``keys``, noting the run in ``last_run``."""
@@ -84,11 +93,14 @@ class MergedTable:
             "max(last_run) AS last_run",
         )
 
+    def _has_rows(self) -> bool:
+        return bool(files.first_match(self.spark, f"{self.path}/{self.partition}=*"))
+
     def _finished(self, run: int) -> bool:
         return files.exists(self.spark, f"{self._runs}/{run:d}")
 
-    def _publish(self, run: int, staged: DataFrame) -> None:
-        staged.write.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path, mode="overwrite", partitionBy=self.partition
-        )
+    def _publish(self, run: int, rows: DataFrame, overwrite_mode: str = "dynamic") -> None:
+        # Rebalancing gives few files per partition and still splits a huge one across tasks.
+        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")
         files.touch(self.spark, f"{self._runs}/{run:d}")

@@ -43,9 +43,9 @@ def start_upserts(
     updates: DataFrame, keys: Keys, partition: str, output: str, interval: str | None
 ) -> StreamingQuery:
     """Keep the ``MergedTable`` in ``output`` equal to a streaming aggregation over ``keys``."""
+    table = MergedTable(updates.sparkSession, output, partition)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        table = MergedTable(batch.sparkSession, output, partition)
         if table.needs(number):
             table.upsert(number, batch, keys)
         else:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from menumood.functions.dates import parse_day
 from menumood.jobs.ingestion import ingest
 from menumood.operators.grouping import summarize, sums
+from menumood.operators.quality import nulls_in_row
 from menumood.schemas import SALE_FIELDS
 from menumood.sources import files
 from menumood.sources.raw_csv import with_empty_files
@@ -17,7 +18,7 @@ _PROBLEMS = ("rejected", "undated", "null_cells")
 
 def _record_findings(records: DataFrame) -> DataFrame:
     """What each ingested sales record adds to the audit of its file."""
-    nulls = " + ".join(f"int({name} IS NULL)" for name in SALE_FIELDS)
+    nulls = nulls_in_row(records.drop("file_name", "rejected_record"))
     return records.selectExpr(
         "file_name",
         "int(rejected_record IS NULL) AS records",

@@ -75,3 +75,8 @@ def test_statistics_scan_the_sales_once_and_stay_in_the_jvm(plan_of, name):
 )
 def test_each_series_is_fitted_once(plan_of, name):
     assert plan_of(name).count("ArrowEvalPython") == 1
+
+
+def test_series_are_fitted_in_several_tasks_however_small_they_are(spark, odd_dir):
+    models = named_queries()["item_demand_outlook"](spark, odd_dir)
+    assert len({row[0] for row in models.selectExpr("spark_partition_id()", "ar1").collect()}) == 4

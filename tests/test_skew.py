@@ -46,3 +46,10 @@ def test_a_hot_key_is_joined_in_several_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert placed.name.fillna("none").value_counts().to_dict() == {"hot": 3990, "none": 9, "cold": 1}
     assert placed.task.value_counts().max() < 2000
+
+
+@pytest.mark.parametrize("name", ["filter_kpis", "learn_post_polarity", "adjusted_sales_effects"])
+def test_salted_joins_change_no_result(request, spark, small_dir, name):
+    broadcast = named_queries()[name](spark, small_dir).collect()
+    request.getfixturevalue("everything_is_large")
+    assert_same_rows(named_queries()[name](spark, small_dir).collect(), broadcast)

@@ -2,12 +2,13 @@
 
 import dataclasses
 import tomllib
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 
 @dataclasses.dataclass(frozen=True)
 class Config:
-    """The paths of one installation. Each may be anything that Spark can read or write."""
+    """The paths and file layout of one installation; ``menumood.example.toml`` explains each."""
 
     sales: str
     posts: str
@@ -17,6 +18,8 @@ class Config:
     ingested: str | None = None
     lexicon: str | None = None
     selections: str | None = None
+    date_formats: Sequence[str] = ()
+    extra_columns: Mapping[str, str] | None = None
 
     @classmethod
     def load(cls, file: str | Path) -> "Config":

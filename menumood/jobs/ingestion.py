@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from menumood.config import Config
 from menumood.jobs.results import write_results
-from menumood.operators.cleaning import undated_rows
+from menumood.operators.cleaning import undated_rows, with_iso_dates
 from menumood.operators.quality import undated_summary
 from menumood.schemas import POST_FIELDS, SALE_FIELDS
 from menumood.sources.raw_csv import Paths, accepted, read_records
@@ -41,12 +41,17 @@ def ingest(spark: SparkSession, paths: Paths, fields: Mapping[str, str], output:
 def ingest_inputs(spark: SparkSession, config: Config) -> tuple[DataFrame, DataFrame]:
     """``ingest`` the configured files and return the accepted sales and the accepted posts."""
     output = config.ingested or new_folder(spark, "ingested")
+
+    def take_in(paths: Paths, fields: Mapping[str, str], name: str) -> DataFrame:
+        records = accepted(ingest(spark, paths, fields, f"{output}/{name}"))
+        return with_iso_dates(records.drop("file_name"), config.date_formats)
+
     sales, posts = side_by_side(
         spark,
-        lambda: ingest(spark, config.sales, SALE_FIELDS, f"{output}/sales"),
-        lambda: ingest(spark, config.posts, POST_FIELDS, f"{output}/posts"),
+        lambda: take_in(config.sales, {**SALE_FIELDS, **(config.extra_columns or {})}, "sales"),
+        lambda: take_in(config.posts, POST_FIELDS, "posts"),
     )
-    return accepted(sales).drop("file_name"), accepted(posts).drop("file_name")
+    return sales, posts
 
 
 def quarantine_undated(sales: DataFrame, posts: DataFrame, output: str) -> DataFrame:

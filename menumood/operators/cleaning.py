@@ -1,9 +1,12 @@
 """Dates and revenue: the first step for every sale and post."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menumood.functions import dates
+from menumood.functions.sql import literal
 from menumood.schemas import require_columns
 
 
@@ -13,6 +16,15 @@ def parsed_day(df: DataFrame) -> str:
     return dates.day_of("date", dict(df.dtypes)["date"])
 
 
+def with_iso_dates(df: DataFrame, formats: Sequence[str]) -> DataFrame:
+    """Rewrite date texts that are in one of the Spark datetime ``formats`` as ``yyyy-MM-dd``.
+
+    This admits forms beyond the built-in ones, or overrides them, as ``d/M/yyyy`` does.
+    """
+    attempts = [f"string(try_to_date(trim(date), {literal(form)}))" for form in formats]
+    return df.withColumn("date", F.expr(f"coalesce({', '.join([*attempts, 'date'])})"))
+
+
 def with_parsed_date(df: DataFrame) -> DataFrame:
     """Replace ``date`` by its day, or by null if it names none."""
     # As a generator's output the day is parsed once, instead of again in every filter on it.

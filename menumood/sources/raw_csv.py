@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from menumood.functions.fields import typed_value
-from menumood.functions.sql import literal
+from menumood.functions.sql import literal, quoted
 from menumood.operators.grouping import summarize
 from menumood.operators.skew import lookup_join, sliced_running_totals
 from menumood.schemas import FLAGS, POST_FIELDS, SALE_FIELDS
@@ -121,10 +121,10 @@ def read_records(spark: SparkSession, paths: Paths, fields: Mapping[str, str]) -
     large = spark.read.text(paths, lineSep="\n").where(f"NOT {small}")
     if not large.isEmpty():
         records = records.unionByName(_split_file_records(large, fields))
-    values = [
-        f"{typed_value(f'get(fields, places[{position}] - 1)', kind, name in FLAGS)} AS {name}"
-        for position, (name, kind) in enumerate(fields.items())
-    ]
+    values = []
+    for position, (name, kind) in enumerate(fields.items()):
+        field = f"get(fields, places[{position}] - 1)"
+        values.append(f"{typed_value(field, kind, name in FLAGS)} AS {quoted(name)}")
     # As a generator's output the fields are cut once, instead of again in every filter.
     return records.selectExpr("*", f"explode(array({_fields('record')})) AS fields").selectExpr(
         "file_name", *values, "IF(size(fields) > width, record, NULL) AS rejected_record"

@@ -70,6 +70,18 @@ def test_a_missing_input_leaves_the_earlier_output_in_place(spark, config_file,
     assert read_enriched(spark, config.enriched, "csv").count() == 2
 
 
+def test_further_date_forms_and_columns_can_be_configured(spark, config_file, tmp_path):
+    sales = "date,till no,quantity_sold\n2/1/2024,T1,5\n2024-01-03,T2,5\n"
+    config = dataclasses.replace(
+        Config.load(config_file),
+        sales=write_files(tmp_path / "abroad", {"a.csv": sales}),
+        date_formats=["d/M/yyyy"],
+        extra_columns={"till no": "string"},
+    )
+    stored = run_enrichment(spark, config).select("date", "till no")
+    assert sorted(stored.collect()) == [(day(1), "T1"), (day(2), "T2")]
+
+
 def test_every_command_works_from_the_same_configuration(spark, config_file, tmp_path, capsys):
     for command in ("check-headers", "enrich", "analyse", "scorecards", "dashboard"):
         main([command, config_file])

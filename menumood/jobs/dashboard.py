@@ -1,19 +1,69 @@
 """The dashboard job: every panel for every saved selection, stored for a front end to show."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from menumood.jobs.results import write_results
 from menumood.operators import comparison, correlation, forecast, performance, seasonality
 from menumood.operators.enrichment import daily_metrics, daily_totals
+from menumood.operators.grouping import summarize, sums
 from menumood.operators.panels import breakdown_panels
+from menumood.operators.performance import TALLY, tally
 from menumood.operators.quantiles import describe
-from menumood.operators.selections import filter_options, for_every_selection, match_selections
+from menumood.operators.selections import (
+    MATCHED_COLUMNS,
+    filter_options,
+    for_every_selection,
+    match_selections,
+    pool_unnamed_restaurants,
+)
 from menumood.operators.series import packed_series
 from menumood.schemas import FACTORS, SALE_FIELDS, require_columns
 from menumood.sources.enriched import read_enriched
 from menumood.workspace import checkpoint, side_by_side
 
 KEYS = ("filter_id",)
+# Numeric columns that have one value in each of the cells that ``_add_up`` reduces records to.
+_CELL_NUMBERS = ("date", "has_promotion", "sentiment", "num_posts")
+
+
+class _Sums(NamedTuple):
+    """The cells of all records, and what follows from them for each selection."""
+
+    unfiltered: DataFrame
+    days: DataFrame
+    factors: DataFrame
+    levels: DataFrame
+    numeric_summary: DataFrame
+
+
+def _add_up(enriched: DataFrame, selections: DataFrame) -> _Sums:
+    """Reduce the records once to what the filters and panels tell apart, and match only that."""
+    sentiment = "max(sentiment) AS sentiment"
+    cells = checkpoint(
+        tally(
+            pool_unnamed_restaurants(enriched, selections),
+            [*MATCHED_COLUMNS, "weather_condition"],
+            sentiment,
+            "max(num_posts) AS num_posts",
+            *comparison.moment_aggregates("sales"),
+        )
+    )
+    matched = match_selections(cells, selections)
+
+    def add(*by: str) -> DataFrame:
+        return checkpoint(summarize(matched, [*KEYS, *by], *sums(*TALLY), sentiment))
+
+    moments = comparison.merge_moments(matched, [*KEYS, *FACTORS])
+    per_selection = side_by_side(
+        cells.sparkSession,
+        lambda: add("date", "restaurant_type"),
+        lambda: add(*FACTORS),
+        lambda: checkpoint(comparison.level_moments(moments, KEYS)),
+        lambda: describe(matched.select(*KEYS, *_CELL_NUMBERS, "records"), KEYS, "records"),
+    )
+    return _Sums(cells, *per_selection)
 
 
 def run_dashboard(
@@ -30,25 +80,20 @@ def run_dashboard(
     test is stored empty and leaves the other panels intact. Returns the stored tables.
     """
     enriched = read_enriched(spark, enriched_path, file_format)
-    require_columns(enriched, [*SALE_FIELDS, "sales", "sentiment"])
-    model = forecast.forecast_models(packed_series(daily_totals(enriched), (), "sales"), (), horizon)
-    matched = match_selections(enriched, selections)
-
-    def tallied(by: list[str], *also: str) -> DataFrame:
-        return checkpoint(performance.tally(matched, [*KEYS, *by], *also))
-
-    days, factors, items, numbers, options = side_by_side(
+    require_columns(enriched, [*SALE_FIELDS, "sales", "sentiment", "num_posts"])
+    records = match_selections(enriched, selections)
+    (unfiltered, days, factors, levels, cell_numbers), items, numbers, options = side_by_side(
         spark,
-        lambda: tallied(["date", "restaurant_type"], "max(sentiment) AS sentiment"),
-        lambda: tallied([*FACTORS], *comparison.moment_aggregates("sales")),
-        lambda: tallied(["menu_item_name"]),
-        lambda: describe(matched, KEYS),
+        lambda: _add_up(enriched, selections),
+        lambda: checkpoint(tally(records, [*KEYS, "menu_item_name"])),
+        lambda: describe(records.drop(*_CELL_NUMBERS), KEYS),
         lambda: filter_options(enriched),
     )
     daily = daily_metrics(days, KEYS).drop("records")
-    levels = comparison.level_moments(factors, KEYS)
     every_test = comparison.for_every_factor(levels, selections.select(*KEYS))
     sentiment_tests = correlation.sentiment_tests(for_every_selection(daily, selections), KEYS)
+    revenue = packed_series(daily_totals(unfiltered), (), "sales")
+    model = forecast.forecast_models(revenue, (), horizon)
     tables = {
         "panels": breakdown_panels(days, factors, items, KEYS),
         "kpis": performance.kpis_from_tallies(for_every_selection(items, selections), KEYS),
@@ -57,7 +102,7 @@ def run_dashboard(
         "group_stats": comparison.factor_stats(levels, KEYS),
         "daily": daily,
         "sentiment": correlation.sentiment_summary(sentiment_tests, KEYS),
-        "numeric_summary": numbers,
+        "numeric_summary": numbers.union(cell_numbers),
         "filter_options": options,
         "revenue_forecast": forecast.history_and_forecast(model, "sales"),
     }

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from menumood.functions import arima, labels
 from menumood.operators.grouping import Keys
+from menumood.workspace import task_count
 
 # The fit travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(arima)
@@ -73,8 +74,7 @@ def fit_models(
     p, d, q = order
     if keys:
         # A series is small but slow to fit, so tasks must not be merged by their size in bytes.
-        tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        series = series.repartition(tasks)
+        series = series.repartition(task_count(series.sparkSession))
     screened = series.selectExpr("*", f"slice(values, 1, int({days})) AS history").selectExpr(
         "*",
         f"""CASE WHEN size(history) < {MIN_DAYS} THEN 'too_short'

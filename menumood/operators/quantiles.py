@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, DecimalType, NumericType
 
 from menumood.functions.sql import literal, quoted
 from menumood.operators.grouping import Keys, by_level, known, summarize, totals
-from menumood.operators.skew import lookup_join, running_totals
+from menumood.operators.skew import checkpoint_counted, lookup_join, running_totals
 from menumood.schemas import FACTORS
 
 QUARTILES = {"q1": 1, "median": 2, "q3": 3}
@@ -26,14 +26,15 @@ def value_counts(df: DataFrame, keys: Keys, measure: str) -> DataFrame:
     return summarize(rows, [*keys, f"{measure} AS value"], "count(*) AS weight")
 
 
-def _quartiles(placed: DataFrame, keys: Keys, *also: str) -> DataFrame:
-    """Quartiles and fences of value counts with running totals, interpolated at ``p * (n - 1)``.
+def _quartiles(counts: DataFrame, keys: Keys, *also: str, rows: int | None = None) -> DataFrame:
+    """Quartiles and fences per group of value counts, interpolated at position ``p * (n - 1)``.
 
     Positions are counted in quarters and decimals are narrowed to leave room for the fractions,
     so the arithmetic is exact for integers and decimals.
     """
-    kind = placed.schema["value"].dataType
-    value = f"CAST(value AS DECIMAL(28, {kind.scale}))" if isinstance(kind, DecimalType) else "value"
+    value, kind = "value", counts.schema["value"].dataType
+    if isinstance(kind, DecimalType):
+        value = f"CAST(value AS DECIMAL(28, {kind.scale}))"
     quartiles = []
     for name, quarters in QUARTILES.items():
         position = f"{quarters} * (n - 1)"
@@ -41,6 +42,7 @@ def _quartiles(placed: DataFrame, keys: Keys, *also: str) -> DataFrame:
         above = f"max(IF(4 * before < {position} + 4, {value}, NULL))"
         fraction = f"CAST(max({position}) % 4 * 0.25 AS DECIMAL(2, 2))"
         quartiles.append(f"{below} + ({above} - {below}) * {fraction} AS {name}")
+    placed = running_totals(counts, keys, "value", "weight", rows)
     return summarize(placed, keys, "max(n) AS n", *quartiles, *also).selectExpr(
         "*",
         f"q1 - {WHISKER_REACH} * (q3 - q1) AS low_fence",
@@ -48,12 +50,17 @@ def _quartiles(placed: DataFrame, keys: Keys, *also: str) -> DataFrame:
     )
 
 
+def _beside_quartiles(counts: DataFrame, keys: Keys, *also: str) -> DataFrame:
+    """Value counts, each with the ``_quartiles`` of its group."""
+    counts, rows = checkpoint_counted(counts)
+    return lookup_join(counts, _quartiles(counts, keys, *also, rows=rows), keys)
+
+
 def box_stats(counts: DataFrame, keys: Keys) -> DataFrame:
     """Box-plot figures per group of ``value_counts``: quartiles, whiskers and outlier count."""
-    placed = running_totals(counts, keys, "value", "weight")
     inside = "value BETWEEN low_fence AND high_fence"
     return summarize(
-        lookup_join(placed.drop("before", "n"), _quartiles(placed, keys), keys),
+        _beside_quartiles(counts, keys),
         keys,
         "max(n) AS n",
         *(f"max(double({name})) AS {name}" for name in QUARTILES),
@@ -77,10 +84,9 @@ def factor_box_stats(
 
 def outliers(df: DataFrame, keys: Keys, measure: str) -> DataFrame:
     """The rows beyond their group's fences, with the ``side`` and the ``fence`` that they pass."""
-    placed = running_totals(value_counts(df, keys, measure), keys, "value", "weight")
-    fences = _quartiles(placed, keys).selectExpr(*keys, "low_fence", "high_fence")
+    quartiles = _quartiles(value_counts(df, keys, measure), keys)
     return (
-        lookup_join(df, fences, keys)
+        lookup_join(df, quartiles.select(*keys, "low_fence", "high_fence"), keys)
         .where(f"{measure} NOT BETWEEN low_fence AND high_fence")
         .selectExpr(
             *map(quoted, df.columns),
@@ -90,34 +96,35 @@ def outliers(df: DataFrame, keys: Keys, measure: str) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, keys: Keys = ()) -> DataFrame:
+def describe(df: DataFrame, keys: Keys = (), weight: str | None = None) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of each numeric or date column.
 
     Dates count as days since 1970-01-01. A column without values has ``n`` 0 and null figures.
+    ``weight`` names a column that says how many records each row stands for.
     """
-    numbers = {
-        field.name: quoted(field.name) if numeric else f"unix_date({quoted(field.name)})"
-        for field in df.schema
-        if field.name not in keys
-        and ((numeric := isinstance(field.dataType, NumericType)) or field.dataType == DateType())
-    }
-    values = ", ".join(f"nanvl(double({number}), NULL)" for number in numbers.values())
-    cells = df.selectExpr(*keys, f"posexplode(array({values})) AS (position, value)")
+    numbers = {}
+    for field in df.schema:
+        if field.name in (*keys, weight):
+            continue
+        if isinstance(field.dataType, NumericType):
+            numbers[field.name] = f"nanvl(double({quoted(field.name)}), NULL)"
+        elif isinstance(field.dataType, DateType):
+            numbers[field.name] = f"double(unix_date({quoted(field.name)}))"
+    cells = df.selectExpr(
+        *keys,
+        f"{weight or 1} AS weight",
+        f"posexplode(array({', '.join(numbers.values())})) AS (position, value)",
+    )
     groups = [*keys, "position"]
-    counts = summarize(cells, [*groups, "value"], "count(value) AS weight")
+    counts = summarize(cells, [*groups, "value"], "sum(IF(value IS NULL, 0, weight)) AS weight")
     if not keys:
-        columns = df.sparkSession.range(0, len(numbers), 1, 1)
-        counts = counts.union(columns.selectExpr("int(id)", "NULL", "0"))
-
-    placed = running_totals(counts, groups, "value", "weight")
-    centres = _quartiles(
-        placed,
-        groups,
-        "IF(min(value) < max(value), sum(value * weight) / max(n), min(value)) AS mean",
-    )
+        every_column = df.sparkSession.range(len(numbers), numPartitions=1)
+        counts = counts.union(every_column.selectExpr("int(id)", "NULL", "0"))
+
+    mean = "IF(min(value) < max(value), sum(value * weight) / max(n), min(value)) AS mean"
     names = ", ".join(map(literal, numbers))
     return summarize(
-        lookup_join(placed.drop("before", "n"), centres, groups),
+        _beside_quartiles(counts, groups, mean),
         [*keys, f"elt(position + 1, {names}) AS column_name"],
         "max(n) AS n",
         "max(mean) AS mean",

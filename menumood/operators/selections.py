@@ -12,6 +12,7 @@ from menumood.schemas import SALE_FIELDS
 
 # The columns that a selection can pin to one value, from the most to the least selective.
 CHOICES = ("restaurant_id", "restaurant_type", "meal_type", "has_promotion")
+MATCHED_COLUMNS = ("date", *CHOICES)
 LISTED_CHOICES = ("restaurant_id", "restaurant_type", "meal_type")
 
 
@@ -40,6 +41,18 @@ def filtered_view(df: DataFrame, selection: Selection) -> DataFrame:
     return df
 
 
+def pool_unnamed_restaurants(df: DataFrame, selections: DataFrame) -> DataFrame:
+    """Blank every ``restaurant_id`` that no selection names, which changes no match.
+
+    Grouped by ``MATCHED_COLUMNS``, the result no longer grows with the number of restaurants. So
+    records can be added up first, and only their few sums repeated for each selection.
+    """
+    named = known(selections, "restaurant_id").selectExpr("restaurant_id", "true AS _named")
+    marked = lookup_join(df, named.distinct(), ["restaurant_id"], "left")
+    pooled = marked.withColumn("restaurant_id", F.expr("IF(_named, restaurant_id, NULL)"))
+    return pooled.drop("_named")
+
+
 def match_selections(df: DataFrame, selections: DataFrame) -> DataFrame:
     """Repeat each row for every saved selection that it passes, with that ``filter_id``.
 

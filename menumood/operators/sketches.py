@@ -17,22 +17,32 @@ from menumood.operators.quantiles import QUARTILES
 BATCHES_PER_FOLD = 32
 
 
-def approx_quartiles(
-    df: DataFrame, keys: Keys, measure: str, rank_error: float = 0.002
-) -> DataFrame:
-    """The exact count and extremes of ``measure``, and its quartiles within ``rank_error``."""
+def value_sketches(df: DataFrame, keys: Keys, measure: str, size: int = 1000) -> DataFrame:
+    """A KLL sketch of ``measure`` per ``keys``, null keys included, with count and extremes.
+
+    At the default ``size`` the rank of a quantile is off by about 0.3% at most.
+    """
     value = f"double({measure})"
-    estimates = f"percentile_approx({value}, array(0.25, 0.5, 0.75), {round(1 / rank_error)})"
     return summarize(
         known(df, measure),
         keys,
         "count(*) AS n",
-        f"min({value}) AS min_{measure}",
-        *(f"{estimates}[{quarters - 1}] AS {name}" for name, quarters in QUARTILES.items()),
-        f"max({value}) AS max_{measure}",
+        f"min({value}) AS low",
+        f"max({value}) AS high",
+        f"kll_sketch_agg_double({value}, {size:d}) AS sketch",
     )
 
 
+def approx_quartiles(sketches: DataFrame, keys: Keys) -> DataFrame:
+    """Merge ``value_sketches`` per ``keys``: exact count and extremes, estimated quartiles."""
+    merged = "kll_merge_agg_double(sketch)"
+    estimates = [
+        f"kll_sketch_get_quantile_double({merged}, {quarters / 4}D) AS {name}"
+        for name, quarters in QUARTILES.items()
+    ]
+    return summarize(sketches, keys, "sum(n) AS n", "min(low) AS low", *estimates, "max(high) AS high")
+
+
 def approx_distinct_items(sales: DataFrame, precision: int = 14) -> DataFrame:
     """Distinct menu items per restaurant type and month, and their totals; null means all.
 

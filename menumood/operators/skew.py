@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from menumood.functions.numbers import total
 from menumood.functions.sql import ALL_ROWS, SO_FAR, over, quoted
 from menumood.operators.grouping import Keys, summarize
-from menumood.workspace import checkpoint, checkpoint_measured
+from menumood.workspace import checkpoint, checkpoint_measured, task_count
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_ROWS_PER_WINDOW = 1_000_000
@@ -48,19 +48,27 @@ def lookup_join(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def running_totals(df: DataFrame, keys: Keys, order: str, weight: str) -> DataFrame:
+def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a table and count its rows."""
+    stored, size = checkpoint_measured(df, "count(*) AS rows")
+    return stored, size["rows"]
+
+
+def running_totals(
+    df: DataFrame, keys: Keys, order: str, weight: str, rows: int | None = None
+) -> DataFrame:
     """Add ``before``, the ``weight`` of the group's earlier rows, and ``n``, that of all its rows.
 
-    Keys must not be null, and ``order`` must be unique within a group. A large table is cut into
-    equal ranges, so that no task sorts a whole group.
+    Keys must not be null, and ``order`` must be unique within a group. The ``rows`` are counted
+    unless the caller has done so. A large table is cut into equal ranges, so that no task sorts
+    a whole group.
     """
-    stored, size = checkpoint_measured(df, "count(*) AS rows")
-    if size["rows"] <= MAX_ROWS_PER_WINDOW:
-        return _window_totals(stored, keys, order, weight)
-    slices = max(
-        size["rows"] // MAX_ROWS_PER_WINDOW + 1, df.sparkSession.sparkContext.defaultParallelism
-    )
-    sliced = stored.repartitionByRange(slices, *keys, order)
+    if rows is None:
+        df, rows = checkpoint_counted(df)
+    if rows <= MAX_ROWS_PER_WINDOW:
+        return _window_totals(df, keys, order, weight)
+    slices = max(rows // MAX_ROWS_PER_WINDOW + 1, task_count(df.sparkSession))
+    sliced = df.repartitionByRange(slices, *keys, order)
     # The ranges come from a sample, so they are fixed before two branches read them.
     sliced = checkpoint(sliced.selectExpr("*", "spark_partition_id() AS _slice"))
     return sliced_running_totals(sliced, keys, "_slice", order, weight).drop("_slice")

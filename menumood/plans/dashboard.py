@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from menumood.jobs.dashboard import KEYS, run_dashboard
 from menumood.operators import comparison, correlation, performance, quantiles, selections
 from menumood.operators.enrichment import attach_sentiment, daily_totals
+from menumood.operators.grouping import sums
 from menumood.operators.selections import Selection, for_every_selection, match_selections
 from menumood.plans.dataset import Dataset, published
+from menumood.schemas import FACTORS, MEASURES
 from menumood.workspace import new_folder
 
 PROMOTED_DINNERS = Selection(
@@ -52,7 +54,7 @@ def filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved selection, both correlations, their reading and the revenue trend line."""
     data = Dataset(spark, data_dir)
-    daily = attach_sentiment(daily_totals(data.selected_sales(), KEYS), data.social())
+    daily = attach_sentiment(daily_totals(data.selected_sums((), *sums(*MEASURES)), KEYS), data.social())
     complete = for_every_selection(daily, data.table("dashboard_filters"))
     summary = correlation.sentiment_summary(correlation.sentiment_tests(complete, KEYS), KEYS)
     return summary.drop("p_sales", "p_units", "related")
@@ -61,7 +63,8 @@ def filter_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFram
 def filter_revenue_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved selection, whether revenue per record differs by each of the factors."""
     data = Dataset(spark, data_dir)
-    levels = comparison.revenue_moments(data.selected_sales(), KEYS)
+    cells = data.selected_sums(["weather_condition"], *comparison.moment_aggregates("sales"))
+    levels = comparison.level_moments(comparison.merge_moments(cells, [*KEYS, *FACTORS]), KEYS)
     complete = comparison.for_every_factor(levels, data.table("dashboard_filters").select(*KEYS))
     return comparison.factor_anova(complete, KEYS)
 

@@ -5,8 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from menumood.functions.sql import quoted
 from menumood.operators.cleaning import clean_sales
 from menumood.operators.enrichment import attach_sentiment, daily_totals
-from menumood.operators.grouping import Keys
-from menumood.operators.selections import match_selections
+from menumood.operators.grouping import Keys, summarize
+from menumood.operators.selections import (
+    MATCHED_COLUMNS,
+    match_selections,
+    pool_unnamed_restaurants,
+)
 from menumood.operators.sentiment import daily_social, score_posts
 from menumood.operators.series import packed_series
 from menumood.sources.enriched import write_enriched
@@ -37,6 +41,12 @@ class Dataset:
         """``sales``, once for each saved selection that they pass."""
         return match_selections(self.sales(), self.table("dashboard_filters"))
 
+    def selected_sums(self, by: Keys, *aggregates: str) -> DataFrame:
+        """Mergeable ``aggregates`` of ``sales``, once for each saved selection that they are in."""
+        saved = self.table("dashboard_filters")
+        pooled = pool_unnamed_restaurants(self.sales(), saved)
+        return match_selections(summarize(pooled, [*MATCHED_COLUMNS, *by], *aggregates), saved)
+
     def scored_posts(self) -> DataFrame:
         """The dated posts with their scores."""
         return score_posts(self.table("social_posts"), self.table("sentiment_lexicon"))

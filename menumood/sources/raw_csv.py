@@ -31,6 +31,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+[^,\n]*+"
 _RECORD = literal(rf"(?<![^\n])(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+")
 _FIELD = literal(rf",((?:{_QUOTED})?+[^,]*+)")
+_QUOTE_AT_FIELD_EDGE = literal(r'(?:\A|,)"|"(?:,|\r?\z)')
 _BYTE_ORDER_MARK = literal("\ufeff")
 _CARRIAGE_RETURN = literal("\r")
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
@@ -40,14 +41,21 @@ def _without_mark(content: str) -> str:
     return f"IF(startswith({content}, {_BYTE_ORDER_MARK}), substr({content}, 2), {content})"
 
 
+def _cells(record: str) -> str:
+    """The fields, still in their quotes, of a record that may end in a carriage return."""
+    shortened = f"left({record}, length({record}) - 1)"
+    line = f"IF(endswith({record}, {_CARRIAGE_RETURN}), {shortened}, {record})"
+    by_pattern = f"regexp_extract_all(concat(',', {line}), {_FIELD})"
+    return f"""IF(contains({record}, '"'), {by_pattern}, split({line}, ','))"""
+
+
+def _unquoted(cell: str) -> str:
+    inner = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
+    return f"""IF(startswith({cell}, '"') AND endswith({cell}, '"'), {inner}, {cell})"""
+
+
 def _fields(record: str) -> str:
-    """The unquoted fields of a record, which may still end in a carriage return."""
-    line = f"IF(endswith({record}, {_CARRIAGE_RETURN}), left({record}, length({record}) - 1), {record})"
-    unquoted = """IF(startswith(f, '"') AND endswith(f, '"'),
-        replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    return f"""IF(contains({record}, '"'),
-        transform(regexp_extract_all(concat(',', {line}), {_FIELD}), f -> {unquoted}),
-        split({line}, ','))"""
+    return f"transform({_cells(record)}, cell -> {_unquoted('cell')})"
 
 
 def _layout(header: str, fields: Mapping[str, str]) -> list[str]:
@@ -70,15 +78,17 @@ def _split_file_records(lines: DataFrame, fields: Mapping[str, str]) -> DataFram
     """The records of files that were read in blocks of lines.
 
     A line with an odd number of quotes opens or closes a record of several lines, so counting
-    such lines from the start of the file tells every line which record it belongs to.
+    such lines from the start of the file tells every line which record it belongs to. A stray
+    quote in the middle of a field does neither.
     """
+    quotes = """(octet_length(value) - octet_length(replace(value, '"')))"""
     numbered = lines.selectExpr(
         "_metadata.file_path AS path",
         _FILE_NAME,
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line",
         "value",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+        f"int({quotes} % 2 = 1 AND value RLIKE {_QUOTE_AT_FIELD_EDGE}) AS odd",
     )
     placed = checkpoint(
         sliced_running_totals(numbered, ["path"], "block", "line", "odd").selectExpr(
@@ -121,13 +131,21 @@ def read_records(spark: SparkSession, paths: Paths, fields: Mapping[str, str]) -
     large = spark.read.text(paths, lineSep="\n").where(f"NOT {small}")
     if not large.isEmpty():
         records = records.unionByName(_split_file_records(large, fields))
-    values = []
-    for position, (name, kind) in enumerate(fields.items()):
-        field = f"get(fields, places[{position}] - 1)"
-        values.append(f"{typed_value(field, kind, name in FLAGS)} AS {quoted(name)}")
-    # As a generator's output the fields are cut once, instead of again in every filter.
-    return records.selectExpr("*", f"explode(array({_fields('record')})) AS fields").selectExpr(
-        "file_name", *values, "IF(size(fields) > width, record, NULL) AS rejected_record"
+    names = {name: quoted(name) for name in fields}
+    kept = ["file_name", "rejected_record"]
+    return (
+        records.selectExpr("*", f"{_cells('record')} AS cells")
+        .selectExpr(
+            "file_name",
+            "IF(size(cells) > width, record, NULL) AS rejected_record",
+            *(f"get(cells, places[{i}] - 1) AS {name}" for i, name in enumerate(names.values())),
+        )
+        .selectExpr(*kept, *(f"{_unquoted(name)} AS {name}" for name in names.values()))
+        .selectExpr(
+            "file_name",
+            *(f"{typed_value(names[n], kind, n in FLAGS)} AS {names[n]}" for n, kind in fields.items()),
+            "rejected_record",
+        )
     )
 
 

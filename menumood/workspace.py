@@ -42,6 +42,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def observed(df: DataFrame, *metrics: str) -> tuple[DataFrame, Observation]:
     """Have the SQL aggregates ``metrics`` computed along with the next action on ``df``."""
     observation = Observation()

@@ -79,6 +79,7 @@ def run_dashboard(
     The number of scans does not depend on the number of ``selections``. A failed forecast or
     test is stored empty and leaves the other panels intact. Returns the stored tables.
     """
+    forecast.check_horizon(horizon)
     enriched = read_enriched(spark, enriched_path, file_format)
     require_columns(enriched, [*SALE_FIELDS, "sales", "sentiment", "num_posts"])
     records = match_selections(enriched, selections)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from menumood.config import Config
 from menumood.functions.dates import month_start
 from menumood.jobs.ingestion import ingest_inputs
-from menumood.operators.cleaning import clean_sales, dated_rows
+from menumood.operators.cleaning import clean_sales
 from menumood.operators.enrichment import attach_sentiment, daily_totals
 from menumood.operators.grouping import sums, totals
 from menumood.operators.sentiment import daily_post_totals, score_posts, social_from_totals
@@ -49,6 +49,7 @@ def enrich_delivery(
     all_runs = spark.read.schema(post_totals.schema).parquet(f"{folder}/post_totals")
     social = social_from_totals(totals(all_runs, ["date"], *post_totals.drop("date").columns))
 
+    # The calendar bounds this list, however large the delivery is.
     dates = new_sales.select("date").union(post_totals.select("date")).distinct()
     days = [row.date for row in dates.collect()]
     enriched.rewrite(

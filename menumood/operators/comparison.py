@@ -65,7 +65,9 @@ def level_moments(cells: DataFrame, keys: Keys = (), factors: Sequence[str] = FA
     return merge_moments(levels, [*keys, "factor", "level"])
 
 
-def revenue_moments(sales: DataFrame, keys: Keys = (), factors: Sequence[str] = FACTORS) -> DataFrame:
+def revenue_moments(
+    sales: DataFrame, keys: Keys = (), factors: Sequence[str] = FACTORS
+) -> DataFrame:
     """``level_moments`` of revenue per record, for all ``factors`` in one pass."""
     return level_moments(moments(known(sales, *keys), [*keys, *factors], "sales"), keys, factors)
 

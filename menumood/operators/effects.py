@@ -44,7 +44,8 @@ def _vector(element: Callable[[int], str]) -> str:
 
 def _cells(enriched: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Sums per restaurant, item and month, and the cross products of the raw variables."""
-    rows = known(enriched, "restaurant_id", "menu_item_name", TARGET).where("has_promotion IN (0, 1)")
+    flagged = enriched.where("has_promotion IN (0, 1)")
+    rows = known(flagged, "restaurant_id", "menu_item_name", TARGET)
     pairs = [(a, b) for a in _MEASURED for b in _MEASURED if a <= b]
 
     def by_month(value: str) -> str:
@@ -64,7 +65,8 @@ def _cells(enriched: DataFrame) -> tuple[DataFrame, np.ndarray]:
     measured = [[found[f"{min(a, b)}_{max(a, b)}"] for b in _MEASURED] for a in _MEASURED]
     monthly = np.array([found[name] for name in _MEASURED], float)
     counts = np.diag(np.array(found["n"], float))
-    return cells, np.nan_to_num(np.block([[np.array(measured, float), monthly], [monthly.T, counts]]))
+    products = np.block([[np.array(measured, float), monthly], [monthly.T, counts]])
+    return cells, np.nan_to_num(products)
 
 
 def _dot(a: str, b: str, divisor: str = "1") -> str:

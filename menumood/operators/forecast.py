@@ -41,6 +41,12 @@ def coefficients(order: Order = DEFAULT_ORDER) -> list[str]:
     return [f"ar{lag + 1}" for lag in range(p)] + [f"ma{lag + 1}" for lag in range(q)]
 
 
+def check_horizon(horizon: int) -> None:
+    """Refuse to look further ahead than a daily model can be trusted to."""
+    if not 1 <= horizon <= MAX_HORIZON:
+        raise ValueError(f"horizon must be from 1 to {MAX_HORIZON} days, not {horizon}")
+
+
 def _fitter(order: Order):
     no_model = dict.fromkeys(_MODEL_FIELDS)
 
@@ -104,9 +110,9 @@ def forecast_models(
     series: DataFrame, keys: Keys = (), horizon: int = DEFAULT_HORIZON, order: Order = DEFAULT_ORDER
 ) -> DataFrame:
     """``fit_models`` on whole series, looking ``horizon`` days past the last day of each."""
-    if not 1 <= horizon <= MAX_HORIZON:
-        raise ValueError(f"horizon must be from 1 to {MAX_HORIZON} days, not {horizon}")
-    return fit_models(series.selectExpr("*", f"{horizon:d} AS horizon"), keys, "n", "horizon", order)
+    check_horizon(horizon)
+    series = series.selectExpr("*", f"{horizon:d} AS horizon")
+    return fit_models(series, keys, "n", "horizon", order)
 
 
 def model_parameters(models: DataFrame, keys: Keys = (), order: Order = DEFAULT_ORDER) -> DataFrame:

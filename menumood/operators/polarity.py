@@ -26,8 +26,8 @@ _FEATURES = f"array_prepend({tokens('post_text')}, '')"
 def with_split(rated: DataFrame) -> DataFrame:
     """Add ``split``: ``train``, ``test``, or ``unused`` for posts without text or valid rating."""
     usable = f"post_text IS NOT NULL AND rating IN {tuple(RATINGS.values())}"
-    held_out = f"post_id % {TEST_EVERY} = 0"
-    return rated.selectExpr("*", f"IF({usable}, IF({held_out}, 'test', 'train'), 'unused') AS split")
+    share = f"IF(post_id % {TEST_EVERY} = 0, 'test', 'train')"
+    return rated.selectExpr("*", f"IF({usable}, {share}, 'unused') AS split")
 
 
 def train(posts: DataFrame) -> DataFrame:

@@ -104,8 +104,8 @@ def month_means(sales: DataFrame, keys: Keys, count: str = "count(quantity_sold)
 def month_pivot(means: DataFrame, keys: Keys) -> DataFrame:
     """``month_means`` in the columns ``january`` to ``december``; 0 for a month without rows."""
     cells = [
-        f"IF(any(month = {number}), max(IF(month = {number}, mean_units, NULL)), 0) AS {name.lower()}"
-        for number, name in enumerate(MONTHS, 1)
+        f"IF(any(month = {number}), max(IF(month = {number}, mean_units, NULL)), 0) AS {name}"
+        for number, name in enumerate(map(str.lower, MONTHS), 1)
     ]
     return summarize(means, keys, *cells)
 

@@ -85,8 +85,8 @@ def match_selections(df: DataFrame, selections: DataFrame) -> DataFrame:
 
 
 def for_every_selection(results: DataFrame, selections: DataFrame) -> DataFrame:
-    """Add a row of nulls for each selection that has no row in ``results``."""
-    return selections.select("filter_id").join(results, "filter_id", "left")
+    """Add a row of nulls per selection, so that grouping keeps those that match nothing."""
+    return results.unionByName(selections.select("filter_id"), allowMissingColumns=True)
 
 
 def filter_options(df: DataFrame) -> DataFrame:

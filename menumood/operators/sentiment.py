@@ -15,6 +15,7 @@ from menumood.functions.sql import is_in, literal
 from menumood.functions.text import tokens
 from menumood.operators.cleaning import dated_rows
 from menumood.operators.grouping import known, ranked, summarize
+from menumood.operators.skew import checkpoint_sized, lookup_join
 from menumood.schemas import require_columns
 
 NEGATION = -0.5
@@ -76,10 +77,11 @@ def _score_by_join(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
         """inline(transform(tokens, (term, i) -> struct(term, get(tokens, i - 1) AS term_1,
             get(tokens, i - 2) AS term_2, get(tokens, i + 1) AS following)))""",
     )
-    hits = contexts.join(lexicon.where("kind = 'polar'"), "term")
+    lexicon, size = checkpoint_sized(lexicon)
+    hits = lookup_join(contexts, lexicon.where("kind = 'polar'"), ["term"], size=size)
     for back in (1, 2):
         earlier = lexicon.toDF(*(f"{name}_{back}" for name in lexicon.columns))
-        hits = hits.join(earlier, f"term_{back}", "left")
+        hits = lookup_join(hits, earlier, [f"term_{back}"], "left", size)
     value = _token_value(
         weight="weight",
         factor="IF(kind_1 IN ('intensifier', 'negator'), weight_1, NULL)",
@@ -89,7 +91,7 @@ def _score_by_join(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     scores = summarize(
         hits, ["_text"], "int(count(*)) AS polar_tokens", f"avg({value}) AS post_sentiment"
     )
-    scored = posts.join(scores, "_text", "left").drop("_text")
+    scored = lookup_join(posts, scores, ["_text"], "left").drop("_text")
     return scored.fillna(0, ["polar_tokens", "post_sentiment"])
 
 

@@ -40,7 +40,9 @@ def approx_quartiles(sketches: DataFrame, keys: Keys) -> DataFrame:
         f"kll_sketch_get_quantile_double({merged}, {quarters / 4}D) AS {name}"
         for name, quarters in QUARTILES.items()
     ]
-    return summarize(sketches, keys, "sum(n) AS n", "min(low) AS low", *estimates, "max(high) AS high")
+    return summarize(
+        sketches, keys, "sum(n) AS n", "min(low) AS low", *estimates, "max(high) AS high"
+    )
 
 
 def approx_distinct_items(sales: DataFrame, precision: int = 14) -> DataFrame:

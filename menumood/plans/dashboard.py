@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from menumood.jobs.dashboard import KEYS, run_dashboard
 from menumood.operators import comparison, correlation, performance, quantiles, selections
-from menumood.operators.enrichment import attach_sentiment, daily_totals
-from menumood.operators.grouping import sums
+from menumood.operators.enrichment import attach_sentiment
+from menumood.operators.grouping import sums, totals
 from menumood.operators.selections import Selection, for_every_selection, match_selections
 from menumood.plans.dataset import Dataset, published
 from menumood.schemas import FACTORS, MEASURES
@@ -54,7 +54,8 @@ def filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved selection, both correlations, their reading and the revenue trend line."""
     data = Dataset(spark, data_dir)
-    daily = attach_sentiment(daily_totals(data.selected_sums((), *sums(*MEASURES)), KEYS), data.social())
+    amounts = data.selected_sums((), *sums(*MEASURES))
+    daily = attach_sentiment(totals(amounts, [*KEYS, "date"], *MEASURES), data.social())
     complete = for_every_selection(daily, data.table("dashboard_filters"))
     summary = correlation.sentiment_summary(correlation.sentiment_tests(complete, KEYS), KEYS)
     return summary.drop("p_sales", "p_units", "related")

@@ -1,5 +1,6 @@
 WITH records AS {{sales}}, types AS (
-    SELECT restaurant_type, avg(quantity_sold) AS mean_units, stddev_samp(quantity_sold) AS std_units
+    SELECT restaurant_type, avg(quantity_sold) AS mean_units,
+        stddev_samp(quantity_sold) AS std_units
     FROM records WHERE restaurant_type IS NOT NULL GROUP BY ALL
 ), ends AS (
     SELECT first(restaurant_type ORDER BY mean_units DESC, restaurant_type) AS best,

@@ -119,6 +119,23 @@ def _split_file_records(lines: DataFrame, fields: Mapping[str, str]) -> DataFram
     )
 
 
+def _bind_columns(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Pick each wanted field from its place in the record, unquote it and give it its type."""
+    picked, unquoted, typed = [], [], []
+    for position, (name, kind) in enumerate(fields.items()):
+        column = quoted(name)
+        picked.append(f"get(cells, places[{position}] - 1) AS {column}")
+        unquoted.append(f"{_unquoted(column)} AS {column}")
+        typed.append(f"{typed_value(column, kind, name in FLAGS)} AS {column}")
+    rejected = "IF(size(cells) > width, record, NULL) AS rejected_record"
+    return (
+        records.selectExpr("*", f"{_cells('record')} AS cells")
+        .selectExpr("file_name", *picked, rejected)
+        .selectExpr("file_name", *unquoted, "rejected_record")
+        .selectExpr("file_name", *typed, "rejected_record")
+    )
+
+
 def read_records(spark: SparkSession, paths: Paths, fields: Mapping[str, str]) -> DataFrame:
     """One row per record of the files, with its ``file_name`` and the typed ``fields``.
 
@@ -131,22 +148,7 @@ def read_records(spark: SparkSession, paths: Paths, fields: Mapping[str, str]) -
     large = spark.read.text(paths, lineSep="\n").where(f"NOT {small}")
     if not large.isEmpty():
         records = records.unionByName(_split_file_records(large, fields))
-    names = {name: quoted(name) for name in fields}
-    kept = ["file_name", "rejected_record"]
-    return (
-        records.selectExpr("*", f"{_cells('record')} AS cells")
-        .selectExpr(
-            "file_name",
-            "IF(size(cells) > width, record, NULL) AS rejected_record",
-            *(f"get(cells, places[{i}] - 1) AS {name}" for i, name in enumerate(names.values())),
-        )
-        .selectExpr(*kept, *(f"{_unquoted(name)} AS {name}" for name in names.values()))
-        .selectExpr(
-            "file_name",
-            *(f"{typed_value(names[n], kind, n in FLAGS)} AS {names[n]}" for n, kind in fields.items()),
-            "rejected_record",
-        )
-    )
+    return _bind_columns(records, fields)
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -180,7 +182,8 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
         .selectExpr(_FILE_NAME, "monotonically_increasing_id() AS line", "value")
     )
     first = f"min_by(value, line) FILTER (WHERE value NOT IN ('', {_CARRIAGE_RETURN}))"
-    names = with_empty_files(spark.read.format("binaryFile").load(folder).selectExpr(_FILE_NAME), folder)
+    listing = spark.read.format("binaryFile").load(folder)
+    names = with_empty_files(listing.selectExpr(_FILE_NAME), folder)
     return summarize(
         lines.unionByName(names, allowMissingColumns=True),
         ["file_name"],

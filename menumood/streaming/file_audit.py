@@ -49,7 +49,8 @@ def start_file_audit(
     """
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        paths = [files.escape_glob(row.path) for row in batch.collect()]
+        # Spark lists a batch's other files twice if one name in it has a glob character.
+        paths = sorted({files.escape_glob(row.path) for row in batch.collect()})
         names = batch.selectExpr(
             "substring_index(path, '/', -1) AS file_name",
             *(f"0 AS {count}" for count in ("records", *_PROBLEMS)),

@@ -62,7 +62,7 @@ def start_restaurant_kpis(
     a number that must stay the same for one ``output``.
     """
     rows = known(clean_sales(sales), "restaurant_id")
-    first_sightings = known(rows.select("restaurant_id", "menu_item_name"), "menu_item_name").distinct()
+    first_sightings = rows.select("restaurant_id", "menu_item_name").distinct()
     amounts = rows.select("restaurant_id", "date", "sales", "quantity_sold")
     kpis = summarize(
         amounts.unionByName(first_sightings, allowMissingColumns=True),

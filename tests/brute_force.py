@@ -69,7 +69,8 @@ def read_csv(content: str, fields: dict[str, str]) -> tuple[list[tuple], int]:
     for record in records:
         if len(record) <= len(header):
             texts = dict(reversed(list(zip(header, record))))
-            accepted.append(tuple(_field_value(texts.get(n), n, kind) for n, kind in fields.items()))
+            values = (_field_value(texts.get(name), name, kind) for name, kind in fields.items())
+            accepted.append(tuple(values))
     return accepted, len(records) - len(accepted)
 
 
@@ -108,7 +109,8 @@ def assert_is_best_nearby(values, ar, ma) -> None:
     by_lag = np.correlate(changes, changes, "full")[len(changes) - 1 :]
     toeplitz = by_lag[np.abs(np.subtract.outer(range(p), range(p)))]
     rivals = [np.r_[np.linalg.solve(toeplitz, by_lag[1 : p + 1]), np.zeros(len(ma))]]
-    rivals += [np.r_[ar, ma] + sign * move for move in np.eye(p + len(ma)) for sign in (0.01, -0.01)]
+    moves = 0.01 * np.eye(p + len(ma))
+    rivals += [*(np.r_[ar, ma] + moves), *(np.r_[ar, ma] - moves)]
     reached = arma_fit_quality(changes, ar, ma)[0]
     for rival in rivals:
         if is_stationary_and_invertible(rival[:p], rival[p:]):

@@ -160,12 +160,13 @@ def odd_tables() -> dict[str, list[dict]]:
     ]
     posts += [*posts[:10], post(4, "good"), post(90, "awful")]
 
-    files = [
-        {"file_name": f"{number}.csv", "content": content}
-        for number, content in enumerate(
-            ["", '\ufeff\r\n"date",post_text\r\n', "Date, post_text,quantity_sold\n1,2,3", '"a,date"']
-        )
+    contents = [
+        "",
+        '\ufeff\r\n"date",post_text\r\n',
+        "Date, post_text,quantity_sold\n1,2,3",
+        '"a,date"',
     ]
+    files = [{"file_name": f"{i}.csv", "content": content} for i, content in enumerate(contents)]
     return {
         "menu_sales": sales,
         "social_posts": posts,

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 
 from menumood.schemas import TABLES
 
@@ -41,6 +42,11 @@ def assert_same_rows(actual, expected) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def by_key(df: DataFrame) -> dict[object, Row]:
+    """The rows of a result by their first column."""
+    return {row[0]: row for row in df.collect()}
+
+
 def rows_of(table: pa.Table) -> list[tuple]:
     """The rows of an Arrow table."""
     return list(zip(*(column.to_pylist() for column in table.columns)))

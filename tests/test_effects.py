@@ -13,8 +13,8 @@ from tests.samples import day
 def dense_coefficients(rows: pd.DataFrame) -> list[float]:
     groups = rows[["restaurant_id", "menu_item_name"]].assign(month=[d.month for d in rows.date])
     design = np.hstack([rows[["sentiment", "has_promotion"]], pd.get_dummies(groups.astype(str))])
-    solution = np.linalg.lstsq(design.astype(float), rows.quantity_sold.to_numpy(float), rcond=1e-10)
-    return list(solution[0][:2])
+    units = rows.quantity_sold.to_numpy(float)
+    return list(np.linalg.lstsq(design.astype(float), units, rcond=1e-10)[0][:2])
 
 
 def coefficients(spark, rows: pd.DataFrame) -> list[float | None]:
@@ -63,7 +63,8 @@ def test_a_term_that_the_effects_explain_is_left_open(spark, chain):
 
 
 def test_sentiment_that_only_varies_by_month_is_left_open(spark, chain):
-    rows = chain[chain.restaurant_id == 1].assign(sentiment=lambda r: [d.month / 10 for d in r.date])
+    chain["sentiment"] = [date.month / 10 for date in chain.date]
+    rows = chain[chain.restaurant_id == 1]
     assert coefficients(spark, rows) == [None, pytest.approx(dense_coefficients(rows)[1])]
 
 

@@ -1,5 +1,6 @@
 """Enrichment, its null audit and the stored enriched table."""
 
+import itertools
 import logging
 
 import pytest
@@ -18,7 +19,11 @@ def test_sales_get_revenue_and_their_days_sentiment(table, lexicon):
     sales = table("menu_sales", [sale(0, "10", 5), sale(0, "12", 3), sale(1, None, 2), sale("?")])
     posts = table("social_posts", [post(0, "good"), post(0, "soup"), post(2, "awful")])
     enriched = enrich(sales, posts, lexicon).select("date", "sales", "sentiment", "num_posts")
-    assert enriched.collect() == [(day(0), 50, 0.25, 2), (day(0), 36, 0.25, 2), (day(1), None, 0, 0)]
+    assert enriched.collect() == [
+        (day(0), 50, 0.25, 2),
+        (day(0), 36, 0.25, 2),
+        (day(1), None, 0, 0),
+    ]
 
 
 def test_only_three_sales_columns_are_needed_and_others_pass_through(spark, table, lexicon):
@@ -50,7 +55,10 @@ def test_nulls_warn_but_never_fail(spark, caplog, values, audit, level):
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_the_stored_table_comes_back_unchanged(spark, table, lexicon, tmp_path, file_format):
-    names = [" edge ", "a,b", '"', '""x', "end\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "#", "🌮", None]
+    names = [" edge ", "a,b", '"', '""x', "end\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r"]
+    names += ["#", "🌮", None]
+    # Also every short text of the characters that CSV treats specially.
+    names += map("".join, itertools.product('a ,"\\\r\n\t\0\ufeff', repeat=3))
     sales = table("menu_sales", [sale(0, "0.0001", -3, menu_item_name=name) for name in names])
     enriched = enrich(sales, table("social_posts", [post(0, "fine good slow")]), lexicon)
     path = str(tmp_path / "new" / "enriched")

@@ -12,7 +12,7 @@ from menumood.plans.dataset import Dataset
 from tests import brute_force
 from tests.brute_force import close_to, coefficients_of, daily_series, expected_values
 from tests.samples import day
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, by_key
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -56,7 +56,8 @@ def test_nine_tenths_of_the_days_train(spark, days, training):
 def test_a_fitted_random_walk_scores_like_the_baseline(spark, small_dir):
     keys, data = ["restaurant_id"], Dataset(spark, small_dir)
     models = backtest.training_models(data.series("quantity_sold", keys), keys, (0, 1, 0))
-    walk = backtest.holdout_errors(models, keys, (0, 1, 0)).where("status = 'fitted'").drop("status")
+    fitted = models.where("status = 'fitted'")
+    walk = backtest.holdout_errors(fitted, keys, (0, 1, 0)).drop("status")
     baseline = backtest.baseline_errors(daily_totals(data.sales(), keys), keys)
     expected = {row.restaurant_id: row for row in baseline.select(walk.columns).collect()}
     scored = walk.collect()
@@ -108,7 +109,8 @@ def test_total_units_backtest_and_the_report_built_on_it(spark, data_dir):
     assert [row[:3] for row in rows] == [(d, i, v) for i, (d, v) in enumerate(held_out, 1)]
     assert [row.predicted for row in rows] == close_to(predicted, train)
 
-    units, revenue = brute_force.frame("FROM {{overall_correlation}} ORDER BY measure", data_dir).iloc
+    correlations = brute_force.frame("FROM {{overall_correlation}} ORDER BY measure", data_dir)
+    units, revenue = correlations.itertuples()
     anova = brute_force.stated("anova_units_by_type", data_dir).iloc[0]
     tests = {"r_units": units.r, "p_units": units.p, "r_sales": revenue.r, "p_sales": revenue.p}
     report = [("correlation", name, None, value, None) for name, value in tests.items()]
@@ -148,7 +150,7 @@ def test_sentiment_is_estimated_jointly_with_the_model(spark, data_dir):
 
 
 def test_every_restaurant_gets_its_own_revenue_model_and_forecast(spark, odd_dir):
-    models = {row[0]: row for row in forecasting.restaurant_revenue_models(spark, odd_dir).collect()}
+    models = by_key(forecasting.restaurant_revenue_models(spark, odd_dir))
     forecasts = sorted(forecasting.restaurant_revenue_forecast(spark, odd_dir).collect())
     histories = daily_series(odd_dir, "restaurant_id", "sales")
     assert models.keys() == histories.keys()
@@ -163,11 +165,12 @@ def test_every_restaurant_gets_its_own_revenue_model_and_forecast(spark, odd_dir
             continue
         ar, ma = coefficients_of(model)
         brute_force.assert_is_best_nearby(values, ar, ma)
-        assert [row.forecast for row in week] == close_to(expected_values(values, ar, ma, 7), values)
+        expected = expected_values(values, ar, ma, 7)
+        assert [row.forecast for row in week] == close_to(expected, values)
 
 
 def test_every_restaurant_is_backtested_on_its_own_test_days(spark, data_dir):
-    rows = {row[0]: row for row in forecasting.restaurant_backtest_errors(spark, data_dir).collect()}
+    rows = by_key(forecasting.restaurant_backtest_errors(spark, data_dir))
     histories = daily_series(data_dir, "restaurant_id", "quantity_sold")
     assert rows.keys() == histories.keys()
     for restaurant, days in histories.items():
@@ -181,7 +184,7 @@ def test_every_restaurant_is_backtested_on_its_own_test_days(spark, data_dir):
 
 
 def test_item_outlooks_compare_the_next_week_with_observed_days(spark, odd_dir):
-    rows = {row[0]: row for row in forecasting.item_demand_outlook(spark, odd_dir).collect()}
+    rows = by_key(forecasting.item_demand_outlook(spark, odd_dir))
     histories = daily_series(odd_dir, "menu_item_name", "quantity_sold")
     observed = brute_force.frame(
         """SELECT menu_item_name, coalesce(sum(quantity_sold), 0) / count(DISTINCT date) AS units

@@ -23,20 +23,23 @@ def evaluate(spark):
 
 
 def test_known_date_forms_are_read(evaluate):
-    texts = ["2024-02-29", " 2024-02-29 ", "2024-02-29 23:59:59", "2024-02-29T00:00:00", "2/29/2024"]
+    texts = ["2024-02-29", " 2024-02-29 ", "2/29/2024"]
+    texts += ["2024-02-29 23:59:59", "2024-02-29T00:00:00"]
     assert evaluate(dates.parse_day("x"), "string", texts) == [datetime.date(2024, 2, 29)] * 5
 
 
 def test_date_parsing_agrees_with_python_on_damaged_text(evaluate):
     # Made-up dates, deliberately corrupted by replacing, adding or dropping characters.
     rng = random.Random(1)
-    seeds = ["2024-06-07", "1678-01-01", "2261-12-31", "2023-02-28 23:59:59", "12/31/2261", "1/1/1678"]
+    seeds = ["2024-06-07", "1678-01-01", "2261-12-31", "2023-02-28 23:59:59"]
+    seeds += ["12/31/2261", "1/1/1678"]
     texts = [None, "2024", "2024-6-7  ", "2024-06-7T", "20245-6-07", "+2024-6-07", "1900-02-29"]
     for _ in range(6000):
         text = rng.choice(seeds)
         for _ in range(rng.randint(0, 2)):
             at = rng.randrange(len(text) + 1)
-            text = text[:at] + rng.choice([*"0123456789-/ T:+\t\n٣", ""]) + text[at + rng.randint(0, 1) :]
+            damage = rng.choice([*"0123456789-/ T:+\t\n٣", ""])
+            text = text[:at] + damage + text[at + rng.randint(0, 1) :]
         texts.append(text)
     parsed = evaluate(dates.parse_day("x"), "string", texts)
     assert dict(zip(texts, parsed)) == {text: brute_force.parse_day(text) for text in texts}

@@ -12,7 +12,10 @@ from tests.support import assert_same_rows
 
 # Made-up deliveries of sales and posts.
 DELIVERIES = {
-    1: ([sale(0), sale(0), sale(1, "2", 3), sale(40), sale("?")], [post(0, "good"), post(2, "awful")]),
+    1: (
+        [sale(0), sale(0), sale(1, "2", 3), sale(40), sale("?")],
+        [post(0, "good"), post(2, "awful")],
+    ),
     2: ([sale(0, "5"), sale(2, None, 4, restaurant_id=None)], [post(1, "slow"), post(1, None)]),
     3: ([sale(1, "1")], [post(1, "good")]),
 }

@@ -54,7 +54,8 @@ def test_enrichment_can_be_rerun_and_reports_what_it_did(spark, config_file, cap
     for _ in range(2):
         main(["enrich", config_file])
     stored = read_enriched(spark, Config.load(config_file).enriched, "csv")
-    assert sorted(stored.select("date", "menu_item_name", "sales", "sentiment", "num_posts").collect()) == [
+    shown = stored.select("date", "menu_item_name", "sales", "sentiment", "num_posts")
+    assert sorted(shown.collect()) == [
         (day(0), ' Tea, "hot" ', 50, 0.5, 1),
         (day(1), "Stew", 36, 0, 0),
     ]
@@ -108,7 +109,8 @@ def test_a_named_query_is_shown_or_written(odd_dir, tmp_path, capsys):
 
 
 @pytest.mark.parametrize(
-    ("text", "message"), [("sales = 'a'", "missing settings: enriched, posts"), ("sale = 'a'", "unknown")]
+    ("text", "message"),
+    [("sales = 'a'", "missing settings: enriched, posts"), ("sale = 'a'", "unknown")],
 )
 def test_a_faulty_configuration_is_explained(tmp_path, capsys, text, message):
     (tmp_path / "bad.toml").write_text(text)

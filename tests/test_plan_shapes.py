@@ -12,7 +12,8 @@ def plan_of(spark, small_dir, capsys):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def explain(query, mode="simple"):
-        (named_queries()[query](spark, small_dir) if isinstance(query, str) else query).explain(mode)
+        df = named_queries()[query](spark, small_dir) if isinstance(query, str) else query
+        df.explain(mode)
         return capsys.readouterr().out
 
     yield explain
@@ -36,7 +37,8 @@ def test_dates_are_parsed_once_per_row(plan_of):
 
 def test_choices_reach_the_file_scan(plan_of):
     plan = plan_of("filtered_view", "formatted")
-    for choice in ("restaurant_id,7", "restaurant_type,Cantina", "meal_type,Dinner", "has_promotion,1"):
+    choices = ("restaurant_id,7", "restaurant_type,Cantina", "meal_type,Dinner", "has_promotion,1")
+    for choice in choices:
         assert f"EqualTo({choice})" in plan
 
 
@@ -71,7 +73,8 @@ def test_statistics_scan_the_sales_once_and_stay_in_the_jvm(plan_of, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["units_backtest", "item_demand_outlook", "rolling_revenue_backtest", "robust_sentiment_trend"]
+    "name",
+    ["units_backtest", "item_demand_outlook", "rolling_revenue_backtest", "robust_sentiment_trend"],
 )
 def test_each_series_is_fitted_once(plan_of, name):
     assert plan_of(name).count("ArrowEvalPython") == 1

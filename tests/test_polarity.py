@@ -17,7 +17,8 @@ def learn(spark, folder, posts):
 
 def test_held_out_accuracy_is_that_of_plain_naive_bayes_or_better(spark, medium_dir):
     posts = brute_force.frame(
-        r"""SELECT post_id, rating, regexp_extract_all(lower(post_text), '\p{L}+|!|\p{So}') AS tokens
+        r"""SELECT post_id, rating,
+            regexp_extract_all(lower(post_text), '\p{L}+|!|\p{So}') AS tokens
         FROM rated_posts WHERE post_text IS NOT NULL AND rating IN (-1, 0, 1)""",
         medium_dir,
     )
@@ -32,9 +33,11 @@ def test_held_out_accuracy_is_that_of_plain_naive_bayes_or_better(spark, medium_
         return math.log(priors[rating]) + sum(known)
 
     plain = [max(counts, key=lambda rating: score(tokens, rating)) for tokens in test.tokens]
-    result = learn_post_polarity(spark, medium_dir).toPandas().set_index("post_id").loc[test.post_id]
+    result = learn_post_polarity(spark, medium_dir).toPandas().set_index("post_id")
+    result = result.loc[test.post_id]
     assert set(result.split) == {"test"}
-    assert (result.predicted.to_numpy() == test.rating).mean() >= (plain == test.rating).mean() > 0.6
+    accuracy = (result.predicted.to_numpy() == test.rating).mean()
+    assert accuracy >= (plain == test.rating).mean() > 0.6
     assert result.polarity.between(-1, 1).all()
     assert result.polarity.groupby(test.rating.to_numpy()).mean().is_monotonic_increasing
 

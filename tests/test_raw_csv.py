@@ -22,7 +22,8 @@ SALES_FILES = {
     "misnamed.csv": "Date, restaurant_id,meal_type,meal_type\n1,2,first,second\n",
 }
 POST_FILES = {
-    "plain.csv": "date,post_text\n2024-01-01, edge \n\n\n2024-01-02\n2024-01-03,one,two\nx,y,\n \n,\n",
+    "plain.csv": "date,post_text\n2024-01-01, edge \n\n\n2024-01-02\n"
+    "2024-01-03,one,two\nx,y,\n \n,\n",
     "windows.csv": '\ufeff\r\n"post_text",likes,date\r\n"a\r\n\r\nb",3,1/2/2024\r\n\r\n"",,"NA"',
     "quotes.csv": 'date,post_text\n"1","say ""hi"", \\"\n2,"""\n"""\n3,"a\n,b\n"\n""\n4,"x\ny",z\n',
     "a b+c%20é[1].csv": 'post_text\n🌮\n"' + 'many ""words""\n' * 5000 + '"\npost_text\n',
@@ -62,7 +63,9 @@ def assert_read_like_python(spark, folder, files, fields):
     [("sales_csv_files", SALE_FIELDS, SALES_FILES), ("post_csv_files", POST_FIELDS, POST_FILES)],
     ids=["sales", "posts"],
 )
-def test_files_are_read_like_python_does(spark, medium_dir, tmp_path, table_name, fields, odd_files):
+def test_files_are_read_like_python_does(
+    spark, medium_dir, tmp_path, table_name, fields, odd_files
+):
     delivered = dict(rows_of(pq.read_table(f"{medium_dir}/{table_name}.parquet")))
     assert_read_like_python(spark, tmp_path, delivered | odd_files, fields)
 

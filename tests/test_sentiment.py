@@ -65,4 +65,5 @@ def test_the_starter_lexicon_reads_both_languages(spark, table):
     starter = default_lexicon(spark)
     assert starter.count() == starter.select("term").distinct().count()
     posts = table("social_posts", [post(0, "Un flan muy rico"), post(1, "Not friendly")])
-    assert [row.post_sentiment for row in sentiment.score_posts(posts, starter).collect()] == [0.75, -0.25]
+    scored = sentiment.score_posts(posts, starter).collect()
+    assert [row.post_sentiment for row in scored] == [0.75, -0.25]

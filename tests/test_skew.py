@@ -44,7 +44,8 @@ def test_a_hot_key_is_joined_in_several_tasks(spark):
         placed = joined.selectExpr("name", "spark_partition_id() AS task").toPandas()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert placed.name.fillna("none").value_counts().to_dict() == {"hot": 3990, "none": 9, "cold": 1}
+    matches = placed.name.fillna("none").value_counts().to_dict()
+    assert matches == {"hot": 3990, "none": 9, "cold": 1}
     assert placed.task.value_counts().max() < 2000
 
 

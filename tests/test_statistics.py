@@ -80,7 +80,8 @@ def test_box_plot_of_five_values(spark):
 
 
 def test_summary_interpolates_and_keeps_columns_without_values(spark):
-    df = spark.createDataFrame([(x, None, "text") for x in [1, 2, 3, 4]], "a int, b double, c string")
+    rows = [(x, None, "text") for x in [1, 2, 3, 4]]
+    df = spark.createDataFrame(rows, "a int, b double, c string")
     a, b = sorted(quantiles.describe(df).collect())
     assert tuple(a) == pytest.approx(("a", 4, 2.5, 1.290994, 1, 1.75, 2.5, 3.25, 4))
     assert b == ("b", 0, *[None] * 7)

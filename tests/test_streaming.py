@@ -1,9 +1,12 @@
 """Streaming jobs end with the batch results, however their input is cut and wherever they stop."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from menumood.operators.grouping import summarize
 from menumood.operators.performance import kpis
 from menumood.plans.dataset import Dataset
 from menumood.schemas import SALE_FIELDS
@@ -78,7 +81,7 @@ def test_restaurant_kpis(spark, data, stream, output, run_with_a_stop):
     sales = stream("menu_sales", 3)
     run_with_a_stop(lambda: totals.start_restaurant_kpis(sales, output))
     rows = data.enriched().where("restaurant_id IS NOT NULL")
-    spans = spark.sql("SELECT restaurant_id, min(date), max(date) FROM {rows} GROUP BY 1", rows=rows)
+    spans = summarize(rows, ["restaurant_id"], "min(date)", "max(date)")
     expected = kpis(rows, ["restaurant_id"]).drop("avg_sentiment").join(spans, "restaurant_id")
     assert_same_rows(totals.read_totals(spark, output).collect(), expected.collect())
 
@@ -98,6 +101,8 @@ def test_every_landed_file_is_audited_once(spark, tmp_path, output, run_with_a_s
     damaged = "date,quantity_sold\nsoon,1\n2024-01-01,x\n1,2,3\n"
     files = {"a.csv": complete, "again [1]+.csv": complete, "b.csv": damaged, "c.csv": header}
     landing = write_files(tmp_path / "landing", files | {"d.csv": ""})
+    for second, name in enumerate([*files, "d.csv"]):
+        os.utime(f"{landing}/{name}", (second, second))
 
     def start_job():
         return file_audit.start_file_audit(spark, landing, output, files_per_batch=2)

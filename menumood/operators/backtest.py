@@ -1,6 +1,7 @@
 """Scoring forecasts on days that their models have not seen."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from menumood.functions.numbers import total, varies
 from menumood.functions.sql import over
@@ -14,7 +15,7 @@ from menumood.operators.forecast import (
     fit_models,
 )
 from menumood.operators.grouping import Keys, summarize
-from menumood.operators.series import in_date_order, pack, regular_series, stretches
+from menumood.operators.series import packed_series, regular_series, stretches
 
 
 def error_metrics(days: str = "1") -> list[str]:
@@ -122,15 +123,10 @@ def sentiment_aided_holdout(
     A series whose sentiment is constant over its training days gives no rows.
     """
     days = attach_sentiment(regular_series(daily, keys, ["quantity_sold"]), social)
-    trained = "IF(split = 'train', sentiment, NULL)"
-    series = pack(
-        days,
-        keys,
-        "quantity_sold",
-        f"{in_date_order('sentiment')} AS sentiments",
-        f"{varies(f'min({trained})', f'max({trained})')} AS informative",
-    ).where("informative")
-    models = fit_models(series, keys, "train_days", "n - train_days", order, "sentiments")
-    return holdout_days(models).selectExpr(
-        "* EXCEPT (sentiments, informative)", "sentiments[int(train_days) + step - 1] AS sentiment"
+    trained = "slice(sentiment, 1, int(train_days))"
+    series = packed_series(days, keys, "quantity_sold", "sentiment").where(
+        varies(f"array_min({trained})", f"array_max({trained})")
     )
+    models = fit_models(series, keys, "train_days", "n - train_days", order, "sentiment")
+    of_the_day = F.expr("sentiment[int(train_days) + step - 1]")
+    return holdout_days(models).withColumn("sentiment", of_the_day)

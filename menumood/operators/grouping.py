@@ -45,3 +45,9 @@ def by_level(df: DataFrame, factors: Sequence[str], keep: Sequence[str]) -> Data
 def with_overall(df: DataFrame, column: str, name: str) -> DataFrame:
     """Put each row in the group ``'all'`` and in that of its non-null ``column``, as text."""
     return known(df.selectExpr("*", f"explode(array('all', string({column}))) AS {name}"), name)
+
+
+def with_subtotal(df: DataFrame, column: str) -> DataFrame:
+    """Put each row in the null group of ``column``, which then means "all", and in its own."""
+    groups = f"IF({column} IS NULL, array({column}), array({column}, NULL))"
+    return df.withColumn(column, F.expr(f"explode({groups})"))

@@ -1,13 +1,12 @@
 """Headline figures, best sellers and revenue by restaurant type, meal, promotion and weather."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from menumood.functions.dates import month_start
 from menumood.functions.labels import promotion_label
 from menumood.functions.numbers import total
 from menumood.functions.sql import over
-from menumood.operators.grouping import Keys, known, ranked, summarize, sums, totals
+from menumood.operators.grouping import Keys, known, ranked, summarize, sums, totals, with_subtotal
 
 # The columns of a tally. All are sums, so tallies can be added up to any coarser grouping.
 TALLY = ("records", "sales", "quantity_sold", "sentiment_total")
@@ -56,10 +55,10 @@ def monthly_kpi_cube(enriched: DataFrame) -> DataFrame:
     cells = tally(
         enriched, [f"{month_start('date')} AS month_start", *choices.values(), "menu_item_name"]
     )
+    # With an item's tallies of a month in one task, their copies are merged without a shuffle.
+    cells = cells.repartition("month_start", "menu_item_name")
     for name in choices:
-        cells = cells.withColumn(
-            name, F.expr(f"explode(IF({name} IS NULL, array({name}), array({name}, NULL)))")
-        )
+        cells = with_subtotal(cells, name)
     return kpis_from_tallies(cells, ["month_start", *choices])
 
 

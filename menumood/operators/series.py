@@ -59,25 +59,24 @@ def regular_series(
     )
 
 
-def in_date_order(column: str) -> str:
-    """The aggregate that lists a column of a ``regular_series`` by date, as doubles."""
-    return f"sort_array(collect_list(struct(date, double({column}) AS value))).value"
+def packed_series(daily: DataFrame, keys: Keys, measure: str, *others: str) -> DataFrame:
+    """The gap-free series as one row per key, ready for a model.
 
+    ``measure`` is in the array ``values``, and any ``others`` are in arrays of their own name.
+    Gaps are filled inside the arrays, so a sparse series never becomes one row per day.
+    """
+
+    def filled(column: str) -> str:
+        days = f"sort_array(collect_list(struct(start, length, double({column}) AS value)))"
+        return f"flatten(transform({days}, day -> array_repeat(day.value, day.length)))"
 
-def pack(regular: DataFrame, keys: Keys, measure: str, *also: str) -> DataFrame:
-    """A ``regular_series`` as one row per key, with ``measure`` in the array ``values``."""
     return summarize(
-        regular,
+        stretches(daily, keys, [measure, *others]),
         keys,
         "min(date) AS first_date",
-        "count(*) AS n",
-        "count_if(split = 'train') AS train_days",
-        f"avg(double({measure})) FILTER (WHERE observed) AS observed_mean",
-        f"{in_date_order(measure)} AS values",
-        *also,
+        "coalesce(max(n), 0) AS n",
+        "coalesce(max(train_days), 0) AS train_days",
+        f"avg(double({measure})) AS observed_mean",
+        f"{filled(measure)} AS values",
+        *(f"{filled(name)} AS {name}" for name in others),
     )
-
-
-def packed_series(daily: DataFrame, keys: Keys, measure: str) -> DataFrame:
-    """Fill the gaps of one measure of daily totals and ``pack`` it, ready for a model."""
-    return pack(regular_series(daily, keys, [measure]), keys, measure)

@@ -23,6 +23,7 @@ class MergedTable:
 
     def __init__(self, spark: SparkSession, folder: str, partition: str):
         self.spark = spark
+        self.folder = folder
         self.partition = partition
         self.path = f"{folder}/data"
         self._changes = f"{folder}/changes"
@@ -82,14 +83,20 @@ class MergedTable:
             lambda rows: summarize(rows, [*keys, self.partition], *aggregates),
         )
 
-    def upsert(self, run: int, changes: DataFrame, keys: Keys) -> None:
-        """Insert or replace rows by ``keys``, noting the run in ``last_run``."""
+    def upsert(self, run: int, changes: DataFrame, keys: Keys, added: Keys = ()) -> None:
+        """Insert or replace rows by ``keys``, noting the run in ``last_run``.
+
+        The columns in ``added`` hold increments, which are added to the stored values instead.
+        """
         values = [name for name in changes.columns if name not in (*keys, self.partition)]
         self.merge(
             run,
             changes.selectExpr("*", f"{run:d}L AS last_run"),
             keys,
-            *(f"max_by({name}, last_run) AS {name}" for name in values),
+            *(
+                f"sum({name}) AS {name}" if name in added else f"max_by({name}, last_run) AS {name}"
+                for name in values
+            ),
             "max(last_run) AS last_run",
         )
 

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from menumood.operators.grouping import Keys
 from menumood.schemas import TABLES, ddl
 from menumood.sources.merged import MergedTable
 
@@ -39,17 +38,19 @@ def start(
     )
 
 
-def start_upserts(
-    updates: DataFrame, keys: Keys, partition: str, output: str, interval: str | None
+def start_stateful(
+    updates: DataFrame,
+    table: MergedTable,
+    apply_batch: Callable[[DataFrame, int], None],
+    interval: str | None,
 ) -> StreamingQuery:
-    """Keep the ``MergedTable`` in ``output`` equal to a streaming aggregation over ``keys``."""
-    table = MergedTable(updates.sparkSession, output, partition)
+    """``start`` a streaming aggregation whose batches are the runs of ``table``."""
 
     def write_batch(batch: DataFrame, number: int) -> None:
         if table.needs(number):
-            table.upsert(number, batch, keys)
+            apply_batch(batch, number)
         else:
             # A repeated batch must still be computed, or Spark would not save its state.
             batch.write.format("noop").mode("overwrite").save()
 
-    return start(updates, write_batch, output, interval)
+    return start(updates, write_batch, table.folder, interval)

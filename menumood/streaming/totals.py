@@ -5,10 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from menumood.functions.numbers import total
 from menumood.operators.cleaning import clean_sales
-from menumood.operators.grouping import known, summarize, sums
+from menumood.operators.grouping import known, summarize, sums, with_subtotal
 from menumood.operators.sentiment import EXACT_SCORE, daily_social, mean_score, score_posts
 from menumood.sources.merged import MergedTable
-from menumood.streaming.batches import start_upserts
+from menumood.streaming.batches import start_stateful
 
 # The partition column of every table here: the year of a day, or a bucket of restaurants.
 PART = "part"
@@ -20,8 +20,12 @@ def read_totals(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _start_daily(days: DataFrame, output: str, interval: str | None) -> StreamingQuery:
-    by_year = days.selectExpr("*", f"year(date) AS {PART}")
-    return start_upserts(by_year, ["date"], PART, output, interval)
+    table = MergedTable(days.sparkSession, output, PART)
+
+    def apply_batch(changed: DataFrame, number: int) -> None:
+        table.upsert(number, changed.selectExpr("*", f"year(date) AS {PART}"), ["date"])
+
+    return start_stateful(days, table, apply_batch, interval)
 
 
 def start_daily_social(
@@ -57,22 +61,36 @@ def start_restaurant_kpis(
 ) -> StreamingQuery:
     """Keep every restaurant's totals and exact number of distinct menu items current.
 
-    An item counts when it is first seen at a restaurant. That state is keyed by restaurant and
-    item, so even the largest menu is spread over all tasks. The table has ``buckets`` partitions,
-    a number that must stay the same for one ``output``.
+    The state has a row per restaurant and one per restaurant and item, so even the largest menu
+    is spread over all tasks. Unlike ``dropDuplicates``, the aggregation merges a best seller's
+    rows before they are shuffled. An item is counted in the batch that first brings it. The table
+    has ``buckets`` partitions, a number that must stay the same for one ``output``.
     """
-    rows = known(clean_sales(sales), "restaurant_id")
-    first_sightings = rows.select("restaurant_id", "menu_item_name").distinct()
-    amounts = rows.select("restaurant_id", "date", "sales", "quantity_sold")
-    kpis = summarize(
-        amounts.unionByName(first_sightings, allowMissingColumns=True),
-        ["restaurant_id"],
-        "count(date) AS records",
+    table = MergedTable(sales.sparkSession, output, PART)
+    # In a stream the current time is that of the batch, and a repeated batch keeps it.
+    rows = clean_sales(sales).selectExpr("*", "current_timestamp() AS batch_time")
+    state = summarize(
+        with_subtotal(known(rows, "restaurant_id"), "menu_item_name"),
+        ["restaurant_id", "menu_item_name"],
+        "count(*) AS records",
         f"{total('sales')} AS total_sales",
         f"{total('quantity_sold')} AS total_quantity",
-        "count(menu_item_name) AS unique_items",
         "min(date) AS first_date",
         "max(date) AS last_date",
+        "min(batch_time) = max(batch_time) AS is_new",
     )
-    bucketed = kpis.selectExpr("*", f"pmod(hash(restaurant_id), {buckets:d}) AS {PART}")
-    return start_upserts(bucketed, ["restaurant_id"], PART, output, interval)
+
+    def overall(name: str) -> str:
+        return f"max({name}) FILTER (WHERE menu_item_name IS NULL) AS {name}"
+
+    def apply_batch(changed: DataFrame, number: int) -> None:
+        restaurants = summarize(
+            changed,
+            ["restaurant_id", f"pmod(hash(restaurant_id), {buckets:d}) AS {PART}"],
+            *map(overall, ("records", "total_sales", "total_quantity")),
+            "count(menu_item_name) FILTER (WHERE is_new) AS unique_items",
+            *map(overall, ("first_date", "last_date")),
+        )
+        table.upsert(number, restaurants, ["restaurant_id"], added=["unique_items"])
+
+    return start_stateful(state, table, apply_batch, interval)

@@ -99,7 +99,8 @@ def arma_fit_quality(changes, ar, ma) -> tuple[float, float]:
     n = len(changes)
     covariances = _covariances(ar, ma, n)
     sigma2 = changes @ np.linalg.solve(covariances, changes) / n
-    return -(n * np.log(2 * np.pi * np.e * sigma2) + np.linalg.slogdet(covariances)[1]) / 2, sigma2
+    log_determinant = 2 * np.log(np.linalg.cholesky(covariances).diagonal()).sum()
+    return -(n * np.log(2 * np.pi * np.e * sigma2) + log_determinant) / 2, sigma2
 
 
 def assert_is_best_nearby(values, ar, ma) -> None:

@@ -12,7 +12,7 @@ def total(value: str) -> str:
 def exact_mean(amount: str, count: str) -> str:
     """An exact sum over a count, as a double; null for a count of 0.
 
-    Amounts have at most four decimals. Dividing whole ten-thousandths rounds only once, so
+    Amounts have at most four decimals. Dividing whole ten-thousandths is one rounding, so
     groups with equal means get equal doubles and ties stay ties.
     """
     return f"try_divide(double({amount} * 10000BD), {count} * 1e4)"

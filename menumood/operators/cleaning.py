@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from menumood.functions import dates
 from menumood.functions.sql import literal
-from menumood.schemas import require_columns
+from menumood.schemas import FLAGS, require_columns
+
+AMOUNTS = ("actual_selling_price", "quantity_sold")
 
 
 def parsed_day(df: DataFrame) -> str:
@@ -42,18 +44,25 @@ def undated_rows(df: DataFrame) -> DataFrame:
 
 
 def with_revenue(sales: DataFrame) -> DataFrame:
-    """Add ``sales``: price times quantity, unrounded, and null if either is missing."""
-    factors = ["actual_selling_price", "quantity_sold"]
-    require_columns(sales, factors)
-    revenue = " * ".join(factors)
-    if any(name in factors and kind in ("float", "double") for name, kind in sales.dtypes):
-        revenue = f"nanvl({revenue}, NULL)"
-    return sales.withColumn("sales", F.expr(revenue))
+    """Add ``sales``: price times quantity, unrounded, and null if either is null."""
+    require_columns(sales, AMOUNTS)
+    return sales.withColumn("sales", F.expr(" * ".join(AMOUNTS)))
+
+
+def _normalised(sales: DataFrame) -> DataFrame:
+    """Turn NaN amounts into nulls and boolean flags into 1 and 0, as the operators expect."""
+    changes = {}
+    for name, kind in sales.dtypes:
+        if name in AMOUNTS and kind in ("float", "double"):
+            changes[name] = F.expr(f"nanvl({name}, NULL)")
+        elif name in FLAGS and kind == "boolean":
+            changes[name] = F.expr(f"bigint({name})")
+    return sales.withColumns(changes) if changes else sales
 
 
 def clean_sales(sales: DataFrame) -> DataFrame:
     """The dated sales with their revenue. Repeats stay and other columns pass through."""
-    return with_revenue(dated_rows(sales))
+    return with_revenue(dated_rows(_normalised(sales)))
 
 
 def with_calendar(df: DataFrame) -> DataFrame:

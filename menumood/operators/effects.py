@@ -15,6 +15,7 @@ from collections.abc import Callable
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from menumood.operators.grouping import known, summarize
@@ -192,5 +193,6 @@ def adjusted_effects(enriched: DataFrame) -> DataFrame:
     n = int(squares[len(_MEASURED) :].sum())
     if n:
         products = products - _explained_products(cells, squares)
-    rows = [(term, n, _coefficient(products, squares, j)) for j, term in enumerate(TERMS)]
-    return enriched.sparkSession.createDataFrame(rows, "term string, n bigint, coefficient double")
+    coefficients = [_coefficient(products, squares, term) for term in range(len(TERMS))]
+    result = pa.table({"term": TERMS, "n": [n] * len(TERMS), "coefficient": coefficients})
+    return cells.sparkSession.createDataFrame(result, "term string, n bigint, coefficient double")

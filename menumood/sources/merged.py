@@ -9,6 +9,7 @@ from menumood.sources import files
 from menumood.sources.tables import write_table
 from menumood.workspace import observed
 
+_LOADING = "_loading"
 _READY = "_ready-"
 
 
@@ -54,12 +55,8 @@ class MergedTable:
 
         Call it only for a run that the table ``needs``.
         """
-        if not files.exists(self.spark, self._runs):
-            # The first run has no stored rows to lose, so it goes straight into the table.
-            settled = settle(additions)
-            self._publish(run, settled, "static")
-            if not self._has_rows():
-                write_table(settled, self._staged)
+        if self._is_new():
+            self._load(run, settle(additions))
             return
         rows = additions
         touched = f"{self.path}/{self.partition}={{{','.join(map(str, partitions))}}}"
@@ -100,6 +97,20 @@ class MergedTable:
             "max(last_run) AS last_run",
         )
 
+    def _is_new(self) -> bool:
+        """Whether the table holds nothing but, at most, part of a first run that was cut short."""
+        if files.exists(self.spark, self._runs):
+            return False
+        return files.exists(self.spark, f"{self._staged}/{_LOADING}") or not self._has_rows()
+
+    def _load(self, run: int, rows: DataFrame) -> None:
+        """Apply the first run, which has no stored rows to lose and so needs no staged copy."""
+        files.touch(self.spark, f"{self._staged}/{_LOADING}")
+        self._publish(run, rows, "static")
+        if not self._has_rows():
+            # Without a partition, only this empty file tells readers the table's columns.
+            write_table(rows, self._staged)
+
     def _has_rows(self) -> bool:
         return bool(files.first_match(self.spark, f"{self.path}/{self.partition}=*"))
 

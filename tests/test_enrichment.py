@@ -37,6 +37,12 @@ def test_only_three_sales_columns_are_needed_and_others_pass_through(spark, tabl
         clean_sales(sales.drop("quantity_sold"))
 
 
+def test_tables_from_pandas_are_normalised(spark):
+    schema = "date date, has_promotion boolean, actual_selling_price int, quantity_sold double"
+    sales = spark.createDataFrame([(day(0), True, 3, float("nan"))], schema)
+    assert clean_sales(sales).where("has_promotion = 1").collect() == [(day(0), 1, 3, None, None)]
+
+
 def test_the_calendar_year_stands_beside_the_iso_week(table):
     row = with_calendar(clean_sales(table("menu_sales", [sale("2024-12-30")]))).first()
     assert (row.day_of_week, row.month, row.year, row.week) == ("Monday", "December", 2024, 1)

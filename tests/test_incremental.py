@@ -6,6 +6,7 @@ import pytest
 
 from menumood import enrich
 from menumood.jobs import incremental
+from menumood.sources import files
 from menumood.sources.merged import MergedTable
 from tests.samples import day, post, sale
 from tests.support import assert_same_rows
@@ -60,19 +61,19 @@ def stop_while_publishing(monkeypatch, lost_partition):
 
 
 def test_each_run_rewrites_only_the_days_it_touches(deliver, assert_enriched_up_to, tmp_path):
-    def files():
+    def data_files():
         return set((tmp_path / "enriched" / "data").glob("*/*.parquet"))
 
     deliver(1)
     assert_enriched_up_to(1)
-    before = files()
+    before = data_files()
     deliver(2)
     assert_enriched_up_to(2)
-    after = files()
+    after = data_files()
     assert {file.parent.name for file in before & after} == {f"date={day(40)}"}
     deliver(2)
     deliver(1)
-    assert files() == after
+    assert data_files() == after
 
 
 @pytest.mark.parametrize("restart", [[2, 3], [3, 2]])
@@ -105,3 +106,21 @@ def test_daily_totals_count_every_run_once(spark, table, tmp_path, monkeypatch):
         (7, day(1), 2, 7, 4, 1, 3),
         (7, day(40), 1, 10, 1, 1, 1),
     ]
+
+
+def test_a_first_run_that_stops_just_before_its_marker_is_not_doubled(
+    spark, table, tmp_path, monkeypatch
+):
+    sales, touch = table("menu_sales", [sale(0), sale(40)]), files.touch
+
+    def touch_all_but_run_markers(session, path):
+        if "/runs/" in path:
+            raise Stop
+        touch(session, path)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(files, "touch", touch_all_but_run_markers)
+        incremental.add_daily_totals(1, sales, str(tmp_path))
+    incremental.add_daily_totals(1, sales, str(tmp_path))
+    stored = incremental.daily_totals_table(spark, str(tmp_path)).read()
+    assert [row.records for row in stored.collect()] == [1, 1]

@@ -2,7 +2,8 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,15 +31,13 @@ def first_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[0].getPath().getName() if matches else None
 
 
-def empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folder's files of zero bytes, which Spark's readers pass over."""
-    system, location = _locate(spark, folder)
-    names = [
-        entry.getPath().getName()
-        for entry in system.listStatus(location)
-        if entry.getLen() == 0 and entry.isFile()
-    ]
-    return [name for name in names if not name.startswith(("_", "."))]
+def input_files(df: DataFrame) -> DataFrame:
+    """The URI, as ``value``, of every file behind ``df``, even one of zero bytes.
+
+    This is ``df.inputFiles()`` without passing the names through Python one by one.
+    """
+    uris = F.lit(df._jdf.inputFiles())
+    return df.sparkSession.range(1, numPartitions=1).select(F.explode(uris).alias("value"))
 
 
 def escape_glob(path: str) -> str:

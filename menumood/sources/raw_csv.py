@@ -15,7 +15,7 @@ from menumood.functions.sql import literal, quoted
 from menumood.operators.grouping import summarize
 from menumood.operators.skew import lookup_join, sliced_running_totals
 from menumood.schemas import FLAGS, POST_FIELDS, SALE_FIELDS
-from menumood.sources.files import empty_files
+from menumood.sources.files import input_files
 from menumood.workspace import checkpoint
 
 Paths = str | list[str]
@@ -27,14 +27,19 @@ REQUIRED_COLUMNS = {
     "posts": ("date", "post_text"),
 }
 
+# The patterns never backtrack, so they take fields of any length in linear time.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+[^,\n]*+"
+# A record starts a line that is not empty, and runs to the next line break outside quotes.
 _RECORD = literal(rf"(?<![^\n])(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+")
 _FIELD = literal(rf",((?:{_QUOTED})?+[^,]*+)")
 _QUOTE_AT_FIELD_EDGE = literal(r'(?:\A|,)"|"(?:,|\r?\z)')
 _BYTE_ORDER_MARK = literal("\ufeff")
 _CARRIAGE_RETURN = literal("\r")
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+
+
+def _file_name(uri: str = "_metadata.file_path") -> str:
+    return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B')) AS file_name"
 
 
 def _without_mark(content: str) -> str:
@@ -67,7 +72,7 @@ def _layout(header: str, fields: Mapping[str, str]) -> list[str]:
 def _whole_file_records(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     records = f"regexp_extract_all({_without_mark('value')}, {_RECORD}, 0)"
     return (
-        files.selectExpr(_FILE_NAME, f"{records} AS records")
+        files.selectExpr(_file_name(), f"{records} AS records")
         .selectExpr("*", f"{_fields('get(records, 0)')} AS header")
         .selectExpr("file_name", *_layout("header", fields), "records")
         .selectExpr("* EXCEPT (records)", "explode(slice(records, 2, size(records))) AS record")
@@ -84,7 +89,7 @@ def _split_file_records(lines: DataFrame, fields: Mapping[str, str]) -> DataFram
     quotes = """(octet_length(value) - octet_length(replace(value, '"')))"""
     numbered = lines.selectExpr(
         "_metadata.file_path AS path",
-        _FILE_NAME,
+        _file_name(),
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line",
         "value",
@@ -166,24 +171,21 @@ def read_posts(spark: SparkSession, paths: Paths) -> DataFrame:
     return accepted(read_records(spark, paths, POST_FIELDS))
 
 
-def with_empty_files(files: DataFrame, folder: str) -> DataFrame:
-    """Add a row, null but for its ``file_name``, for each file of zero bytes in ``folder``."""
-    spark = files.sparkSession
-    names = ", ".join(map(literal, empty_files(spark, folder)))
-    rows = spark.sql(f"SELECT explode(CAST(array({names}) AS array<string>)) AS file_name")
-    return files.unionByName(rows, allowMissingColumns=True)
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of the folder's files of zero bytes, which Spark's readers pass over."""
+    listing = spark.read.format("binaryFile").load(folder)
+    names = input_files(listing).selectExpr(_file_name("value"))
+    return names.join(listing.selectExpr(_file_name()), "file_name", "left_anti")
 
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Every file's ``file_name``, with only its first non-empty line as ``content``."""
-    lines = (
-        spark.read.text(folder, lineSep="\n")
-        .where("_metadata.file_block_start = 0")
-        .selectExpr(_FILE_NAME, "monotonically_increasing_id() AS line", "value")
+    files = spark.read.text(folder, lineSep="\n")
+    names = input_files(files).selectExpr(_file_name("value"))
+    lines = files.where("_metadata.file_block_start = 0").selectExpr(
+        _file_name(), "monotonically_increasing_id() AS line", "value"
     )
     first = f"min_by(value, line) FILTER (WHERE value NOT IN ('', {_CARRIAGE_RETURN}))"
-    listing = spark.read.format("binaryFile").load(folder)
-    names = with_empty_files(listing.selectExpr(_FILE_NAME), folder)
     return summarize(
         lines.unionByName(names, allowMissingColumns=True),
         ["file_name"],

@@ -9,7 +9,7 @@ from menumood.operators.grouping import summarize, sums
 from menumood.operators.quality import nulls_in_row
 from menumood.schemas import SALE_FIELDS
 from menumood.sources import files
-from menumood.sources.raw_csv import with_empty_files
+from menumood.sources.raw_csv import empty_files
 from menumood.streaming.batches import start
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -51,11 +51,14 @@ def start_file_audit(
     def write_batch(batch: DataFrame, number: int) -> None:
         # Spark lists a batch's other files twice if one name in it has a glob character.
         paths = sorted({files.escape_glob(row.path) for row in batch.collect()})
-        names = batch.selectExpr(
+        findings = batch.selectExpr(
             "substring_index(path, '/', -1) AS file_name",
             *(f"0 AS {count}" for count in ("records", *_PROBLEMS)),
         )
-        findings = with_empty_files(names, landing)
+        if len(paths) < files_per_batch:
+            # The batch's other places may be taken by files of zero bytes, which give no row.
+            unseen = empty_files(batch.sparkSession, landing)
+            findings = findings.unionByName(unseen, allowMissingColumns=True)
         if paths:
             folder = f"{output}/records/batch={number}"
             records = ingest(batch.sparkSession, paths, SALE_FIELDS, folder)

@@ -1,9 +1,9 @@
 """Document quality, by ordinal regression of graded ratings on hashed text features.
 
-A text's features are its words, their beginnings, and how much of it consists of words of each
-shape, such as capitals that end in a symbol. Spark hashes the rated texts and ranks the features
-by their association with the grades; the model is fitted on that bounded table and then grades
-every document where it lies.
+A text's features are its words, their beginnings, and how much of it consists of repeated phrases
+or of words of each shape, such as capitals that end in a symbol. Spark hashes the rated texts and
+ranks the features by their association with the grades; the model is fitted on that bounded table
+and then grades every document where it lies.
 """
 
 import string
@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from menumood.llm.arrays import Ragged, mix, ragged, text_chunks
 from menumood.llm.corpus import TEXT, store, texts
 from menumood.llm.ordinal import fit, tail_probabilities
-from menumood.llm.words import Words, leading_bytes, plain_words, spaced_words, word_hashes
+from menumood.llm.words import (
+    Words,
+    as_sets,
+    leading_bytes,
+    plain_words,
+    shingles,
+    spaced_words,
+    word_hashes,
+)
 
 FEATURE_BITS = 22
 MAX_TRAINING_ROWS = 30_000
@@ -28,8 +36,10 @@ MIN_PROBABILITY = 0.5
 # A feature is considered if its chi-square statistic at some threshold reaches this.
 MIN_ASSOCIATION = 10
 STEM_BYTES = 6
-# A shape is one feature for each of these shares of a text's words that it reaches.
-SHAPE_SHARES = (0.02, 0.08, 0.25, 0.5)
+PHRASE_WORDS = 3
+# A trait is one feature for each of these shares of a text's words that have it, if enough do.
+SHARES = (0.02, 0.08, 0.25, 0.5)
+MIN_WORDS = 3
 
 # The classes of characters that make up shapes; all other characters form class 0.
 _CLASS_MEMBERS = (string.ascii_uppercase, string.digits, ".,;:", string.punctuation)
@@ -115,7 +125,7 @@ def text_features(column: pa.Array) -> Ragged:
     rows = Ragged(words.starts, words.bounds).owners()
     long = np.flatnonzero(words.lengths >= STEM_BYTES)
     stems = leading_bytes(words.data, words.starts[long], np.array(STEM_BYTES))
-    found = [(rows, word_hashes(words)), (rows[long], mix(stems)), *_shapes(spaced_words(column))]
+    found = [(rows, word_hashes(words)), (rows[long], mix(stems)), *_traits(spaced_words(column))]
     rows, hashes = map(np.concatenate, zip(*found))
     keys = np.sort(rows << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).view(np.int64))
     keys = keys[np.diff(keys, prepend=-1) > 0]
@@ -123,19 +133,24 @@ def text_features(column: pa.Array) -> Ragged:
     return Ragged((keys & (2**FEATURE_BITS - 1)).astype(np.int32), bounds)
 
 
-def _shapes(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and hashes of shapes, which are the classes of a word's first and last two bytes."""
+def _shapes(words: Words) -> Ragged:
+    """Every word's shape: the classes of its first and its last two bytes."""
     lasts = words.starts + words.lengths - 1
     shapes = np.zeros(len(lasts), np.int64)
     for places in (words.starts, np.maximum(lasts - 1, words.starts), lasts):
         shapes = shapes * _CLASSES + _CLASS_OF[words.data[places]]
-    each = Ragged(shapes, words.bounds)
-    counts = np.bincount(each.owners() * _SHAPES + shapes)
-    cells = np.flatnonzero(counts)
-    rows, shapes = np.divmod(cells, _SHAPES)
-    for level, share in enumerate(SHAPE_SHARES, 1):
-        reached = counts[cells] >= share * each.sizes()[rows]
-        yield rows[reached], mix((shapes[reached] + level * _SHAPES).astype(np.uint64))
+    return Ragged(shapes, words.bounds)
+
+
+def _traits(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and hashes of the shares that each shape, and repeated phrases, reach in a text."""
+    shapes, phrases = _shapes(words), shingles(words, PHRASE_WORDS)
+    repeats = phrases.sizes() - as_sets(phrases).sizes()
+    cells = np.bincount(shapes.owners() * _SHAPES + shapes.values, minlength=len(repeats) * _SHAPES)
+    counts = np.column_stack([cells.reshape(-1, _SHAPES), repeats])
+    for level, share in enumerate(SHARES, 1):
+        rows, traits = np.nonzero(counts >= np.maximum(share * shapes.sizes(), MIN_WORDS)[:, None])
+        yield rows, mix((traits + level * counts.shape[1]).astype(np.uint64))
 
 
 def _rated_features(docs: DataFrame, ratings: DataFrame, max_rows: int) -> DataFrame:

@@ -36,6 +36,8 @@ MIN_PROBABILITY = 0.5
 # A feature is considered if its chi-square statistic at some threshold reaches this.
 MIN_ASSOCIATION = 10
 STEM_BYTES = 6
+# A word counts if it occurs once in this many, or a very long text would have every feature.
+WORD_INTERVAL = 4000
 PHRASE_WORDS = 3
 # A trait is one feature for each of these shares of a text's words that have it, if enough do.
 SHARES = (0.02, 0.08, 0.25, 0.5)
@@ -125,14 +127,20 @@ def text_features(column: pa.Array) -> Ragged:
     rows = Ragged(words.starts, words.bounds).owners()
     long = np.flatnonzero(words.lengths >= STEM_BYTES)
     stems = leading_bytes(words.data, words.starts[long], np.array(STEM_BYTES))
-    found = [(rows, word_hashes(words)), (rows[long], mix(stems)), *_traits(spaced_words(column))]
-    rows, hashes = map(np.concatenate, zip(*found))
-    keys = np.sort(rows << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).view(np.int64))
+    keys = np.append(_keys(rows, word_hashes(words)), _keys(rows[long], mix(stems)))
+    keys, counts = np.unique(keys, return_counts=True)
+    keys = keys[counts * WORD_INTERVAL >= np.diff(words.bounds)[keys >> FEATURE_BITS]]
+    keys = np.sort(np.concatenate([keys, *_traits(spaced_words(column))]), kind="stable")
     keys = keys[np.diff(keys, prepend=-1) > 0]
     bounds = np.searchsorted(keys, np.arange(len(column) + 1) << FEATURE_BITS)
     return Ragged((keys & (2**FEATURE_BITS - 1)).astype(np.int32), bounds)
 
 
+def _keys(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A row and one of its features as a single number."""
+    return rows << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).view(np.int64)
+
+
 def _shapes(words: Words) -> Ragged:
     """Every word's shape: the classes of its first and its last two bytes."""
     lasts = words.starts + words.lengths - 1
@@ -142,15 +150,15 @@ def _shapes(words: Words) -> Ragged:
     return Ragged(shapes, words.bounds)
 
 
-def _traits(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and hashes of the shares that each shape, and repeated phrases, reach in a text."""
+def _traits(words: Words) -> Iterator[np.ndarray]:
+    """The ``_keys`` of the shares that each shape, and repeated phrases, reach in a text."""
     shapes, phrases = _shapes(words), shingles(words, PHRASE_WORDS)
     repeats = phrases.sizes() - as_sets(phrases).sizes()
     cells = np.bincount(shapes.owners() * _SHAPES + shapes.values, minlength=len(repeats) * _SHAPES)
     counts = np.column_stack([cells.reshape(-1, _SHAPES), repeats])
     for level, share in enumerate(SHARES, 1):
         rows, traits = np.nonzero(counts >= np.maximum(share * shapes.sizes(), MIN_WORDS)[:, None])
-        yield rows, mix((traits + level * counts.shape[1]).astype(np.uint64))
+        yield _keys(rows, mix((traits + level * counts.shape[1]).astype(np.uint64)))
 
 
 def _rated_features(docs: DataFrame, ratings: DataFrame, max_rows: int) -> DataFrame:

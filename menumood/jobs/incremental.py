@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 def enriched_table(spark: SparkSession, folder: str) -> MergedTable:
     """The table that ``enrich_delivery`` keeps current, with one partition per day."""
-    return MergedTable(spark, f"{folder}/enriched", "date")
+    return MergedTable(spark, f"{folder}/enriched", "date", records=True)
 
 
 def enrich_delivery(

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from menumood.operators.grouping import known, summarize
-from menumood.operators.skew import checkpoint_sized, lookup_join
+from menumood.operators.skew import checkpoint_sized, lookup_join, lookups
 from menumood.sources.tables import write_table
 from menumood.workspace import checkpoint, checkpoint_measured, new_folder, observed, side_by_side
 
@@ -142,16 +142,17 @@ def _explained_products(cells: DataFrame, squares: np.ndarray) -> np.ndarray:
             _vector(lambda j: f"sum({elements[j]} - n * mean[{j}])") + " AS target",
         )
     )
+    by_item, by_place = lookups(links, ["item"]), lookups(links, ["restaurant"])
 
     def with_image(state: DataFrame) -> DataFrame:
         """Per item, add up ``direction`` less its restaurant mean over the item's records."""
         means = summarize(
-            lookup_join(links, state.select("item", "direction"), ["item"], size=item_bytes),
+            by_item(state.select("item", "direction"), size=item_bytes),
             ["restaurant"],
             _vector(lambda j: f"sum(n * direction[{j}]) / sum(n)") + " AS mean",
         )
         pulls = summarize(
-            lookup_join(links, means, ["restaurant"], size=restaurant_bytes),
+            by_place(means, size=restaurant_bytes),
             ["item"],
             _vector(lambda j: f"sum(n * mean[{j}])") + " AS pull",
         )

@@ -3,6 +3,9 @@
 Each measures its input first and takes the cheap way only if the measured size allows it.
 """
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ from menumood.workspace import checkpoint, checkpoint_measured, task_count
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_ROWS_PER_WINDOW = 1_000_000
-SALTS = 32
+# A key with more rows is hot. The hottest few are salted; adaptive execution splits any others.
+MAX_ROWS_PER_KEY = 1_000_000
+MAX_HOT_KEYS = 100_000
 
 
 def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, int]:
@@ -28,24 +33,54 @@ def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, size["bytes"]
 
 
+def hot_keys(rows: DataFrame, keys: Keys) -> DataFrame:
+    """The hash ``_key`` of each hot key, null ones included, and the ``_salts`` that it needs."""
+    counts = summarize(rows, [f"xxhash64({', '.join(keys)}) AS _key"], "count(*) AS n")
+    hottest = counts.where(f"n > {MAX_ROWS_PER_KEY}").orderBy(F.desc("n"), "_key")
+    return hottest.limit(MAX_HOT_KEYS).selectExpr("_key", f"ceil(n / {MAX_ROWS_PER_KEY}) AS _salts")
+
+
+def _with_salt(df: DataFrame, keys: Keys, hot: DataFrame, salt: str) -> DataFrame:
+    marked = df.join(F.broadcast(hot), F.expr(f"xxhash64({', '.join(keys)}) = _key"), "left")
+    return marked.selectExpr("* EXCEPT (_key, _salts)", f"{salt} AS _salt")
+
+
+def salted(rows: DataFrame, keys: Keys, hot: DataFrame) -> DataFrame:
+    """Add a ``_salt`` that deals out the rows of the ``hot`` keys and is 0 for all others."""
+    # Unlike a random salt, this one is the same when a lost task is run again. The partition
+    # number spreads even identical rows.
+    spread = f"hash(spark_partition_id(), {', '.join(map(quoted, rows.columns))})"
+    return _with_salt(rows, keys, hot, f"IF(_salts IS NULL, 0, pmod({spread}, _salts))")
+
+
+def lookups(rows: DataFrame, keys: Keys) -> Callable[..., DataFrame]:
+    """``lookup_join`` for joining the same ``rows`` again and again; they are measured once."""
+    measured = functools.cache(lambda: checkpoint(hot_keys(rows, keys)))
+
+    def join(table: DataFrame, how: str = "inner", size: int | None = None) -> DataFrame:
+        if size is None:
+            table, size = checkpoint_sized(table)
+        if size <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(table), list(keys), how)
+        # Equal keys have equal hashes only if their types are equal.
+        table = table.withColumns({key: table[key].cast(rows.schema[key].dataType) for key in keys})
+        every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
+        copies = _with_salt(table, keys, measured(), every_salt).hint("merge")
+        return salted(rows, keys, measured()).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+    return join
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner", size: int | None = None
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key; ``how`` is ``inner`` or ``left``.
 
     The table's ``size`` in bytes is measured unless the caller has done so. A small table is
-    broadcast, so the rows stay where they are. A large one is copied once per salt, which spreads
-    a hot key over that many tasks; adaptive execution splits them further.
+    broadcast, so the rows stay where they are. For a large one the rows are counted by key first,
+    and only the table's rows for hot keys are copied, once for every task that such a key needs.
     """
-    if size is None:
-        table, size = checkpoint_sized(table)
-    if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys), how)
-    # Unlike a random salt, this one is the same when a lost task is run again. The partition
-    # number spreads even identical rows.
-    salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {SALTS}) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return lookups(rows, keys)(table, how, size)
 
 
 def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:

@@ -5,9 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from menumood.operators.grouping import Keys, summarize
+from menumood.operators.skew import hot_keys, salted
 from menumood.sources import files
 from menumood.sources.tables import write_table
-from menumood.workspace import observed
+from menumood.workspace import observed, task_count
 
 _LOADING = "_loading"
 _READY = "_ready-"
@@ -20,12 +21,16 @@ class MergedTable:
     a restart needs. So a run first writes the new content of its partitions to ``folder/staged``
     and only then copies it into the table; that copy can be repeated at will. A marker in
     ``folder/runs`` records that the run is done. There must be one writer at a time.
+
+    A table of ``records``, unlike one of totals, may have most of its rows in one partition. They
+    are counted before each write, and such a partition is written by several tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition: str):
+    def __init__(self, spark: SparkSession, folder: str, partition: str, records: bool = False):
         self.spark = spark
         self.folder = folder
         self.partition = partition
+        self.records = records
         self.path = f"{folder}/data"
         self._changes = f"{folder}/changes"
         self._staged = f"{folder}/staged"
@@ -80,23 +85,6 @@ class MergedTable:
             lambda rows: summarize(rows, [*keys, self.partition], *aggregates),
         )
 
-    def upsert(self, run: int, changes: DataFrame, keys: Keys, added: Keys = ()) -> None:
-        """Insert or replace rows by ``keys``, noting the run in ``last_run``.
-
-        The columns in ``added`` hold increments, which are added to the stored values instead.
-        """
-        values = [name for name in changes.columns if name not in (*keys, self.partition)]
-        self.merge(
-            run,
-            changes.selectExpr("*", f"{run:d}L AS last_run"),
-            keys,
-            *(
-                f"sum({name}) AS {name}" if name in added else f"max_by({name}, last_run) AS {name}"
-                for name in values
-            ),
-            "max(last_run) AS last_run",
-        )
-
     def _is_new(self) -> bool:
         """Whether the table holds nothing but, at most, part of a first run that was cut short."""
         if files.exists(self.spark, self._runs):
@@ -117,8 +105,16 @@ class MergedTable:
     def _finished(self, run: int) -> bool:
         return files.exists(self.spark, f"{self._runs}/{run:d}")
 
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        """The rows, arranged to give few files per partition."""
+        keys = [self.partition]
+        if not self.records:
+            return rows.hint("rebalance", *keys)
+        # Rebalancing goes by shuffled bytes, and would take copies of one record for very few.
+        spread = salted(rows, keys, hot_keys(rows, keys))
+        return spread.repartition(task_count(self.spark), *keys, "_salt").drop("_salt")
+
     def _publish(self, run: int, rows: DataFrame, overwrite_mode: str = "dynamic") -> None:
-        # Rebalancing gives few files per partition and still splits a huge one across tasks.
-        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        writer = self._dealt_out(rows).write.partitionBy(self.partition)
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, mode="overwrite")
         files.touch(self.spark, f"{self._runs}/{run:d}")

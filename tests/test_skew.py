@@ -5,6 +5,7 @@ import pytest
 from menumood.operators import skew
 from menumood.plans.catalog import named_queries
 from menumood.plans.sql import statements
+from menumood.sources.merged import MergedTable
 from tests.support import assert_same_rows, assert_same_table, run_sql
 
 
@@ -12,6 +13,7 @@ from tests.support import assert_same_rows, assert_same_table, run_sql
 def everything_is_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "MAX_ROWS_PER_WINDOW", 20)
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 100)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -49,6 +51,25 @@ def test_a_hot_key_is_joined_in_several_tasks(spark):
     assert placed.task.value_counts().max() < 2000
 
 
+@pytest.mark.usefixtures("everything_is_large")
+def test_only_hot_keys_get_salts_and_as_many_as_they_need(spark):
+    rows = spark.range(2000).selectExpr("IF(id < 950, 0, IF(id > 1200, id, NULL)) AS k", "id")
+    hot = skew.hot_keys(rows, ["k"])
+    assert sorted(row["_salts"] for row in hot.collect()) == [3, 10]
+    salts = skew.salted(rows, ["k"], hot).toPandas().fillna(-1).groupby("k")["_salt"].nunique()
+    assert salts[salts > 1].to_dict() == {-1: 3, 0: 10}
+
+
+@pytest.mark.usefixtures("everything_is_large")
+def test_a_hot_day_of_identical_rows_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 2000, 1, 8).selectExpr("int(id % 100 = 0) AS day", "'same' AS item")
+    table = MergedTable(spark, str(tmp_path), "day", records=True)
+    table.rewrite(1, [0, 1], rows, lambda settled: settled)
+    hot, cold = (list((tmp_path / "data" / f"day={day}").glob("*.parquet")) for day in (0, 1))
+    assert len(hot) > 1 and len(cold) == 1
+    assert_same_rows(table.read().select(rows.columns).collect(), rows.collect())
+
+
 @pytest.mark.parametrize("name", ["filter_kpis", "learn_post_polarity", "adjusted_sales_effects"])
 def test_salted_joins_change_no_result(request, spark, small_dir, name):
     broadcast = named_queries()[name](spark, small_dir).collect()

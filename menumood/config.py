@@ -20,6 +20,8 @@ class Config:
     selections: str | None = None
     date_formats: Sequence[str] = ()
     extra_columns: Mapping[str, str] | None = None
+    keep_all_columns: bool = False
+    multiline: bool = True
 
     @classmethod
     def load(cls, file: str | Path) -> "Config":

@@ -1,7 +1,7 @@
 """Taking in delivered files, and keeping what cannot be used where someone can look at it."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +16,20 @@ from menumood.workspace import new_folder, observed, side_by_side
 log = logging.getLogger(__name__)
 
 
-def ingest(spark: SparkSession, paths: Paths, fields: Mapping[str, str], output: str) -> DataFrame:
-    """Parse CSV files once into a Parquet table at ``output`` and return its records.
+def ingest(
+    spark: SparkSession,
+    paths: Paths,
+    fields: Mapping[str, str],
+    output: str,
+    others: Sequence[str] = (),
+    multiline: bool = True,
+) -> DataFrame:
+    """Parse CSV files once into a Parquet table at ``output`` and return its ``read_records``.
 
     Records with too many fields are set aside, with their file name, in the partition
     ``status=rejected``; all others are in ``status=accepted``.
     """
-    records = read_records(spark, paths, fields)
+    records = read_records(spark, paths, fields, others, multiline)
     sorted_out, counts = observed(
         records.selectExpr("*", "IF(rejected_record IS NULL, 'accepted', 'rejected') AS status"),
         "count_if(status = 'accepted') AS accepted",
@@ -38,18 +45,26 @@ def ingest(spark: SparkSession, paths: Paths, fields: Mapping[str, str], output:
     return spark.read.schema(sorted_out.schema).parquet(output).drop("status")
 
 
-def ingest_inputs(spark: SparkSession, config: Config) -> tuple[DataFrame, DataFrame]:
-    """``ingest`` the configured files and return the accepted sales and the accepted posts."""
+def sales_fields(config: Config) -> dict[str, str]:
+    """The declared columns of the sales files, with their types."""
+    return {**SALE_FIELDS, **(config.extra_columns or {})}
+
+
+def ingest_inputs(
+    spark: SparkSession, config: Config, others: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """``ingest`` the configured files; returns the accepted sales, with ``others``, and posts."""
     output = config.ingested or new_folder(spark, "ingested")
 
-    def take_in(paths: Paths, fields: Mapping[str, str], name: str) -> DataFrame:
-        records = accepted(ingest(spark, paths, fields, f"{output}/{name}"))
+    def take_in(name: str, fields: Mapping[str, str], texts: Sequence[str]) -> DataFrame:
+        paths, folder = getattr(config, name), f"{output}/{name}"
+        records = accepted(ingest(spark, paths, fields, folder, texts, config.multiline))
         return with_iso_dates(records.drop("file_name"), config.date_formats)
 
     sales, posts = side_by_side(
         spark,
-        lambda: take_in(config.sales, {**SALE_FIELDS, **(config.extra_columns or {})}, "sales"),
-        lambda: take_in(config.posts, POST_FIELDS, "posts"),
+        lambda: take_in("sales", sales_fields(config), others),
+        lambda: take_in("posts", POST_FIELDS, ()),
     )
     return sales, posts
 

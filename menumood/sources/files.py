@@ -1,9 +1,9 @@
 """The few file operations that jobs need, on any file system that the session can reach."""
 
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -24,20 +24,21 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name of the first entry that matches a glob pattern, if any does."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[0].getPath().getName() if matches else None
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file of at least one byte at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).getLen() > 0
 
 
-def input_files(df: DataFrame) -> DataFrame:
-    """The URI, as ``value``, of every file behind ``df``, even one of zero bytes.
+def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the entries that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return (match.getPath().getName() for match in system.globStatus(location) or ())
+
 
-    This is ``df.inputFiles()`` without passing the names through Python one by one.
-    """
-    uris = F.lit(df._jdf.inputFiles())
-    return df.sparkSession.range(1, numPartitions=1).select(F.explode(uris).alias("value"))
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the first entry that matches a glob pattern, if any does."""
+    return next(matching_names(spark, pattern), None)
 
 
 def escape_glob(path: str) -> str:

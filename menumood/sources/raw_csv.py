@@ -1,26 +1,29 @@
 """Delivered CSV files, each with a header of its own.
 
-Spark's CSV source applies one header to every file, cannot tell a surplus empty field from none,
-and gives a file with quoted line breaks to a single task. So files are read as text and cut into
-records and fields with built-in expressions, and columns are bound by each file's own header.
-Small files are read whole and never shuffled; large ones are split across tasks.
+Spark's CSV source finds the records, by the same rules for files of any size, and every record is
+parsed in the task that reads it. That source would bind all files by one header, and cannot tell a
+surplus empty field from none. So the headers are read separately, and each record's fields are
+bound by their position in the header of its own file.
+
+Since a quoted field may hold line breaks, a file is streamed by one task. Files that are declared
+to be without such fields, with ``multiline=False``, are split across tasks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from menumood.functions.fields import typed_value
-from menumood.functions.sql import literal, quoted
+from menumood.functions.fields import text_value, typed_value
+from menumood.functions.sql import is_in, literal, quoted
 from menumood.operators.grouping import summarize
-from menumood.operators.skew import lookup_join, sliced_running_totals
+from menumood.operators.skew import lookup_join
 from menumood.schemas import FLAGS, POST_FIELDS, SALE_FIELDS
-from menumood.sources.files import input_files
-from menumood.workspace import checkpoint
 
 Paths = str | list[str]
 
-MAX_WHOLE_FILE_BYTES = 32 * 2**20
+OTHERS = "_others"
+# More names than this mean that files have no header, and no table could hold them anyway.
+MAX_OTHER_COLUMNS = 10_000
 # What enrichment and analysis cannot do without.
 REQUIRED_COLUMNS = {
     "sales": ("date", "restaurant_type", "actual_selling_price", "quantity_sold"),
@@ -33,12 +36,12 @@ _CELL = rf"(?:{_QUOTED})?+[^,\n]*+"
 # A record starts a line that is not empty, and runs to the next line break outside quotes.
 _RECORD = literal(rf"(?<![^\n])(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+")
 _FIELD = literal(rf",((?:{_QUOTED})?+[^,]*+)")
-_QUOTE_AT_FIELD_EDGE = literal(r'(?:\A|,)"|"(?:,|\r?\z)')
 _BYTE_ORDER_MARK = literal("\ufeff")
 _CARRIAGE_RETURN = literal("\r")
 
 
-def _file_name(uri: str = "_metadata.file_path") -> str:
+def file_name(uri: str) -> str:
+    """The expression for the ``file_name`` in a file's URI."""
     return f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B')) AS file_name"
 
 
@@ -46,10 +49,13 @@ def _without_mark(content: str) -> str:
     return f"IF(startswith({content}, {_BYTE_ORDER_MARK}), substr({content}, 2), {content})"
 
 
+def _without_return(line: str) -> str:
+    return f"IF(endswith({line}, {_CARRIAGE_RETURN}), left({line}, length({line}) - 1), {line})"
+
+
 def _cells(record: str) -> str:
     """The fields, still in their quotes, of a record that may end in a carriage return."""
-    shortened = f"left({record}, length({record}) - 1)"
-    line = f"IF(endswith({record}, {_CARRIAGE_RETURN}), {shortened}, {record})"
+    line = _without_return(record)
     by_pattern = f"regexp_extract_all(concat(',', {line}), {_FIELD})"
     return f"""IF(contains({record}, '"'), {by_pattern}, split({line}, ','))"""
 
@@ -63,68 +69,50 @@ def _fields(record: str) -> str:
     return f"transform({_cells(record)}, cell -> {_unquoted('cell')})"
 
 
-def _layout(header: str, fields: Mapping[str, str]) -> list[str]:
-    """From a header's fields, its ``width`` and the 1-based ``places`` of the wanted columns."""
-    places = ", ".join(f"int(array_position({header}, {literal(name)}))" for name in fields)
-    return [f"size({header}) AS width", f"array({places}) AS places"]
+def _record_texts(spark: SparkSession, paths: Paths, multiline: bool) -> DataFrame:
+    """The ``path`` and the text of every ``record`` after the header.
 
-
-def _whole_file_records(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    records = f"regexp_extract_all({_without_mark('value')}, {_RECORD}, 0)"
-    return (
-        files.selectExpr(_file_name(), f"{records} AS records")
-        .selectExpr("*", f"{_fields('get(records, 0)')} AS header")
-        .selectExpr("file_name", *_layout("header", fields), "records")
-        .selectExpr("* EXCEPT (records)", "explode(slice(records, 2, size(records))) AS record")
+    Spark hands over the text of records that do not fit the schema, here all of several fields.
+    """
+    rows = spark.read.csv(
+        paths,
+        "only_field string, record string",
+        columnNameOfCorruptRecord="record",
+        header=True,
+        multiLine=multiline,
+        escape='"',
+        charToEscapeQuoteEscaping='"',
+        # One file may mix LF and CRLF. What is left of an empty CRLF line is skipped as a comment.
+        lineSep="\n",
+        comment="\r",
     )
+    text = _without_return("coalesce(only_field, '')")
+    requoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
+    return rows.selectExpr("_metadata.file_path AS path", f"coalesce(record, {requoted}) AS record")
 
 
-def _split_file_records(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """The records of files that were read in blocks of lines.
-
-    A line with an odd number of quotes opens or closes a record of several lines, so counting
-    such lines from the start of the file tells every line which record it belongs to. A stray
-    quote in the middle of a field does neither.
-    """
-    quotes = """(octet_length(value) - octet_length(replace(value, '"')))"""
+def _first_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``path`` and the first non-empty line, as ``content``, of every file that has one."""
+    lines = spark.read.text(paths).where("_metadata.file_block_start = 0 AND value <> ''")
     numbered = lines.selectExpr(
-        "_metadata.file_path AS path",
-        _file_name(),
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        "value",
-        f"int({quotes} % 2 = 1 AND value RLIKE {_QUOTE_AT_FIELD_EDGE}) AS odd",
-    )
-    placed = checkpoint(
-        sliced_running_totals(numbered, ["path"], "block", "line", "odd").selectExpr(
-            "path",
-            "file_name",
-            "struct(block, line) AS place",
-            "value AS record",
-            "IF(odd = 1 OR before % 2 = 1, before DIV 2, NULL) AS spanning",
-        )
+        "_metadata.file_path AS path", "monotonically_increasing_id() AS line", "value"
     )
-    rejoined = summarize(
-        placed.where("spanning IS NOT NULL"),
-        ["path", "file_name", "spanning"],
-        "min(place) AS place",
-        r"array_join(sort_array(collect_list(struct(place, record))).record, '\n') AS record",
-    )
-    single = placed.where(f"spanning IS NULL AND record NOT IN ('', {_CARRIAGE_RETURN})")
-    records = single.unionByName(rejoined)
-    headers = (
-        summarize(records, ["path"], "min(struct(place, record)) AS first")
-        .selectExpr("path", "first.place AS header_place", f"{_fields('first.record')} AS header")
-        .selectExpr("path", "header_place", *_layout("header", fields))
-    )
-    return (
-        lookup_join(records, headers, ["path"])
-        .where("place > header_place")
-        .select("file_name", "width", "places", "record")
+    return summarize(numbered, ["path"], "min_by(value, line) AS content")
+
+
+def _layouts(spark: SparkSession, paths: Paths, names: Sequence[str]) -> DataFrame:
+    """Per file, the ``width`` of its header and the 1-based ``places`` of the named columns."""
+    headers = _first_lines(spark, paths).selectExpr("path", f"{_fields('content')} AS header")
+    wanted = f"array({', '.join(map(literal, names))})"
+    return headers.selectExpr(
+        "path",
+        file_name("path"),
+        "size(header) AS width",
+        f"transform({wanted}, name -> int(array_position(header, name))) AS places",
     )
 
 
-def _bind_columns(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def _bind_columns(records: DataFrame, fields: Mapping[str, str], others: int) -> DataFrame:
     """Pick each wanted field from its place in the record, unquote it and give it its type."""
     picked, unquoted, typed = [], [], []
     for position, (name, kind) in enumerate(fields.items()):
@@ -132,6 +120,11 @@ def _bind_columns(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         picked.append(f"get(cells, places[{position}] - 1) AS {column}")
         unquoted.append(f"{_unquoted(column)} AS {column}")
         typed.append(f"{typed_value(column, kind, name in FLAGS)} AS {column}")
+    if others:
+        places = f"slice(places, {len(fields) + 1}, {others})"
+        picked.append(f"transform({places}, place -> get(cells, place - 1)) AS {OTHERS}")
+        unquoted.append(f"transform({OTHERS}, cell -> {_unquoted('cell')}) AS {OTHERS}")
+        typed.append(f"transform({OTHERS}, cell -> {text_value('cell')}) AS {OTHERS}")
     rejected = "IF(size(cells) > width, record, NULL) AS rejected_record"
     return (
         records.selectExpr("*", f"{_cells('record')} AS cells")
@@ -141,19 +134,31 @@ def _bind_columns(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, paths: Paths, fields: Mapping[str, str]) -> DataFrame:
+def read_records(
+    spark: SparkSession,
+    paths: Paths,
+    fields: Mapping[str, str],
+    others: Sequence[str] = (),
+    multiline: bool = True,
+) -> DataFrame:
     """One row per record of the files, with its ``file_name`` and the typed ``fields``.
 
-    An absent column or a missing field is null. A record with more fields than its header cannot
-    be trusted: its text is in ``rejected_record``, which is null for all others.
+    An absent column or a missing field is null. The texts of any ``others`` columns, whose names
+    may clash with anything, are in the array ``OTHERS``. A record with more fields than its header
+    cannot be trusted: its text is in ``rejected_record``, which is null for all other records.
     """
-    files = spark.read.text(paths, wholetext=True)
-    small = f"_metadata.file_size <= {MAX_WHOLE_FILE_BYTES}"
-    records = _whole_file_records(files.where(small), fields)
-    large = spark.read.text(paths, lineSep="\n").where(f"NOT {small}")
-    if not large.isEmpty():
-        records = records.unionByName(_split_file_records(large, fields))
-    return _bind_columns(records, fields)
+    layouts = _layouts(spark, paths, [*fields, *others])
+    records = lookup_join(_record_texts(spark, paths, multiline), layouts, ["path"])
+    return _bind_columns(records, fields, len(others))
+
+
+def other_columns(spark: SparkSession, paths: Paths, known: Collection[str]) -> list[str]:
+    """All names in the files' headers but the ``known`` ones, sorted."""
+    names = _first_lines(spark, paths).selectExpr(f"explode({_fields('content')}) AS name")
+    found = names.where(f"NOT {is_in('name', ['', *known])}").distinct().take(MAX_OTHER_COLUMNS + 1)
+    if len(found) > MAX_OTHER_COLUMNS:
+        raise ValueError(f"the files have more than {MAX_OTHER_COLUMNS} undeclared columns")
+    return sorted(row.name for row in found)
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -171,26 +176,12 @@ def read_posts(spark: SparkSession, paths: Paths) -> DataFrame:
     return accepted(read_records(spark, paths, POST_FIELDS))
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of the folder's files of zero bytes, which Spark's readers pass over."""
-    listing = spark.read.format("binaryFile").load(folder)
-    names = input_files(listing).selectExpr(_file_name("value"))
-    return names.join(listing.selectExpr(_file_name()), "file_name", "left_anti")
-
-
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Every file's ``file_name``, with only its first non-empty line as ``content``."""
-    files = spark.read.text(folder, lineSep="\n")
-    names = input_files(files).selectExpr(_file_name("value"))
-    lines = files.where("_metadata.file_block_start = 0").selectExpr(
-        _file_name(), "monotonically_increasing_id() AS line", "value"
-    )
-    first = f"min_by(value, line) FILTER (WHERE value NOT IN ('', {_CARRIAGE_RETURN}))"
-    return summarize(
-        lines.unionByName(names, allowMissingColumns=True),
-        ["file_name"],
-        f"coalesce({first}, '') AS content",
-    )
+    # Spark's readers pass over files of zero bytes, but its listing has them.
+    listed = spark.createDataFrame(zip(spark.read.text(folder).inputFiles()), "path string")
+    both = _first_lines(spark, folder).unionByName(listed, allowMissingColumns=True)
+    return summarize(both, [file_name("path")], "coalesce(max(content), '') AS content")
 
 
 def missing_columns(files: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reading delivered CSV files. The hand-written files are made up and deliberately damaged."""
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -34,16 +36,6 @@ POST_FILES = {
 }
 
 
-@pytest.fixture(params=["whole", "split"])
-def any_file_size(request, spark, monkeypatch):
-    """Also treat every file as large, and cut it into blocks that end inside records."""
-    if request.param == "split":
-        monkeypatch.setattr(raw_csv, "MAX_WHOLE_FILE_BYTES", 0)
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 def assert_read_like_python(spark, folder, files, fields):
     records = raw_csv.read_records(spark, write_files(folder, files), fields).collect()
     expected = {name: brute_force.read_csv(content, fields) for name, content in files.items()}
@@ -57,7 +49,6 @@ def assert_read_like_python(spark, folder, files, fields):
     )
 
 
-@pytest.mark.usefixtures("any_file_size")
 @pytest.mark.parametrize(
     ("table_name", "fields", "odd_files"),
     [("sales_csv_files", SALE_FIELDS, SALES_FILES), ("post_csv_files", POST_FIELDS, POST_FILES)],
@@ -70,12 +61,55 @@ def test_files_are_read_like_python_does(
     assert_read_like_python(spark, tmp_path, delivered | odd_files, fields)
 
 
-@pytest.mark.usefixtures("any_file_size")
 def test_a_stray_quote_does_not_swallow_the_next_records(spark, tmp_path):
-    files = {"inches.csv": 'date,post_text\n1,a 12" pizza\n2,next\n'}
+    files = {"inches.csv": 'date,post_text\n1,a 12" pizza\n2,pizza de 12"\n12",next\n4,last\n'}
     assert_read_like_python(spark, tmp_path, files, POST_FIELDS)
 
 
+def test_random_files_with_mixed_line_ends_are_read_like_python_does(spark, tmp_path):
+    pick = random.Random(1)
+
+    def field():
+        text = "".join(pick.choices(["a", *' ,"\\\n\t\0#\ufeff', "\r\n"], k=pick.randrange(4)))
+        plain = pick.random() < 0.8 and not text.startswith('"') and not {",", "\n"} & set(text)
+        return text if plain else '"' + text.replace('"', '""') + '"'
+
+    def content():
+        lines = [""] * pick.randrange(3) + ["date,post_text"]
+        lines += [",".join(field() for _ in range(pick.randrange(4))) for _ in range(6)]
+        ends = pick.choices(["\n", "\r\n"], k=len(lines) - 1) + [pick.choice(["", "\n", "\r\n"])]
+        return pick.choice(["", "\ufeff"]) + "".join(map(str.__add__, lines, ends))
+
+    files = {f"{number}.csv": content() for number in range(200)}
+    assert_read_like_python(spark, tmp_path, files, POST_FIELDS)
+
+
+def test_a_large_file_gives_the_rows_that_its_records_give_in_a_small_one(spark, tmp_path):
+    records = '1,pizza de 12"\n12",next\n3,"two\r\n\r\n""lines"" ' + "é" * 499 + '"\r\n\r\n4,b,\n'
+    header = "date,post_text\n"
+    files = {"small.csv": header + records, "large.csv": header + records * 34_000}
+    folder = write_files(tmp_path, files)
+    assert (tmp_path / "large.csv").stat().st_size > 32 * 2**20
+    found = raw_csv.read_records(spark, folder, POST_FIELDS)
+    counts = found.groupBy(*POST_FIELDS, "rejected_record").pivot("file_name", list(files)).count()
+    rows, _ = brute_force.read_csv(files["small.csv"], POST_FIELDS)
+    expected = [*((*row, None) for row in rows), ("4", "b", "4,b,")]
+    assert_same_rows(counts.collect(), [(*row, 1, 34_000) for row in expected])
+
+
+def test_a_file_without_quoted_line_breaks_can_be_split(spark, tmp_path):
+    content = "\ufeff\r\npost_text,date\r\n" + '"a, ""b""",1\r\n12",2\n\n' * 1000
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        folder = write_files(tmp_path, {"a.csv": content})
+        found = raw_csv.read_records(spark, folder, POST_FIELDS, multiline=False)
+        found = found.selectExpr(*POST_FIELDS, "spark_partition_id()").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len({row[-1] for row in found}) == 3
+    assert_same_rows([row[:-1] for row in found], brute_force.read_csv(content, POST_FIELDS)[0])
+
+
 def test_rejected_records_are_set_aside_and_counts_are_logged(spark, tmp_path, caplog):
     folder = write_files(tmp_path / "in", {"a.csv": "date,post_text\n1,fine\n2,too,many\n"})
     with caplog.at_level("INFO", "menumood"):

@@ -6,12 +6,14 @@ either reverses and halves it, and a following ``!`` strengthens it. The post's
 of these values, each held to [-1, 1], or 0 without any.
 """
 
+import zlib
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from menumood.functions.dates import month_start
 from menumood.functions.numbers import finite
-from menumood.functions.sql import is_in, literal
+from menumood.functions.sql import is_in, literal, over
 from menumood.functions.text import tokens
 from menumood.operators.cleaning import dated_rows
 from menumood.operators.grouping import known, ranked, summarize
@@ -24,6 +26,7 @@ EXCLAMATION = 1.25
 NEUTRAL = 1e-12
 # A lexicon up to this size becomes part of the plan, so that scoring needs no shuffle.
 MAX_INLINE_TERMS = 5_000
+_TERMS_PER_MAP = 8
 
 # Scores are added as decimals, so a day's sum does not depend on the order of its posts.
 EXACT_SCORE = "CAST(post_sentiment AS DECIMAL(28, 18))"
@@ -39,20 +42,25 @@ def _token_value(weight: str, factor: str, negated_boost: str, following: str) -
         * IF({negated_boost}, {NEGATION}D, 1D) * IF({following} = '!', {EXCLAMATION}D, 1D)))"""
 
 
+def _weight_of(token: str, weights: dict[str, float]) -> str:
+    """A hash table of small maps, since Spark searches a map from its start."""
+    buckets = [[] for _ in range(len(weights) // _TERMS_PER_MAP + 1)]
+    for term, weight in weights.items():
+        buckets[zlib.crc32(term.encode()) % len(buckets)].append(f"{literal(term)}, {weight!r}D")
+    maps = ", ".join(f"CAST(map({', '.join(pairs)}) AS map<string, double>)" for pairs in buckets)
+    return f"array({maps})[int(crc32({token}) % {len(buckets)})][{token}]"
+
+
 def _score_inline(posts: DataFrame, entries: list[Row]) -> DataFrame:
     polar, boosts, negators = (
         {entry.term: entry.weight for entry in entries if entry.kind == kind}
         for kind in ("polar", "intensifier", "negator")
     )
 
-    def weight_of(token: str, weights: dict[str, float]) -> str:
-        pairs = ", ".join(f"{literal(term)}, {weight!r}D" for term, weight in weights.items())
-        return f"map({pairs})[{token}]" if pairs else "double(NULL)"
-
     one_back, two_back = "get(tokens, i - 1)", "get(tokens, i - 2)"
     value = _token_value(
-        weight=weight_of("token", polar),
-        factor=weight_of(one_back, boosts | negators),
+        weight=_weight_of("token", polar),
+        factor=_weight_of(one_back, boosts | negators),
         negated_boost=f"{is_in(one_back, boosts)} AND {is_in(two_back, negators)}",
         following="get(tokens, i + 1)",
     )
@@ -96,19 +104,19 @@ def _score_by_join(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def score_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The dated posts with their ``tokens``, count of ``polar_tokens`` and ``post_sentiment``.
-
-    ``posts`` may be a stream if the lexicon has at most ``MAX_INLINE_TERMS`` terms.
-    """
+    """``score_texts`` of the dated posts."""
     require_columns(posts, ["date", "post_text"])
-    tokenized = dated_rows(posts).withColumn("tokens", F.expr(tokens("post_text")))
+    return score_texts(dated_rows(posts), lexicon)
+
+
+def score_texts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The posts with their ``tokens``, count of ``polar_tokens`` and ``post_sentiment``."""
+    tokenized = posts.withColumn("tokens", F.expr(tokens("post_text")))
     weight = f"IF(kind = 'negator', {NEGATION}D, {finite('double(weight)')}) AS weight"
     usable = known(lexicon.selectExpr("term", "kind", weight), "term", "weight")
     entries = usable.take(MAX_INLINE_TERMS + 1)
     if len(entries) <= MAX_INLINE_TERMS:
         return _score_inline(tokenized, entries)
-    if posts.isStreaming:
-        raise ValueError(f"a stream takes a lexicon of at most {MAX_INLINE_TERMS} terms")
     return _score_by_join(tokenized, usable)
 
 
@@ -156,6 +164,31 @@ def lexicon_coverage(scored: DataFrame) -> DataFrame:
     )
 
 
+def lexicon_accuracy(rated: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The nine cells of readers' ``rating`` against the sign that the lexicon ``predicted``.
+
+    Posts without text, or with a rating other than -1, 0 or 1, take no part.
+    """
+    scored = score_texts(known(rated, "post_text").where("rating IN (-1, 0, 1)"), lexicon)
+    sign = f"int(IF(abs(post_sentiment) > {NEUTRAL}, sign(post_sentiment), 0))"
+    judged = scored.selectExpr("rating", f"{sign} AS predicted", "polar_tokens", "post_sentiment")
+    every_cell = rated.sparkSession.range(9, numPartitions=1).selectExpr(
+        "int(id DIV 3 - 1) AS rating", "int(id % 3 - 1) AS predicted"
+    )
+    cells = summarize(
+        judged.unionByName(every_cell, allowMissingColumns=True),
+        ["rating", "predicted"],
+        "count(post_sentiment) AS posts",
+        "count_if(polar_tokens = 0) AS unscored_posts",
+        f"double(round(avg({EXACT_SCORE}), 12)) AS mean_score",
+    )
+    shares = [
+        f"try_divide(posts, sum(posts) {over([side])}) AS {side}_share"
+        for side in ("rating", "predicted")
+    ]
+    return cells.selectExpr("*", *shares)
+
+
 def unknown_words(scored: DataFrame, lexicon: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` tokens outside the lexicon that occur in most posts without a polar token."""
     mentions = scored.selectExpr(

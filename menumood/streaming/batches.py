@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from menumood.schemas import TABLES, ddl
 from menumood.sources.merged import MergedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
@@ -44,7 +47,10 @@ def start_stateful(
     apply_batch: Callable[[DataFrame, int], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """``start`` a streaming aggregation whose batches are the runs of ``table``."""
+    """``start`` a streaming aggregation whose batches are the runs of ``table``.
+
+    Its state is kept off the heap, in RocksDB, unless the session names another store.
+    """
 
     def write_batch(batch: DataFrame, number: int) -> None:
         if table.needs(number):
@@ -53,4 +59,11 @@ def start_stateful(
             # A repeated batch must still be computed, or Spark would not save its state.
             batch.write.format("noop").mode("overwrite").save()
 
-    return start(updates, write_batch, table.folder, interval)
+    settings = updates.sparkSession.conf
+    chosen = settings.get(_STATE_STORE, None)
+    settings.set(_STATE_STORE, chosen or _ROCKSDB)
+    try:
+        return start(updates, write_batch, table.folder, interval)
+    finally:
+        if not chosen:
+            settings.unset(_STATE_STORE)

@@ -1,5 +1,7 @@
 """Ingesting sales CSV files as they land, with one audit row per file."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,11 +11,12 @@ from menumood.operators.grouping import summarize, sums
 from menumood.operators.quality import nulls_in_row
 from menumood.schemas import SALE_FIELDS
 from menumood.sources import files
-from menumood.sources.raw_csv import empty_files
+from menumood.sources.raw_csv import file_name
 from menumood.streaming.batches import start
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PROBLEMS = ("rejected", "undated", "null_cells")
+_COUNTS = ("records", *_PROBLEMS)
 
 
 def _record_findings(records: DataFrame) -> DataFrame:
@@ -28,10 +31,36 @@ def _record_findings(records: DataFrame) -> DataFrame:
     )
 
 
-def _stored_audit(spark: SparkSession, output: str) -> DataFrame:
-    counts = ", ".join(f"{name} bigint" for name in ("records", *_PROBLEMS))
-    schema = f"file_name string, {counts}, passed boolean, batch bigint"
-    return spark.read.schema(schema).parquet(f"{output}/audit")
+def _audit_rows(findings: DataFrame) -> DataFrame:
+    audit = summarize(findings, ["file_name"], *sums(*_COUNTS))
+    return audit.selectExpr("*", f"{' + '.join(_PROBLEMS)} = 0 AS passed")
+
+
+def _take_in(names: DataFrame, paths: list[str], output: str, batch: int | str) -> None:
+    """Replace one partition of the records, and of the audit, which has a row for all ``names``."""
+    findings = names.selectExpr("file_name", *(f"0 AS {count}" for count in _COUNTS))
+    if paths:
+        patterns, folder = list(map(files.escape_glob, paths)), f"{output}/records/batch={batch}"
+        records = ingest(names.sparkSession, patterns, SALE_FIELDS, folder)
+        findings = findings.unionByName(_record_findings(records))
+    _audit_rows(findings).write.parquet(f"{output}/audit/batch={batch}", mode="overwrite")
+
+
+def _names_in_batch(spark: SparkSession, output: str, number: int) -> DataFrame:
+    """The batch's files by the stream's own log, since one of zero bytes gives it no row."""
+    log = f"{output}/progress/sources/0/{{{number},{number}.compact}}"
+    entries = spark.read.schema("path string, batchId bigint").json(log)
+    return entries.where(f"batchId = {number}").selectExpr(file_name("path"))
+
+
+def _take_filled_files(spark: SparkSession, landing: str, output: str) -> None:
+    """Take the files that were empty when the stream met them and no longer are."""
+    for name in files.matching_names(spark, f"{output}/empty/*"):
+        path, batch = f"{landing}/{name}", f"filled-{hashlib.sha256(name.encode()).hexdigest()}"
+        done = f"{output}/audit/batch={batch}/_taken"
+        if files.has_content(spark, path) and not files.exists(spark, done):
+            _take_in(spark.createDataFrame([(name,)], "file_name string"), [path], output, batch)
+            files.touch(spark, done)
 
 
 def start_file_audit(
@@ -40,43 +69,37 @@ def start_file_audit(
     output: str,
     interval: str | None = None,
     files_per_batch: int = 1000,
+    max_file_age: str = "36500d",
 ) -> StreamingQuery:
     """Take each CSV file in ``landing`` once, into ``output/records`` and ``output/audit``.
 
     Accepted records are stored whether or not their file passes, and rejected ones are set aside
-    as by ``ingest``. The stream carries only paths, at most ``files_per_batch`` at a time, so that
-    a large file is still read by many tasks.
+    as by ``ingest``. The stream carries only paths, at most ``files_per_batch`` at a time. A file
+    that is still empty is noted, and taken by the first batch or start after it has been filled.
+
+    Spark remembers the names of all files up to ``max_file_age`` older than the newest, and
+    ignores older ones. Lower it only if no file is moved in with an old timestamp.
     """
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        # Spark lists a batch's other files twice if one name in it has a glob character.
-        paths = sorted({files.escape_glob(row.path) for row in batch.collect()})
-        findings = batch.selectExpr(
-            "substring_index(path, '/', -1) AS file_name",
-            *(f"0 AS {count}" for count in ("records", *_PROBLEMS)),
-        )
-        if len(paths) < files_per_batch:
-            # The batch's other places may be taken by files of zero bytes, which give no row.
-            unseen = empty_files(batch.sparkSession, landing)
-            findings = findings.unionByName(unseen, allowMissingColumns=True)
-        if paths:
-            folder = f"{output}/records/batch={number}"
-            records = ingest(batch.sparkSession, paths, SALE_FIELDS, folder)
-            findings = findings.unionByName(_record_findings(records))
-        audit = summarize(findings, ["file_name"], *sums("records", *_PROBLEMS))
-        # Empty files are found by listing the folder, so earlier batches have seen some of them.
-        earlier = _stored_audit(batch.sparkSession, output).where(f"batch < {number}")
-        audit = audit.join(earlier, "file_name", "left_anti")
-        audit = audit.selectExpr("*", f"{' + '.join(_PROBLEMS)} = 0 AS passed")
-        audit.write.parquet(f"{output}/audit/batch={number}", mode="overwrite")
+        names = _names_in_batch(spark, output, number)
+        paths = {row.path.rpartition("/")[2]: row.path for row in batch.collect()}
+        for name in {row.file_name for row in names.collect()} - paths.keys():
+            files.touch(spark, f"{output}/empty/{name}")
+        # A repeated batch leaves a file that has been filled since to the step below.
+        for name in files.matching_names(spark, f"{output}/empty/*"):
+            paths.pop(name, None)
+        _take_in(names, sorted(paths.values()), output, number)
+        _take_filled_files(spark, landing, output)
 
     files.touch(spark, f"{output}/audit/_created")
+    _take_filled_files(spark, landing, output)
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    # A file that was moved into the folder keeps its old timestamp and must still be taken.
-    arrivals = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").load(landing)
-    return start(arrivals.select("path"), write_batch, output, interval)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=max_file_age)
+    return start(reader.load(landing).select("path"), write_batch, output, interval)
 
 
 def read_file_audit(spark: SparkSession, output: str) -> DataFrame:
-    """The audit table that ``start_file_audit`` keeps in ``output``."""
-    return _stored_audit(spark, output).drop("batch")
+    """One row per file that ``start_file_audit`` has met; a late filling adds to its zeros."""
+    schema = ", ".join(["file_name string", *(f"{count} bigint" for count in _COUNTS)])
+    return _audit_rows(spark.read.schema(f"{schema}, batch string").parquet(f"{output}/audit"))

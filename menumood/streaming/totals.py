@@ -1,38 +1,56 @@
-"""Running totals. Spark's state holds the sums, and each batch upserts the rows that changed."""
+"""Running totals. Each batch is summed up and then added, exactly once, to a stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from menumood.functions.numbers import total
-from menumood.operators.cleaning import clean_sales
-from menumood.operators.grouping import known, summarize, sums, with_subtotal
-from menumood.operators.sentiment import EXACT_SCORE, daily_social, mean_score, score_posts
+from menumood.operators.cleaning import clean_sales, dated_rows
+from menumood.operators.grouping import known, summarize, sums
+from menumood.operators.sentiment import (
+    EXACT_SCORE,
+    daily_post_totals,
+    mean_score,
+    score_posts,
+    score_texts,
+)
+from menumood.schemas import MEASURES
+from menumood.sources import files
 from menumood.sources.merged import MergedTable
-from menumood.streaming.batches import start_stateful
+from menumood.streaming import batches
+from menumood.workspace import task_count
 
 # The partition column of every table here: the year of a day, or a bucket of restaurants.
 PART = "part"
+_BUCKETS = "_buckets-"
 
 
 def read_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The table that one of this module's queries keeps in ``output``."""
-    return MergedTable(spark, output, PART).read().drop(PART, "last_run")
+    """The table that one of this module's queries keeps in ``output``, without its bookkeeping."""
+    stored = MergedTable(spark, output, PART).read()
+    if "sale_records" in stored.columns:
+        stored = stored.where("sale_records > 0")
+    return stored.drop(PART, "sale_records", "score_total", "post_records")
 
 
-def _start_daily(days: DataFrame, output: str, interval: str | None) -> StreamingQuery:
-    table = MergedTable(days.sparkSession, output, PART)
-
-    def apply_batch(changed: DataFrame, number: int) -> None:
-        table.upsert(number, changed.selectExpr("*", f"year(date) AS {PART}"), ["date"])
-
-    return start_stateful(days, table, apply_batch, interval)
+def _add_days(days: DataFrame, number: int, output: str, *amounts: str) -> None:
+    MergedTable(days.sparkSession, output, PART).merge(
+        number,
+        days.selectExpr("*", f"year(date) AS {PART}"),
+        ["date"],
+        *sums(*amounts),
+        f"{mean_score('sum(score_total)', 'sum(post_records)')} AS sentiment",
+        *sums("num_posts", "score_total", "post_records"),
+    )
 
 
 def start_daily_social(
     posts: DataFrame, lexicon: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Score a stream of posts and keep each day's sentiment and number of posts current."""
-    return _start_daily(daily_social(score_posts(posts, lexicon)), output, interval)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        _add_days(daily_post_totals(score_posts(batch, lexicon)), number, output)
+
+    return batches.start(posts.select("date", "post_text"), write_batch, output, interval)
 
 
 def start_daily_metrics(
@@ -40,57 +58,67 @@ def start_daily_metrics(
 ) -> StreamingQuery:
     """Keep each sales day's revenue, units and sentiment current from two independent streams.
 
-    The streams are merged and summed by day rather than joined, so the state is one row per day
-    and it does not matter which stream is ahead.
+    The streams are merged and summed by day rather than joined, and days with only posts are
+    stored too, so it does not matter which stream is ahead.
     """
-    sold = clean_sales(sales).selectExpr("date", "true AS is_sale", "sales", "quantity_sold")
-    scored = score_posts(posts, lexicon).select("date", "post_text", "post_sentiment")
-    days = summarize(
-        sold.unionByName(scored, allowMissingColumns=True),
-        ["date"],
-        "count(is_sale) AS records",
-        *sums("sales", "quantity_sold"),
-        f"{mean_score(f'sum({EXACT_SCORE})', 'count(post_sentiment)')} AS sentiment",
-        "count(post_text) AS num_posts",
-    )
-    return _start_daily(days.where("records > 0").drop("records"), output, interval)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        days = summarize(
+            score_texts(batch, lexicon),
+            ["date"],
+            "count(is_sale) AS sale_records",
+            *sums(*MEASURES),
+            f"sum({EXACT_SCORE}) FILTER (WHERE is_sale IS NULL) AS score_total",
+            "count_if(is_sale IS NULL) AS post_records",
+            "count(post_text) AS num_posts",
+        )
+        _add_days(days, number, output, "sale_records", "sales", "quantity_sold")
+
+    sold = clean_sales(sales).selectExpr("date", "true AS is_sale", *MEASURES)
+    both = sold.unionByName(dated_rows(posts).select("date", "post_text"), allowMissingColumns=True)
+    return batches.start(both, write_batch, output, interval)
+
+
+def _bucket_count(spark: SparkSession, output: str, wanted: int | None) -> int:
+    """The number of buckets, which the first start chooses and notes in the table's folder."""
+    noted = files.first_match(spark, f"{output}/{_BUCKETS}*")
+    count = int(noted.removeprefix(_BUCKETS)) if noted else wanted or task_count(spark)
+    if wanted not in (None, count):
+        raise ValueError(f"the table in {output} has {count} buckets, not {wanted}")
+    files.touch(spark, f"{output}/{_BUCKETS}{count:d}")
+    return count
 
 
 def start_restaurant_kpis(
-    sales: DataFrame, output: str, interval: str | None = None, buckets: int = 4
+    sales: DataFrame, output: str, interval: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep every restaurant's totals and exact number of distinct menu items current.
 
-    The state has a row per restaurant and one per restaurant and item, so even the largest menu
-    is spread over all tasks. Unlike ``dropDuplicates``, the aggregation merges a best seller's
-    rows before they are shuffled. An item is counted in the batch that first brings it. The table
-    has ``buckets`` partitions, a number that must stay the same for one ``output``.
+    The state is one count per restaurant and item, so even the largest menu is spread over all
+    tasks; unlike ``dropDuplicates``, counting merges a best seller's rows before the shuffle. An
+    item is new if all its records so far are in this batch. A new table gets ``buckets``
+    partitions, by default one per shuffle task.
     """
-    table = MergedTable(sales.sparkSession, output, PART)
-    # In a stream the current time is that of the batch, and a repeated batch keeps it.
-    rows = clean_sales(sales).selectExpr("*", "current_timestamp() AS batch_time")
-    state = summarize(
-        with_subtotal(known(rows, "restaurant_id"), "menu_item_name"),
-        ["restaurant_id", "menu_item_name"],
-        "count(*) AS records",
-        f"{total('sales')} AS total_sales",
-        f"{total('quantity_sold')} AS total_quantity",
-        "min(date) AS first_date",
-        "max(date) AS last_date",
-        "min(batch_time) = max(batch_time) AS is_new",
+    spark, item = sales.sparkSession, ["restaurant_id", "menu_item_name"]
+    table = MergedTable(spark, output, PART)
+    part = f"pmod(hash(restaurant_id), {_bucket_count(spark, output, buckets)}) AS {PART}"
+    rows = known(clean_sales(sales), "restaurant_id").selectExpr(
+        *item,
+        "1 AS records",
+        "sales AS total_sales",
+        "quantity_sold AS total_quantity",
+        "date AS first_date",
+        "date AS last_date",
     )
-
-    def overall(name: str) -> str:
-        return f"max({name}) FILTER (WHERE menu_item_name IS NULL) AS {name}"
-
-    def apply_batch(changed: DataFrame, number: int) -> None:
-        restaurants = summarize(
-            changed,
-            ["restaurant_id", f"pmod(hash(restaurant_id), {buckets:d}) AS {PART}"],
-            *map(overall, ("records", "total_sales", "total_quantity")),
-            "count(menu_item_name) FILTER (WHERE is_new) AS unique_items",
-            *map(overall, ("first_date", "last_date")),
-        )
-        table.upsert(number, restaurants, ["restaurant_id"], added=["unique_items"])
-
-    return start_stateful(state, table, apply_batch, interval)
+    amounts = sums("records", "total_sales", "total_quantity")
+    span = ("min(first_date) AS first_date", "max(last_date) AS last_date")
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        items = summarize(batch, item, *amounts, *span, "max(so_far) AS so_far")
+        new = "count_if(so_far = records) AS unique_items"
+        changes = summarize(items, ["restaurant_id", part], *amounts, new, *span)
+        table.merge(number, changes, ["restaurant_id"], *amounts, *sums("unique_items"), *span)
+
+    counts = summarize(known(rows, "menu_item_name"), item, "count(*) AS so_far")
+    both = rows.unionByName(counts, allowMissingColumns=True)
+    return batches.start_stateful(both, table, apply_batch, interval)

@@ -1,6 +1,7 @@
 """Streaming jobs end with the batch results, however their input is cut and wherever they stop."""
 
 import os
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +21,12 @@ def data(spark, odd_dir):
     return Dataset(spark, odd_dir)
 
 
+@pytest.fixture(params=[0, 20_000], ids=["small", "large"])
+def any_lexicon(request, spark, lexicon):
+    """The lexicon, alone or with many made-up terms that no post uses."""
+    return lexicon.union(spark.range(request.param).selectExpr("'term' || id", "'polar'", "0.5D"))
+
+
 @pytest.fixture
 def stream(spark, odd_dir, tmp_path):
     """A table as a stream of a given number of batches."""
@@ -64,15 +71,15 @@ def run_with_a_stop(monkeypatch):
     return run
 
 
-def test_daily_social(spark, data, stream, lexicon, output, run_with_a_stop):
+def test_daily_social(spark, data, stream, any_lexicon, output, run_with_a_stop):
     posts = stream("social_posts", 3)
-    run_with_a_stop(lambda: totals.start_daily_social(posts, lexicon, output))
+    run_with_a_stop(lambda: totals.start_daily_social(posts, any_lexicon, output))
     assert_same_rows(totals.read_totals(spark, output).collect(), data.social().collect())
 
 
-def test_daily_metrics_from_two_streams(spark, data, stream, lexicon, output, run_with_a_stop):
+def test_daily_metrics_from_two_streams(spark, data, stream, any_lexicon, output, run_with_a_stop):
     sales, posts = stream("menu_sales", 2), stream("social_posts", 3)
-    run_with_a_stop(lambda: totals.start_daily_metrics(sales, posts, lexicon, output))
+    run_with_a_stop(lambda: totals.start_daily_metrics(sales, posts, any_lexicon, output))
     expected = data.daily().drop("records")
     assert_same_rows(totals.read_totals(spark, output).collect(), expected.collect())
 
@@ -80,6 +87,9 @@ def test_daily_metrics_from_two_streams(spark, data, stream, lexicon, output, ru
 def test_restaurant_kpis(spark, data, stream, output, run_with_a_stop):
     sales = stream("menu_sales", 3)
     run_with_a_stop(lambda: totals.start_restaurant_kpis(sales, output))
+    assert "RocksDB" in Path(output, "progress", "offsets", "2").read_text()
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        totals.start_restaurant_kpis(sales, output, buckets=64)
     rows = data.enriched().where("restaurant_id IS NOT NULL")
     spans = summarize(rows, ["restaurant_id"], "min(date)", "max(date)")
     expected = kpis(rows, ["restaurant_id"]).drop("avg_sentiment").join(spans, "restaurant_id")
@@ -118,3 +128,15 @@ def test_every_landed_file_is_audited_once(spark, tmp_path, output, run_with_a_s
     ]
     records = spark.read.parquet(f"{output}/records").groupBy("status").count()
     assert dict(records.collect()) == {"accepted": 4, "rejected": 1}
+
+
+def test_a_file_that_is_filled_later_ends_with_one_true_row(spark, tmp_path, output):
+    # A made-up file that a writer creates first and fills afterwards.
+    filled = "date,quantity_sold\n2024-01-01,1\n2024-01-02,2\n1,2,3\n"
+    audits = []
+    for content in ("", filled, filled):
+        landing = write_files(tmp_path / "landing", {"slow [1] %41.csv": content})
+        file_audit.start_file_audit(spark, landing, output).awaitTermination()
+        audits.append([row[1:] for row in file_audit.read_file_audit(spark, output).collect()])
+    assert audits == [[(0, 0, 0, 0, True)], [(2, 1, 0, 14, False)], [(2, 1, 0, 14, False)]]
+    assert spark.read.parquet(f"{output}/records").count() == 3

@@ -1,5 +1,7 @@
 """The stored enriched table, through which one job hands its result to the next."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,11 @@ from menumood.schemas import ENRICHED_FIELDS, FLAGS, require_columns
 from menumood.workspace import observed
 
 FORMATS = ("csv", "parquet")
+# One task reads a whole CSV file, since its fields may hold line breaks.
+MAX_RECORDS_PER_CSV_FILE = 1_000_000
 
 # Standard quoting and no trimming, so that any text survives being written and read.
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -41,30 +45,43 @@ def write_enriched(enriched: DataFrame, path: str, file_format: str = "parquet")
         "count(*) AS records",
         f"{total('_nulls')} AS null_cells",
     )
-    options = _CSV_OPTIONS if file_format == "csv" else {}
+    csv_options = {**CSV_OPTIONS, "maxRecordsPerFile": MAX_RECORDS_PER_CSV_FILE}
+    options = csv_options if file_format == "csv" else {}
     audited.drop("_nulls").write.save(path, file_format, mode="overwrite", **options)
     counts = audit.get
     report_nulls(**counts)
     return counts
 
 
-def _stored_value(name: str) -> str:
+def _stored_value(name: str, as_text: bool) -> str:
     """A CSV column in its type. Other tools may write counts as ``2.0`` and flags as ``True``."""
     field, kind = quoted(name), ENRICHED_FIELDS.get(name, "string")
-    if kind in ("string", "date"):
+    if as_text or kind in ("string", "date"):
         return text_value(field)
     if kind == "bigint":
         return f"coalesce(try_cast({field} AS {kind}), {typed_value(field, kind, name in FLAGS)})"
     return f"CAST({text_value(field)} AS {kind})"
 
 
-def read_enriched(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The stored table. A missing one is an error at once, an unreadable date once it is met."""
+def read_enriched(
+    spark: SparkSession, path: str, file_format: str = "parquet", as_text: Collection[str] = ()
+) -> DataFrame:
+    """The stored table. A missing one is an error at once, an unreadable date once it is met.
+
+    CSV columns that are unknown or named in ``as_text`` stay text. If column names differ only in
+    case, the session must be ``case_sensitive``.
+    """
     _check_format(file_format)
     if file_format == "csv":
-        text = spark.read.options(multiLine=True, **_CSV_OPTIONS).csv(path)
-        stored = text.selectExpr(*(f"{_stored_value(c)} AS {quoted(c)}" for c in text.columns))
+        text = spark.read.options(multiLine=True, **CSV_OPTIONS).csv(path)
+        stored = text.selectExpr(
+            *(f"{_stored_value(name, name in as_text)} AS {quoted(name)}" for name in text.columns)
+        )
     else:
         stored = spark.read.parquet(path)
     require_columns(stored, ["date"])
-    return stored.withColumn("date", F.expr(strict_day("date", dict(stored.dtypes)["date"])))
+    kind = dict(stored.dtypes)["date"]
+    if kind == "date":
+        # The column itself stays bare, so that a filter on it reaches the file scan.
+        return stored.where(f"{strict_day('date', kind)} IS NOT NULL")
+    return stored.withColumn("date", F.expr(strict_day("date", kind)))

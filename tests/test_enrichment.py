@@ -75,6 +75,22 @@ def test_the_stored_table_comes_back_unchanged(spark, table, lexicon, tmp_path,
     assert_same_rows(stored.collect(), enriched.collect())
 
 
+def test_stored_csv_files_are_of_bounded_size(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("menumood.sources.enriched.MAX_RECORDS_PER_CSV_FILE", 4)
+    rows = [sale(offset, menu_item_name="two\nlines") for offset in range(10)]
+    sales = clean_sales(table("menu_sales", rows)).coalesce(1)
+    write_enriched(sales, str(tmp_path / "out"), "csv")
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+    assert_same_rows(read_enriched(spark, str(tmp_path / "out"), "csv").collect(), sales.collect())
+
+
+def test_a_missing_date_in_a_parquet_table_is_an_error(spark, tmp_path):
+    path = str(tmp_path / "out")
+    write_enriched(spark.createDataFrame([(day(0), 1), (None, 2)], "date date, sales int"), path)
+    with pytest.raises(Exception, match="Unreadable date: null"):
+        read_enriched(spark, path).collect()
+
+
 def test_a_table_written_by_another_tool_can_be_read(spark, tmp_path):
     content = "num_posts,date,has_promotion,sentiment\r\n2.0,2024-01-01,True,1e-05\r\n"
     path = write_files(tmp_path, {"table.csv": content})

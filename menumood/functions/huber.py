@@ -6,7 +6,7 @@ MAX_STEPS = 500
 
 
 def fit(x, y, threshold):
-    """Return ``(loss, slope, intercept)``, found by iteratively reweighted least squares.
+    """Return ``(loss, slope, intercept, converged)``, by iteratively reweighted least squares.
 
     The loss is convex and every step lowers it, so the steps stop when it no longer falls.
     """
@@ -25,4 +25,6 @@ def fit(x, y, threshold):
         if loss == 0:
             break
         weights = threshold / np.maximum(misses, threshold)
-    return best
+    else:
+        return *best, False
+    return *best, True

@@ -17,6 +17,7 @@ from menumood.functions.numbers import varies
 from menumood.operators.enrichment import attach_sentiment
 from menumood.operators.grouping import Keys, ranked, summarize
 from menumood.schemas import MEASURES
+from menumood.workspace import task_count
 
 # The fit travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(huber)
@@ -165,9 +166,10 @@ def bootstrap_band(
     """A 95% band from lines refitted to resampled days, at evenly spaced sentiments.
 
     Draws are hashes of their position, so reruns and retried tasks draw the same days. Resample
-    0 is the series itself and gives the fitted line.
+    0 is the series itself and gives the fitted line. Every task draws its own share of resamples.
     """
-    series = [*keys, "measure"]
+    series, tasks = [*keys, "measure"], task_count(daily.sparkSession)
+    shares = min(4 * tasks, resamples + 1)
     drawn = f"days[int(IF(resample = 0, draw, pmod(xxhash64({seed:d}, resample, draw), n)))]"
     draws = (
         _lines(daily, keys)
@@ -179,7 +181,9 @@ def bootstrap_band(
             "array_max(days.sentiment) AS high",
             "transform(days, day -> struct(day.sentiment AS x, day.y[position] AS y)) AS days",
         )
-        .selectExpr("*", f"explode(sequence(0, {resamples:d})) AS resample")
+        .selectExpr("*", f"explode(sequence(0, {shares - 1})) AS share")
+        .repartition(tasks, *series, "share")
+        .selectExpr("*", f"explode(sequence(share, {resamples:d}, {shares})) AS resample")
         .selectExpr("*", "explode(sequence(0, n - 1)) AS draw")
         .selectExpr(*series, "low", "high", "resample", f"{drawn} AS day")
     )
@@ -210,13 +214,13 @@ def bootstrap_band(
 def robust_trend(daily: DataFrame, keys: Keys = (), measure: str = "sales") -> DataFrame:
     """The line of ``measure`` on sentiment with the least Huber loss, which resists bulk orders.
 
-    Short and constant series give no row.
+    Short and constant series give no row. ``converged`` is false if the fit ran out of steps.
     """
 
-    @F.pandas_udf("loss double, slope double, intercept double")
+    @F.pandas_udf("loss double, slope double, intercept double, converged boolean")
     def fit(xs: pd.Series, ys: pd.Series, thresholds: pd.Series) -> pd.DataFrame:
         lines = list(map(huber.fit, xs, ys, thresholds))
-        return pd.DataFrame(lines, columns=["loss", "slope", "intercept"])
+        return pd.DataFrame(lines, columns=["loss", "slope", "intercept", "converged"])
 
     series = (
         _lines(daily, keys, [measure])

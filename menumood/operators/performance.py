@@ -10,18 +10,16 @@ from menumood.operators.grouping import Keys, known, ranked, summarize, sums, to
 
 # The columns of a tally. All are sums, so tallies can be added up to any coarser grouping.
 TALLY = ("records", "sales", "quantity_sold", "sentiment_total")
+TALLY_SUMS = (
+    "count(*) AS records",
+    *sums("sales", "quantity_sold"),
+    "sum(sentiment) AS sentiment_total",
+)
 
 
-def tally(enriched: DataFrame, keys: Keys, *also: str) -> DataFrame:
+def tally(enriched: DataFrame, keys: Keys) -> DataFrame:
     """Reduce enriched rows to one ``TALLY`` per combination of ``keys``, null keys included."""
-    return summarize(
-        enriched,
-        keys,
-        "count(*) AS records",
-        *sums("sales", "quantity_sold"),
-        "sum(sentiment) AS sentiment_total",
-        *also,
-    )
+    return summarize(enriched, keys, *TALLY_SUMS)
 
 
 def kpis_from_tallies(item_tallies: DataFrame, keys: Keys = ()) -> DataFrame:
@@ -74,6 +72,14 @@ def top_items(sales: DataFrame, keys: Keys = (), k: int = 10) -> DataFrame:
     return best_sellers(units, keys, k).selectExpr(*keys, "menu_item_name", "rank", "quantity_sold")
 
 
+def monthly_top_items(sales: DataFrame, k: int = 10) -> DataFrame:
+    """Each month's ``k`` items with most ``units`` sold, returns left out."""
+    sold = sales.where("quantity_sold > 0").selectExpr("*", f"{month_start('date')} AS month_start")
+    return top_items(sold, ["month_start"], k).selectExpr(
+        "month_start", "rank", "menu_item_name", "quantity_sold AS units"
+    )
+
+
 def revenue_ranking(sales: DataFrame, label: str, keys: Keys = ()) -> DataFrame:
     """Revenue and units per value of column ``label``, ranked by revenue."""
     groups = totals(sales, [*keys, label], "sales", "quantity_sold")

@@ -1,21 +1,12 @@
 """Estimates from small mergeable summaries, for when exact figures cost too much."""
 
-from collections.abc import Iterator
-from itertools import islice
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menumood.functions.dates import month_start
 from menumood.operators.grouping import Keys, known, summarize
-from menumood.operators.performance import top_items
 from menumood.operators.quantiles import QUARTILES
 
-# Arrow batches that a task holds before it folds them into its summary.
-BATCHES_PER_FOLD = 32
-
 
 def value_sketches(df: DataFrame, keys: Keys, measure: str, size: int = 1000) -> DataFrame:
     """A KLL sketch of ``measure`` per ``keys``, null keys included, with count and extremes.
@@ -61,45 +52,3 @@ def approx_distinct_items(sales: DataFrame, precision: int = 14) -> DataFrame:
         F.expr("sum(records) AS records"),
         F.expr("hll_sketch_estimate(hll_union_agg(items)) AS unique_items"),
     )
-
-
-def approx_top_items(sales: DataFrame, k: int = 10, counters: int = 2000) -> DataFrame:
-    """Each month's ``k`` best-selling items, with ``units`` low by at most total / ``counters``.
-
-    Every task keeps a Misra-Gries summary of at most ``counters`` items per month, so the shuffle
-    does not grow with the menu's tail. Such summaries add up without further error (Agarwal et
-    al., 2012). Returns are left out, since the summary needs positive weights.
-    """
-    if counters < k:
-        raise ValueError("counters must be at least k")
-    columns = ["month_start", "menu_item_name", "quantity_sold"]
-
-    def shrink(month: pa.Table) -> pa.Table:
-        if month.num_rows <= counters:
-            return month
-        month = month.sort_by([("quantity_sold", "descending"), ("menu_item_name", "ascending")])
-        units = month["quantity_sold"]
-        return month.set_column(2, "quantity_sold", pc.subtract(units, units[counters]))[:counters]
-
-    def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = []
-        while chunk := list(islice(batches, BATCHES_PER_FOLD)):
-            rows = pa.concat_tables([*kept, pa.Table.from_batches(chunk)])
-            units = rows.group_by(columns[:2], use_threads=False).aggregate([(columns[2], "sum")])
-            units = units.rename_columns({"quantity_sold_sum": "quantity_sold"}).select(columns)
-            months = units["month_start"]
-            kept = [shrink(units.filter(pc.equal(months, month))) for month in months.unique()]
-        for month in kept:
-            yield from month.to_batches()
-
-    sold = (
-        known(sales, "menu_item_name")
-        .where("quantity_sold > 0")
-        .selectExpr(month_start("date"), "menu_item_name", "bigint(quantity_sold)")
-    )
-    summaries = sold.toDF(*columns).mapInArrow(
-        summarise_task, "month_start date, menu_item_name string, quantity_sold bigint"
-    )
-    return top_items(summaries, ["month_start"], k).selectExpr(
-        "month_start", "rank", "menu_item_name", "quantity_sold AS units"
-    )

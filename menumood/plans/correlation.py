@@ -44,7 +44,7 @@ def bootstrap_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def robust_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every restaurant's revenue trend on sentiment, fitted so that bulk orders do not rule it."""
     keys = ["restaurant_id"]
-    return correlation.robust_trend(Dataset(spark, data_dir).daily(keys), keys)
+    return correlation.robust_trend(Dataset(spark, data_dir).daily(keys), keys).drop("converged")
 
 
 def adjusted_sales_effects(spark: SparkSession, data_dir: str) -> DataFrame:

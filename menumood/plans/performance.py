@@ -55,5 +55,8 @@ def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten best-selling items, with units within 0.05% of the month's total."""
-    return sketches.approx_top_items(Dataset(spark, data_dir).sales())
+    """Each month's ten best-selling items.
+
+    An estimate would do, but exact sums, merged within each task, cost less than a sketch.
+    """
+    return performance.monthly_top_items(Dataset(spark, data_dir).sales())

@@ -120,7 +120,8 @@ def sentiment_aided_holdout(
 ) -> DataFrame:
     """``holdout_days`` of a unit model that also knows each calendar day's sentiment.
 
-    A series whose sentiment is constant over its training days gives no rows.
+    A series whose sentiment is constant over its training days, or explains them fully, gives
+    no rows.
     """
     days = attach_sentiment(regular_series(daily, keys, ["quantity_sold"]), social)
     trained = "slice(sentiment, 1, int(train_days))"
@@ -129,4 +130,4 @@ def sentiment_aided_holdout(
     )
     models = fit_models(series, keys, "train_days", "n - train_days", order, "sentiment")
     of_the_day = F.expr("sentiment[int(train_days) + step - 1]")
-    return holdout_days(models).withColumn("sentiment", of_the_day)
+    return holdout_days(models.where("beta IS NOT NULL")).withColumn("sentiment", of_the_day)

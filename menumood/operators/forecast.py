@@ -31,6 +31,7 @@ _MODEL_FIELDS = {
     "beta": "double",
     "sigma2": "double",
     "loglik": "double",
+    "converged": "boolean",
     "forecast": "array<double>",
 }
 
@@ -75,7 +76,8 @@ def fit_models(
     ``days`` and ``horizon`` are SQL expressions over the series' row. Adds ``status``, ``origin``
     (the last fitted day), the coefficients, ``sigma2``, ``loglik``, ``aic``, ``bic`` and the array
     ``forecast``. ``regressor`` names an array column that covers the fitted and predicted days;
-    its coefficient is ``beta``.
+    its coefficient is ``beta``, and all results are null if it leaves nothing to model.
+    ``converged`` is false if the search was cut off, with the best model found until then.
     """
     p, d, q = order
     if keys:
@@ -94,13 +96,13 @@ def fit_models(
     parameters = p + q + 1 + (regressor is not None)
     return screened.withColumn("model", model).selectExpr(
         "* EXCEPT (history, obstacle, model)",
-        "coalesce(obstacle, IF(model.loglik IS NULL, 'failed', 'fitted')) AS status",
+        "coalesce(obstacle, 'fitted') AS status",
         "date_add(first_date, size(history) - 1) AS origin",
         *(
             f"concat(model.ar, model.ma)[{position}] AS {name}"
             for position, name in enumerate(coefficients(order))
         ),
-        *(f"model.{name} AS {name}" for name in ("beta", "sigma2", "loglik", "forecast")),
+        *(f"model.{name} AS {name}" for name in _MODEL_FIELDS if name not in ("ar", "ma")),
         f"{2 * parameters} - 2 * model.loglik AS aic",
         f"{parameters} * ln(size(history) - {d}) - 2 * model.loglik AS bic",
     )

@@ -1,20 +1,23 @@
 """Queries that model, forecast and back-test daily series."""
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from menumood.functions.labels import money_text
+from menumood.jobs import monitoring
 from menumood.operators import backtest, forecast
 from menumood.operators.enrichment import daily_totals
 from menumood.operators.series import regular_series
 from menumood.plans.dataset import Dataset, published
-from menumood.workspace import checkpoint_measured
+from menumood.workspace import checkpoint_measured, new_folder
 
 log = logging.getLogger(__name__)
 
 RESTAURANT = ("restaurant_id",)
 ITEM = ("menu_item_name",)
+MONITORED_SINCE = datetime.date(2025, 6, 1)
 
 
 def regular_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +115,15 @@ def restaurant_revenue_forecast(
     return forecast.forecast_days(forecast.forecast_models(series, RESTAURANT, horizon), RESTAURANT)
 
 
+def revenue_monitoring_job(
+    spark: SparkSession, data_dir: str, since: datetime.date = MONITORED_SINCE
+) -> DataFrame:
+    """Store every restaurant's model of the days before ``since``, and check later days by it."""
+    sales, folder = Dataset(spark, data_dir).sales(), new_folder(spark, "monitoring")
+    monitoring.store_models(sales, since, folder)
+    return monitoring.check_revenue(sales, folder)
+
+
 def item_demand_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's units for every menu item, and whether its demand is heading up or down."""
     models = forecast.forecast_models(Dataset(spark, data_dir).series("quantity_sold", ITEM), ITEM)

@@ -103,8 +103,8 @@ def arma_fit_quality(changes, ar, ma) -> tuple[float, float]:
     return -(n * np.log(2 * np.pi * np.e * sigma2) + log_determinant) / 2, sigma2
 
 
-def assert_is_best_nearby(values, ar, ma) -> None:
-    """No neighbouring model, nor the Yule-Walker fit, explains the day-to-day changes better."""
+def is_best_nearby(values, ar, ma) -> bool:
+    """Whether no neighbour, nor the Yule-Walker fit, beats a model, which must be a valid one."""
     changes, p = np.diff(values), len(ar)
     assert is_stationary_and_invertible(ar, ma)
     by_lag = np.correlate(changes, changes, "full")[len(changes) - 1 :]
@@ -113,9 +113,21 @@ def assert_is_best_nearby(values, ar, ma) -> None:
     moves = 0.01 * np.eye(p + len(ma))
     rivals += [*(np.r_[ar, ma] + moves), *(np.r_[ar, ma] - moves)]
     reached = arma_fit_quality(changes, ar, ma)[0]
-    for rival in rivals:
-        if is_stationary_and_invertible(rival[:p], rival[p:]):
-            assert arma_fit_quality(changes, rival[:p], rival[p:])[0] <= reached + 0.05
+    return all(
+        arma_fit_quality(changes, rival[:p], rival[p:])[0] <= reached + 0.05
+        for rival in rivals
+        if is_stationary_and_invertible(rival[:p], rival[p:])
+    )
+
+
+def assert_is_best_nearby(values, ar, ma) -> None:
+    """The model ``is_best_nearby``."""
+    assert is_best_nearby(values, ar, ma)
+
+
+def next_day_variance(days: int, ar, ma) -> float:
+    """For unit noise, the variance of the day after ``days`` known ones."""
+    return np.linalg.cholesky(_covariances(ar, ma, days))[-1, -1] ** 2
 
 
 def expected_values(values, ar, ma, horizon: int):

@@ -5,6 +5,8 @@ import datetime
 import numpy as np
 import pytest
 
+from menumood.functions import arima
+from menumood.jobs import monitoring
 from menumood.operators import backtest, series
 from menumood.operators.enrichment import daily_totals
 from menumood.plans import analysis, forecasting
@@ -98,6 +100,42 @@ def test_the_horizon_is_from_one_to_thirty_days(spark, odd_dir):
             forecasting.revenue_forecast(spark, odd_dir, horizon)
 
 
+def test_the_unit_forecast_follows_the_best_model_of_all_days(spark, odd_dir):
+    values = daily_series(odd_dir, "0", "quantity_sold")[0].to_numpy()
+    model = arima.fit(values, (5, 1, 2), 1)
+    brute_force.assert_is_best_nearby(values, model["ar"], model["ma"])
+    week = [row.forecast for row in sorted(forecasting.units_forecast(spark, odd_dir).collect())]
+    assert week == close_to(expected_values(values, model["ar"], model["ma"], 7), values)
+
+
+def test_stored_models_judge_later_days_without_a_new_fit(spark, odd_dir, tmp_path, monkeypatch):
+    sales, since = Dataset(spark, odd_dir).sales(), day(49)
+    models = by_key(monitoring.store_models(sales, since, str(tmp_path)))
+    as_one_query = forecasting.revenue_monitoring_job(spark, odd_dir, since).collect()
+    monkeypatch.setattr(arima, "fit", None)
+    for _ in range(2):
+        assert_same_rows(monitoring.check_revenue(sales, str(tmp_path)).collect(), as_one_query)
+    rows = {row[:2]: row for row in as_one_query}
+    observed = set(map(tuple, sales.select("restaurant_id", "date").collect()))
+    assert {row.unusual for row in as_one_query} == {True, False}
+    for restaurant, days in daily_series(odd_dir, "restaurant_id", "sales").items():
+        known, model = days[days.index < since].to_numpy(), models[restaurant]
+        assert model.status == status_of(known)
+        if model.status != "fitted":
+            continue
+        ar, ma = coefficients_of(model)
+        brute_force.assert_is_best_nearby(known, ar, ma)
+        sigma2 = brute_force.arma_fit_quality(np.diff(known), ar, ma)[1]
+        for n, (date, actual) in enumerate(days.items()):
+            if date >= since and (restaurant, date) in observed:
+                row = rows.pop((restaurant, date))
+                mean = expected_values(days.to_numpy()[:n], ar, ma, 1)
+                margin = 1.96 * np.sqrt(sigma2 * brute_force.next_day_variance(n, ar, ma))
+                assert row[2:6] == close_to([actual, *(mean + [0, -margin, margin])], 10 * known)
+                assert row.unusual == (abs(actual - mean[0]) > margin)
+    assert not rows
+
+
 def test_total_units_backtest_and_the_report_built_on_it(spark, data_dir):
     days = daily_series(data_dir, "0", "quantity_sold")[0]
     train, test = split(days)
@@ -173,14 +211,17 @@ def test_every_restaurant_is_backtested_on_its_own_test_days(spark, data_dir):
     rows = by_key(forecasting.restaurant_backtest_errors(spark, data_dir))
     histories = daily_series(data_dir, "restaurant_id", "quantity_sold")
     assert rows.keys() == histories.keys()
+    best = []
     for restaurant, days in histories.items():
         (train, test), row = split(days), rows[restaurant]
         assert row[1:5] == (len(train), len(test), (test == 0).sum(), status_of(train))
         if row.status == "fitted":
             predicted = expected_values(train, *coefficients_of(row), len(test))
             assert row[-3:] == pytest.approx(errors_of(test, predicted), rel=1e-5)
+            best.append(brute_force.is_best_nearby(train, *coefficients_of(row)))
         else:
             assert set(row[5:]) == {None}
+    assert np.mean(best) >= 0.9
 
 
 def test_item_outlooks_compare_the_next_week_with_observed_days(spark, odd_dir):
@@ -192,6 +233,7 @@ def test_item_outlooks_compare_the_next_week_with_observed_days(spark, odd_dir):
         odd_dir,
     ).set_index("menu_item_name")
     assert rows.keys() == histories.keys()
+    best = []
     for item, days in histories.items():
         values, row = days.to_numpy(), rows[item]
         assert row[1:4] == pytest.approx((len(values), observed.units[item], status_of(values)))
@@ -199,13 +241,16 @@ def test_item_outlooks_compare_the_next_week_with_observed_days(spark, odd_dir):
             week = expected_values(values, *coefficients_of(row), 7)
             assert row[-4:-1] == close_to((week.mean(), week.max(), week.min()), values)
             assert row.trend == ("up" if week.mean() > row.observed_mean else "down")
+            best.append(brute_force.is_best_nearby(values, *coefficients_of(row)))
         else:
             assert set(row[4:]) == {None}
+    assert np.mean(best) >= 0.9
 
 
 def test_rolling_origins_see_only_the_days_before_them(spark, odd_dir):
     rows = {row[:2]: row for row in forecasting.rolling_revenue_backtest(spark, odd_dir).collect()}
     assert rows
+    best = []
     for name, days in daily_series(odd_dir, "restaurant_type", "sales").items():
         for n in range(len(days) - 56, len(days), 7):
             train, week = days.to_numpy()[: max(n, 0)], days.to_numpy()[n : n + 7]
@@ -214,7 +259,8 @@ def test_rolling_origins_see_only_the_days_before_them(spark, odd_dir):
                 predicted = expected_values(train, *coefficients_of(row), 7)
                 figures = (n, week.sum(), predicted.sum(), np.abs(week - predicted).mean())
                 assert (*row[2:4], *row[-2:]) == close_to(figures, 10 * train)
-    assert not rows
+                best.append(brute_force.is_best_nearby(train, *coefficients_of(row)))
+    assert not rows and np.mean(best) >= 0.9
 
 
 def test_without_sales_there_are_no_models_and_no_errors(spark, empty_dir):

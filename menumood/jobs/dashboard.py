@@ -1,69 +1,108 @@
-"""The dashboard job: every panel for every saved selection, stored for a front end to show."""
+"""The dashboard jobs: everything that a front end shows, stored for every saved selection."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from menumood.functions.sql import quoted
 from menumood.jobs.results import write_results
-from menumood.operators import comparison, correlation, forecast, performance, seasonality
+from menumood.operators import comparison, correlation, forecast, panels, performance, seasonality
+from menumood.operators.cleaning import with_calendar
 from menumood.operators.enrichment import daily_metrics, daily_totals
-from menumood.operators.grouping import summarize, sums
-from menumood.operators.panels import breakdown_panels
-from menumood.operators.performance import TALLY, tally
-from menumood.operators.quantiles import describe
+from menumood.operators.grouping import summarize, summarize_sets, sums, totals
+from menumood.operators.panels import KEYS
+from menumood.operators.performance import TALLY, TALLY_SUMS
+from menumood.operators.quantiles import DAILY_NUMBERS, describe, numeric_columns
 from menumood.operators.selections import (
+    CHOICES,
     MATCHED_COLUMNS,
     filter_options,
     for_every_selection,
     match_selections,
     pool_unnamed_restaurants,
+    pooled,
+    with_period,
 )
 from menumood.operators.series import packed_series
 from menumood.schemas import FACTORS, SALE_FIELDS, require_columns
 from menumood.sources.enriched import read_enriched
-from menumood.workspace import checkpoint, side_by_side
+from menumood.sources.tables import write_table
+from menumood.workspace import checkpoint, checkpoint_measured, side_by_side
 
-KEYS = ("filter_id",)
-# Numeric columns that have one value in each of the cells that ``_add_up`` reduces records to.
-_CELL_NUMBERS = ("date", "has_promotion", "sentiment", "num_posts")
+log = logging.getLogger(__name__)
+
+COLUMNS = (*SALE_FIELDS, "sales", "sentiment", "num_posts")
+LOGGED_SELECTIONS = 100
 
 
 class _Sums(NamedTuple):
-    """The cells of all records, and what follows from them for each selection."""
+    """The daily cells of all records, and what follows from the tallies for each selection."""
 
     unfiltered: DataFrame
     days: DataFrame
     factors: DataFrame
+    items: DataFrame
     levels: DataFrame
     numeric_summary: DataFrame
 
 
+def _read(spark: SparkSession, enriched_path: str, file_format: str) -> DataFrame:
+    enriched = read_enriched(spark, enriched_path, file_format)
+    require_columns(enriched, COLUMNS)
+    return enriched
+
+
 def _add_up(enriched: DataFrame, selections: DataFrame) -> _Sums:
-    """Reduce the records once to what the filters and panels tell apart, and match only that."""
+    """Tally the records in one scan, by day and by menu item, and match only those tallies."""
     sentiment = "max(sentiment) AS sentiment"
+    records = pool_unnamed_restaurants(enriched.select(*COLUMNS), selections)
     cells = checkpoint(
-        tally(
-            pool_unnamed_restaurants(enriched, selections),
-            [*MATCHED_COLUMNS, "weather_condition"],
+        summarize_sets(
+            with_period(records, selections),
+            [[*MATCHED_COLUMNS, "weather_condition"], [*CHOICES, "period", "menu_item_name"]],
+            *TALLY_SUMS,
             sentiment,
             "max(num_posts) AS num_posts",
             *comparison.moment_aggregates("sales"),
         )
     )
-    matched = match_selections(cells, selections)
+    dated = cells.withColumns(
+        {"daily": F.expr("date IS NOT NULL"), "date": F.expr("coalesce(date, period)")}
+    )
+    matched = match_selections(dated, selections)
+    by_day, by_item = matched.where("daily"), matched.where("NOT daily")
 
-    def add(*by: str) -> DataFrame:
-        return checkpoint(summarize(matched, [*KEYS, *by], *sums(*TALLY), sentiment))
+    def add(tallies: DataFrame, *by: str) -> DataFrame:
+        return checkpoint(summarize(tallies, [*KEYS, *by], *sums(*TALLY), sentiment))
 
-    moments = comparison.merge_moments(matched, [*KEYS, *FACTORS])
+    moments = comparison.merge_moments(by_day, [*KEYS, *FACTORS])
+    numbers = for_every_selection(by_day.select(*KEYS, *DAILY_NUMBERS, "records"), selections)
     per_selection = side_by_side(
         cells.sparkSession,
-        lambda: add("date", "restaurant_type"),
-        lambda: add(*FACTORS),
+        lambda: add(by_day, "date", "restaurant_type"),
+        lambda: add(by_day, *FACTORS),
+        lambda: add(by_item, "menu_item_name"),
         lambda: checkpoint(comparison.level_moments(moments, KEYS)),
-        lambda: describe(matched.select(*KEYS, *_CELL_NUMBERS, "records"), KEYS, "records"),
+        lambda: describe(numbers, KEYS, "records"),
+    )
+    return _Sums(cells.where("date IS NOT NULL"), *per_selection)
+
+
+def _count_values(enriched: DataFrame, selections: DataFrame) -> list[DataFrame]:
+    """Count records by restaurant and by amounts in one scan: their summary and the options."""
+    amounts = numeric_columns(enriched.drop("restaurant_id", *DAILY_NUMBERS))
+    records = enriched.selectExpr(*MATCHED_COLUMNS, "restaurant_id AS _id", *map(quoted, amounts))
+    sets = [[*MATCHED_COLUMNS, "_id"], [*MATCHED_COLUMNS, *amounts]]
+    counts = checkpoint(summarize_sets(pooled(records, selections), sets, "count(*) AS _records"))
+    matched = match_selections(counts, selections)
+    numbers = matched.selectExpr(*KEYS, "_id AS restaurant_id", *map(quoted, amounts), "_records")
+    return side_by_side(
+        counts.sparkSession,
+        lambda: describe(for_every_selection(numbers, selections), KEYS, "_records"),
+        lambda: filter_options(counts.withColumn("restaurant_id", F.col("_id"))),
     )
-    return _Sums(cells, *per_selection)
 
 
 def run_dashboard(
@@ -76,19 +115,13 @@ def run_dashboard(
 ) -> dict[str, DataFrame]:
     """Compute the dashboard from the stored enriched table and replace its tables under ``output``.
 
-    The number of scans does not depend on the number of ``selections``. A failed forecast or
-    test is stored empty and leaves the other panels intact. Returns the stored tables.
+    The records are scanned twice, however many ``selections`` there are. A failed forecast or
+    test is marked as such and leaves the other panels intact. Returns the stored tables.
     """
     forecast.check_horizon(horizon)
-    enriched = read_enriched(spark, enriched_path, file_format)
-    require_columns(enriched, [*SALE_FIELDS, "sales", "sentiment", "num_posts"])
-    records = match_selections(enriched, selections)
-    (unfiltered, days, factors, levels, cell_numbers), items, numbers, options = side_by_side(
-        spark,
-        lambda: _add_up(enriched, selections),
-        lambda: checkpoint(tally(records, [*KEYS, "menu_item_name"])),
-        lambda: describe(records.drop(*_CELL_NUMBERS), KEYS),
-        lambda: filter_options(enriched),
+    enriched = _read(spark, enriched_path, file_format)
+    (unfiltered, days, factors, items, levels, cell_numbers), (numbers, options) = side_by_side(
+        spark, lambda: _add_up(enriched, selections), lambda: _count_values(enriched, selections)
     )
     daily = daily_metrics(days, KEYS).drop("records")
     every_test = comparison.for_every_factor(levels, selections.select(*KEYS))
@@ -96,7 +129,7 @@ def run_dashboard(
     revenue = packed_series(daily_totals(unfiltered), (), "sales")
     model = forecast.forecast_models(revenue, (), horizon)
     tables = {
-        "panels": breakdown_panels(days, factors, items, KEYS),
+        "panels": panels.breakdown_panels(days, factors, items, KEYS),
         "kpis": performance.kpis_from_tallies(for_every_selection(items, selections), KEYS),
         "weekday_by_type": seasonality.weekday_type_revenue(days, KEYS),
         "anova": comparison.factor_anova(every_test, KEYS),
@@ -108,3 +141,66 @@ def run_dashboard(
         "revenue_forecast": forecast.history_and_forecast(model, "sales"),
     }
     return write_results(spark, output, tables, optional=["anova", "sentiment", "revenue_forecast"])
+
+
+def run_highlights(
+    spark: SparkSession,
+    enriched_path: str,
+    selections: DataFrame,
+    output: str,
+    file_format: str = "parquet",
+    horizon: int = forecast.DEFAULT_HORIZON,
+) -> dict[str, DataFrame]:
+    """Replace what the dashboard shows beside its panels, in the same ``output``.
+
+    These are each selection's ``highlights``, with the date span of all records, its
+    ``box_plots``, and the ``forecast_figures`` of all revenue. A failed box plot or forecast is
+    marked as such and leaves the rest intact. Returns the stored tables.
+    """
+    forecast.check_horizon(horizon)
+    enriched = _read(spark, enriched_path, file_format).select(*COLUMNS)
+    named = pool_unnamed_restaurants(enriched, selections)
+    cells, span = checkpoint_measured(
+        summarize(named, MATCHED_COLUMNS, "count(*) AS records", *sums("sales")),
+        "min(date) AS min_date",
+        "max(date) AS max_date",
+    )
+
+    def highlights() -> DataFrame:
+        matched, by = match_selections(cells, selections), [*KEYS, "date", "restaurant_type"]
+        type_days = checkpoint(summarize(matched, by, *sums("records", "sales")))
+        bounds = [F.lit(day).cast("date").alias(name) for name, day in span.items()]
+        return panels.highlights(type_days, selections).select("*", *bounds)
+
+    revenue = packed_series(totals(cells, ["date"], "sales"), (), "sales")
+    outlook = forecast.with_outlook(forecast.forecast_models(revenue, (), horizon))
+    figures = ["forecast_mean", "forecast_max", "forecast_min", "aic", "bic", "converged"]
+    tables = {
+        "highlights": highlights,
+        "box_plots": lambda: panels.selection_box_stats(enriched, selections),
+        "forecast_figures": outlook.select("status", *figures),
+    }
+    return write_results(spark, output, tables, optional=["box_plots", "forecast_figures"])
+
+
+def run_export(
+    spark: SparkSession,
+    enriched_path: str,
+    selections: DataFrame,
+    output: str,
+    file_format: str = "parquet",
+) -> dict[str, DataFrame]:
+    """Replace the extracts under ``output``: the enriched rows of each selection, with calendar.
+
+    One selection's rows can be read alone from ``rows/filter_id=N``. The table ``counts`` has the
+    number of ``records`` of every selection, also of one without any. Returns both tables.
+    """
+    enriched = with_calendar(_read(spark, enriched_path, file_format)).drop(*KEYS)
+    matched, path = match_selections(enriched, selections), f"{output}/rows"
+    writer = matched.write.partitionBy(*KEYS).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite")
+    rows = spark.read.schema(matched.schema).parquet(path)
+    ones = for_every_selection(rows.selectExpr(*KEYS, "1 AS records"), selections)
+    counts = write_table(totals(ones, KEYS, "records"), f"{output}/counts")
+    log.info("Records per selection: %s", dict(counts.orderBy(*KEYS).take(LOGGED_SELECTIONS)))
+    return {"rows": rows.selectExpr(*KEYS, *map(quoted, enriched.columns)), "counts": counts}

@@ -1,38 +1,47 @@
 """Storing the several result tables of a job."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from menumood.sources import files
 from menumood.sources.tables import write_table
 from menumood.workspace import side_by_side
 
 log = logging.getLogger(__name__)
 
+FAILURE_MARKER = "_FAILED"
+
 
 def write_results(
     spark: SparkSession,
     folder: str,
-    tables: Mapping[str, DataFrame],
+    tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
     optional: Collection[str] = (),
 ) -> dict[str, DataFrame]:
     """Replace ``folder/name`` for each named table and return the stored tables.
 
-    If an ``optional`` table cannot be computed, the error is logged and the table is stored
-    empty, so that it neither stops the job nor leaves an earlier run's figures behind.
+    A table whose plan already needs Spark jobs may be given as a function that builds it. If an
+    ``optional`` table cannot be computed, the error is logged and the table is stored empty, with
+    a ``FAILURE_MARKER`` in its folder. So it neither stops the job, nor leaves an earlier run's
+    figures behind, nor looks like a result without rows.
     """
 
     def write(name: str) -> DataFrame:
+        table, path = tables[name], f"{folder}/{name}"
         try:
-            return write_table(tables[name], f"{folder}/{name}")
+            table = table() if callable(table) else table
+            return write_table(table, path)
         except (PySparkException, Py4JJavaError):
             if name not in optional:
                 raise
             log.exception("Could not compute %s; storing it empty", name)
-            return write_table(tables[name].limit(0), f"{folder}/{name}")
+            empty = write_table((spark.range(0) if callable(table) else table).limit(0), path)
+            files.touch(spark, f"{path}/{FAILURE_MARKER}")
+            return empty
 
     return dict(zip(tables, side_by_side(spark, *(partial(write, name) for name in tables))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menumood.functions.numbers import total
-from menumood.functions.sql import over
+from menumood.functions.sql import over, quoted
 
 Keys = Sequence[str]
 
@@ -16,6 +16,13 @@ def summarize(df: DataFrame, keys: Keys, *aggregates: str) -> DataFrame:
     return df.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
 
 
+def summarize_sets(df: DataFrame, sets: Sequence[Keys], *aggregates: str) -> DataFrame:
+    """``summarize`` by several ``sets`` of column names in one scan; other keys are null."""
+    sets = [[quoted(name) for name in keys] for keys in sets]
+    columns = dict.fromkeys(name for keys in sets for name in keys)
+    return df.groupingSets(sets, *columns).agg(*map(F.expr, aggregates))
+
+
 def known(df: DataFrame, *columns: str) -> DataFrame:
     """The rows that have a value in all of ``columns``. Reports have no group for nulls."""
     return df.where(" AND ".join(f"{name} IS NOT NULL" for name in columns)) if columns else df

@@ -1,14 +1,68 @@
-"""The dashboard's breakdown panels, as one long table."""
+"""The dashboard's figures for all saved selections.
+
+Records are added up before they meet the selections, so more selections do not repeat any record.
+"""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from menumood.functions.dates import day_number, weekday_name
-from menumood.operators.grouping import Keys, by_level, totals
-from menumood.operators.performance import TALLY, best_sellers
+from menumood.operators import seasonality
+from menumood.operators.grouping import Keys, by_level, known, summarize, totals
+from menumood.operators.performance import (
+    TALLY,
+    best_sellers,
+    kpis_from_tallies,
+    tally,
+    type_revenue_extremes,
+)
+from menumood.operators.quantiles import factor_box_stats
+from menumood.operators.selections import (
+    MATCHED_COLUMNS,
+    for_every_selection,
+    match_selections,
+    pooled,
+)
 from menumood.schemas import FACTORS
 
+KEYS = ("filter_id",)
+
+
+def selection_kpis(enriched: DataFrame, selections: DataFrame) -> DataFrame:
+    """The ``kpis`` of every selection, also of one without matches."""
+    items = tally(pooled(enriched, selections), [*MATCHED_COLUMNS, "menu_item_name"])
+    matched = match_selections(items, selections)
+    return kpis_from_tallies(for_every_selection(matched, selections), KEYS)
+
+
+def selected_revenues(sales: DataFrame, selections: DataFrame) -> DataFrame:
+    """How many ``records`` of every selection have each value of ``sales`` and of the factors."""
+    by = [*MATCHED_COLUMNS, "weather_condition", "sales"]
+    counts = summarize(pooled(known(sales, "sales"), selections), by, "count(*) AS records")
+    return match_selections(counts, selections)
+
+
+def selection_box_stats(sales: DataFrame, selections: DataFrame) -> DataFrame:
+    """The exact ``factor_box_stats`` of every selection."""
+    return factor_box_stats(selected_revenues(sales, selections), KEYS, weight="records")
+
+
+def highlights(type_days: DataFrame, selections: DataFrame) -> DataFrame:
+    """Every selection's best and worst restaurant type and weekday, and best pair of the two.
+
+    The input has each selection's ``records`` and ``sales`` per date and restaurant type.
+    """
+    spread = seasonality.weekday_spread(seasonality.weekday_totals(type_days, KEYS), KEYS)
+    best = seasonality.best_weekday_type(type_days, KEYS)
+    parts = [
+        totals(for_every_selection(type_days, selections), KEYS, "records"),
+        type_revenue_extremes(type_days, KEYS),
+        spread.drop("best_sales", "worst_sales"),
+        best.toDF(*KEYS, "top_type", "top_day", "top_sales"),
+    ]
+    return reduce(lambda left, right: left.join(right, list(KEYS), "left"), parts)
+
 
 def breakdown_panels(
     day_tallies: DataFrame, factor_tallies: DataFrame, item_tallies: DataFrame, keys: Keys = ()

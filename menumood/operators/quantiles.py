@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, DecimalType, NumericType
 
 from menumood.functions.sql import literal, quoted
-from menumood.operators.grouping import Keys, by_level, known, summarize, totals
+from menumood.operators.grouping import Keys, by_level, known, summarize, summarize_sets, totals
 from menumood.operators.skew import checkpoint_counted, lookup_join, running_totals
 from menumood.schemas import FACTORS
 
 QUARTILES = {"q1": 1, "median": 2, "q3": 3}
 # Values further than this many interquartile ranges from the box are outliers.
 WHISKER_REACH = 1.5
+# Numeric columns that take only a few combinations of values on each day.
+DAILY_NUMBERS = ("date", "has_promotion", "sentiment", "num_posts")
 
 
 def value_counts(df: DataFrame, keys: Keys, measure: str) -> DataFrame:
@@ -71,11 +73,14 @@ def box_stats(counts: DataFrame, keys: Keys) -> DataFrame:
 
 
 def factor_box_stats(
-    sales: DataFrame, keys: Keys = (), factors: Sequence[str] = FACTORS
+    sales: DataFrame, keys: Keys = (), factors: Sequence[str] = FACTORS, weight: str = "1"
 ) -> DataFrame:
-    """``box_stats`` of revenue per record for each ``factor`` and ``level``, in one scan."""
+    """``box_stats`` of revenue per record for each ``factor`` and ``level``, in one scan.
+
+    Each row stands for ``weight`` records with its ``sales``.
+    """
     cells = summarize(
-        known(sales, "sales"), [*keys, *factors, "sales AS value"], "count(*) AS weight"
+        known(sales, "sales"), [*keys, *factors, "sales AS value"], f"sum({weight}) AS weight"
     )
     groups = [*keys, "factor", "level"]
     levels = by_level(cells, factors, [*keys, "value", "weight"])
@@ -96,6 +101,18 @@ def outliers(df: DataFrame, keys: Keys, measure: str) -> DataFrame:
     )
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """The names of the columns that ``describe`` covers."""
+    return [f.name for f in df.schema if isinstance(f.dataType, NumericType | DateType)]
+
+
+def describe_enriched(enriched: DataFrame) -> DataFrame:
+    """``describe`` enriched records, which are first counted by day, restaurant and amounts."""
+    amounts = numeric_columns(enriched.drop("restaurant_id", *DAILY_NUMBERS))
+    sets = [DAILY_NUMBERS, ["restaurant_id"], amounts]
+    return describe(summarize_sets(enriched, sets, "count(*) AS _records"), weight="_records")
+
+
 def describe(df: DataFrame, keys: Keys = (), weight: str | None = None) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of each numeric or date column.
 

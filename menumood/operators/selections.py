@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from menumood.functions.dates import FIRST_YEAR, LAST_YEAR
+from menumood.functions.sql import over
 from menumood.operators.grouping import by_level, known
 from menumood.operators.skew import lookup_join, running_totals
 from menumood.schemas import SALE_FIELDS
@@ -15,6 +17,8 @@ CHOICES = ("restaurant_id", "restaurant_type", "meal_type", "has_promotion")
 MATCHED_COLUMNS = ("date", *CHOICES)
 LISTED_CHOICES = ("restaurant_id", "restaurant_type", "meal_type")
 
+_RANGED = "(start_date IS NOT NULL AND end_date IS NOT NULL)"
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -53,30 +57,65 @@ def pool_unnamed_restaurants(df: DataFrame, selections: DataFrame) -> DataFrame:
     return pooled.drop("_named")
 
 
+def with_period(df: DataFrame, selections: DataFrame) -> DataFrame:
+    """Add ``period``: the first of a run of days that no selection's date range tells apart.
+
+    As a ``date`` it matches the same selections as the row's own, so sums that need no days can be
+    kept by period. It is null before and after all ranges.
+    """
+    calendar = f"least(greatest(bound, DATE '{FIRST_YEAR}-01-01'), DATE '{LAST_YEAR + 1}-01-01')"
+    days = (
+        selections.where(_RANGED)
+        .selectExpr("explode(array(start_date, date_add(end_date, 1))) AS bound")
+        .selectExpr(f"{calendar} AS period")
+        .distinct()
+        .selectExpr("period", f"date_sub(lead(period) {over((), 'period')}, 1) AS last")
+        .selectExpr("explode(sequence(period, last)) AS date", "period")
+    )
+    # The calendar bounds this table.
+    return df.join(F.broadcast(days), "date", "left")
+
+
+def pooled(df: DataFrame, selections: DataFrame) -> DataFrame:
+    """Keep of ``restaurant_id`` and ``date`` only as much as the selections tell apart."""
+    periods = with_period(pool_unnamed_restaurants(df, selections), selections)
+    return periods.drop("date").withColumnRenamed("period", "date")
+
+
 def match_selections(df: DataFrame, selections: DataFrame) -> DataFrame:
     """Repeat each row for every saved selection that it passes, with that ``filter_id``.
 
-    Each selection is filed under its most selective choice, and each row looks up the five
-    places where a selection that it passes can be. That is an equi-join: a row never meets the
-    selections of other restaurants, however many are saved.
+    Each selection is filed under its most selective choice, or else under every month of its
+    range, and each row looks up the places where a selection that it passes can be. That is an
+    equi-join: a row never meets the selections of other restaurants or months.
     """
+
+    def place(choice: int, value: str) -> str:
+        return f"named_struct('_choice', {choice}, '_hash', {value})"
+
+    def month(date: str) -> str:
+        return f"12 * year({date}) + month({date})"
+
     places = {
-        name: f"struct({position} AS _choice, hash(CAST({name} AS {SALE_FIELDS[name]})) AS _hash)"
+        name: place(position, f"hash(CAST({name} AS {SALE_FIELDS[name]}))")
         for position, name in enumerate(CHOICES)
     }
-    anywhere = "struct(-1 AS _choice, 0 AS _hash)"
-    first_set = " ".join(f"WHEN {name} IS NOT NULL THEN {place}" for name, place in places.items())
+    everything = place(-2, "0")
+    months = f"sequence({month('start_date')}, {month('end_date')})"
+    first_set = [f"WHEN {name} IS NOT NULL THEN array({at})" for name, at in places.items()]
+    first_set.append(f"WHEN {_RANGED} THEN transform({months}, m -> {place(-1, 'm')})")
     wanted = {name: f"_wanted_{name}" for name in CHOICES}
     filed = selections.selectExpr(
         "filter_id",
         "start_date AS _start",
         "end_date AS _end",
         *(f"{name} AS {alias}" for name, alias in wanted.items()),
-        f"inline(array(CASE {first_set} ELSE {anywhere} END))",
+        f"inline(CASE {' '.join(first_set)} ELSE array({everything}) END)",
     )
     passes = [f"({alias} IS NULL OR {alias} = {name})" for name, alias in wanted.items()]
     in_range = "(_start IS NULL OR _end IS NULL OR date BETWEEN _start AND _end)"
-    probes = df.selectExpr("*", f"inline(array({', '.join(places.values())}, {anywhere}))")
+    own_places = [*places.values(), place(-1, month("date")), everything]
+    probes = df.selectExpr("*", f"inline(array({', '.join(own_places)}))")
     return (
         lookup_join(probes, filed, ["_choice", "_hash"])
         .where(" AND ".join([in_range, *passes]))

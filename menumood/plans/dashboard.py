@@ -4,11 +4,11 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from menumood.jobs.dashboard import KEYS, run_dashboard
-from menumood.operators import comparison, correlation, performance, quantiles, selections
+from menumood.jobs.dashboard import KEYS, run_dashboard, run_export, run_highlights
+from menumood.operators import comparison, correlation, panels, performance, selections
 from menumood.operators.enrichment import attach_sentiment
 from menumood.operators.grouping import sums, totals
-from menumood.operators.selections import Selection, for_every_selection, match_selections
+from menumood.operators.selections import Selection, for_every_selection
 from menumood.plans.dataset import Dataset, published
 from menumood.schemas import FACTORS, MEASURES
 from menumood.workspace import new_folder
@@ -30,6 +30,20 @@ def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(run_dashboard(spark, data.store_enriched(), saved, output)["panels"])
 
 
+def dashboard_highlights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store highlights, box plots and forecast figures; return every selection's highlights."""
+    data = Dataset(spark, data_dir)
+    saved, output = data.table("dashboard_filters"), new_folder(spark, "dashboard")
+    return published(run_highlights(spark, data.store_enriched(), saved, output)["highlights"])
+
+
+def selection_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the enriched rows behind every saved selection, and return all these extracts."""
+    data = Dataset(spark, data_dir)
+    saved, output = data.table("dashboard_filters"), new_folder(spark, "export")
+    return published(run_export(spark, data.store_enriched(), saved, output)["rows"])
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that the restaurant, type and meal filters offer, in display order."""
     return selections.filter_options(Dataset(spark, data_dir).sales())
@@ -46,9 +60,7 @@ def filtered_view(
 def filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of every saved selection."""
     data = Dataset(spark, data_dir)
-    saved = data.table("dashboard_filters")
-    items = performance.tally(match_selections(data.enriched(), saved), [*KEYS, "menu_item_name"])
-    return published(performance.kpis_from_tallies(for_every_selection(items, saved), KEYS))
+    return published(panels.selection_kpis(data.enriched(), data.table("dashboard_filters")))
 
 
 def filter_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +84,8 @@ def filter_revenue_anova(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_revenue_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved selection, the box plot of revenue per record by each of the factors."""
-    return quantiles.factor_box_stats(Dataset(spark, data_dir).selected_sales(), KEYS)
+    data = Dataset(spark, data_dir)
+    return panels.selection_box_stats(data.sales(), data.table("dashboard_filters"))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,10 +37,6 @@ class Dataset:
         """The dated sales with their revenue."""
         return clean_sales(self.table("menu_sales"))
 
-    def selected_sales(self) -> DataFrame:
-        """``sales``, once for each saved selection that they pass."""
-        return match_selections(self.sales(), self.table("dashboard_filters"))
-
     def selected_sums(self, by: Keys, *aggregates: str) -> DataFrame:
         """Mergeable ``aggregates`` of ``sales``, once for each saved selection that they are in."""
         saved = self.table("dashboard_filters")

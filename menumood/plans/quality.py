@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from menumood.jobs.ingestion import quarantine_undated
-from menumood.operators import quality
+from menumood.operators import quality, quantiles
 from menumood.operators.cleaning import dated_rows
-from menumood.operators.quantiles import describe
 from menumood.plans.dataset import Dataset, published
 from menumood.sources.raw_csv import REQUIRED_COLUMNS, missing_columns
 from menumood.workspace import new_folder
@@ -49,7 +48,7 @@ def enriched_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each numeric enriched column."""
-    return describe(Dataset(spark, data_dir).enriched())
+    return quantiles.describe_enriched(Dataset(spark, data_dir).enriched())
 
 
 def undated_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:

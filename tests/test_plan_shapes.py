@@ -2,8 +2,12 @@
 
 import pytest
 
+from menumood import Selection, filtered_view, read_enriched, read_posts
+from menumood.jobs import dashboard, results
+from menumood.operators import panels, selections
 from menumood.plans.catalog import named_queries
 from menumood.plans.dataset import Dataset
+from tests.samples import day, write_files
 
 
 @pytest.fixture
@@ -42,6 +46,44 @@ def test_choices_reach_the_file_scan(plan_of):
         assert f"EqualTo({choice})" in plan
 
 
+def test_a_date_range_reaches_the_scan_of_the_stored_table(spark, odd_dir, plan_of):
+    stored = read_enriched(spark, Dataset(spark, odd_dir).store_enriched())
+    plan = plan_of(filtered_view(stored, Selection(day(0), day(9))), "formatted")
+    assert f"GreaterThanOrEqual(date,{day(0)}), LessThanOrEqual(date,{day(9)})" in plan
+
+
+def test_delivered_records_are_parsed_where_they_are_read(spark, tmp_path, plan_of):
+    plan = plan_of(read_posts(spark, write_files(tmp_path, {"a.csv": "date\n1\n"})))
+    assert plan.count("FileScan csv") == 1 and "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("operator", [panels.selection_kpis, panels.selected_revenues])
+def test_records_are_added_up_before_they_meet_the_selections(spark, odd_dir, plan_of, operator):
+    data = Dataset(spark, odd_dir)
+    plan = plan_of(operator(data.enriched(), data.table("dashboard_filters")))
+    below_the_join = plan[plan.rindex("Generate inline") :]
+    assert below_the_join.index("HashAggregate") < below_the_join.index("FileScan")
+
+
+def test_the_dashboard_scans_records_twice_and_matches_only_their_sums(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    data, scans, matched = Dataset(spark, odd_dir), [], []
+    path, checkpoint = data.store_enriched(), type(data.sales()).checkpoint
+
+    def reads_records(df):
+        return any(path in file for file in df.inputFiles())
+
+    def noting(log, function):
+        return lambda df, *others: log.append(reads_records(df)) or function(df, *others)
+
+    monkeypatch.setattr(type(data.sales()), "checkpoint", noting(scans, checkpoint))
+    monkeypatch.setattr(results, "write_table", noting(scans, results.write_table))
+    monkeypatch.setattr(dashboard, "match_selections", noting(matched, selections.match_selections))
+    dashboard.run_dashboard(spark, path, data.table("dashboard_filters"), str(tmp_path))
+    assert sum(scans) == 2 and matched == [False, False]
+
+
 def test_only_needed_columns_are_read(plan_of):
     columns = "struct<date:string,menu_item_name:string,quantity_sold:bigint>"
     assert f"ReadSchema: {columns}" in plan_of("top_items", "formatted")

@@ -1,24 +1,33 @@
 """The command line: ``python -m menumood COMMAND``."""
 
 import argparse
+import dataclasses
+import datetime
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from menumood.config import Config
-from menumood.jobs import analysis, dashboard, enrichment, incremental
+from menumood.jobs import analysis, dashboard, enrichment, incremental, monitoring
 from menumood.operators.forecast import DEFAULT_HORIZON
+from menumood.operators.selections import Selection
 from menumood.plans.catalog import named_queries
-from menumood.session import build_session
+from menumood.session import build_session, case_sensitive
 from menumood.sources import raw_csv
 from menumood.sources.enriched import read_enriched
-from menumood.sources.tables import read_selections, write_table
+from menumood.sources.tables import one_selection, read_selections, write_table
 from menumood.streaming.file_audit import start_file_audit
 
 Arguments = argparse.Namespace
 
 
+def run(spark: SparkSession, args: Arguments) -> None:
+    """Turn the sales and post files into the enriched table, and that into the report."""
+    enrichment.run_everything(spark, args.config)
+
+
 def enrich(spark: SparkSession, args: Arguments) -> None:
     """Turn the sales and post files into the enriched table."""
     enrichment.run_enrichment(spark, args.config)
@@ -28,27 +37,45 @@ def analyse(spark: SparkSession, args: Arguments) -> None:
     """Report on trend, correlation, restaurant types and the unit forecast."""
     config = args.config
     output = f"{config.reports}/analysis"
-    analysis.run_analysis(spark, config.enriched, output, config.enriched_format)
+    for job in (analysis.run_analysis, analysis.run_figures):
+        job(spark, config.enriched, output, config.enriched_format)
 
 
 def scorecards(spark: SparkSession, args: Arguments) -> None:
     """Store one scorecard per restaurant."""
-    config = args.config
-    enriched = read_enriched(spark, config.enriched, config.enriched_format)
-    analysis.run_restaurant_analysis(enriched, f"{config.reports}/scorecards")
+    analysis.run_restaurant_analysis(_enriched(spark, args), f"{args.config.reports}/scorecards")
 
 
 def build_dashboard(spark: SparkSession, args: Arguments) -> None:
-    """Store every dashboard panel for every saved selection."""
+    """Store every dashboard panel and highlight for every saved selection."""
     config = args.config
-    dashboard.run_dashboard(
-        spark,
-        config.enriched,
-        read_selections(spark, config.selections),
-        f"{config.reports}/dashboard",
-        config.enriched_format,
-        args.horizon,
-    )
+    saved, output = read_selections(spark, config.selections), f"{config.reports}/dashboard"
+    for job in (dashboard.run_dashboard, dashboard.run_highlights):
+        job(spark, config.enriched, saved, output, config.enriched_format, args.horizon)
+
+
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Store the rows behind the given choices, or behind every saved selection."""
+    config = args.config
+    if args.saved and _selection(args) != Selection():
+        raise SystemExit("--saved takes no choices")
+    if args.saved:
+        selections = read_selections(spark, config.selections)
+    else:
+        selections = one_selection(spark, **dataclasses.asdict(_selection(args)))
+    output = f"{config.reports}/export"
+    dashboard.run_export(spark, config.enriched, selections, output, config.enriched_format)
+
+
+def fit_models(spark: SparkSession, args: Arguments) -> None:
+    """Store a revenue model for every restaurant."""
+    folder = f"{args.config.reports}/monitoring"
+    monitoring.store_models(_enriched(spark, args), args.before, folder)
+
+
+def monitor(spark: SparkSession, args: Arguments) -> None:
+    """Flag the days whose revenue the stored models did not expect."""
+    monitoring.check_revenue(_enriched(spark, args), f"{args.config.reports}/monitoring")
 
 
 def deliver(spark: SparkSession, args: Arguments) -> None:
@@ -71,13 +98,37 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a folder of Parquet tables."""
-    result = named_queries()[args.name](spark, args.data_dir)
+    named, selection = named_queries()[args.name], _selection(args)
+    if "selection" in inspect.signature(named).parameters:
+        result = named(spark, args.data_dir, selection)
+    elif selection == Selection():
+        result = named(spark, args.data_dir)
+    else:
+        raise SystemExit(f"{args.name} takes no choices")
     if args.output:
         write_table(result, args.output)
     else:
         result.show(args.rows, truncate=60)
 
 
+def _enriched(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_enriched(spark, args.config.enriched, args.config.enriched_format)
+
+
+def _add_choices(options: argparse.ArgumentParser) -> None:
+    choices = options.add_argument_group("choices", "A choice that is not given means all.")
+    for bound in ("--start-date", "--end-date"):
+        choices.add_argument(bound, type=datetime.date.fromisoformat, help="needs the other bound")
+    choices.add_argument("--restaurant-id", type=int)
+    choices.add_argument("--restaurant-type")
+    choices.add_argument("--meal-type")
+    choices.add_argument("--has-promotion", type=int, choices=(0, 1))
+
+
+def _selection(args: Arguments) -> Selection:
+    return Selection(*(getattr(args, field.name) for field in dataclasses.fields(Selection)))
+
+
 def _config(file: str) -> Config:
     try:
         return Config.load(file)
@@ -96,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("config", type=_config, help="TOML file with the paths")
         return options
 
+    command("run", run)
     command("enrich", enrich)
     command("analyse", analyse)
     command("scorecards", scorecards)
@@ -103,6 +155,16 @@ def _parser() -> argparse.ArgumentParser:
     options = command("dashboard", build_dashboard)
     options.add_argument("--horizon", type=int, default=DEFAULT_HORIZON, help="days to forecast")
 
+    options = command("export", export)
+    options.add_argument("--saved", action="store_true", help="export the saved selections")
+    _add_choices(options)
+
+    options = command("fit-models", fit_models)
+    options.add_argument(
+        "--before", type=datetime.date.fromisoformat, required=True, help="first day not to fit"
+    )
+    command("monitor", monitor)
+
     options = command("deliver", deliver)
     options.add_argument("--run", type=int, required=True, help="number of this delivery")
     options.add_argument("--output", required=True, help="folder of the tables")
@@ -119,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("data_dir", help="folder with menu_sales.parquet and the other tables")
     options.add_argument("--output", help="write the result here as Parquet instead of showing it")
     options.add_argument("--rows", type=int, default=20, help="rows to show")
+    _add_choices(options)
     return parser
 
 
@@ -127,4 +190,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("menumood").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    any_names = "config" in args and args.config.keep_all_columns
+    args.action(case_sensitive(spark) if any_names else spark, args)

@@ -1,42 +1,55 @@
 """The analysis jobs: trend, correlation, type differences, seasonality and a unit forecast."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from menumood.functions.numbers import total
+from menumood.functions.sql import literal
 from menumood.jobs.results import write_results
-from menumood.operators import comparison, findings, quality, seasonality
+from menumood.operators import comparison, correlation, findings, quality, quantiles, seasonality
 from menumood.operators.enrichment import daily_metrics
+from menumood.operators.grouping import totals
 from menumood.schemas import require_columns
 from menumood.sources.enriched import read_enriched
 from menumood.sources.tables import write_table
-from menumood.workspace import checkpoint_measured, side_by_side
+from menumood.workspace import checkpoint, checkpoint_measured
 
 log = logging.getLogger(__name__)
 
 SERIES_COLUMNS = ("date", "quantity_sold", "sales", "sentiment")
 
 
+def _read_for_analysis(spark: SparkSession, enriched_path: str, file_format: str) -> DataFrame:
+    enriched = read_enriched(spark, enriched_path, file_format)
+    require_columns(enriched, [*SERIES_COLUMNS, "restaurant_type"])
+    return enriched
+
+
 def run_analysis(
-    spark: SparkSession, enriched_path: str, output: str, file_format: str = "parquet"
+    spark: SparkSession,
+    enriched_path: str,
+    output: str,
+    file_format: str = "parquet",
+    run: Mapping[str, int] | None = None,
 ) -> dict[str, DataFrame]:
     """Analyse the stored enriched table and replace the result tables under ``output``.
 
     The records are reduced once to totals per day and restaurant type, from which every result
-    follows. If the forecast fails, the report goes out without it. Returns the stored tables.
+    follows. If the forecast fails, the report goes out without it. Counts of the enrichment
+    ``run`` are added to the report. Returns the stored tables.
     """
-    enriched = read_enriched(spark, enriched_path, file_format)
-    require_columns(enriched, [*SERIES_COLUMNS, "restaurant_type"])
-    (cells, size), nulls = side_by_side(
-        spark,
-        lambda: checkpoint_measured(
-            findings.type_days(enriched),
-            "coalesce(sum(records), 0) AS rows",
-            "min(date) AS first",
-            "max(date) AS last",
-        ),
-        lambda: dict(quality.null_profile(enriched).collect()),
+    enriched = _read_for_analysis(spark, enriched_path, file_format)
+    by_column = ", ".join(total(f"missing[{literal(name)}]") for name in enriched.columns)
+    cells, size = checkpoint_measured(
+        findings.type_days(enriched, f"{quality.null_counts(enriched)} AS missing"),
+        f"{total('records')} AS rows",
+        "min(date) AS first",
+        "max(date) AS last",
+        f"array({by_column}) AS missing",
     )
+    nulls = {name: count for name, count in zip(enriched.columns, size["missing"]) if count}
     log.info("Analysing %(rows)d rows from %(first)s to %(last)s", size)
     log.log(logging.WARNING if nulls else logging.INFO, "Nulls per column: %s", nulls or "none")
 
@@ -53,12 +66,33 @@ def run_analysis(
     stored = write_results(spark, output, details, optional=["unit_model"])
 
     evidence = findings.Evidence(*(stored[name] for name in findings.Evidence._fields))
-    conclusions = {"report": findings.report(evidence), "verdicts": findings.verdicts(evidence)}
-    stored |= write_results(spark, output, conclusions)
+    report, verdicts = findings.report(evidence, run), findings.verdicts(evidence)
+    stored |= write_results(spark, output, {"report": report, "verdicts": verdicts})
     log.info("Verdicts: %s", stored["verdicts"].first().asDict())
     return stored
 
 
+def run_figures(
+    spark: SparkSession, enriched_path: str, output: str, file_format: str = "parquet"
+) -> dict[str, DataFrame]:
+    """Replace the numbers behind the analysis's charts under ``output``, and return these tables.
+
+    They are the statistics and the unit box plot of every restaurant type, the latter beside the
+    mean of all records, and the sentiment trend lines with their bands.
+    """
+    enriched, keys = _read_for_analysis(spark, enriched_path, file_format), ["restaurant_type"]
+    cells = checkpoint(findings.type_days(enriched))
+    types = comparison.merge_moments(cells, keys)
+    overall = comparison.type_unit_ranking(types).select(*keys, "global_mean")
+    units = quantiles.value_counts(enriched, keys, "quantity_sold")
+    tables = {
+        "type_stats": comparison.rounded_unit_stats(types.join(totals(cells, keys, "sales"), keys)),
+        "type_box": lambda: quantiles.box_stats(units, keys).join(overall, keys),
+        "trend_band": correlation.trend_band(daily_metrics(cells)),
+    }
+    return write_results(spark, output, tables)
+
+
 def run_restaurant_analysis(enriched: DataFrame, output: str) -> DataFrame:
     """Replace the table at ``output`` with one scorecard per restaurant, and return it."""
     require_columns(enriched, [*SERIES_COLUMNS, "restaurant_id"])

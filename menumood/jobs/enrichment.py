@@ -1,32 +1,76 @@
 """The enrichment job: from delivered CSV files to the stored enriched table."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from menumood.config import Config
-from menumood.jobs.ingestion import ingest_inputs
+from menumood.jobs.analysis import run_analysis
+from menumood.jobs.ingestion import ingest_inputs, sales_fields
 from menumood.operators.enrichment import enrich
+from menumood.session import case_sensitive
 from menumood.sources.enriched import read_enriched, write_enriched
 from menumood.sources.lexicon import read_lexicon
+from menumood.sources.raw_csv import OTHERS, other_columns
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
+DERIVED_COLUMNS = ("sales", "sentiment", "num_posts")
 
 
-def run_enrichment(spark: SparkSession, config: Config) -> DataFrame:
-    """Read both inputs, enrich the sales, audit the result and replace the enriched table.
+class _Run(NamedTuple):
+    """What an enrichment read and stored, and the counts of ``write_enriched``."""
 
-    The table is touched only after both inputs have been read, so a missing input leaves the
-    earlier one in place. Returns the stored table.
-    """
-    sales, posts = ingest_inputs(spark, config)
+    sales: DataFrame
+    posts: DataFrame
+    stored: DataFrame
+    counts: dict[str, int]
+
+
+def _enrich_files(spark: SparkSession, config: Config) -> _Run:
+    others = []
+    if config.keep_all_columns:
+        spark = case_sensitive(spark)
+        others = other_columns(spark, config.sales, [*sales_fields(config), *DERIVED_COLUMNS])
+    log.info("Input columns: %s", ", ".join([*sales_fields(config), *others]))
+    sales, posts = ingest_inputs(spark, config, others)
     enriched = enrich(sales, posts, read_lexicon(spark, config.lexicon))
+    if others:
+        texts = [F.col(OTHERS)[place].alias(name) for place, name in enumerate(others)]
+        enriched = enriched.select(F.expr(f"* EXCEPT ({OTHERS})"), *texts)
     counts = write_enriched(enriched, config.enriched, config.enriched_format)
 
-    stored = read_enriched(spark, config.enriched, config.enriched_format)
+    stored = read_enriched(spark, config.enriched, config.enriched_format, others)
     log.info("Wrote %d rows to %s", counts["records"], config.enriched)
     log.info("Columns: %s", ", ".join(stored.columns))
     log.info("Preview:\n%s", "\n".join(map(str, stored.take(PREVIEW_ROWS))))
-    return stored
+    return _Run(sales, posts, stored, counts)
+
+
+def run_enrichment(spark: SparkSession, config: Config) -> DataFrame:
+    """Read both inputs, enrich the sales, audit the result and replace the enriched table.
+
+    The table is touched only after both inputs have been read, so a missing input leaves the
+    earlier one in place. With ``keep_all_columns``, every undeclared column of any sales file
+    stays with its records as text, under its exact name. Returns the stored table.
+    """
+    return _enrich_files(spark, config).stored
+
+
+def run_everything(spark: SparkSession, config: Config) -> DataFrame:
+    """``run_enrichment``, then analyse the table as it was stored; returns the saved report.
+
+    The report's section ``run`` says how many records were read and stored, and their nulls.
+    """
+    run = _enrich_files(spark, config)
+    figures = {
+        "sales_records": run.sales.count(),
+        "post_records": run.posts.count(),
+        "enriched_records": run.counts["records"],
+        "null_cells": run.counts["null_cells"],
+    }
+    spark, output = run.stored.sparkSession, f"{config.reports}/analysis"
+    return run_analysis(spark, config.enriched, output, config.enriched_format, figures)["report"]

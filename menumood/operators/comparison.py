@@ -152,6 +152,11 @@ def type_unit_stats(sales: DataFrame) -> DataFrame:
         *moment_aggregates("quantity_sold"),
         *sums("sales"),
     )
+    return rounded_unit_stats(types)
+
+
+def rounded_unit_stats(types: DataFrame) -> DataFrame:
+    """``type_unit_stats`` from each type's unit moments and ``sales``."""
     return types.selectExpr(
         "restaurant_type",
         "n",

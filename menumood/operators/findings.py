@@ -1,5 +1,6 @@
 """The conclusions of the batch analysis, drawn from its tests and its unit forecast."""
 
+from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from menumood.operators.series import packed_series
 from menumood.workspace import checkpoint
 
 
-def type_days(enriched: DataFrame) -> DataFrame:
+def type_days(enriched: DataFrame, *also: str) -> DataFrame:
     """Totals and unit moments per day and restaurant type: all that the analysis needs."""
     return summarize(
         enriched,
@@ -25,6 +26,7 @@ def type_days(enriched: DataFrame) -> DataFrame:
         "max(sentiment) AS sentiment",
         *sums("sales", "quantity_sold"),
         *moment_aggregates("quantity_sold"),
+        *also,
     )
 
 
@@ -57,10 +59,11 @@ def _section(row: DataFrame, section: str, column: str, *metrics: str) -> DataFr
     return row.selectExpr(f"'{section}' AS section", f"explode(map({pairs})) AS (metric, {column})")
 
 
-def report(evidence: Evidence) -> DataFrame:
+def report(evidence: Evidence, run: Mapping[str, int] | None = None) -> DataFrame:
     """One row per reported number: test results as ``value``, model output as ``estimate``.
 
     The forecast section, whose days follow the last training day, is absent without a model.
+    Any counts of the ``run`` that made the enriched table are a section of their own.
     """
     _, correlations, anova, model = evidence
     fitted = model.where("status = 'fitted'")
@@ -70,7 +73,12 @@ def report(evidence: Evidence) -> DataFrame:
         "date_add(origin, step) AS date",
         "forecast[step - 1] AS estimate",
     )
+    counts = []
+    if run:
+        row = anova.sparkSession.range(1).selectExpr(*(f"{n:d}D AS {k}" for k, n in run.items()))
+        counts.append(_section(row, "run", "value", *run))
     return _stacked(
+        *counts,
         _section(correlations, "correlation", "value", "r_units", "p_units", "r_sales", "p_sales"),
         _section(anova, "anova", "value", "f", "p_value"),
         _section(holdout_errors(fitted), "forecast", "estimate", "mae", "rmse", "mape"),

@@ -54,13 +54,16 @@ def validate(df: DataFrame) -> DataFrame:
     return audit
 
 
+def null_counts(df: DataFrame) -> str:
+    """The aggregate that maps the name of every column of ``df`` to its number of nulls."""
+    counts = [f"{literal(name)}, count_if({missing})" for name, missing in _is_missing(df).items()]
+    return f"map({', '.join(counts)})"
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """The ``null_count`` of every column that has nulls."""
-    counts = ", ".join(
-        f"{literal(name)}, count_if({missing})" for name, missing in _is_missing(df).items()
-    )
     return (
-        summarize(df, (), f"map({counts}) AS counts")
+        summarize(df, (), f"{null_counts(df)} AS counts")
         .selectExpr("explode(counts) AS (column_name, null_count)")
         .where("null_count > 0")
     )

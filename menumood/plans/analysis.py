@@ -1,8 +1,10 @@
 """Queries that run the batch analysis."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from menumood.jobs.analysis import run_analysis, run_restaurant_analysis
+from menumood.jobs.analysis import run_analysis, run_figures, run_restaurant_analysis
 from menumood.operators import findings
 from menumood.plans.dataset import Dataset
 from menumood.workspace import checkpoint, new_folder
@@ -14,6 +16,24 @@ def analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_analysis(spark, enriched_path, new_folder(spark, "analysis"))["report"]
 
 
+def analysis_figures_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store type statistics, unit box plots and trend bands; return one row per stored number."""
+    enriched_path = Dataset(spark, data_dir).store_enriched()
+    numbers = []
+    for figure, table in run_figures(spark, enriched_path, new_folder(spark, "analysis")).items():
+        label, *metrics = table.drop("date").columns
+        pairs = ", ".join(f"'{metric}', double({metric})" for metric in metrics)
+        numbers.append(
+            table.selectExpr(
+                f"'{figure}' AS figure",
+                f"{label} AS label",
+                "date" if "date" in table.columns else "date(NULL) AS date",
+                f"explode(map({pairs})) AS (metric, value)",
+            )
+        )
+    return reduce(DataFrame.union, numbers)
+
+
 def analysis_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether sentiment relates to sales, whether types differ, and where demand is heading."""
     cells = checkpoint(findings.type_days(Dataset(spark, data_dir).enriched()))

@@ -47,6 +47,12 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.lexicon_coverage(Dataset(spark, data_dir).scored_posts())
 
 
+def lexicon_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the sign of the lexicon's score agrees with a reader's rating."""
+    data = Dataset(spark, data_dir)
+    return sentiment.lexicon_accuracy(data.table("rated_posts"), data.table("sentiment_lexicon"))
+
+
 def unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred words and emoji most worth adding to the lexicon."""
     data = Dataset(spark, data_dir)

@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what the named queries return, one file per query.
 
 The statements favour being obvious over being fast, and the tests compare each query with its
-statement. They read the tables by name. ``{{name}}`` stands for the text of ``parts/name.sql``.
+statement. They read the tables by name. ``{{name}}`` stands for the text of ``parts/name.sql``,
+or else for the statement of that query.
 """
 
 import re
@@ -14,7 +15,8 @@ def expand(statement: str) -> str:
     """Put in the shared parts that a statement names."""
 
     def part(match: re.Match) -> str:
-        return f"(\n{expand((_FOLDER / 'parts' / f'{match[1]}.sql').read_text('utf-8'))})"
+        shared, query = _FOLDER / "parts" / f"{match[1]}.sql", _FOLDER / f"{match[1]}.sql"
+        return f"(\n{expand((shared if shared.is_file() else query).read_text('utf-8'))})"
 
     return re.sub(r"\{\{(\w+)\}\}", part, statement)
 

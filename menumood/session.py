@@ -21,3 +21,13 @@ def build_session(
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("menumood").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session with the same settings in which ``date`` and ``Date`` are different columns."""
+    exact = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if exact.conf.isModifiable(name):
+            exact.conf.set(name, value)
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return exact

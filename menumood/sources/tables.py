@@ -15,12 +15,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def one_selection(spark: SparkSession, **choices: object) -> DataFrame:
+    """A table of selections with only number 0, which makes the given ``choices``."""
+    return spark.createDataFrame([{"filter_id": 0, **choices}], ddl(TABLES["dashboard_filters"]))
+
+
 def read_selections(spark: SparkSession, path: str | None) -> DataFrame:
     """The saved selections at ``path``; without a path, selection 0, which matches everything."""
-    fields = TABLES["dashboard_filters"]
     if path:
-        return spark.read.schema(ddl(fields)).parquet(path)
-    return spark.createDataFrame([{"filter_id": 0}], ddl(fields))
+        return spark.read.schema(ddl(TABLES["dashboard_filters"])).parquet(path)
+    return one_selection(spark)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

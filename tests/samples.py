@@ -172,6 +172,10 @@ def odd_tables() -> dict[str, list[dict]]:
         "social_posts": posts,
         "sales_csv_files": files,
         "post_csv_files": files,
+        "rated_posts": [
+            {"post_id": i, "post_text": row["post_text"], "rating": pick([-1, 1, 1, 7, None])}
+            for i, row in enumerate(posts)
+        ],
         "sentiment_lexicon": LEXICON,
         "dashboard_filters": SELECTIONS,
     }

@@ -10,8 +10,10 @@ from menumood import Config, read_enriched, write_enriched
 from menumood.cli import main
 from menumood.functions import arima
 from menumood.jobs.analysis import run_analysis, run_restaurant_analysis
-from menumood.jobs.dashboard import run_dashboard
+from menumood.jobs.dashboard import run_dashboard, run_highlights
 from menumood.jobs.enrichment import run_enrichment
+from menumood.operators import panels
+from menumood.plans import forecasting
 from menumood.plans.dataset import Dataset, published
 from menumood.plans.sql import expand, statements
 from menumood.schemas import MissingColumnsError
@@ -83,15 +85,72 @@ def test_further_date_forms_and_columns_can_be_configured(spark, config_file, tm
     assert sorted(stored.collect()) == [(day(1), "T1"), (day(2), "T2")]
 
 
+def test_undeclared_columns_can_stay_under_their_exact_names(spark, config_file, tmp_path, caplog):
+    # Made-up files whose further columns look like declared or internal ones.
+    files = {
+        "a.csv": 'date,Date, a.b ,status,sales,Date\n2024-01-01,x," two\nlines",NA,9,second\n',
+        "b.csv": "received_at,date,file_name\nyesterday,2024-01-02\n",
+    }
+    config = dataclasses.replace(
+        Config.load(config_file), sales=write_files(tmp_path / "wide", files), keep_all_columns=True
+    )
+    with caplog.at_level("INFO", "menumood"):
+        stored = run_enrichment(spark, config)
+    assert stored.columns[12:] == [" a.b ", "Date", "file_name", "received_at", "status"]
+    assert [(row.date, row.sales, *row[12:]) for row in sorted(stored.collect())] == [
+        (day(0), None, " two\nlines", "x", None, None, None),
+        (day(1), None, None, None, None, "yesterday", None),
+    ]
+    assert "25 null cells" in caplog.text and "quantity_sold,  a.b , Date" in caplog.text
+
+
+def test_one_command_leads_from_the_files_to_the_report(spark, config_file, tmp_path):
+    main(["run", config_file])
+    report = spark.read.parquet(str(tmp_path / "reports/analysis/report"))
+    counts = dict(report.where("section = 'run'").select("metric", "value").collect())
+    assert counts == {"sales_records": 3, "post_records": 3, "enriched_records": 2, "null_cells": 6}
+    assert report.count() == 10
+
+
+def test_choices_on_the_command_line_replace_the_earlier_extract(spark, config_file, tmp_path):
+    main(["enrich", config_file])
+    for choices, items in [([], 2), (["--restaurant-type", "Bar"], 1), (["--meal-type", "Tea"], 0)]:
+        main(["export", config_file, *choices])
+        assert spark.read.parquet(str(tmp_path / "reports/export/counts")).collect() == [(0, items)]
+        assert len(pd.read_parquet(tmp_path / "reports/export/rows")) == items
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_filtered_view_takes_choices_and_defaults_to_all(odd_dir, tmp_path):
+    def rows(*choices):
+        main(["query", "filtered_view", odd_dir, "--output", str(tmp_path / "view"), *choices])
+        return pd.read_parquet(tmp_path / "view")
+
+    everything = rows()
+    assert len(everything) == len(run_sql(statements()["enrich_sales"], odd_dir))
+    dates = ("--start-date", str(day(3)), "--end-date", str(day(30)))
+    wanted = everything[everything.date.between(day(3), day(30))]
+    wanted = wanted.query("restaurant_id == 7 and has_promotion == 0")
+    assert len(rows(*dates, "--restaurant-id", "7", "--has-promotion", "0")) == len(wanted) > 0
+    with pytest.raises(SystemExit, match="takes no choices"):
+        main(["query", "top_items", odd_dir, *dates])
+
+
 def test_every_command_works_from_the_same_configuration(spark, config_file, tmp_path, capsys):
     for command in ("check-headers", "enrich", "analyse", "scorecards", "dashboard"):
         main([command, config_file])
+    main(["fit-models", config_file, "--before", "2024-01-02"])
+    main(["monitor", config_file])
     main(["deliver", config_file, "--run", "1", "--output", str(tmp_path / "kept")])
     main(["watch", config_file, "--output", str(tmp_path / "landed")])
     assert "|b.csv    |post_text" in capsys.readouterr().out
     sizes = {
         "reports/analysis/report": 6,
+        "reports/analysis/type_box": 2,
+        "reports/monitoring/models": 2,
+        "reports/monitoring/checked": 0,
         "reports/scorecards": 2,
+        "reports/dashboard/highlights": 1,
         "reports/dashboard/kpis": 1,
         "kept/enriched/data": 2,
         "kept/daily_totals/data": 2,
@@ -148,6 +207,9 @@ def test_the_analysis_delivers_its_tables_even_if_the_forecast_fails(
         assert_same_rows(published(stored[name]).collect(), rows_of(expected))
     for message in ("rows from 2024-01-01", "Nulls per column", "Could not compute", "Verdicts"):
         assert message in caplog.text
+    for name, count in rows_of(run_sql(statements()["null_profile"], odd_dir)):
+        message = f"'{name}': {count}"
+        assert message in caplog.text
 
 
 @pytest.mark.usefixtures("broken_fit")
@@ -157,6 +219,9 @@ def test_the_dashboard_stores_its_panels_even_if_the_forecast_fails(
     selections = Dataset(spark, odd_dir).table("dashboard_filters")
     stored = run_dashboard(spark, enriched_path, selections, str(tmp_path))
     assert stored["revenue_forecast"].isEmpty()
+    assert [marker.parent.name for marker in tmp_path.glob("*/_FAILED")] == ["revenue_forecast"]
+    summaries = stored["numeric_summary"].groupBy("filter_id").count()
+    assert dict(summaries.collect()) == {row.filter_id: 8 for row in selections.collect()}
 
     def unfiltered(name):
         return stored[name].where("filter_id = 1").drop("filter_id")
@@ -176,7 +241,35 @@ def test_the_dashboard_stores_its_panels_even_if_the_forecast_fails(
         (unfiltered("numeric_summary"), stated["describe_enriched"]),
         (
             stored["numeric_summary"].where("column_name = 'sales'").select("filter_id", "p50"),
-            expand("SELECT filter_id, median(sales::DOUBLE) FROM {{matched}} GROUP BY filter_id"),
+            expand(
+                """SELECT filter_id, median(sales::DOUBLE)
+                FROM dashboard_filters LEFT JOIN {{matched}} USING (filter_id) GROUP BY filter_id"""
+            ),
         ),
     ]:
         assert_same_rows(published(table).collect(), rows_of(run_sql(statement, odd_dir)))
+
+
+def test_highlights_come_with_box_plots_and_forecast_figures(
+    spark, odd_dir, enriched_path, tmp_path
+):
+    selections = Dataset(spark, odd_dir).table("dashboard_filters")
+    stored = run_highlights(spark, enriched_path, selections, str(tmp_path))
+    boxes = run_sql(statements()["filter_revenue_box"], odd_dir)
+    assert_same_rows(stored["box_plots"].collect(), rows_of(boxes))
+    model = forecasting.revenue_model(spark, odd_dir).first()
+    week = forecasting.revenue_forecast_table(spark, odd_dir).toPandas().forecast
+    figures = ("fitted", week.mean(), week.max(), week.min(), model.aic, model.bic, True)
+    assert_same_rows(stored["forecast_figures"].collect(), [figures])
+
+
+@pytest.mark.usefixtures("broken_fit")
+def test_highlights_outlive_a_failed_box_plot_and_forecast(
+    spark, odd_dir, enriched_path, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(panels, "selection_box_stats", lambda *_: spark.sql("SELECT 1/0").first())
+    selections = Dataset(spark, odd_dir).table("dashboard_filters")
+    stored = run_highlights(spark, enriched_path, selections, str(tmp_path))
+    failed = {marker.parent.name for marker in tmp_path.glob("*/_FAILED")}
+    assert failed == {"box_plots", "forecast_figures"}
+    assert stored["highlights"].count() == selections.count()

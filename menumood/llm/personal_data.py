@@ -136,7 +136,7 @@ RECOGNIZERS = (
         _SERIAL_WORDS,
     ),
     Recognizer(
-        "local_phone",
+        "telephone",
         "[0-9]",
         r"(?=[(0-9])(?<![\w+(])(?<![0-9)][ .-]?)(?:\(\d{2,5}\)|\d{2,5})(?:[ .-]\d{2,}+)++",
         "length(digits) >= 9 AND length(digits) <= 11",

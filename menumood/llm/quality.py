@@ -165,19 +165,17 @@ def _rated_features(docs: DataFrame, ratings: DataFrame, max_rows: int) -> DataF
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             features = text_features(batch["text"]).to_lists()
-            yield pa.record_batch({"grade": batch["grade"], "features": features})
+            yield batch.drop_columns("text").append_column("features", features)
 
     docs = texts(docs)
     ratings = ratings.selectExpr("doc_id", "CAST(grade AS double) AS grade").dropna()
     ratings = ratings.groupBy("doc_id").agg(F.min("grade").alias("grade"))
     chosen = ratings.join(docs, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
     rated = docs.join(F.broadcast(chosen), "doc_id")
-    rated = rated.mapInArrow(featurise, "grade double, features array<int>")
-    return (
-        rated.where("size(features) > 0")
-        .groupBy(F.xxhash64("features").alias("digest"))
-        .agg(F.min("grade").alias("grade"), F.any_value("features").alias("features"))
-    )
+    rated = rated.mapInArrow(featurise, "doc_id bigint, grade double, features array<int>")
+    lowest = [F.min(name).alias(name) for name in ("grade", "features")]
+    by_id = rated.where("size(features) > 0").groupBy("doc_id").agg(*lowest)
+    return by_id.groupBy(F.xxhash64("features").alias("digest")).agg(*lowest)
 
 
 def _telling_features(rated: DataFrame, counts: dict[float, int], limit: int) -> np.ndarray:

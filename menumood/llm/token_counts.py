@@ -25,7 +25,8 @@ _EARLIER = over(["file"], "first", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECE
 
 def locate(path: str) -> tuple[FileSystem, str]:
     """The file system and the name there of a path as Spark writes it."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
+    uri = quote(path.replace("s3a://", "s3://", 1), safe="/:@")
+    return FileSystem.from_uri(path if path.startswith("/") else uri)
 
 
 def count_tokens(

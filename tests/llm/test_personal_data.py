@@ -81,7 +81,7 @@ def test_ambiguous_numbers_need_a_supporting_word(frame):
     unsupported = ["219-09-9999", "SSN 000-09-9999", "(555) 010-0199", "call on 2024-01-02"]
     assert redacted(frame, *unsupported) == unsupported
     supported = redacted(frame, "SSN 219-09-9999", "TELÉFONO: (555) 010-0199.")
-    assert supported == ["SSN [SSN]", "TELÉFONO: [LOCAL_PHONE]."]
+    assert supported == ["SSN [SSN]", "TELÉFONO: [TELEPHONE]."]
 
 
 def test_redaction_merges_overlaps_and_leaves_all_else_untouched(frame):

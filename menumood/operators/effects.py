@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from menumood.operators.grouping import known, summarize
-from menumood.operators.skew import checkpoint_sized, lookup_join, lookups
+from menumood.operators.skew import checkpoint_sized, lookup_join, repeated_lookups
 from menumood.sources.tables import write_table
 from menumood.workspace import checkpoint, checkpoint_measured, new_folder, observed, side_by_side
 
@@ -142,17 +142,16 @@ def _explained_products(cells: DataFrame, squares: np.ndarray) -> np.ndarray:
             _vector(lambda j: f"sum({elements[j]} - n * mean[{j}])") + " AS target",
         )
     )
-    by_item, by_place = lookups(links, ["item"]), lookups(links, ["restaurant"])
 
     def with_image(state: DataFrame) -> DataFrame:
         """Per item, add up ``direction`` less its restaurant mean over the item's records."""
         means = summarize(
-            by_item(state.select("item", "direction"), size=item_bytes),
+            join_items(state.select("item", "direction")),
             ["restaurant"],
             _vector(lambda j: f"sum(n * direction[{j}]) / sum(n)") + " AS mean",
         )
         pulls = summarize(
-            by_place(means, size=restaurant_bytes),
+            join_restaurants(means),
             ["item"],
             _vector(lambda j: f"sum(n * mean[{j}])") + " AS pull",
         )
@@ -160,7 +159,11 @@ def _explained_products(cells: DataFrame, squares: np.ndarray) -> np.ndarray:
             "* EXCEPT (pull)", "zip_with(direction, pull, (d, p) -> n * d - p) AS image"
         )
 
-    solved = _solve(items, with_image, NOISE * squares)
+    with (
+        repeated_lookups(links, ["item"], item_bytes) as join_items,
+        repeated_lookups(links, ["restaurant"], restaurant_bytes) as join_restaurants,
+    ):
+        solved = _solve(items, with_image, NOISE * squares)
     # The last pair of factors cancels, to first order, what the solver left unsolved.
     factors = (
         restaurants.selectExpr("total AS a", "mean AS b")

@@ -3,8 +3,8 @@
 Each measures its input first and takes the cheap way only if the measured size allows it.
 """
 
-import functools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +22,16 @@ MAX_HOT_KEYS = 100_000
 
 
 def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint a table of text, numbers and arrays of numbers, and bound its size in bytes."""
+    """Checkpoint a table of scalars, structs and arrays of numbers, and bound its bytes."""
     lengths = [f"{24 * len(df.columns)}L"]
     for name, kind in df.dtypes:
         if kind in ("string", "binary"):
             lengths.append(f"coalesce(octet_length({quoted(name)}), 0)")
         elif kind.startswith("array"):
             lengths.append(f"8 * coalesce(array_size({quoted(name)}), 0)")
+        elif kind.startswith("struct"):
+            fields = len(df.schema[name].dataType)
+            lengths.append(f"{16 * fields} + coalesce(octet_length(string({quoted(name)})), 0)")
     stored, size = checkpoint_measured(df, f"{total(' + '.join(lengths))} AS bytes")
     return stored, size["bytes"]
 
@@ -53,22 +56,13 @@ def salted(rows: DataFrame, keys: Keys, hot: DataFrame) -> DataFrame:
     return _with_salt(rows, keys, hot, f"IF(_salts IS NULL, 0, pmod({spread}, _salts))")
 
 
-def lookups(rows: DataFrame, keys: Keys) -> Callable[..., DataFrame]:
-    """``lookup_join`` for joining the same ``rows`` again and again; they are measured once."""
-    measured = functools.cache(lambda: checkpoint(hot_keys(rows, keys)))
-
-    def join(table: DataFrame, how: str = "inner", size: int | None = None) -> DataFrame:
-        if size is None:
-            table, size = checkpoint_sized(table)
-        if size <= MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(table), list(keys), how)
-        # Equal keys have equal hashes only if their types are equal.
-        table = table.withColumns({key: table[key].cast(rows.schema[key].dataType) for key in keys})
-        every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
-        copies = _with_salt(table, keys, measured(), every_salt).hint("merge")
-        return salted(rows, keys, measured()).join(copies, [*keys, "_salt"], how).drop("_salt")
-
-    return join
+def _salted_join(
+    spread: DataFrame, table: DataFrame, keys: Keys, hot: DataFrame, how: str = "inner"
+) -> DataFrame:
+    # Equal keys have equal hashes only if their types are equal.
+    table = table.withColumns({key: table[key].cast(spread.schema[key].dataType) for key in keys})
+    copies = _with_salt(table, keys, hot, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -80,7 +74,29 @@ def lookup_join(
     broadcast, so the rows stay where they are. For a large one the rows are counted by key first,
     and only the table's rows for hot keys are copied, once for every task that such a key needs.
     """
-    return lookups(rows, keys)(table, how, size)
+    if size is None:
+        table, size = checkpoint_sized(table)
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    hot = checkpoint(hot_keys(rows, keys))
+    return _salted_join(salted(rows, keys, hot), table, keys, hot, how)
+
+
+@contextmanager
+def repeated_lookups(
+    rows: DataFrame, keys: Keys, size: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``lookup_join`` for many tables of ``size`` bytes that shuffles ``rows`` once at most."""
+    if size <= MAX_BROADCAST_BYTES:
+        yield lambda table: lookup_join(rows, table, keys, size=size)
+        return
+    hot, place = checkpoint(hot_keys(rows, keys)), [*keys, "_salt"]
+    spread = salted(rows, keys, hot).repartition(task_count(rows.sparkSession), *place)
+    spread = spread.sortWithinPartitions(*place).persist()
+    try:
+        yield lambda table: _salted_join(spread, table, keys, hot)
+    finally:
+        spread.unpersist()
 
 
 def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:

@@ -17,7 +17,7 @@ from menumood.operators.performance import (
     tally,
     type_revenue_extremes,
 )
-from menumood.operators.quantiles import factor_box_stats
+from menumood.operators.quantiles import box_stats, thinned_counts
 from menumood.operators.selections import (
     MATCHED_COLUMNS,
     for_every_selection,
@@ -36,16 +36,17 @@ def selection_kpis(enriched: DataFrame, selections: DataFrame) -> DataFrame:
     return kpis_from_tallies(for_every_selection(matched, selections), KEYS)
 
 
-def selected_revenues(sales: DataFrame, selections: DataFrame) -> DataFrame:
-    """How many ``records`` of every selection have each value of ``sales`` and of the factors."""
-    by = [*MATCHED_COLUMNS, "weather_condition", "sales"]
-    counts = summarize(pooled(known(sales, "sales"), selections), by, "count(*) AS records")
-    return match_selections(counts, selections)
+def selection_box_stats(sales: DataFrame, selections: DataFrame) -> DataFrame:
+    """Every selection's exact ``box_stats`` of revenue for each ``factor`` and ``level``."""
+    cells, groups = [*MATCHED_COLUMNS, "weather_condition"], [*KEYS, "factor", "level"]
 
+    def to_groups(rows: DataFrame) -> DataFrame:
+        matched = match_selections(rows, selections)
+        return known(by_level(matched, FACTORS, matched.columns), "level")
 
-def selection_box_stats(sales: DataFrame, selections: DataFrame) -> DataFrame:
-    """The exact ``factor_box_stats`` of every selection."""
-    return factor_box_stats(selected_revenues(sales, selections), KEYS, weight="records")
+    priced = pooled(known(sales, "sales"), selections)
+    counts = summarize(priced, [*cells, "sales AS value"], "count(*) AS weight")
+    return box_stats(thinned_counts(counts, cells, to_groups, groups), groups)
 
 
 def highlights(type_days: DataFrame, selections: DataFrame) -> DataFrame:

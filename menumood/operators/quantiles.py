@@ -5,21 +5,24 @@ reduced to a ``weight`` per distinct ``value``, and quartiles are read off the r
 these weights, which stay spread over the cluster however large a group is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, DecimalType, NumericType
 
-from menumood.functions.sql import literal, quoted
+from menumood.functions.sql import SO_FAR, literal, over, quoted
 from menumood.operators.grouping import Keys, by_level, known, summarize, summarize_sets, totals
 from menumood.operators.skew import checkpoint_counted, lookup_join, running_totals
 from menumood.schemas import FACTORS
+from menumood.workspace import checkpoint
 
 QUARTILES = {"q1": 1, "median": 2, "q3": 3}
 # Values further than this many interquartile ranges from the box are outliers.
 WHISKER_REACH = 1.5
 # Numeric columns that take only a few combinations of values on each day.
 DAILY_NUMBERS = ("date", "has_promotion", "sentiment", "num_posts")
+# Values in order, in buckets that are about 1.6% wide; no type of number has 100,000 of them.
+_BUCKET = "floor(sign(value) * log1p(abs(double(value))) * 64)"
 
 
 def value_counts(df: DataFrame, keys: Keys, measure: str) -> DataFrame:
@@ -72,15 +75,61 @@ def box_stats(counts: DataFrame, keys: Keys) -> DataFrame:
     )
 
 
-def factor_box_stats(
-    sales: DataFrame, keys: Keys = (), factors: Sequence[str] = FACTORS, weight: str = "1"
+def thinned_counts(
+    counts: DataFrame, cells: Keys, to_groups: Callable[[DataFrame], DataFrame], groups: Keys
 ) -> DataFrame:
-    """``box_stats`` of revenue per record for each ``factor`` and ``level``, in one scan.
+    """Far fewer value counts per group that give exactly the same ``box_stats``.
 
-    Each row stands for ``weight`` records with its ``sales``.
+    ``counts`` are per combination of ``cells``, and ``to_groups`` repeats a cell's rows for each
+    of the many ``groups`` that it is in. Only coarse histograms are repeated like that. Single
+    values are fetched for the buckets in which a group's quartiles or fences can lie; every other
+    bucket is represented by its two extremes.
     """
+    cell = f"struct({', '.join(cells)}) AS cell"
+    counts = checkpoint(counts.selectExpr(cell, f"{_BUCKET} AS bucket", "value", "weight"))
+    merged = ("sum(weight) AS weight", "min(low) AS low", "max(high) AS high")
+    single = counts.selectExpr("*", "value AS low", "value AS high")
+    coarse = summarize(single, ["cell", "bucket"], *merged).select("*", "cell.*")
+    placed, buckets = to_groups(coarse), [*groups, "bucket"]
+    histograms = checkpoint(_with_decisive(summarize(placed, buckets, *merged), groups))
+    extremes = histograms.where("NOT decisive").selectExpr(
+        *groups, "stack(2, low, 1L, high, weight - 1) AS (value, weight)"
+    )
+    wanted = placed.join(histograms.where("decisive"), buckets, "left_semi")
+    exact = lookup_join(counts, wanted.select(*buckets, "cell"), ["cell", "bucket"])
+    return totals(extremes.union(exact.select(extremes.columns)), [*groups, "value"], "weight")
+
+
+def _with_decisive(histograms: DataFrame, groups: Keys) -> DataFrame:
+    """Mark the buckets of several values that hold a quartile or may hold a fence."""
+
+    def holds(quarters: int) -> str:
+        position = f"{quarters} * (n - 1)"
+        return f"(4 * (through - weight) < {position} + 4 AND 4 * through > {position})"
+
+    def box_edge(quarters: int) -> tuple[str, str]:
+        least, most = (f"IF({holds(quarters)}, double({end}), NULL)" for end in ("low", "high"))
+        return f"min({least}) {over(groups)}", f"max({most}) {over(groups)}"
+
+    decisive = [holds(quarters) for quarters in QUARTILES.values()]
+    slack = f"1e-9 * (abs({box_edge(1)[0]}) + abs({box_edge(3)[1]}))"
+    for near, far in ((box_edge(1), box_edge(3)), (box_edge(3), box_edge(1))):
+        least = f"{1 + WHISKER_REACH} * {near[0]} - {WHISKER_REACH} * {far[1]} - {slack}"
+        most = f"{1 + WHISKER_REACH} * {near[1]} - {WHISKER_REACH} * {far[0]} + {slack}"
+        decisive.append(f"(high >= {least} AND low <= {most})")
+    return histograms.selectExpr(
+        "*",
+        f"sum(weight) {over(groups, 'bucket', SO_FAR)} AS through",
+        f"sum(weight) {over(groups)} AS n",
+    ).selectExpr("*", f"low < high AND ({' OR '.join(decisive)}) AS decisive")
+
+
+def factor_box_stats(
+    sales: DataFrame, keys: Keys = (), factors: Sequence[str] = FACTORS
+) -> DataFrame:
+    """``box_stats`` of revenue per record for each ``factor`` and ``level``, in one scan."""
     cells = summarize(
-        known(sales, "sales"), [*keys, *factors, "sales AS value"], f"sum({weight}) AS weight"
+        known(sales, "sales"), [*keys, *factors, "sales AS value"], "count(*) AS weight"
     )
     groups = [*keys, "factor", "level"]
     levels = by_level(cells, factors, [*keys, "value", "weight"])

@@ -57,12 +57,19 @@ def test_delivered_records_are_parsed_where_they_are_read(spark, tmp_path, plan_
     assert plan.count("FileScan csv") == 1 and "Exchange hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("operator", [panels.selection_kpis, panels.selected_revenues])
-def test_records_are_added_up_before_they_meet_the_selections(spark, odd_dir, plan_of, operator):
-    data = Dataset(spark, odd_dir)
-    plan = plan_of(operator(data.enriched(), data.table("dashboard_filters")))
-    below_the_join = plan[plan.rindex("Generate inline") :]
-    assert below_the_join.index("HashAggregate") < below_the_join.index("FileScan")
+@pytest.mark.parametrize("name", ["filter_kpis", "filter_revenue_box"])
+def test_records_are_added_up_before_they_meet_the_selections(
+    spark, odd_dir, plan_of, monkeypatch, name
+):
+    below_the_join = []
+
+    def match(rows, saved):
+        below_the_join.append(plan_of(rows))
+        return selections.match_selections(rows, saved)
+
+    monkeypatch.setattr(panels, "match_selections", match)
+    named_queries()[name](spark, odd_dir)
+    assert ["HashAggregate" in plan.splitlines()[2] for plan in below_the_join] == [True]
 
 
 def test_the_dashboard_scans_records_twice_and_matches_only_their_sums(

@@ -2,7 +2,8 @@
 
 import pytest
 
-from menumood.operators import skew
+from menumood.operators import quantiles, skew
+from menumood.operators.grouping import totals
 from menumood.plans.catalog import named_queries
 from menumood.plans.sql import statements
 from menumood.sources.merged import MergedTable
@@ -75,3 +76,17 @@ def test_salted_joins_change_no_result(request, spark, small_dir, name):
     broadcast = named_queries()[name](spark, small_dir).collect()
     request.getfixturevalue("everything_is_large")
     assert_same_rows(named_queries()[name](spark, small_dir).collect(), broadcast)
+
+
+def test_thinned_counts_are_few_and_give_the_same_box_plots(spark):
+    value = "CAST(sinh(hash(id) / 3e8) + 40 * (id % 7 - 2) AS decimal(18, 2)) AS value"
+    records = spark.range(30_000).selectExpr("id % 7 AS k", value)
+    counts = quantiles.value_counts(records, ["k"], "value")
+
+    def to_groups(rows):
+        return rows.selectExpr("*", "explode(sequence(k, k + 4)) AS g")
+
+    whole = totals(to_groups(counts), ["g", "value"], "weight")
+    thinned = quantiles.thinned_counts(counts, ["k"], to_groups, ["g"])
+    assert thinned.count() < whole.count() / 4
+    assert_same_rows(*(quantiles.box_stats(rows, ["g"]).collect() for rows in (thinned, whole)))

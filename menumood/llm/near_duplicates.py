@@ -22,7 +22,7 @@ from menumood.llm.components import LINKS, components
 from menumood.llm.corpus import join_by_id, store, texts
 from menumood.llm.similarity import similar_groups, similarity_sketches
 from menumood.llm.words import as_sets, shingles, spaced_words
-from menumood.workspace import checkpoint, checkpoint_measured
+from menumood.workspace import checkpoint, checkpoint_measured, task_count
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -244,4 +244,6 @@ def _tile_links(members: DataFrame, partners: str, least: Fraction, words: int)
     tiles = tiles.selectExpr(
         "family", "least(block, other) AS low", "greatest(block, other) AS high", "doc_id", "text"
     )
+    # Left to itself, Spark would keep the partitioning by family, and a family's tiles in one task.
+    tiles = tiles.repartition(task_count(members.sparkSession), "family", "low", "high")
     return tiles.groupBy("family", "low", "high").applyInArrow(link, LINKS)

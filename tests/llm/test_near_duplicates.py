@@ -62,6 +62,13 @@ def test_a_shared_passage_does_not_hold_a_large_family_together(spark):
     assert dict(split.select("doc_id", "family").collect()) == {i: i - i % 2 for i in range(20)}
 
 
+def test_the_tiles_of_one_family_go_to_several_tasks(spark):
+    members = spark.range(40).selectExpr("id AS doc_id", "'same' AS text", "id % 20 AS block")
+    members = members.selectExpr("*", "doc_id DIV 40 AS family").repartition("family")
+    links = module._tile_links(members, "array(block)", Fraction(3, 4), 5)
+    assert len(set(links.selectExpr("spark_partition_id()").collect())) > 1
+
+
 def test_the_threshold_itself_links_and_odd_rows_have_their_stated_results(frame):
     run, long = words(5, 104), words(6, 150_000)
     rows = [(1, " ".join(run)), (2, " ".join(run[:79])), (3, " ".join(run[26:]))]

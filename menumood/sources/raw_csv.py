@@ -18,6 +18,7 @@ from menumood.functions.sql import is_in, literal, quoted
 from menumood.operators.grouping import summarize
 from menumood.operators.skew import lookup_join
 from menumood.schemas import FLAGS, POST_FIELDS, SALE_FIELDS
+from menumood.workspace import checkpoint_measured
 
 Paths = str | list[str]
 
@@ -100,15 +101,24 @@ def _first_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return summarize(numbered, ["path"], "min_by(value, line) AS content")
 
 
-def _layouts(spark: SparkSession, paths: Paths, names: Sequence[str]) -> DataFrame:
-    """Per file, the ``width`` of its header and the 1-based ``places`` of the named columns."""
-    headers = _first_lines(spark, paths).selectExpr("path", f"{_fields('content')} AS header")
-    wanted = f"array({', '.join(map(literal, names))})"
-    return headers.selectExpr(
-        "path",
+def _with_layouts(records: DataFrame, paths: Paths, names: Sequence[str]) -> DataFrame:
+    """Add the ``width`` of each record's header, and the 1-based ``places`` of the names in it.
+
+    Only files that differ from the usual layout are looked up, so that table stays small.
+    """
+    headers = _first_lines(records.sparkSession, paths)
+    places = [f"int(array_position(header, {literal(name)}))" for name in names]
+    layouts = headers.selectExpr("path", f"{_fields('content')} AS header").selectExpr(
+        "path", f"array({', '.join(places)}, size(header)) AS layout"
+    )
+    layouts, found = checkpoint_measured(layouts, "mode(array_join(layout, ', ')) AS usual")
+    usual = f"array({found['usual'] or 0})"
+    unusual = layouts.where(f"layout <> {usual}")
+    return lookup_join(records, unusual, ["path"], "left").selectExpr(
         file_name("path"),
-        "size(header) AS width",
-        f"transform({wanted}, name -> int(array_position(header, name))) AS places",
+        "record",
+        f"coalesce(layout, {usual}) AS places",
+        "element_at(places, -1) AS width",
     )
 
 
@@ -147,8 +157,7 @@ def read_records(
     may clash with anything, are in the array ``OTHERS``. A record with more fields than its header
     cannot be trusted: its text is in ``rejected_record``, which is null for all other records.
     """
-    layouts = _layouts(spark, paths, [*fields, *others])
-    records = lookup_join(_record_texts(spark, paths, multiline), layouts, ["path"])
+    records = _with_layouts(_record_texts(spark, paths, multiline), paths, [*fields, *others])
     return _bind_columns(records, fields, len(others))
 
 

@@ -42,8 +42,11 @@ def similar_groups(sets: Ragged, least: Fraction) -> np.ndarray:
     top, bottom = least.as_integer_ratio()
     root = np.arange(len(sizes))
     for rows, common in overlaps(sets):
-        first, second = np.nonzero((top + bottom) * common >= top * (sizes[rows, None] + sizes))
+        similar = (top + bottom) * common >= top * (sizes[rows, None] + sizes)
+        first, second = np.nonzero(similar & (root[rows, None] != root))
         root = joined(root, first + rows.start, second)
+        if not root.any():
+            break
     return root
 
 

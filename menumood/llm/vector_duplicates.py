@@ -26,7 +26,7 @@ from menumood.llm.corpus import store
 from menumood.workspace import checkpoint, task_count
 
 THRESHOLD = 0.9
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 16 * 2**20
 # The principal axes are found from a square matrix of this many rows at most.
 MAX_DIMENSIONS = 4096
 # The bound is checked when the coordinates so far carry these shares of the variance.
@@ -64,8 +64,9 @@ def vector_duplicates(
     usable = """vec_id IS NOT NULL AND exists(vector, x -> x <> 0)
         AND forall(vector, x -> coalesce(abs(x) < double('inf'), false))"""
     digest = "concat(hex(xxhash64(vector)), '-', hex(xxhash64(size(vector), vector)))"
+    kind = "float" if ("embedding", "array<float>") in embeddings.dtypes else "double"
     rows = embeddings.selectExpr(
-        "CAST(vec_id AS bigint) AS vec_id", "CAST(embedding AS array<double>) AS vector"
+        "CAST(vec_id AS bigint) AS vec_id", f"CAST(embedding AS array<{kind}>) AS vector"
     )
     rows = checkpoint(rows.selectExpr("*", f"IF({usable}, {digest}, NULL) AS digest"))
     linkable = rows.where("digest IS NOT NULL")
@@ -102,13 +103,15 @@ def _compared_by_length(vectors: DataFrame, least: float, block_bytes: int) -> I
         if length > MAX_DIMENSIONS:
             raise ValueError(f"vectors have {length} components; {MAX_DIMENSIONS} are supported")
         alike = vectors.where(f"size(vector) = {length}")
-        blocks = math.ceil(count * 8 * max(length, 16) / block_bytes)
+        # Every vector is sent once per block, so take only as many as memory and the tasks need.
+        for_tasks = min(math.sqrt(2 * task_count(vectors.sparkSession)), count / _PATCH)
+        blocks = math.ceil(max(count * 8 * max(length, 64) / block_bytes, for_tasks))
         yield _compared(alike, principal_axes(alike, length), blocks, least)
 
 
 def _scaled(column: pa.Array) -> np.ndarray:
     """The vectors, scaled without rounding so that their squares neither overflow nor vanish."""
-    vectors = column.flatten().to_numpy().reshape(len(column), -1)
+    vectors = np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -173,7 +176,7 @@ def _compared(vectors: DataFrame, axes: Axes, blocks: int, least: float) -> Data
     )
     # Tiles cost time rather than bytes, so adaptive execution must not merge their tasks.
     count = int(np.sum(lasts - np.arange(blocks) + 1))
-    tasks = max(min(count, task_count(spark)), count // _TILES_PER_TASK)
+    tasks = max(min(2 * count, task_count(spark)), count // _TILES_PER_TASK)
     tiles = tiles.repartition(tasks, "low", "high")
     return tiles.groupBy("low", "high").applyInArrow(compare, _FOUND)
 

@@ -18,16 +18,17 @@ def all_cosines(vectors):
     return [(i, int(linked[i].sum()), least, i == least) for i, least in groups.items()]
 
 
-@pytest.mark.parametrize("block_bytes", [2**22, 30_000])
-def test_links_and_groups_are_exact_however_the_vectors_are_tiled(frame, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "kind"), [(2**22, "float"), (30_000, "double")])
+def test_links_and_groups_are_exact_however_the_vectors_are_tiled(frame, block_bytes, kind):
     random = np.random.default_rng(4)
     centres = random.normal(size=(200, 24)) * np.geomspace(3, 0.3, 24)
     vectors = centres[random.zipf(1.3, 1300) % 200] + 0.5 * random.normal(size=(1300, 24))
     vectors[:40], vectors[40:60] = vectors[99], vectors[99] * np.arange(2, 22)[:, None]
+    vectors = vectors.astype(np.float32).astype(float) if kind == "float" else vectors
     expected = all_cosines(vectors)
     assert 100 < sum(kept for *_, kept in expected) < 1000
-    found = vector_duplicates(frame(enumerate(vectors.tolist()), VECTORS), block_bytes=block_bytes)
-    assert_same_rows(found.collect(), expected)
+    rows = frame(enumerate(vectors.tolist()), VECTORS.replace("double", kind))
+    assert_same_rows(vector_duplicates(rows, block_bytes=block_bytes).collect(), expected)
 
 
 def test_the_sample_vectors_link_like_all_cosines_would(spark, medium_dir, given):

@@ -40,7 +40,8 @@ class Encoder:
         self._tokenizer.encode_special_tokens = literal_specials
         by_word = itertools.chain.from_iterable(map(self._ids, _SPACING_PROBE.split()))
         self._by_word = self._ids(_SPACING_PROBE) == list(by_word)
-        self._memo = WordMemo(self._word_ids, np.uint32)
+        narrowest = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._memo = WordMemo(self._word_ids, narrowest)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """The ids of every text."""
@@ -49,7 +50,7 @@ class Encoder:
             return Ragged(np.concatenate(ids), bounds_of([len(row) for row in ids]))
         words = spaced_words(texts)
         ids = self._memo(words)
-        return Ragged(ids.values, ids.bounds[words.bounds])
+        return Ragged(ids.values.astype(np.uint32), ids.bounds[words.bounds])
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids

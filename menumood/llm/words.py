@@ -13,7 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from menumood.llm.arrays import GOLDEN, Ragged, bounds_of, contains, mix, ranges, ranks, stack
+from menumood.llm.arrays import GOLDEN, Ragged, bounds_of, contains, mix, ranges, ranks
 
 SPACE = ord(" ")
 
@@ -128,7 +128,7 @@ class WordMemo:
     once it holds more than ``limit`` bytes.
     """
 
-    def __init__(self, compute: Callable[[Ragged], Ragged], dtype: type, limit: int = 96 * 2**20):
+    def __init__(self, compute: Callable[[Ragged], Ragged], dtype: type, limit: int = 64 * 2**20):
         self._compute, self._dtype, self._limit = compute, dtype, limit
         self._forget()
 
@@ -152,4 +152,8 @@ class WordMemo:
         places = np.searchsorted(self._hashes, hashes)
         self._rows = np.insert(self._rows, places, len(self._rows) + np.arange(len(hashes)))
         self._hashes = np.insert(self._hashes, places, hashes)
-        self._known = stack([self._known, rows])
+        # Growing in place spares a second copy of all that is known.
+        for known, new in zip(self._known, (rows.values, self._known.bounds[-1] + rows.bounds[1:])):
+            used = len(known)
+            known.resize(used + len(new), refcheck=False)
+            known[used:] = new

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from menumood.operators.skew import checkpoint_sized
 from menumood.sources.tables import table_path
-from menumood.workspace import new_folder
+from menumood.workspace import new_folder, task_count
 
 # A null text counts as empty, and bytes that are not UTF-8 as replacement characters.
 TEXT = "make_valid_utf8(coalesce(text, ''))"
@@ -45,6 +45,29 @@ def join_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(listed) if size <= MAX_BROADCAST_BYTES else listed, "doc_id", how)
 
 
+def join_by_group(
+    rows: DataFrame, groups: DataFrame, key: str, sizes: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a table with one row per ``key``; ``how`` is ``inner`` or ``left``.
+
+    ``sizes`` has the ``count`` of rows of each key. The largest groups are salted in proportion to
+    it, so that no part of a group exceeds the mean load of a task. That takes as many keys as there
+    are tasks, and only those are broadcast, whatever the size of the tables.
+    """
+    tasks = task_count(rows.sparkSession)
+    largest = sizes.select(key, "count").orderBy(F.desc("count"), key).limit(tasks)
+    salts = largest.selectExpr(key, f"ceil({tasks} * count / sum(count) OVER ()) AS _salts")
+
+    def salted(table: DataFrame, salt: str) -> DataFrame:
+        marked = table.join(F.broadcast(salts), key, "left").fillna(1, "_salts")
+        return marked.selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+
+    # Unlike a random salt, a hash of the row is the same when a lost task is run again.
+    spread = salted(rows, "pmod(xxhash64(*), _salts)")
+    copies = salted(groups, "explode(sequence(0, _salts - 1))")
+    return spread.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def per_worker(spark: SparkSession, build: Callable, *arguments: Any) -> Callable[[], Any]:
     """A function by which tasks get ``build(*arguments)``, made once in every Python worker.
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from menumood.llm.corpus import join_by_group
 from menumood.workspace import checkpoint, checkpoint_measured
 
 LINKS = "node bigint, parent bigint"
@@ -46,8 +47,7 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     ``links`` has the two ends ``node`` and ``parent`` in any order; links with a null end are
     ignored. Every pass lets each task reduce its links to stars, then applies the small-star and
     large-star steps of Kiveris et al. (2014), so the passes grow with the logarithm of the longest
-    chain. The centre of a large star is only ever the key of a join between two stored tables,
-    which adaptive execution splits.
+    chain. The centre of a large star is only ever the key of a salted join.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +84,8 @@ def _reattached(stars: DataFrame) -> DataFrame:
         "size(parents) > 1 AS merged",
     )
     above = nodes.selectExpr("node AS parent", "parent AS grandparent")
-    return links.join(above, "parent", "left").selectExpr(
+    sizes = links.groupBy("parent").count()
+    return join_by_group(links, above, "parent", sizes, "left").selectExpr(
         "node",
         "coalesce(grandparent, parent) AS parent",
         "merged OR grandparent IS NOT NULL AS moved",

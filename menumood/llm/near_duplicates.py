@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from menumood.llm.arrays import GOLDEN, Ragged, mix, stack, text_chunks
 from menumood.llm.components import LINKS, components
-from menumood.llm.corpus import join_by_id, store, texts
+from menumood.llm.corpus import join_by_group, join_by_id, store, texts
 from menumood.llm.similarity import similar_groups, similarity_sketches
 from menumood.llm.words import as_sets, shingles, spaced_words
+from menumood.operators.skew import checkpoint_sized, lookup_join
 from menumood.workspace import checkpoint, checkpoint_measured, task_count
 
 SHINGLE_WORDS = 5
@@ -59,10 +60,14 @@ def near_duplicates(
     sketched = store(_sketched(docs, shingle_words, bands, band_width), "sketches")
     linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
     originals = linkable.groupBy("fingerprint", "n_shingles").agg(
-        F.min("doc_id").alias("node"), F.any_value("buckets").alias("buckets")
+        F.min("doc_id").alias("node"),
+        F.count("*").alias("count"),
+        F.any_value("buckets").alias("buckets"),
     )
     originals = store(originals, "originals")
-    copies = linkable.join(originals.select("fingerprint", "node"), "fingerprint")
+    copies = join_by_group(
+        linkable.select("fingerprint", "doc_id"), originals, "fingerprint", sizes=originals
+    )
 
     load = f"least(greatest(max(n_shingles), {_LEAST_SHINGLES}) / {block_shingles}, 1) AS load"
     families = (
@@ -125,10 +130,9 @@ def _sketched(docs: DataFrame, shingle_words: int, bands: int, band_width: int)
 def _bucket_links(originals: DataFrame) -> DataFrame:
     """Link the members of every bucket to its least one."""
     placed = originals.selectExpr("node", "explode(buckets) AS bucket")
-    shared = placed.groupBy("bucket").agg(F.min("node").alias("parent"), F.count("*").alias("n"))
-    # With both sides stored, adaptive execution can split a crowded bucket.
-    shared = checkpoint(shared.where("n > 1").drop("n"))
-    return placed.join(shared, "bucket").select("node", "parent").distinct()
+    buckets = placed.groupBy("bucket").agg(F.expr("min(node) parent"), F.expr("count(*) count"))
+    shared = checkpoint(buckets.where("count > 1"))
+    return join_by_group(placed, shared, "bucket", sizes=shared).select("node", "parent").distinct()
 
 
 def _with_founders(found: DataFrame) -> DataFrame:
@@ -140,8 +144,8 @@ def _with_founders(found: DataFrame) -> DataFrame:
 def _blocks(members: DataFrame) -> tuple[DataFrame, bool]:
     """Add the ``blocks`` that each family's ``load`` fills, and say if any needs several."""
     sizes = members.groupBy("family").agg(F.ceil(F.sum("load")).alias("blocks"))
-    sizes, found = checkpoint_measured(sizes, "count_if(blocks > 1) AS large")
-    return members.join(sizes, "family"), found["large"] > 0
+    large, size = checkpoint_sized(sizes.where("blocks > 1"))
+    return lookup_join(members, large, ["family"], "left", size).fillna(1, "blocks"), size > 0
 
 
 def _verified_links(members: DataFrame, least: Fraction, shingle_words: int) -> DataFrame:
@@ -190,7 +194,7 @@ def _split_families(members: DataFrame, least: Fraction, shingle_words: int) ->
     held = sets.selectExpr("node", "digest", "n", "explode(shingles) AS shingle")
     shared = checkpoint(held.groupBy("shingle").count().where("count > 1"))
     ordered = (
-        held.join(shared, "shingle")
+        join_by_group(held, shared, "shingle", sizes=shared)
         .groupBy("node", "digest", "n")
         .agg(F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS shared"))
     )
@@ -203,9 +207,12 @@ def _split_families(members: DataFrame, least: Fraction, shingle_words: int) ->
         f"slice(shared, 1, int(greatest({as_larger} + 1, 0))) AS rarest",
     ).selectExpr("node", "last_early", "posexplode(rarest) AS (place, shingle)")
     rarest = store(rarest.selectExpr("node", "shingle", "place <= last_early AS early"), "rarest")
-    anchors = rarest.where("early").groupBy("shingle").agg(F.min("node").alias("parent"))
-    links = rarest.join(checkpoint(anchors), "shingle").select("node", "parent").distinct()
-    return members.drop("family").join(_with_founders(components(links)), "doc_id")
+    anchors = rarest.groupBy("shingle").agg(
+        F.expr("min(node) FILTER (WHERE early) AS parent"), F.count("*").alias("count")
+    )
+    anchors = checkpoint(anchors.where("parent IS NOT NULL"))
+    links = join_by_group(rarest, anchors, "shingle", sizes=anchors).select("node", "parent")
+    return members.drop("family").join(_with_founders(components(links.distinct())), "doc_id")
 
 
 def _around_crowds(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -227,8 +234,8 @@ def _around_crowds(members: DataFrame, found: DataFrame) -> DataFrame:
     )
     spread = "xxhash64(doc_id)"
     block = f"IF(component = crowd, outside + pmod({spread}, inside), pmod({spread}, outside))"
-    crowds = checkpoint(crowds.where("outside > 0"))
-    return members.join(crowds, "family").selectExpr("*", f"{block} AS block")
+    divided = lookup_join(members, crowds.where("outside > 0"), ["family"])
+    return divided.selectExpr("*", f"{block} AS block")
 
 
 def _tile_links(members: DataFrame, partners: str, least: Fraction, words: int) -> DataFrame:
@@ -244,6 +251,6 @@ def _tile_links(members: DataFrame, partners: str, least: Fraction, words: int)
     tiles = tiles.selectExpr(
         "family", "least(block, other) AS low", "greatest(block, other) AS high", "doc_id", "text"
     )
-    # Left to itself, Spark would keep the partitioning by family, and a family's tiles in one task.
+    # Any partitioning by family alone would satisfy Spark, and keep a family's tiles in one task.
     tiles = tiles.repartition(task_count(members.sparkSession), "family", "low", "high")
     return tiles.groupBy("family", "low", "high").applyInArrow(link, LINKS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from menumood.functions.sql import SO_FAR, over, quoted
-from menumood.llm.corpus import store
+from menumood.llm.corpus import join_by_group, store
 from menumood.operators.skew import sliced_running_totals
 from menumood.workspace import task_count
 
@@ -141,13 +141,15 @@ def _keyed(rows: DataFrame, dimensions: int, whole: dict[str, float], shards: in
     groups = rows.groupBy("digest").agg(
         F.expr(f"min(array({', '.join(coordinates)})) AS coordinates"),
         F.sum("size").alias("group_size"),
+        F.count("*").alias("count"),
     )
+    groups = store(groups, "groups")
     together = f"group_size <= {max(whole['most'], int(GROUP_SHARE * whole['bytes'] / shards))}"
     tie = f"""shiftleft(pmod(digest, {2**_TEXT_BITS}), {_ID_BITS})
         + IF({together}, 0, pmod(xxhash64(doc_id), {2**_ID_BITS}))"""
     keys = f"transform(coordinates, c -> shiftleft(c, {_TEXT_BITS + _ID_BITS}) + {tie})"
-    # With both sides stored, adaptive execution can split a text with very many copies.
-    joined = rows.join(store(groups, "groups"), "digest")
+    rows = rows.select("doc_id", "size", "text_crc32", "digest")
+    joined = join_by_group(rows, groups, "digest", sizes=groups)
     return joined.selectExpr("doc_id", "size", "text_crc32", f"{keys} AS keys")
 
 

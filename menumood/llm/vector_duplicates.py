@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from menumood.llm.components import components, joined
-from menumood.llm.corpus import store
+from menumood.llm.corpus import join_by_group, store
 from menumood.workspace import checkpoint, task_count
 
 THRESHOLD = 0.9
@@ -83,8 +83,8 @@ def vector_duplicates(
     totals = found.groupBy("digest").agg(
         F.sum("n_links").alias("n_links"), F.min("node").alias("original")
     )
-    # With both sides stored, adaptive execution can split a vector with very many copies.
-    counted = checkpoint(linkable.drop("vector").join(store(totals, "totals"), "digest"))
+    totals, sizes = store(totals, "totals"), originals.selectExpr("digest", "copies AS count")
+    counted = checkpoint(join_by_group(linkable.drop("vector"), totals, "digest", sizes))
     copies = counted.selectExpr("vec_id AS node", "original AS parent")
     groups = components(found.select("node", "parent").unionByName(copies))
     unlinked = rows.where("digest IS NULL").selectExpr("vec_id", "0L AS n_links")

@@ -12,7 +12,7 @@ from menumood.operators import comparison, correlation, findings, quality, quant
 from menumood.operators.enrichment import daily_metrics
 from menumood.operators.grouping import totals
 from menumood.schemas import require_columns
-from menumood.sources.enriched import read_enriched
+from menumood.sources.enriched import parsed_once, read_enriched
 from menumood.sources.tables import write_table
 from menumood.workspace import checkpoint, checkpoint_measured
 
@@ -81,6 +81,7 @@ def run_figures(
     mean of all records, and the sentiment trend lines with their bands.
     """
     enriched, keys = _read_for_analysis(spark, enriched_path, file_format), ["restaurant_type"]
+    enriched = parsed_once(enriched.select(*SERIES_COLUMNS, *keys), file_format)
     cells = checkpoint(findings.type_days(enriched))
     types = comparison.merge_moments(cells, keys)
     overall = comparison.type_unit_ranking(types).select(*keys, "global_mean")

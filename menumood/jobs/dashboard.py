@@ -27,7 +27,7 @@ from menumood.operators.selections import (
 )
 from menumood.operators.series import packed_series
 from menumood.schemas import FACTORS, SALE_FIELDS, require_columns
-from menumood.sources.enriched import read_enriched
+from menumood.sources.enriched import parsed_once, read_enriched
 from menumood.sources.tables import write_table
 from menumood.workspace import checkpoint, checkpoint_measured, side_by_side
 
@@ -119,7 +119,7 @@ def run_dashboard(
     test is marked as such and leaves the other panels intact. Returns the stored tables.
     """
     forecast.check_horizon(horizon)
-    enriched = _read(spark, enriched_path, file_format)
+    enriched = parsed_once(_read(spark, enriched_path, file_format), file_format)
     (unfiltered, days, factors, items, levels, cell_numbers), (numbers, options) = side_by_side(
         spark, lambda: _add_up(enriched, selections), lambda: _count_values(enriched, selections)
     )
@@ -158,7 +158,7 @@ def run_highlights(
     marked as such and leaves the rest intact. Returns the stored tables.
     """
     forecast.check_horizon(horizon)
-    enriched = _read(spark, enriched_path, file_format).select(*COLUMNS)
+    enriched = parsed_once(_read(spark, enriched_path, file_format).select(*COLUMNS), file_format)
     named = pool_unnamed_restaurants(enriched, selections)
     cells, span = checkpoint_measured(
         summarize(named, MATCHED_COLUMNS, "count(*) AS records", *sums("sales")),

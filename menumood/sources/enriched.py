@@ -11,7 +11,8 @@ from menumood.functions.numbers import total
 from menumood.functions.sql import quoted
 from menumood.operators.quality import nulls_in_row, report_nulls
 from menumood.schemas import ENRICHED_FIELDS, FLAGS, require_columns
-from menumood.workspace import observed
+from menumood.sources.tables import write_table
+from menumood.workspace import new_folder, observed
 
 FORMATS = ("csv", "parquet")
 # One task reads a whole CSV file, since its fields may hold line breaks.
@@ -85,3 +86,14 @@ def read_enriched(
         # The column itself stays bare, so that a filter on it reaches the file scan.
         return stored.where(f"{strict_day('date', kind)} IS NOT NULL")
     return stored.withColumn("date", F.expr(strict_day("date", kind)))
+
+
+def parsed_once(enriched: DataFrame, file_format: str) -> DataFrame:
+    """Rows of ``read_enriched``, for a job that scans them several times.
+
+    Every scan of CSV would read and split all its text, so it is copied to the shared folder as
+    Parquet. A Parquet table is read by column where it lies.
+    """
+    if file_format == "parquet":
+        return enriched
+    return write_table(enriched, new_folder(enriched.sparkSession, "parsed"))

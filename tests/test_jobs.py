@@ -17,6 +17,7 @@ from menumood.plans import forecasting
 from menumood.plans.dataset import Dataset, published
 from menumood.plans.sql import expand, statements
 from menumood.schemas import MissingColumnsError
+from menumood.sources.enriched import parsed_once
 from tests.samples import day, write_files
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -178,6 +179,16 @@ def test_a_faulty_configuration_is_explained(tmp_path, capsys, text, message):
     assert message in capsys.readouterr().err
 
 
+def test_only_csv_is_copied_for_repeated_scans(spark, enriched_path, tmp_path):
+    stored, path = read_enriched(spark, enriched_path), str(tmp_path / "enriched")
+    assert parsed_once(stored, "parquet") is stored
+    write_enriched(stored, path, "csv")
+    text = read_enriched(spark, path, "csv")
+    copy = parsed_once(text, "csv")
+    assert {file.rpartition(".")[2] for file in copy.inputFiles()} == {"parquet"}
+    assert_same_rows(copy.collect(), text.collect())
+
+
 def test_analyses_stop_without_their_columns(spark, enriched_path, tmp_path):
     partial = read_enriched(spark, enriched_path).drop("sentiment")
     write_enriched(partial, str(tmp_path / "partial"))

@@ -16,7 +16,12 @@ from pyspark.sql.types import NumericType
 
 from menumood.functions.sql import SO_FAR, over, quoted
 from menumood.llm.corpus import join_by_group, store
-from menumood.operators.skew import sliced_running_totals
+from menumood.operators.skew import (
+    checkpoint_sized,
+    lookup_join,
+    running_totals,
+    sliced_running_totals,
+)
 from menumood.workspace import task_count
 
 TARGET_BYTES = 2**30
@@ -31,6 +36,7 @@ _COORDINATE_BITS, _TEXT_BITS, _ID_BITS = 14, 26, 22
 _BINS = 4096
 _ROWS_PER_SLICE = 500_000
 _ENCODED = "CAST(coalesce(text, '') AS binary)"
+_SIZE, _CRC32 = f"bigint(length({_ENCODED})) + {ROW_BYTES}", f"crc32({_ENCODED})"
 
 
 @dataclass
@@ -103,16 +109,34 @@ def write_shards(docs: DataFrame, plan: DataFrame, path: str) -> None:
     """Write one Parquet file per shard, in folders ``shard=N`` of a new ``path``, in slot order.
 
     Columns of ``docs`` that are called ``shard`` or ``slot`` give way to those of the ``plan``.
-    Rows with the same id and text are stored as copies of one of them.
+    Every row is stored once: rows that the plan cannot tell apart, because their id, size and
+    checksum agree, share out the places that it gives them.
     """
     names = ", ".join(quoted(name) for name in docs.drop("shard", "slot").columns)
-    rows = docs.selectExpr("doc_id AS id", f"crc32({_ENCODED}) AS crc", f"struct({names}) AS own")
-    rows = rows.dropDuplicates(["id", "crc"])
-    placed = plan.join(rows, F.expr("doc_id <=> id AND text_crc32 = crc"))
-    ordered = placed.select("own.*", "shard", "slot").repartition("shard")
+    key = "concat_ws(':', {}, {}, doc_id) AS key"
+    rows = docs.selectExpr(key.format(_SIZE, _CRC32), f"struct({names}) AS own")
+    places = plan.selectExpr(key.format("size", "text_crc32"), "shard", "slot")
+    ordered = _paired(rows, store(places, "places")).repartition("shard")
     ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _paired(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Give every row one place of its ``key``. Only keys that repeat need to be numbered."""
+
+    def numbered(table: DataFrame) -> DataFrame:
+        table = table.withColumn("arrival", F.monotonically_increasing_id())
+        return running_totals(table, ["key"], "arrival", "1")
+
+    repeated, size = checkpoint_sized(places.groupBy("key").count().where("count > 1"))
+    rows, places = (lookup_join(table, repeated, ["key"], "left", size) for table in (rows, places))
+    alone, columns = F.isnull("count"), ("own.*", "shard", "slot")
+    paired = rows.where(alone).join(places.where(alone), "key").select(*columns)
+    if not size:
+        return paired
+    alike = numbered(rows.where(~alone)).join(numbered(places.where(~alone)), ["key", "before"])
+    return paired.union(alike.select(*columns))
+
+
 def _described(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The one pass over the texts; dimension ``k`` becomes the number ``dk``."""
     numbers = []
@@ -124,8 +148,8 @@ def _described(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
             numbers.append(f"IF({value} IS NULL, NULL, double(xxhash64({value})))")
     return docs.selectExpr(
         "doc_id",
-        f"bigint(length({_ENCODED})) + {ROW_BYTES} AS size",
-        f"crc32({_ENCODED}) AS text_crc32",
+        f"{_SIZE} AS size",
+        f"{_CRC32} AS text_crc32",
         f"xxhash64({_ENCODED}) AS digest",
         *(f"{number} AS d{k}" for k, number in enumerate(numbers)),
     )

@@ -3,9 +3,11 @@
 import zlib
 
 import pandas as pd
+import pytest
 
 from menumood.llm import queries
 from menumood.llm.sharding import plan_shards, write_shards
+from menumood.operators import skew
 from tests.llm.samples import ODD_ROWS
 from tests.support import assert_same_rows
 
@@ -59,3 +61,26 @@ def test_odd_rows_are_planned_and_stored_in_slot_order(frame, tmp_path):
 
 def test_an_empty_table_has_no_shards(frame):
     assert plan_shards(frame([], PLACED), ["x"], shards=3).collect() == []
+
+
+@pytest.mark.parametrize("limit", [10**6, 10])
+def test_rows_that_the_plan_cannot_tell_apart_are_all_stored(frame, tmp_path, monkeypatch, limit):
+    for name in ("MAX_BROADCAST_BYTES", "MAX_ROWS_PER_KEY", "MAX_ROWS_PER_WINDOW"):
+        monkeypatch.setattr(skew, name, limit)
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    alike = [(None, "plumless"), (None, "buckeroo"), (1, None), (1, ""), *[(2, "same")] * 30]
+    docs = frame([(*row, 0.0, y) for y, row in enumerate([*alike, (3, "alone")])], PLACED)
+    plan, path = plan_shards(docs, ["y"], shards=1), str(tmp_path / "shards")
+    write_shards(docs, plan, path)
+    stored = docs.sparkSession.read.parquet(path)
+    own, place = ("doc_id", "text", "y"), ("doc_id", "shard", "slot")
+    assert_same_rows(stored.select(*own).collect(), docs.select(*own).collect())
+    assert_same_rows(stored.select(*place).collect(), plan.select(*place).collect())
+
+
+def test_distinct_rows_are_stored_where_they_are_planned(frame, tmp_path):
+    docs = frame([(i, f"text {i}", float(i), i) for i in range(20)], PLACED)
+    plan, path = plan_shards(docs, ["x"], shards=2), str(tmp_path / "shards")
+    write_shards(docs, plan, path)
+    stored = docs.sparkSession.read.parquet(path).select("y", "shard", "slot")
+    assert_same_rows(stored.collect(), plan.select("doc_id", "shard", "slot").collect())

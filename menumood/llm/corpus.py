@@ -36,13 +36,18 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table, and mark it for broadcast if it is small enough."""
+    table, size = checkpoint_sized(table)
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
 def join_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """Join documents to a narrow table with one row per ``doc_id``.
 
     If the table measures small enough to broadcast, no text is shuffled.
     """
-    listed, size = checkpoint_sized(listed)
-    return docs.join(F.broadcast(listed) if size <= MAX_BROADCAST_BYTES else listed, "doc_id", how)
+    return docs.join(broadcast_if_small(listed), "doc_id", how)
 
 
 def join_by_group(

@@ -14,9 +14,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from menumood.llm.arrays import Ragged, bounds_of, contains, mix, ragged, ranges, ranks, text_chunks
-from menumood.llm.corpus import TEXT, join_by_id, per_worker, texts
+from menumood.llm.corpus import TEXT, broadcast_if_small, per_worker, texts
 from menumood.llm.words import as_sets, plain_words, shingles
 from menumood.workspace import checkpoint_measured
 
@@ -59,7 +60,7 @@ def find_contamination(
     parts = math.ceil(size["bytes"] / max_index_bytes)
     found = []
     for part in range(parts):
-        listed = items.where(f"pmod(xxhash64(item_id, shingles), {parts}) = {part}").toArrow()
+        listed = items.where(f"pmod(xxhash64(number), {parts}) = {part}").toArrow()
         index = per_worker(docs.sparkSession, ItemIndex, listed, threshold)
         found.append(_matches(texts(docs), index, shingle_words))
     matches = functools.reduce(DataFrame.unionByName, found)
@@ -69,11 +70,15 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows, with all columns, whose id has no match; rows without an id go or stay together."""
-    matches = find_contamination(docs, benchmark, threshold).select("doc_id").distinct()
-    matches, found = checkpoint_measured(matches, "count_if(doc_id IS NULL) AS unnamed")
-    kept = join_by_id(docs, matches, "left_anti").to(docs.schema)
-    return kept.where("doc_id IS NOT NULL") if found["unnamed"] else kept
+    """The rows, with all columns, that contain no item.
+
+    Every row is judged by its own text, even if its id is null or repeated.
+    """
+    identity = F.xxhash64(docs["doc_id"], docs["text"])
+    rows = docs.select(identity.alias("doc_id"), "text")
+    matches = find_contamination(rows, benchmark, threshold)
+    matched = broadcast_if_small(matches.select("doc_id").distinct())
+    return docs.join(matched, identity == matched["doc_id"], "left_anti")
 
 
 def _item_sets(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -85,7 +90,8 @@ def _item_sets(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
     items = benchmark.selectExpr("CAST(item_id AS bigint) AS item_id", f"{TEXT} AS text")
     sets = items.mapInArrow(shingle, "item_id bigint, shingles array<bigint>")
-    return sets.where("size(shingles) > 0")
+    # Items are dealt into parts by their number, which spreads even copies of one row.
+    return sets.where("size(shingles) > 0").withColumn("number", F.monotonically_increasing_id())
 
 
 def _matches(docs: DataFrame, index: Callable[[], "ItemIndex"], shingle_words: int) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from menumood.llm import queries
+from menumood.llm import corpus, decontamination, queries
 from menumood.llm.decontamination import drop_contaminated, find_contamination, needed_agreements
 from tests.llm.samples import ODD_ROWS, edited, prose, shingle_set, words
 from tests.support import assert_same_rows
@@ -65,3 +65,26 @@ def test_dropping_leaves_the_clean_rows_with_all_columns(frame):
 def test_empty_tables_give_no_matches(frame):
     assert find_contamination(frame([]), frame([(1, prose(1, 9))], ITEMS)).collect() == []
     assert find_contamination(frame(ODD_ROWS), frame([], ITEMS)).collect() == []
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_a_clean_row_stays_beside_a_contaminated_one_of_its_id(frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    clean = [(1, prose(2, 40)), (None, prose(3, 40)), (None, None)]
+    docs = frame([*clean, (1, prose(1, 40)), *[(None, prose(1, 40))] * 2])
+    kept = drop_contaminated(docs, frame([(1, prose(1, 12))], ITEMS))
+    assert_same_rows(kept.select("doc_id", "text").collect(), clean)
+
+
+def test_copies_of_one_item_do_not_overfill_a_part_of_the_index(frame, monkeypatch):
+    sizes = []
+
+    def noting_size(spark, build, items, threshold):
+        sizes.append(len(items))
+        return corpus.per_worker(spark, build, items, threshold)
+
+    monkeypatch.setattr(decontamination, "per_worker", noting_size)
+    items = frame([(1, prose(1, 12))] * 300, ITEMS)
+    found = find_contamination(frame([(1, prose(1, 40))]), items, max_index_bytes=60_000)
+    assert found.count() == sum(sizes) == 300
+    assert max(sizes) < 150

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from menumood.functions.sql import quoted
 from menumood.llm.arrays import GOLDEN, Ragged, mix, stack, text_chunks
 from menumood.llm.components import LINKS, components
 from menumood.llm.corpus import join_by_group, join_by_id, store, texts
@@ -89,15 +90,20 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all columns, and one row of a repeated id."""
+    """The rows that ``near_duplicates`` keeps, with all columns.
+
+    Of rows that share an id, the one with the longest text stays, and of equally long ones the
+    last in the order of their JSON forms.
+    """
     verdicts = near_duplicates(docs, threshold).where("doc_id IS NOT NULL")
     surplus = verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1")
     surplus, found = checkpoint_measured(surplus, "count_if(kept) AS repeated")
     kept = join_by_id(docs, surplus.select("doc_id"), "left_anti")
     if found["repeated"]:
         repeated = join_by_id(docs, surplus.where("kept").select("doc_id"), "left_semi")
-        kept = kept.unionByName(repeated.dropDuplicates(["doc_id"]))
-    return kept.to(docs.schema)
+        longest = F.expr("max_by(struct(*), struct(length(text), to_json(struct(*)))) AS longest")
+        kept = kept.unionByName(repeated.groupBy("doc_id").agg(longest).select("longest.*"))
+    return kept.select(*map(quoted, docs.columns))
 
 
 def shingle_sets(batch: pa.RecordBatch, shingle_words: int) -> Ragged:

@@ -108,3 +108,10 @@ def test_overlaps_count_widespread_and_rare_elements():
     for rows, common in overlaps(hashed(*map(list, sets))):
         for i, j in itertools.product(range(rows.start, rows.stop), range(len(sets))):
             assert i == j or common[i - rows.start, j] == len(sets[i] & sets[j])
+
+
+def test_the_longest_row_of_a_repeated_id_stays_wherever_it_lies(frame):
+    texts = [None, "short", prose(1, 30) + " b", prose(1, 30) + " a"]
+    rows = [(1, text) for text in texts] + [(2, prose(2, 30)), (2, "less"), (3, None), (3, None)]
+    kept = drop_near_duplicates(frame(rows)).select("doc_id", "text")
+    assert_same_rows(kept.collect(), [(1, texts[2]), (2, prose(2, 30)), (3, None)])

@@ -44,6 +44,8 @@ def count_tokens(
     separator are a document that is not terminated. Empty files have no documents, and bytes at
     the end that make no whole id are ignored.
     """
+    if not np.iinfo(id_type).min <= separator <= np.iinfo(id_type).max:
+        raise ValueError(f"the separator {separator} is no id of type {id_type}")
     blocks = checkpoint(_scanned(_blocks(spark, path, id_type, block_tokens), separator, id_type))
     summaries = blocks.selectExpr(
         "file", "first", "size(ends) AS n", "first + try_element_at(ends, -1) + 1 AS next_start"

@@ -37,3 +37,8 @@ def test_documents_are_stitched_across_any_blocks(spark, tmp_path, id_type, bloc
 
 def test_an_empty_folder_has_no_documents(spark, tmp_path):
     assert count_tokens(spark, str(tmp_path), SEPARATOR).collect() == []
+
+
+def test_a_separator_that_no_id_can_equal_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="separator"):
+        count_tokens(spark, str(tmp_path), 2**16, "<u2")

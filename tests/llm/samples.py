@@ -3,6 +3,8 @@
 import random
 from collections.abc import Hashable, Iterable, Sequence
 
+import numpy as np
+
 CLASHING_NAMES = (
     *("node", "parent", "component", "component_id", "kept", "count", "family", "digest"),
     *("spans", "whole", "match", "old", "new", "graded", "grade", "score", "item_id", "vector"),
@@ -46,3 +48,22 @@ def least_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
             merged = groups[first] | groups[second]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def every_run(sequence: Sequence, min_length: int = 12) -> list[tuple[int, int, int]]:
+    """Start, length and period of all maximal runs, by comparing at every distance."""
+    runs, symbols = [], np.unique(np.array(sequence, object), return_inverse=True)[1]
+    for period in range(1, len(symbols) // 2 + 1):
+        matches = np.r_[False, symbols[:-period] == symbols[period:], False]
+        stretches = np.flatnonzero(np.diff(matches)).reshape(-1, 2) + [0, period]
+        for start, end in stretches[np.diff(stretches)[:, 0] >= max(min_length, 2 * period)]:
+            run = symbols[start:end]
+            if not any(np.array_equal(run[:-less], run[less:]) for less in range(1, period)):
+                runs.append((int(start), len(run), period))
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(sequence: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> str:
+    """The words that no run holds after its first period."""
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    return " ".join(word for i, word in enumerate(sequence) if i not in dropped)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from menumood.llm import language, packing, quality, url_filter
 from menumood.llm.corpus import read
 from menumood.llm.decontamination import find_contamination
+from menumood.llm.fill_in_middle import fill_in_middle, restore
 from menumood.llm.near_duplicates import near_duplicates
+from menumood.llm.pattern_packing import pack_by_patterns
 from menumood.llm.personal_data import find_personal_data
 from menumood.llm.sharding import plan_shards
 from menumood.llm.tokens import tokenizer_path
@@ -24,6 +26,7 @@ SHARDS = 24
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PACKING_SEPARATOR = 2
+BEST_FIT_SEPARATOR = 0
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -123,3 +126,14 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     return training_pieces(read(spark, data_dir, "documents")).drop("ids")
+
+
+def best_fit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document lies in sequences of 2048 tokens, if only longer ones may be cut."""
+    docs = read(spark, data_dir, "documents")
+    return pack_by_patterns(docs, tokenizer_path(PACKING_TOKENIZER), BEST_FIT_SEPARATOR).drop("ids")
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's form and cuts, with digests of its example and of the text rebuilt."""
+    return restore(fill_in_middle(read(spark, data_dir, "documents"))).drop("output", "restored")

@@ -6,16 +6,19 @@ documents came before it and where its first one began.
 """
 
 import math
+import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menumood.functions.sql import over
+from menumood.llm.arrays import text_chunks
+from menumood.llm.corpus import locate, store, texts
+from menumood.llm.tokens import ended_by, shared_encoder
 from menumood.workspace import checkpoint, checkpoint_measured, task_count
 
 BLOCK_TOKENS = 2**22
@@ -23,10 +26,47 @@ _BLOCKS_PER_TASK = 32
 _EARLIER = over(["file"], "first", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
 
 
-def locate(path: str) -> tuple[FileSystem, str]:
-    """The file system and the name there of a path as Spark writes it."""
-    uri = quote(path.replace("s3a://", "s3://", 1), safe="/:@")
-    return FileSystem.from_uri(path if path.startswith("/") else uri)
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_file: str, separator: int, id_type: str = "<u2"
+) -> DataFrame:
+    """Write one flat file per partition; return each row's ``doc_id``, ``name`` and ``ordinal``.
+
+    ``separator`` should be a special token, which no text can spell. A null or empty text is the
+    separator alone, and a text of any length is written whole. Every row is written, whatever its
+    id. Other columns are ignored, and an empty table leaves only empty files.
+    """
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file, literal_specials=True)
+    system, path = locate(folder)
+    system.create_dir(path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = locate(folder)
+        name, written = f"tokens-{TaskContext.get().partitionId():06}.bin", 0
+        # Readers skip hidden files, so the draft of a lost task is never counted.
+        draft = f"{path}/.{name}-{uuid.uuid4().hex}"
+        with system.open_output_stream(draft) as file:
+            for batch in text_chunks(batches):
+                file.write(ended_by(encoder()(batch["text"]), separator).values.astype(id_type))
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"],
+                        "name": pa.repeat(name, len(batch)),
+                        "ordinal": written + np.arange(len(batch)),
+                    }
+                )
+                written += len(batch)
+        system.move(draft, f"{path}/{name}")
+
+    listed = texts(docs).mapInArrow(write, "doc_id bigint, name string, ordinal bigint")
+    return store(listed, "token-file-contents")
+
+
+def with_doc_ids(counts: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``count_tokens`` with the ``doc_id`` that ``write_token_files`` listed."""
+    counts = counts.selectExpr("* EXCEPT (file)", "substring_index(file, '/', -1) AS name")
+    return counts.join(listed, ["name", "ordinal"], "left").selectExpr(
+        "doc_id", "n_tokens", "name AS file", "ordinal", "start", "terminated"
+    )
 
 
 def count_tokens(

@@ -2,8 +2,11 @@
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from menumood.llm.token_counts import count_tokens, file_totals
+from menumood.llm.token_counts import count_tokens, file_totals, with_doc_ids, write_token_files
+from menumood.llm.tokens import tokenizer_path
+from tests.llm.samples import ODD_ROWS, prose
 from tests.support import assert_same_rows
 
 # Two neighbouring ids of the filling hold the separator's bytes between them.
@@ -42,3 +45,14 @@ def test_an_empty_folder_has_no_documents(spark, tmp_path):
 def test_a_separator_that_no_id_can_equal_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="separator"):
         count_tokens(spark, str(tmp_path), 2**16, "<u2")
+
+
+@pytest.mark.parametrize("rows", [[], [*ODD_ROWS, (1, prose(1, 50_000)), (2, "a <|endoftext|> b")]])
+def test_written_documents_are_counted_like_the_tokenizer_does(spark, frame, tmp_path, rows):
+    file, folder = tokenizer_path("word_bpe_49k.json"), str(tmp_path / "tokens")
+    tokenizer = Tokenizer.from_file(file)
+    tokenizer.encode_special_tokens = True
+    listed = write_token_files(frame(rows), folder, file, separator=49407)
+    counts = with_doc_ids(count_tokens(spark, folder, 49407, block_tokens=1000), listed)
+    expected = [(i, len(tokenizer.encode(t or "", add_special_tokens=False))) for i, t in rows]
+    assert_same_rows(counts.select("doc_id", "n_tokens").collect(), expected)

@@ -21,8 +21,16 @@ class Config:
     date_formats: Sequence[str] = ()
     extra_columns: Mapping[str, str] | None = None
     keep_all_columns: bool = False
+    infer_types: bool = False
+    detect_date_order: bool = False
+    match_phrases: bool = False
     multiline: bool = True
 
+    @property
+    def keeps_undeclared(self) -> bool:
+        """Whether sales columns that nobody declared reach the enriched table."""
+        return self.keep_all_columns or self.infer_types
+
     @classmethod
     def load(cls, file: str | Path) -> "Config":
         """Read a TOML file whose keys are the names of the fields."""

@@ -25,6 +25,7 @@ MONTHS = (
 
 _YEAR_FIRST = literal(r"\A\d{4}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z")
 _MONTH_FIRST = literal(r"\A(\d\d?)/(\d\d?)/(\d{4})\z")
+_LEADING_PAIR = literal(r"\A *(\d\d?)/(\d\d?)/")
 
 
 def parse_day(text: str) -> str:
@@ -48,6 +49,11 @@ def parse_day(text: str) -> str:
         END AS DATE)"""
 
 
+def swap_day_and_month(text: str) -> str:
+    """A slash date with its first two numbers exchanged; any other text as it is."""
+    return f"regexp_replace({text}, {_LEADING_PAIR}, '$2/$1/')"
+
+
 def day_of(value: str, kind: str) -> str:
     """The day of a column of SQL type ``kind``, or null. A time of day is dropped."""
     if kind == "date" or kind.startswith("timestamp"):

@@ -14,6 +14,11 @@ def text_value(field: str) -> str:
     return f"IF({is_in(field, NULL_MARKERS)}, NULL, {field})"
 
 
+def is_number(field: str) -> str:
+    """Whether the field is a plain decimal, of any size, between any spaces."""
+    return f"({field} RLIKE {_DECIMAL})"
+
+
 def typed_value(field: str, kind: str, flag: bool = False) -> str:
     """The field as SQL type ``kind``, or null if it is no such value.
 
@@ -27,5 +32,5 @@ def typed_value(field: str, kind: str, flag: bool = False) -> str:
         digits = f"WHEN {field} RLIKE {_WHOLE} THEN substring_index({field}, '.', 1)"
         return f"try_cast(CASE {words} {digits} END AS {kind})"
     if kind == "double" or kind.startswith("decimal"):
-        return f"try_cast(IF({field} RLIKE {_DECIMAL}, {field}, NULL) AS {kind})"
+        return f"try_cast(IF({is_number(field)}, {field}, NULL) AS {kind})"
     return f"try_cast({text_value(field)} AS {kind})"

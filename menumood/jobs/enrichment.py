@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from menumood.config import Config
 from menumood.jobs.analysis import run_analysis
-from menumood.jobs.ingestion import ingest_inputs, sales_fields
+from menumood.jobs.ingestion import Source, ingest_sources, profile_sources, sales_fields
+from menumood.operators.column_types import COLUMN_TYPES
 from menumood.operators.enrichment import enrich
+from menumood.operators.quantiles import describe
 from menumood.session import case_sensitive
 from menumood.sources.enriched import read_enriched, write_enriched
 from menumood.sources.lexicon import read_lexicon
-from menumood.sources.raw_csv import OTHERS, other_columns
+from menumood.sources.raw_csv import OTHERS
+from menumood.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -30,20 +33,37 @@ class _Run(NamedTuple):
     counts: dict[str, int]
 
 
+def _undeclared_types(sources: dict[str, Source], config: Config) -> dict[str, str]:
+    """The SQL type of every undeclared sales column that is to be kept."""
+    found = dict.fromkeys(sources["sales"].texts, "text")
+    if config.infer_types:
+        profile = profile_sources(sources, f"{config.reports}/inputs")
+        overall = profile.where("source = 'sales' AND file_name IS NULL")
+        found.update(overall.select("column_name", "column_type").collect())
+    declared = {*sales_fields(config), *DERIVED_COLUMNS}
+    return {name: COLUMN_TYPES[kind][1] for name, kind in found.items() if name not in declared}
+
+
 def _enrich_files(spark: SparkSession, config: Config) -> _Run:
-    others = []
-    if config.keep_all_columns:
+    if config.keeps_undeclared:
         spark = case_sensitive(spark)
-        others = other_columns(spark, config.sales, [*sales_fields(config), *DERIVED_COLUMNS])
+    sources = ingest_sources(spark, config)
+    others = _undeclared_types(sources, config)
     log.info("Input columns: %s", ", ".join([*sales_fields(config), *others]))
-    sales, posts = ingest_inputs(spark, config, others)
-    enriched = enrich(sales, posts, read_lexicon(spark, config.lexicon))
-    if others:
-        texts = [F.col(OTHERS)[place].alias(name) for place, name in enumerate(others)]
-        enriched = enriched.select(F.expr(f"* EXCEPT ({OTHERS})"), *texts)
+    sales, posts = (source.records.drop("file_name") for source in sources.values())
+    enriched = enrich(sales, posts, read_lexicon(spark, config.lexicon), config.match_phrases)
+    if texts := sources["sales"].texts:
+        kept = [
+            F.col(OTHERS)[place].cast(others[name]).alias(name)
+            for place, name in enumerate(texts)
+            if name in others
+        ]
+        enriched = enriched.select(F.expr(f"* EXCEPT ({OTHERS})"), *kept)
     counts = write_enriched(enriched, config.enriched, config.enriched_format)
 
-    stored = read_enriched(spark, config.enriched, config.enriched_format, others)
+    stored = read_enriched(spark, config.enriched, config.enriched_format)
+    if config.infer_types:
+        write_table(describe(stored), f"{config.reports}/inputs/numeric_summary")
     log.info("Wrote %d rows to %s", counts["records"], config.enriched)
     log.info("Columns: %s", ", ".join(stored.columns))
     log.info("Preview:\n%s", "\n".join(map(str, stored.take(PREVIEW_ROWS))))
@@ -56,6 +76,10 @@ def run_enrichment(spark: SparkSession, config: Config) -> DataFrame:
     The table is touched only after both inputs have been read, so a missing input leaves the
     earlier one in place. With ``keep_all_columns``, every undeclared column of any sales file
     stays with its records as text, under its exact name. Returns the stored table.
+
+    Two options also replace tables under ``reports/inputs``. ``infer_types`` keeps those columns
+    in the types that their values have over all files, and writes ``column_profile`` and the
+    table's ``numeric_summary``. ``detect_date_order`` writes ``date_orders`` and ``file_days``.
     """
     return _enrich_files(spark, config).stored
 

@@ -1,35 +1,50 @@
 """Taking in delivered files, and keeping what cannot be used where someone can look at it."""
 
+import dataclasses
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from menumood.config import Config
 from menumood.jobs.results import write_results
+from menumood.operators import column_types, date_order
 from menumood.operators.cleaning import undated_rows, with_iso_dates
 from menumood.operators.quality import undated_summary
 from menumood.schemas import POST_FIELDS, SALE_FIELDS
-from menumood.sources.raw_csv import Paths, accepted, read_records
+from menumood.sources import raw_csv
+from menumood.sources.raw_csv import OTHERS, Paths
+from menumood.sources.tables import write_table
 from menumood.workspace import new_folder, observed, side_by_side
 
 log = logging.getLogger(__name__)
 
+LOGGED_FILES = 20
 
-def ingest(
-    spark: SparkSession,
-    paths: Paths,
-    fields: Mapping[str, str],
-    output: str,
-    others: Sequence[str] = (),
-    multiline: bool = True,
-) -> DataFrame:
+
+class Source(NamedTuple):
+    """One ingested input: its accepted ``records`` and every file's ``headers``.
+
+    The records' array ``OTHERS`` has the raw values of the columns ``texts``, if there are any.
+    """
+
+    records: DataFrame
+    headers: DataFrame
+    texts: list[str]
+
+
+def ingest(spark: SparkSession, paths: Paths, fields: Mapping[str, str], output: str) -> DataFrame:
     """Parse CSV files once into a Parquet table at ``output`` and return its ``read_records``.
 
     Records with too many fields are set aside, with their file name, in the partition
     ``status=rejected``; all others are in ``status=accepted``.
     """
-    records = read_records(spark, paths, fields, others, multiline)
+    return _store_records(raw_csv.read_records(spark, paths, fields), output)
+
+
+def _store_records(records: DataFrame, output: str) -> DataFrame:
     sorted_out, counts = observed(
         records.selectExpr("*", "IF(rejected_record IS NULL, 'accepted', 'rejected') AS status"),
         "count_if(status = 'accepted') AS accepted",
@@ -42,7 +57,7 @@ def ingest(
     log.info("Read %d records into %s", found["accepted"], output)
     if found["rejected"]:
         log.warning("Set aside %d records with too many fields in %s", found["rejected"], output)
-    return spark.read.schema(sorted_out.schema).parquet(output).drop("status")
+    return records.sparkSession.read.schema(sorted_out.schema).parquet(output).drop("status")
 
 
 def sales_fields(config: Config) -> dict[str, str]:
@@ -50,23 +65,73 @@ def sales_fields(config: Config) -> dict[str, str]:
     return {**SALE_FIELDS, **(config.extra_columns or {})}
 
 
-def ingest_inputs(
-    spark: SparkSession, config: Config, others: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """``ingest`` the configured files; returns the accepted sales, with ``others``, and posts."""
-    output = config.ingested or new_folder(spark, "ingested")
-
-    def take_in(name: str, fields: Mapping[str, str], texts: Sequence[str]) -> DataFrame:
-        paths, folder = getattr(config, name), f"{output}/{name}"
-        records = accepted(ingest(spark, paths, fields, folder, texts, config.multiline))
-        return with_iso_dates(records.drop("file_name"), config.date_formats)
+def ingest_sources(spark: SparkSession, config: Config) -> dict[str, Source]:
+    """``ingest`` the configured ``sales`` and ``posts``, with the raw values that options need.
 
-    sales, posts = side_by_side(
-        spark,
-        lambda: take_in("sales", sales_fields(config), others),
-        lambda: take_in("posts", POST_FIELDS, ()),
-    )
-    return sales, posts
+    Dates are left as text in a form that all operators read: configured formats come first, and
+    with ``detect_date_order`` every file then settles the order of its remaining slash dates.
+    """
+    output = config.ingested or new_folder(spark, "ingested")
+    declared = {"sales": sales_fields(config), "posts": POST_FIELDS}
+
+    def take_in(name: str) -> Source:
+        files, texts = raw_csv.open_files(spark, getattr(config, name), config.multiline), []
+        if config.infer_types:
+            texts = raw_csv.column_names(files)
+        elif config.keep_all_columns and name == "sales":
+            texts = [text for text in raw_csv.column_names(files) if text not in declared[name]]
+        records = raw_csv.typed_records(files, declared[name], texts)
+        records = raw_csv.accepted(_store_records(records, f"{output}/{name}"))
+        headers = files.headers.selectExpr(raw_csv.file_name("path"), "header")
+        return Source(with_iso_dates(records, config.date_formats), headers, texts)
+
+    sources = dict(zip(declared, side_by_side(spark, *(partial(take_in, n) for n in declared))))
+    if config.detect_date_order:
+        return _settle_date_orders(sources, f"{config.reports}/inputs")
+    return sources
+
+
+def ingest_inputs(spark: SparkSession, config: Config) -> tuple[DataFrame, DataFrame]:
+    """The sales and the posts of ``ingest_sources``, with their declared columns only."""
+    config = dataclasses.replace(config, keep_all_columns=False, infer_types=False)
+    sales, posts = ingest_sources(spark, config).values()
+    return sales.records.drop("file_name"), posts.records.drop("file_name")
+
+
+def _stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all tables, each with the name of its own as ``source``."""
+    named = (table.selectExpr(f"'{name}' AS source", "*") for name, table in tables.items())
+    return reduce(DataFrame.union, named)
+
+
+def _settle_date_orders(sources: dict[str, Source], output: str) -> dict[str, Source]:
+    """Rewrite day-first dates, and replace ``date_orders`` and ``file_days`` under ``output``."""
+    votes = {name: date_order.date_orders(source.records) for name, source in sources.items()}
+    orders = write_table(_stacked(votes), f"{output}/date_orders")
+    ties = orders.where("date_order = 'tie'").selectExpr("source || '/' || file_name AS file")
+    if some := [row.file for row in ties.orderBy("file").take(LOGGED_FILES)]:
+        message = "The date order of %d files is a tie; reading the month first in: %s"
+        log.warning(message, ties.count(), ", ".join(some))
+
+    settled, days = {}, {}
+    for name, source in sources.items():
+        own = orders.where(f"source = '{name}'").drop("source")
+        settled[name] = source._replace(records=date_order.month_first(source.records, own))
+        days[name] = date_order.days_by_file(settled[name].records, own)
+    write_table(_stacked(days), f"{output}/file_days")
+    return settled
+
+
+def profile_sources(sources: Mapping[str, Source], output: str) -> DataFrame:
+    """Replace the ``column_profile`` under ``output``: types and figures of all raw columns."""
+    counts = {
+        name: column_types.count_values(
+            records, OTHERS if texts else "array(string(NULL))", texts, headers
+        )
+        for name, (records, headers, texts) in sources.items()
+    }
+    profile = column_types.profile_columns(_stacked(counts), ["source"])
+    return write_table(profile, f"{output}/column_profile")
 
 
 def quarantine_undated(sales: DataFrame, posts: DataFrame, output: str) -> DataFrame:

@@ -20,13 +20,15 @@ def attach_sentiment(dated: DataFrame, social: DataFrame) -> DataFrame:
     )
 
 
-def enrich(sales: DataFrame, posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+def enrich(
+    sales: DataFrame, posts: DataFrame, lexicon: DataFrame, phrases: bool = False
+) -> DataFrame:
     """Every dated sale with its revenue and its day's sentiment.
 
     Sales need only ``date``, ``actual_selling_price`` and ``quantity_sold``; any other column
-    passes through.
+    passes through. With ``phrases``, lexicon terms of several words count too.
     """
-    return attach_sentiment(clean_sales(sales), daily_social(score_posts(posts, lexicon)))
+    return attach_sentiment(clean_sales(sales), daily_social(score_posts(posts, lexicon, phrases)))
 
 
 def daily_totals(sales: DataFrame, keys: Keys = (), *also: str) -> DataFrame:

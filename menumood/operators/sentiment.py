@@ -17,6 +17,7 @@ from menumood.functions.sql import is_in, literal, over
 from menumood.functions.text import tokens
 from menumood.operators.cleaning import dated_rows
 from menumood.operators.grouping import known, ranked, summarize
+from menumood.operators.phrases import with_phrase_tokens
 from menumood.operators.skew import checkpoint_sized, lookup_join
 from menumood.schemas import require_columns
 
@@ -103,17 +104,23 @@ def _score_by_join(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return scored.fillna(0, ["polar_tokens", "post_sentiment"])
 
 
-def score_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+def score_posts(posts: DataFrame, lexicon: DataFrame, phrases: bool = False) -> DataFrame:
     """``score_texts`` of the dated posts."""
     require_columns(posts, ["date", "post_text"])
-    return score_texts(dated_rows(posts), lexicon)
+    return score_texts(dated_rows(posts), lexicon, phrases)
 
 
-def score_texts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The posts with their ``tokens``, count of ``polar_tokens`` and ``post_sentiment``."""
-    tokenized = posts.withColumn("tokens", F.expr(tokens("post_text")))
+def score_texts(posts: DataFrame, lexicon: DataFrame, phrases: bool = False) -> DataFrame:
+    """The posts with their ``tokens``, count of ``polar_tokens`` and ``post_sentiment``.
+
+    Terms that are more than one word or emoji, such as ``isn't``, count only with ``phrases``.
+    """
     weight = f"IF(kind = 'negator', {NEGATION}D, {finite('double(weight)')}) AS weight"
     usable = known(lexicon.selectExpr("term", "kind", weight), "term", "weight")
+    if phrases:
+        tokenized = with_phrase_tokens(posts, usable)
+    else:
+        tokenized = posts.withColumn("tokens", F.expr(tokens("post_text")))
     entries = usable.take(MAX_INLINE_TERMS + 1)
     if len(entries) <= MAX_INLINE_TERMS:
         return _score_inline(tokenized, entries)

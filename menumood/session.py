@@ -23,11 +23,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session that differs from ``spark`` only in the given SQL settings."""
+    changed = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if changed.conf.isModifiable(name):
+            changed.conf.set(name, str(value))
+    return changed
+
+
 def case_sensitive(spark: SparkSession) -> SparkSession:
     """A session with the same settings in which ``date`` and ``Date`` are different columns."""
-    exact = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if exact.conf.isModifiable(name):
-            exact.conf.set(name, value)
-    exact.conf.set("spark.sql.caseSensitive", "true")
-    return exact
+    return with_settings(spark, {"spark.sql.caseSensitive": "true"})

@@ -1,6 +1,6 @@
 """The stored enriched table, through which one job hands its result to the next."""
 
-from collections.abc import Collection
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,13 @@ from menumood.functions.numbers import total
 from menumood.functions.sql import quoted
 from menumood.operators.quality import nulls_in_row, report_nulls
 from menumood.schemas import ENRICHED_FIELDS, FLAGS, require_columns
+from menumood.sources import files
 from menumood.sources.tables import write_table
+from menumood.sources.versions import Version, Versions
 from menumood.workspace import new_folder, observed
 
-FORMATS = ("csv", "parquet")
+# A published table is Parquet in whole ``Versions``, laid out for the dashboard's filters.
+FORMATS = ("csv", "parquet", "published")
 # One task reads a whole CSV file, since its fields may hold line breaks.
 MAX_RECORDS_PER_CSV_FILE = 1_000_000
 
@@ -27,6 +30,18 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# Beside CSV files, the types of those columns that would otherwise be read as something else.
+TYPES_FILE = "_column_types.json"
+
+# A restaurant has nearly always one type, so this order keeps together the rows of both.
+CLUSTERING = ("restaurant_type", "restaurant_id", "meal_type", "has_promotion", "date")
+# Readers skip row groups by their ranges, dictionaries and Bloom filters, and pages by theirs.
+SKIPPING_OPTIONS = {
+    "parquet.block.size": 32 * 2**20,
+    "parquet.page.row.count.limit": 2048,
+    "parquet.bloom.filter.enabled#restaurant_id": True,
+    "parquet.bloom.filter.expected.ndv#restaurant_id": 200_000,
+}
 
 
 def _check_format(file_format: str) -> None:
@@ -38,48 +53,87 @@ def write_enriched(enriched: DataFrame, path: str, file_format: str = "parquet")
     """Replace the table at ``path``, auditing its nulls in the same pass.
 
     Nulls are logged as a warning and written like any other value. Returns the number of
-    ``records`` and of ``null_cells``.
+    ``records`` and of ``null_cells``. Only a ``published`` table stays readable meanwhile, and
+    whole if the write is stopped.
     """
     _check_format(file_format)
+    spark = enriched.sparkSession
+    if file_format == "parquet":
+        return _write_audited(enriched, path, "parquet")
+    if file_format == "published":
+        table = Versions(spark, path)
+        draft = table.draft()
+        counts = write_version(enriched, draft)
+        table.publish(draft)
+        return counts
+    options = {**CSV_OPTIONS, "maxRecordsPerFile": MAX_RECORDS_PER_CSV_FILE}
+    counts = _write_audited(enriched, path, "csv", **options)
+    if unusual := {name: kind for name, kind in enriched.dtypes if kind != _usual_type(name)}:
+        files.write_text(spark, f"{path}/{TYPES_FILE}", json.dumps(unusual))
+    return counts
+
+
+def write_version(enriched: DataFrame, draft: Version) -> dict[str, int]:
+    """``write_enriched`` into a draft, sorted so that a filtered view reads little else."""
+    order = [name for name in CLUSTERING if name in enriched.columns]
+    # The hash lets a border between files fall within any number of rows with the same labels.
+    ranged = enriched.repartitionByRange(*order, F.xxhash64(*map(quoted, enriched.columns)))
+    clustered = ranged.sortWithinPartitions(*order)
+    return _write_audited(clustered, f"{draft.folder}/rows", "parquet", **SKIPPING_OPTIONS)
+
+
+def read_version(spark: SparkSession, version: Version) -> DataFrame:
+    """The rows of one version, which stay the same whatever is published later."""
+    return read_enriched(spark, f"{version.folder}/rows")
+
+
+def _write_audited(rows: DataFrame, path: str, source: str, **options: object) -> dict[str, int]:
     audited, audit = observed(
-        enriched.selectExpr("*", f"{nulls_in_row(enriched)} AS _nulls"),
+        rows.selectExpr("*", f"{nulls_in_row(rows)} AS _nulls"),
         "count(*) AS records",
         f"{total('_nulls')} AS null_cells",
     )
-    csv_options = {**CSV_OPTIONS, "maxRecordsPerFile": MAX_RECORDS_PER_CSV_FILE}
-    options = csv_options if file_format == "csv" else {}
-    audited.drop("_nulls").write.save(path, file_format, mode="overwrite", **options)
+    audited.drop("_nulls").write.save(path, source, mode="overwrite", **options)
     counts = audit.get
     report_nulls(**counts)
     return counts
 
 
-def _stored_value(name: str, as_text: bool) -> str:
+def _usual_type(name: str) -> str:
+    return ENRICHED_FIELDS.get(name, "string")
+
+
+def _stored_value(name: str, kind: str) -> str:
     """A CSV column in its type. Other tools may write counts as ``2.0`` and flags as ``True``."""
-    field, kind = quoted(name), ENRICHED_FIELDS.get(name, "string")
-    if as_text or kind in ("string", "date"):
+    field = quoted(name)
+    if kind == "string" or name == "date":
         return text_value(field)
     if kind == "bigint":
         return f"coalesce(try_cast({field} AS {kind}), {typed_value(field, kind, name in FLAGS)})"
     return f"CAST({text_value(field)} AS {kind})"
 
 
-def read_enriched(
-    spark: SparkSession, path: str, file_format: str = "parquet", as_text: Collection[str] = ()
-) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    text = spark.read.options(multiLine=True, **CSV_OPTIONS).csv(path)
+    kinds = {name: _usual_type(name) for name in text.columns}
+    if files.exists(spark, f"{path}/{TYPES_FILE}"):
+        kinds |= json.loads(files.read_text(spark, f"{path}/{TYPES_FILE}"))
+    return text.selectExpr(
+        *(f"{_stored_value(name, kinds[name])} AS {quoted(name)}" for name in text.columns)
+    )
+
+
+def read_enriched(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The stored table. A missing one is an error at once, an unreadable date once it is met.
 
-    CSV columns that are unknown or named in ``as_text`` stay text. If column names differ only in
-    case, the session must be ``case_sensitive``.
+    Columns have the types in which ``write_enriched`` got them; unknown ones in the CSV of another
+    tool stay text. A ``published`` table is opened at its current version. If column names differ
+    only in case, the session must be ``case_sensitive``.
     """
     _check_format(file_format)
-    if file_format == "csv":
-        text = spark.read.options(multiLine=True, **CSV_OPTIONS).csv(path)
-        stored = text.selectExpr(
-            *(f"{_stored_value(name, name in as_text)} AS {quoted(name)}" for name in text.columns)
-        )
-    else:
-        stored = spark.read.parquet(path)
+    if file_format == "published":
+        return read_version(spark, Versions(spark, path).get())
+    stored = _read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)
     require_columns(stored, ["date"])
     kind = dict(stored.dtypes)["date"]
     if kind == "date":
@@ -94,6 +148,6 @@ def parsed_once(enriched: DataFrame, file_format: str) -> DataFrame:
     Every scan of CSV would read and split all its text, so it is copied to the shared folder as
     Parquet. A Parquet table is read by column where it lies.
     """
-    if file_format == "parquet":
+    if file_format != "csv":
         return enriched
     return write_table(enriched, new_folder(enriched.sparkSession, "parsed"))

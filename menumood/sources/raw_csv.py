@@ -1,36 +1,50 @@
 """Delivered CSV files, each with a header of its own.
 
-Spark's CSV source finds the records, by the same rules for files of any size, and every record is
-parsed in the task that reads it. That source would bind all files by one header, and cannot tell a
-surplus empty field from none. So the headers are read separately, and each record's fields are
-bound by their position in the header of its own file.
-
-Since a quoted field may hold line breaks, a file is streamed by one task. Files that are declared
-to be without such fields, with ``multiline=False``, are split across tasks.
+Spark's CSV source finds the records, by the same rules for files of any size. That source would
+bind all files by one header, and cannot tell a surplus empty field from none. So it only hands over
+the text of each record, whose fields are bound by their position in the first record of its file.
+
+Since a quoted field may hold line breaks, one task finds the records of a file. It also splits and
+types them, unless the file is more than a fair share of the input: then they are dealt out to all
+tasks. Files that are declared to be without such fields, with ``multiline=False``, are read by many
+tasks to begin with.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import json
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from menumood.functions.fields import text_value, typed_value
-from menumood.functions.sql import is_in, literal, quoted
+from menumood.functions.sql import literal, quoted
+from menumood.operators import skew
 from menumood.operators.grouping import summarize
-from menumood.operators.skew import lookup_join
 from menumood.schemas import FLAGS, POST_FIELDS, SALE_FIELDS
-from menumood.workspace import checkpoint_measured
+from menumood.session import with_settings
+from menumood.workspace import checkpoint_measured, observed, task_count
 
 Paths = str | list[str]
 
 OTHERS = "_others"
 # More names than this mean that files have no header, and no table could hold them anyway.
-MAX_OTHER_COLUMNS = 10_000
+MAX_COLUMNS = 10_000
 # What enrichment and analysis cannot do without.
 REQUIRED_COLUMNS = {
     "sales": ("date", "restaurant_type", "actual_selling_price", "quantity_sold"),
     "posts": ("date", "post_text"),
 }
-
+# By Spark's own estimate, reading this much costs no more than opening a file. Such a file is not
+# worth a task of its own for its header, nor several for its records.
+SMALL_FILE_BYTES = 4 * 2**20
+
+_RECORDS_PER_DEAL = 1024
+# Every field that Spark looks for in vain costs time, so one very wide file must not set the width.
+_MAX_SPARE_FIELDS = 16
+_FILE_BY_FILE = {
+    "spark.sql.files.maxPartitionBytes": 1,
+    "spark.sql.files.maxPartitionNum": 2**31 - 1,
+}
 # The patterns never backtrack, so they take fields of any length in linear time.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+[^,\n]*+"
@@ -39,6 +53,20 @@ _RECORD = literal(rf"(?<![^\n])(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+")
 _FIELD = literal(rf",((?:{_QUOTED})?+[^,]*+)")
 _BYTE_ORDER_MARK = literal("\ufeff")
 _CARRIAGE_RETURN = literal("\r")
+_NEEDS_QUOTES = literal(r'[",\r\n]')
+
+
+class CsvFiles(NamedTuple):
+    """Opened files: each one's ``path`` and ``header``, and the ``path`` and text of each record.
+
+    ``usual`` is the commonest header, and ``path_bytes`` the size of the ``count`` paths.
+    """
+
+    headers: DataFrame
+    records: DataFrame
+    usual: list[str]
+    count: int
+    path_bytes: int
 
 
 def file_name(uri: str) -> str:
@@ -70,51 +98,89 @@ def _fields(record: str) -> str:
     return f"transform({_cells(record)}, cell -> {_unquoted('cell')})"
 
 
-def _record_texts(spark: SparkSession, paths: Paths, multiline: bool) -> DataFrame:
-    """The ``path`` and the text of every ``record`` after the header.
+def _record_texts(spark: SparkSession, paths: Paths, width: int, **options: bool) -> DataFrame:
+    """The ``path`` and ``size`` of the file, and the text, of every ``record``.
 
-    Spark hands over the text of records that do not fit the schema, here all of several fields.
+    Spark hands over the exact text of all records that do not have ``width`` fields. Those that do
+    are put together again, which may change their quoting and drops a final carriage return.
     """
+    fields = [f"field_{place}" for place in range(width)]
     rows = spark.read.csv(
         paths,
-        "only_field string, record string",
+        ", ".join(f"{name} string" for name in [*fields, "record"]),
         columnNameOfCorruptRecord="record",
-        header=True,
-        multiLine=multiline,
         escape='"',
         charToEscapeQuoteEscaping='"',
         # One file may mix LF and CRLF. What is left of an empty CRLF line is skipped as a comment.
         lineSep="\n",
         comment="\r",
+        **options,
     )
-    text = _without_return("coalesce(only_field, '')")
-    requoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
-    return rows.selectExpr("_metadata.file_path AS path", f"coalesce(record, {requoted}) AS record")
-
-
-def _first_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``path`` and the first non-empty line, as ``content``, of every file that has one."""
-    lines = spark.read.text(paths).where("_metadata.file_block_start = 0 AND value <> ''")
-    numbered = lines.selectExpr(
-        "_metadata.file_path AS path", "monotonically_increasing_id() AS line", "value"
+    texts = f"array({', '.join([*fields[:-1], _without_return(fields[-1])])})"
+    cell = f"""IF(text RLIKE {_NEEDS_QUOTES}, concat('"', replace(text, '"', '""'), '"'), text)"""
+    return rows.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_size AS size",
+        f"coalesce(record, array_join(transform({texts}, text -> {cell}), ',', '')) AS record",
     )
-    return summarize(numbered, ["path"], "min_by(value, line) AS content")
 
 
-def _with_layouts(records: DataFrame, paths: Paths, names: Sequence[str]) -> DataFrame:
+def _first_records(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``_record_texts`` that are headers. Of a large file, nothing else is read."""
+    is_large, line = f"size > {SMALL_FILE_BYTES}", "monotonically_increasing_id() AS line"
+    records = _record_texts(spark, paths, 1, multiLine=True)
+    read = records.where(f"NOT {is_large}").selectExpr("*", line)
+    if not records.where(is_large).isEmpty():
+        alone = _record_texts(with_settings(spark, _FILE_BY_FILE), paths, 1, multiLine=True)
+        large = alone.where(is_large).selectExpr("*", line)
+        # The limit stops every task after one record, but keeps only one of them, so they are
+        # noted on their way. That is one entry per large file, beside Spark's own list of files.
+        large, heads = observed(large, "collect_list(struct(path, size, record, line)) AS rows")
+        large.limit(1).write.format("noop").mode("append").save()
+        read = read.union(spark.createDataFrame(heads.get["rows"], read.schema))
+    return summarize(read, ["path", "size"], "min_by(record, line) AS record")
+
+
+def open_files(spark: SparkSession, paths: Paths, multiline: bool = True) -> CsvFiles:
+    """Read the headers of some files, and plan how to read their records."""
+    headers, found = checkpoint_measured(
+        _first_records(spark, paths).selectExpr("path", "size", f"{_fields('record')} AS header"),
+        "coalesce(mode(to_json(header)), '[]') AS usual",
+        "coalesce(max(size(header)), 0) AS widest",
+        "count(*) AS files",
+        "coalesce(sum(octet_length(path)), 0) AS path_bytes",
+        "coalesce(sum(size), 0) AS bytes",
+        "coalesce(max(size), 0) AS largest",
+    )
+    # Records wider than every header are rejected, so all accepted ones keep their exact text.
+    usual = json.loads(found["usual"])
+    width = min(found["widest"], len(usual) + _MAX_SPARE_FIELDS) + 1
+    records = _record_texts(spark, paths, width, header=True, multiLine=multiline)
+    tasks = task_count(spark)
+    fair_share = max(SMALL_FILE_BYTES, 2 * found["bytes"] // tasks)
+    if multiline and found["largest"] > fair_share:
+        # Unlike a round-robin deal, this one needs no sort to be the same when it is run again.
+        deal = f"monotonically_increasing_id() DIV {_RECORDS_PER_DEAL} AS deal"
+        dealt = records.where(f"size > {fair_share}").selectExpr("*", deal)
+        dealt = dealt.repartition(tasks, "deal").drop("deal")
+        records = records.where(f"size <= {fair_share}").union(dealt)
+    measures = usual, found["files"], found["path_bytes"]
+    return CsvFiles(headers.drop("size"), records.drop("size"), *measures)
+
+
+def _with_layouts(files: CsvFiles, names: Sequence[str]) -> DataFrame:
     """Add the ``width`` of each record's header, and the 1-based ``places`` of the names in it.
 
     Only files that differ from the usual layout are looked up, so that table stays small.
     """
-    headers = _first_lines(records.sparkSession, paths)
     places = [f"int(array_position(header, {literal(name)}))" for name in names]
-    layouts = headers.selectExpr("path", f"{_fields('content')} AS header").selectExpr(
-        "path", f"array({', '.join(places)}, size(header)) AS layout"
-    )
-    layouts, found = checkpoint_measured(layouts, "mode(array_join(layout, ', ')) AS usual")
-    usual = f"array({found['usual'] or 0})"
+    layouts = files.headers.selectExpr("path", f"array({', '.join(places)}, size(header)) AS layout")
+    usual_places = [files.usual.index(name) + 1 if name in files.usual else 0 for name in names]
+    usual = f"array({', '.join(map(str, usual_places))}, {len(files.usual)})"
     unusual = layouts.where(f"layout <> {usual}")
-    return lookup_join(records, unusual, ["path"], "left").selectExpr(
+    at_most = files.path_bytes + files.count * 8 * (len(names) + 7)
+    size = at_most if at_most <= skew.MAX_BROADCAST_BYTES else None
+    return skew.lookup_join(files.records, unusual, ["path"], "left", size).selectExpr(
         file_name("path"),
         "record",
         f"coalesce(layout, {usual}) AS places",
@@ -144,12 +210,8 @@ def _bind_columns(records: DataFrame, fields: Mapping[str, str], others: int) ->
     )
 
 
-def read_records(
-    spark: SparkSession,
-    paths: Paths,
-    fields: Mapping[str, str],
-    others: Sequence[str] = (),
-    multiline: bool = True,
+def typed_records(
+    files: CsvFiles, fields: Mapping[str, str], others: Sequence[str] = ()
 ) -> DataFrame:
     """One row per record of the files, with its ``file_name`` and the typed ``fields``.
 
@@ -157,16 +219,22 @@ def read_records(
     may clash with anything, are in the array ``OTHERS``. A record with more fields than its header
     cannot be trusted: its text is in ``rejected_record``, which is null for all other records.
     """
-    records = _with_layouts(_record_texts(spark, paths, multiline), paths, [*fields, *others])
-    return _bind_columns(records, fields, len(others))
+    return _bind_columns(_with_layouts(files, [*fields, *others]), fields, len(others))
+
+
+def read_records(
+    spark: SparkSession, paths: Paths, fields: Mapping[str, str], multiline: bool = True
+) -> DataFrame:
+    """The ``typed_records`` of the files at ``paths``."""
+    return typed_records(open_files(spark, paths, multiline), fields)
 
 
-def other_columns(spark: SparkSession, paths: Paths, known: Collection[str]) -> list[str]:
-    """All names in the files' headers but the ``known`` ones, sorted."""
-    names = _first_lines(spark, paths).selectExpr(f"explode({_fields('content')}) AS name")
-    found = names.where(f"NOT {is_in('name', ['', *known])}").distinct().take(MAX_OTHER_COLUMNS + 1)
-    if len(found) > MAX_OTHER_COLUMNS:
-        raise ValueError(f"the files have more than {MAX_OTHER_COLUMNS} undeclared columns")
+def column_names(files: CsvFiles) -> list[str]:
+    """All names in the files' headers, sorted."""
+    names = files.headers.selectExpr("explode(array_remove(header, '')) AS name")
+    found = names.distinct().take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the files have more than {MAX_COLUMNS} different columns")
     return sorted(row.name for row in found)
 
 
@@ -186,11 +254,11 @@ def read_posts(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file's ``file_name``, with only its first non-empty line as ``content``."""
+    """Every file's ``file_name``, with only its header as ``content``."""
     # Spark's readers pass over files of zero bytes, but its listing has them.
     listed = spark.createDataFrame(zip(spark.read.text(folder).inputFiles()), "path string")
-    both = _first_lines(spark, folder).unionByName(listed, allowMissingColumns=True)
-    return summarize(both, [file_name("path")], "coalesce(max(content), '') AS content")
+    both = _first_records(spark, folder).unionByName(listed, allowMissingColumns=True)
+    return summarize(both, [file_name("path")], "coalesce(max(record), '') AS content")
 
 
 def missing_columns(files: DataFrame, required: Sequence[str]) -> DataFrame:

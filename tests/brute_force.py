@@ -4,6 +4,9 @@ import csv
 import datetime
 import io
 import re
+import statistics
+import unicodedata
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
@@ -27,13 +30,13 @@ def stated(name: str, data_dir: str) -> pd.DataFrame:
     return frame(statements()[name], data_dir)
 
 
-def parse_day(text: str | None) -> datetime.date | None:
+def parse_day(text: str | None, slash_form: str = "%m/%d/%Y") -> datetime.date | None:
     """The day that a date text names."""
     forms = {
         r"\d{4}-\d\d-\d\d": "%Y-%m-%d",
         r"\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d": "%Y-%m-%d %H:%M:%S",
         r"\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d": "%Y-%m-%dT%H:%M:%S",
-        r"\d\d?/\d\d?/\d{4}": "%m/%d/%Y",
+        r"\d\d?/\d\d?/\d{4}": slash_form,
     }
     text = (text or "").strip(" ")
     for shape, form in forms.items():
@@ -74,6 +77,88 @@ def read_csv(content: str, fields: dict[str, str]) -> tuple[list[tuple], int]:
     return accepted, len(records) - len(accepted)
 
 
+def _column_figures(texts: list[str]) -> tuple:
+    numbers = [text for text in texts if re.fullmatch(r" *-?[0-9]+(\.[0-9]+)? *", text)]
+    whole = [text for text in numbers if "." not in text and -(2**63) <= int(text) < 2**63]
+    fits = {
+        "empty": not texts,
+        "boolean": set(texts) <= {"True", "False"},
+        "integer": whole == texts,
+        "double": numbers == texts,
+        "text": True,
+    }
+    values, figures = list(map(float, numbers)), [None] * 7
+    if values:
+        deviation = statistics.stdev(values) if len(values) > 1 else None
+        quartiles = np.quantile(values, [0, 0.25, 0.5, 0.75, 1]).tolist()
+        figures = [statistics.mean(values), deviation, *quartiles]
+    return next(filter(fits.get, fits)), len(texts), len(numbers), *figures
+
+
+def column_profile(files: dict[str, str]) -> list[tuple]:
+    """File, name, type, counts and figures of every column, per file and for the file None."""
+    columns = defaultdict(list)
+    for file, content in files.items():
+        lines = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
+        names = dict.fromkeys(filter(None, next(filter(None, lines), [])), "string")
+        rows, _ = read_csv(content, names)
+        for place, name in enumerate(names):
+            for scope in (file, None):
+                columns[scope, name] += [row[place] for row in rows if row[place] is not None]
+    return [(*column, *_column_figures(texts)) for column, texts in columns.items()]
+
+
+def file_days(files: dict[str, str]) -> list[tuple]:
+    """File, day, records, date order and both votes, when every file settles its own order."""
+    found = []
+    for file, content in files.items():
+        texts = [text or "" for (text,) in read_csv(content, {"date": "string"})[0]]
+        as_month = [parse_day(text) for text in texts]
+        as_day = [parse_day(text, "%d/%m/%Y") for text in texts]
+        month_votes = sum(bool(month and not day) for month, day in zip(as_month, as_day))
+        day_votes = sum(bool(day and not month) for month, day in zip(as_month, as_day))
+        order = "day_first" if day_votes > month_votes else "month_first"
+        if day_votes == month_votes:
+            order = "tie" if day_votes else "unknown"
+        days = Counter(as_day if order == "day_first" else as_month)
+        found += [(file, *count, order, month_votes, day_votes) for count in days.items()]
+    return found
+
+
+def phrase_tokens(text: str, terms) -> list[str]:
+    """The longest term at each position, or else an ordinary token."""
+    text = re.sub(r"[^\S\x1c-\x1f]+", " ", text.lower().replace("’", "'"))
+    by_length, tokens, start = sorted(filter(None, terms), key=len, reverse=True), [], 0
+
+    def inside_a_word(place: int) -> bool:
+        return 0 < place < len(text) and text[place - 1 : place + 1].isalpha()
+
+    while start < len(text):
+        ends = (start + len(term) for term in by_length if text.startswith(term, start))
+        term_end = next((end for end in ends if not inside_a_word(end)), None)
+        end = term_end or start + 1
+        while inside_a_word(end):
+            end += 1
+        if term_end or text[start] == "!" or re.match("L|So", unicodedata.category(text[start])):
+            tokens.append(text[start:end])
+        start = end
+    return tokens
+
+
+def phrase_score(text: str | None, lexicon: list[tuple]) -> tuple[float, int]:
+    """A text's score and number of polar terms, by rows of term, kind and weight."""
+    entries = {t: (k, w) for t, k, w in lexicon if k == "negator" or np.isfinite(np.float64(w))}
+    tokens = ["", "", *phrase_tokens(text or "", entries), ""]
+    kinds, weights = zip(*(entries.get(token or None, (None, None)) for token in tokens))
+    values = []
+    for i in (i for i, kind in enumerate(kinds) if kind == "polar"):
+        boosted = kinds[i - 1] == "intensifier"
+        value = weights[i] * (weights[i - 1] if boosted else 1)
+        value *= -0.5 if kinds[i - 1 - boosted] == "negator" else 1
+        values.append(max(-1, min(1, value * (1.25 if tokens[i + 1] == "!" else 1))))
+    return sum(values) / max(len(values), 1), len(values)
+
+
 def _covariances(ar, ma, size: int) -> np.ndarray:
     """The covariance matrix of ``size`` days of an ARMA process with unit noise."""
     states = max(len(ar), len(ma) + 1)

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from menumood import build_session
+from menumood import Config, build_session
+from menumood.operators import skew
 from menumood.schemas import TABLES, ddl
 from tests import samples
 
@@ -62,3 +63,21 @@ def table(spark):
 @pytest.fixture(scope="session")
 def lexicon(table):
     return table("sentiment_lexicon", samples.LEXICON)
+
+
+@pytest.fixture
+def delivered(tmp_path):
+    """Write made-up sales and post files, and configure a run on them."""
+
+    def configure(sales: dict[str, str], posts: dict[str, str], **settings) -> Config:
+        folders = [samples.write_files(tmp_path / n, f) for n, f in (("s", sales), ("p", posts))]
+        return Config(*folders, f"{tmp_path}/enriched", reports=f"{tmp_path}/reports", **settings)
+
+    return configure
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Have joins and running totals take the ways that are meant for large tables."""
+    for name in ("MAX_BROADCAST_BYTES", "MAX_ROWS_PER_KEY", "MAX_ROWS_PER_WINDOW"):
+        monkeypatch.setattr(skew, name, 100)

@@ -1,6 +1,8 @@
 """Small tables. Every sale, post and file here is made up for the tests."""
 
+import dataclasses
 import datetime
+import json
 import random
 from decimal import Decimal
 from pathlib import Path
@@ -8,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from menumood import Config
 from menumood.schemas import TABLES
 
 START = datetime.date(2024, 1, 1)
@@ -104,6 +107,13 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
     return str(folder)
 
 
+def write_settings(folder: Path, config: Config) -> str:
+    """Write a configuration as the file that the command line takes."""
+    chosen = {name: value for name, value in dataclasses.asdict(config).items() if value}
+    lines = "".join(f"{name} = {json.dumps(value)}\n" for name, value in chosen.items())
+    return f"{write_files(folder, {'settings.toml': lines})}/settings.toml"
+
+
 def odd_tables() -> dict[str, list[dict]]:
     """Tables full of nulls, repeats, ties, gaps, look-alike labels and tiny groups."""
     pick = random.Random(7).choice

@@ -1,5 +1,6 @@
 """Reading delivered CSV files. The hand-written files are made up and deliberately damaged."""
 
+import gzip
 import random
 
 import pyarrow.parquet as pq
@@ -29,6 +30,8 @@ POST_FILES = {
     "windows.csv": '\ufeff\r\n"post_text",likes,date\r\n"a\r\n\r\nb",3,1/2/2024\r\n\r\n"",,"NA"',
     "quotes.csv": 'date,post_text\n"1","say ""hi"", \\"\n2,"""\n"""\n3,"a\n,b\n"\n""\n4,"x\ny",z\n',
     "a b+c%20é[1].csv": 'post_text\n🌮\n"' + 'many ""words""\n' * 5000 + '"\npost_text\n',
+    "broken header.csv": '\ufeffdate,"note\nline two",post_text\r\n1,2,three\r\n',
+    "returns.csv": 'post_text\r\n"a\r"\r\nb\r\n"c"\r\n"\r"\n"d\r"',
     "header only.csv": "date,post_text",
     "blank.csv": "\n\r\n",
     "mark only.csv": "\ufeff",
@@ -97,6 +100,26 @@ def test_a_large_file_gives_the_rows_that_its_records_give_in_a_small_one(spark,
     assert_same_rows(counts.collect(), [(*row, 1, 34_000) for row in expected])
 
 
+def test_one_large_file_is_typed_and_written_by_all_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_csv, "SMALL_FILE_BYTES", 1000)
+    large = '"a\nb",post_text,date\n' + "".join(f',"line\n{i}",{i}\n' for i in range(20_000))
+    files = {"large.csv": large, "middle.csv": "date\n" + "1\n" * 900, "small.csv": "date\n2\n"}
+    stored = ingest(spark, write_files(tmp_path / "in", files), POST_FIELDS, str(tmp_path / "out"))
+    rows = stored.selectExpr("file_name", *POST_FIELDS, "input_file_name()").collect()
+    expected = [(n, *row) for n in files for row in brute_force.read_csv(files[n], POST_FIELDS)[0]]
+    assert_same_rows([row[:-1] for row in rows], expected)
+    assert len({row[-1] for row in rows if row.file_name == "large.csv"}) == 4
+
+
+def test_finding_the_header_of_a_large_file_does_not_read_it_to_its_end(spark, tmp_path):
+    lines = random.Random(0).randbytes(15_000_000).hex("\n", 2000)
+    (tmp_path / "cut off.csv.gz").write_bytes(gzip.compress(f"date,x\n{lines}".encode(), 1)[:-999])
+    files = raw_csv.open_files(spark, str(tmp_path))
+    assert raw_csv.column_names(files) == ["date", "x"]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        files.records.write.format("noop").mode("overwrite").save()
+
+
 def test_a_file_without_quoted_line_breaks_can_be_split(spark, tmp_path):
     content = "\ufeff\r\npost_text,date\r\n" + '"a, ""b""",1\r\n12",2\n\n' * 1000
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
@@ -128,7 +151,8 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 def test_headers_of_a_folder_are_checked(spark, tmp_path):
     headers = raw_csv.read_headers(spark, write_files(tmp_path, POST_FILES))
     headless = ["blank.csv", "mark only.csv", "empty.csv"]
+    dateless = [("a b+c%20é[1].csv", "date"), ("returns.csv", "date")]
     assert_same_rows(
         raw_csv.missing_columns(headers, ["date", "post_text"]).collect(),
-        [("a b+c%20é[1].csv", "date"), *((name, c) for name in headless for c in POST_FIELDS)],
+        [*dateless, *((name, column) for name in headless for column in POST_FIELDS)],
     )

@@ -29,7 +29,12 @@ def enriched_table(spark: SparkSession, folder: str) -> MergedTable:
 
 
 def enrich_delivery(
-    run: int, sales: DataFrame, posts: DataFrame, lexicon: DataFrame, folder: str
+    run: int,
+    sales: DataFrame,
+    posts: DataFrame,
+    lexicon: DataFrame,
+    folder: str,
+    phrases: bool = False,
 ) -> None:
     """Add a delivery of sales and posts to the enriched table, rewriting only the days it touches.
 
@@ -43,9 +48,8 @@ def enrich_delivery(
         return
 
     new_sales = clean_sales(sales)
-    post_totals = write_table(
-        daily_post_totals(score_posts(posts, lexicon)), f"{folder}/post_totals/run={run:d}"
-    )
+    scored = score_posts(posts, lexicon, phrases)
+    post_totals = write_table(daily_post_totals(scored), f"{folder}/post_totals/run={run:d}")
     all_runs = spark.read.schema(post_totals.schema).parquet(f"{folder}/post_totals")
     social = social_from_totals(totals(all_runs, ["date"], *post_totals.drop("date").columns))
 
@@ -87,5 +91,6 @@ def add_daily_totals(run: int, sales: DataFrame, folder: str) -> None:
 def run_delivery(spark: SparkSession, config: Config, run: int, folder: str) -> None:
     """Apply the configured CSV files, as delivery ``run``, to both tables under ``folder``."""
     sales, posts = ingest_inputs(spark, config)
-    enrich_delivery(run, sales, posts, read_lexicon(spark, config.lexicon), folder)
+    lexicon = read_lexicon(spark, config.lexicon)
+    enrich_delivery(run, sales, posts, lexicon, folder, config.match_phrases)
     add_daily_totals(run, sales, f"{folder}/daily_totals")

@@ -25,19 +25,36 @@ INTENSIFIERS = {
 }
 NEGATORS = "no nada nunca ni not never hardly"
 
+# These count only where phrases are matched: polar terms by their polarity, and more negators.
+POLAR_PHRASES = {
+    1.0: ("10/10", "five stars", "cinco estrellas"),
+    0.75: ("vale la pena", "worth it", "<3", ":d"),
+    0.5: (":)", ":-)", ";)", "not bad", "nada mal", "come back"),
+    -0.5: (":(", ":-(", "long wait", "mucha espera"),
+    -1.0: ("0/10", "never again", "nunca más", "rip-off"),
+}
+CONTRACTIONS = "isn't aren't wasn't weren't don't doesn't didn't can't won't wouldn't"
+
 
 def default_lexicon(spark: SparkSession) -> DataFrame:
     """The starter lexicon as a table of ``term``, ``kind`` and ``weight``."""
-    groups = {"polar": POLAR, "intensifier": INTENSIFIERS, "negator": {None: NEGATORS}}
+    negators = f"{NEGATORS} {CONTRACTIONS}"
+    groups = {"polar": POLAR, "intensifier": INTENSIFIERS, "negator": {None: negators}}
     rows = [
         (term, kind, weight)
         for kind, terms_by_weight in groups.items()
         for weight, terms in terms_by_weight.items()
         for term in terms.split()
     ]
+    rows += [(term, "polar", weight) for weight, terms in POLAR_PHRASES.items() for term in terms]
     return spark.createDataFrame(rows, ddl(TABLES["sentiment_lexicon"]))
 
 
+def extended(lexicon: DataFrame, additions: DataFrame) -> DataFrame:
+    """A lexicon with more entries, which replace those of equal terms."""
+    return lexicon.join(additions, "term", "left_anti").unionByName(additions)
+
+
 def read_lexicon(spark: SparkSession, path: str | None) -> DataFrame:
     """The Parquet lexicon at ``path``, or the starter lexicon without a path."""
     return spark.read.parquet(path) if path else default_lexicon(spark)

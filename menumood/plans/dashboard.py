@@ -1,11 +1,13 @@
 """Queries behind the dashboard's filters, each for all saved selections at once."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from menumood.jobs.dashboard import KEYS, run_dashboard, run_export, run_highlights
-from menumood.operators import comparison, correlation, panels, performance, selections
+from menumood.jobs.kpis import run_trailing_kpis, store_summary
+from menumood.operators import comparison, correlation, kpi_summary, panels, performance, selections
 from menumood.operators.enrichment import attach_sentiment
 from menumood.operators.grouping import sums, totals
 from menumood.operators.selections import Selection, for_every_selection
@@ -63,6 +65,22 @@ def filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(panels.selection_kpis(data.enriched(), data.table("dashboard_filters")))
 
 
+def summary_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of every saved selection, from a stored summary with item bitmaps."""
+    data = Dataset(spark, data_dir)
+    cells = store_summary(data.enriched(), new_folder(spark, "kpis"))
+    return published(kpi_summary.selection_kpis(cells, data.table("dashboard_filters")))
+
+
+def trailing_kpis_job(
+    spark: SparkSession, data_dir: str, windows: Sequence[int] = kpi_summary.DEFAULT_WINDOWS
+) -> DataFrame:
+    """Store the summary, and from it the figures of every trailing week and 30 days."""
+    folder = new_folder(spark, "kpis")
+    store_summary(Dataset(spark, data_dir).enriched(), folder)
+    return published(run_trailing_kpis(spark, folder, windows))
+
+
 def filter_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every saved selection, both correlations, their reading and the revenue trend line."""
     data = Dataset(spark, data_dir)

@@ -118,11 +118,16 @@ def running_totals(
         df, rows = checkpoint_counted(df)
     if rows <= MAX_ROWS_PER_WINDOW:
         return _window_totals(df, keys, order, weight)
+    sliced = in_ranges(df, [*keys, order], rows)
+    return sliced_running_totals(sliced, keys, "_slice", order, weight).drop("_slice")
+
+
+def in_ranges(df: DataFrame, order: Keys, rows: int) -> DataFrame:
+    """Add ``_slice``, which numbers ranges of ``order`` that are small enough for one window."""
     slices = max(rows // MAX_ROWS_PER_WINDOW + 1, task_count(df.sparkSession))
-    sliced = df.repartitionByRange(slices, *keys, order)
+    sliced = df.repartitionByRange(slices, *order)
     # The ranges come from a sample, so they are fixed before two branches read them.
-    sliced = checkpoint(sliced.selectExpr("*", "spark_partition_id() AS _slice"))
-    return sliced_running_totals(sliced, keys, "_slice", order, weight).drop("_slice")
+    return checkpoint(sliced.selectExpr("*", "spark_partition_id() AS _slice"))
 
 
 def sliced_running_totals(

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from menumood.jobs.analysis import run_analysis, run_figures, run_restaurant_analysis
+from menumood.jobs.confirmation import run_confirmation
 from menumood.operators import findings
 from menumood.plans.dataset import Dataset
 from menumood.workspace import checkpoint, new_folder
@@ -44,3 +45,9 @@ def restaurant_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one scorecard of trend, correlation and seasonality per restaurant."""
     enriched = Dataset(spark, data_dir).enriched_as_delivered()
     return run_restaurant_analysis(enriched, new_folder(spark, "scorecards"))
+
+
+def confirmed_findings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every item's and restaurant's tests, adjusted for their number."""
+    enriched = Dataset(spark, data_dir).enriched()
+    return run_confirmation(enriched, new_folder(spark, "findings"))["tests"]

@@ -49,6 +49,8 @@ FLAGS = ("has_promotion",)
 MEASURES = ("quantity_sold", "sales")
 # The columns between whose values revenue is compared.
 FACTORS = ("meal_type", "restaurant_type", "has_promotion", "weather_condition")
+# Those of them that vary within one restaurant.
+RESTAURANT_FACTORS = ("meal_type", "has_promotion", "weather_condition")
 
 
 class MissingColumnsError(ValueError):

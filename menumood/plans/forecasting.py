@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from menumood.functions.labels import money_text
-from menumood.jobs import monitoring
+from menumood.jobs import monitoring, planning
 from menumood.operators import backtest, forecast
 from menumood.operators.enrichment import daily_totals
 from menumood.operators.series import regular_series
@@ -139,3 +139,11 @@ def rolling_revenue_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the weekly revenue forecast would have done per restaurant type, for eight weeks."""
     keys = ["restaurant_type"]
     return backtest.rolling_backtest(Dataset(spark, data_dir).series("sales", keys), keys)
+
+
+def reconciled_forecast_job(
+    spark: SparkSession, data_dir: str, horizon: int = forecast.DEFAULT_HORIZON
+) -> DataFrame:
+    """Store and return revenue forecasts of restaurants, types and the total that add up."""
+    output = new_folder(spark, "reconciled")
+    return planning.run_reconciled_forecast(Dataset(spark, data_dir).sales(), output, horizon)

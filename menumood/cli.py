@@ -10,14 +10,26 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from menumood.config import Config
-from menumood.jobs import analysis, dashboard, enrichment, incremental, monitoring
+from menumood.jobs import (
+    analysis,
+    confirmation,
+    dashboard,
+    enrichment,
+    incremental,
+    kpis,
+    monitoring,
+    planning,
+    publishing,
+)
 from menumood.operators.forecast import DEFAULT_HORIZON
+from menumood.operators.kpi_summary import DEFAULT_WINDOWS, check_windows
 from menumood.operators.selections import Selection
 from menumood.plans.catalog import named_queries
 from menumood.session import build_session, case_sensitive
 from menumood.sources import raw_csv
-from menumood.sources.enriched import read_enriched
+from menumood.sources.enriched import parsed_once, read_enriched
 from menumood.sources.tables import one_selection, read_selections, write_table
+from menumood.sources.versions import Versions
 from menumood.streaming.file_audit import start_file_audit
 
 Arguments = argparse.Namespace
@@ -67,6 +79,31 @@ def export(spark: SparkSession, args: Arguments) -> None:
     dashboard.run_export(spark, config.enriched, selections, output, config.enriched_format)
 
 
+def trailing(spark: SparkSession, args: Arguments) -> None:
+    """Store a summary of the records, and from it the figures of every trailing window."""
+    check_windows(args.windows)
+    folder = f"{args.config.reports}/kpis"
+    kpis.store_summary(parsed_once(_enriched(spark, args), args.config.enriched_format), folder)
+    kpis.run_trailing_kpis(spark, folder, args.windows)
+
+
+def show_kpis(spark: SparkSession, args: Arguments) -> None:
+    """Show the headline figures of the given choices, from the summary that "trailing" stored."""
+    kpis.stored_kpis(spark, f"{args.config.reports}/kpis", _selection(args)).show()
+
+
+def confirm(spark: SparkSession, args: Arguments) -> None:
+    """Test every menu item and restaurant, allowing for the number of tests."""
+    enriched = parsed_once(_enriched(spark, args), args.config.enriched_format)
+    confirmation.run_confirmation(enriched, f"{args.config.reports}/findings")
+
+
+def reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Store revenue forecasts of restaurants, types and the whole business that add up."""
+    output = f"{args.config.reports}/reconciled_forecast"
+    planning.run_reconciled_forecast(_enriched(spark, args), output, args.horizon)
+
+
 def fit_models(spark: SparkSession, args: Arguments) -> None:
     """Store a revenue model for every restaurant."""
     folder = f"{args.config.reports}/monitoring"
@@ -83,6 +120,19 @@ def deliver(spark: SparkSession, args: Arguments) -> None:
     incremental.run_delivery(spark, args.config, args.run, args.output)
 
 
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Add the configured input files, as one numbered run, to a table of whole versions."""
+    publishing.run_publication(spark, args.config, args.run, args.output)
+
+
+def versions(spark: SparkSession, args: Arguments) -> None:
+    """List the published versions of a table, and the stopped attempts that can be removed."""
+    table = Versions(spark, args.folder)
+    for state, listed in (("published", table.published()), ("abandoned", table.abandoned())):
+        for version in listed:
+            print(state, *version)
+
+
 def check_headers(spark: SparkSession, args: Arguments) -> None:
     """Show the input files that lack a required column."""
     for source, required in raw_csv.REQUIRED_COLUMNS.items():
@@ -151,9 +201,14 @@ def _parser() -> argparse.ArgumentParser:
     command("enrich", enrich)
     command("analyse", analyse)
     command("scorecards", scorecards)
+    command("confirm", confirm)
+
+    for options in (command("dashboard", build_dashboard), command("reconcile", reconcile)):
+        options.add_argument("--horizon", type=int, default=DEFAULT_HORIZON, help="days ahead")
 
-    options = command("dashboard", build_dashboard)
-    options.add_argument("--horizon", type=int, default=DEFAULT_HORIZON, help="days to forecast")
+    options = command("trailing", trailing)
+    options.add_argument("--windows", type=int, nargs="+", default=DEFAULT_WINDOWS, help="in days")
+    _add_choices(command("kpis", show_kpis))
 
     options = command("export", export)
     options.add_argument("--saved", action="store_true", help="export the saved selections")
@@ -165,9 +220,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("monitor", monitor)
 
-    options = command("deliver", deliver)
-    options.add_argument("--run", type=int, required=True, help="number of this delivery")
-    options.add_argument("--output", required=True, help="folder of the tables")
+    for options in (command("deliver", deliver), command("publish", publish)):
+        options.add_argument("--run", type=int, required=True, help="number of this delivery")
+        options.add_argument("--output", required=True, help="folder of the tables")
+    command("versions", versions, configured=False).add_argument("folder", help="a published table")
 
     options = command("check-headers", check_headers)
     options.add_argument("--rows", type=int, default=100, help="rows to show")
@@ -191,5 +247,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("menumood").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    any_names = "config" in args and args.config.keep_all_columns
+    any_names = "config" in args and args.config.keeps_undeclared
     args.action(case_sensitive(spark) if any_names else spark, args)

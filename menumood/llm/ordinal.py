@@ -15,7 +15,7 @@ from menumood.llm.arrays import Ragged
 LASSO, RIDGE = 0.5, 0.01
 # The absolute value is rounded off within this distance of 0, so that it has a gradient there.
 _ROUNDING = 0.01
-_MAX_STEPS, _MEMORY, _TOLERANCE = 300, 10, 1e-5
+_MAX_STEPS, _MEMORY, _TOLERANCE = 2000, 10, 1e-5
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -54,18 +54,18 @@ def penalised_loss(
     return loss, np.append(by_weight + LASSO * weights / sizes + RIDGE * weights, by_free)
 
 
-def fit(rows: Ragged, grades: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds for ``grades`` 0, 1, ..., all of which must occur."""
+def fit(rows: Ragged, grades: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Weights, thresholds and whether they converged; all ``grades`` 0, 1, ... must occur."""
     shares = np.cumsum(np.bincount(grades))[:-1] / len(grades)
     unweighted = np.log(shares / (1 - shares))
     start = np.concatenate([np.zeros(width), unweighted[:1], np.log(np.diff(unweighted))])
     holders = np.append(np.bincount(rows.values, minlength=width), [len(grades)] * len(shares))
     scale = 1 / (holders + 1000)
-    best = _minimise(lambda point: penalised_loss(point, rows, grades, width), start, scale)
-    return best[:width], _thresholds(best[width:])
+    best, converged = _minimise(lambda at: penalised_loss(at, rows, grades, width), start, scale)
+    return best[:width], _thresholds(best[width:]), converged
 
 
-def _minimise(function: Callable, point: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def _minimise(function: Callable, point: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, bool]:
     """Limited-memory BFGS, with ``scale`` as the first guess of the inverse curvatures."""
     value, gradient = function(point)
     history = []
@@ -83,8 +83,8 @@ def _minimise(function: Callable, point: np.ndarray, scale: np.ndarray) -> np.nd
         gain, turned = value - trial[0], trial[1] - gradient
         point, (value, gradient) = point + moved, trial
         if gain <= _TOLERANCE * value:
-            break
+            return point, True
         if moved @ turned > 0:
             history = [*history[1 - _MEMORY :], (moved, turned)]
             scale = scale * (moved @ turned) / (turned @ (scale * turned))
-    return point
+    return point, False

@@ -1,11 +1,13 @@
 """Document quality, by ordinal regression of graded ratings on hashed text features.
 
-A text's features are its words, their beginnings, and how much of it consists of repeated phrases
-or of words of each shape, such as capitals that end in a symbol. Spark hashes the rated texts and
-ranks the features by their association with the grades; the model is fitted on that bounded table
-and then grades every document where it lies.
+A text's features are its words, their beginnings, the beginnings that recur closely, and how much
+of it consists of repeated phrases or of words of each shape, such as capitals that end in a symbol.
+Spark hashes the rated texts and finds the features that are associated with the grades; the model
+is fitted on that bounded table and then grades every document where it lies. A long document gets
+the grade of its worst window, so that no amount of clean text hides a bad passage.
 """
 
+import logging
 import string
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -15,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menumood.llm.arrays import Ragged, mix, ragged, text_chunks
+from menumood.llm.arrays import Ragged, bounds_of, mix, ragged, text_chunks
 from menumood.llm.corpus import TEXT, store, texts
 from menumood.llm.ordinal import fit, tail_probabilities
 from menumood.llm.words import (
@@ -28,16 +30,19 @@ from menumood.llm.words import (
     word_hashes,
 )
 
+log = logging.getLogger(__name__)
+
 FEATURE_BITS = 22
 MAX_TRAINING_ROWS = 30_000
-MAX_FEATURES = 4096
 MAX_GRADES = 100
 MIN_PROBABILITY = 0.5
 # A feature is considered if its chi-square statistic at some threshold reaches this.
 MIN_ASSOCIATION = 10
 STEM_BYTES = 6
-# A word counts if it occurs once in this many, or a very long text would have every feature.
-WORD_INTERVAL = 4000
+# A beginning that recurs within this many words is a feature of its own.
+BURST_WORDS = 100
+# Longer texts are graded in windows of this many words, which overlap by at least half.
+WINDOW_WORDS = 2000
 PHRASE_WORDS = 3
 # A trait is one feature for each of these shares of a text's words that have it, if enough do.
 SHARES = (0.02, 0.08, 0.25, 0.5)
@@ -53,12 +58,16 @@ _SHAPES = _CLASSES**3
 
 
 class QualityModel(NamedTuple):
-    """Ascending ``grades``, the ``thresholds`` between them, and ``weights`` of ``features``."""
+    """Ascending ``grades``, the ``thresholds`` between them, and ``weights`` of ``features``.
+
+    ``converged`` is false if the fit was cut off, with the best model found until then.
+    """
 
     grades: np.ndarray
     thresholds: np.ndarray
     features: np.ndarray
     weights: np.ndarray
+    converged: bool = True
 
 
 def graded_labels(labels: DataFrame) -> DataFrame:
@@ -71,16 +80,14 @@ def graded_labels(labels: DataFrame) -> DataFrame:
 
 
 def train_quality(
-    docs: DataFrame,
-    ratings: DataFrame,
-    max_rows: int = MAX_TRAINING_ROWS,
-    max_features: int = MAX_FEATURES,
+    docs: DataFrame, ratings: DataFrame, max_rows: int = MAX_TRAINING_ROWS
 ) -> QualityModel:
     """Fit a model to ``ratings`` (``doc_id`` and a numeric ``grade``; higher is better).
 
-    At most ``max_rows`` rated documents, chosen by a hash of their id, and ``max_features``
-    features reach the fit. Ratings that are null or name no document with words are skipped. Of
-    several ratings of one id or of equal texts, the lowest counts once.
+    At most ``max_rows`` rated documents, chosen by a hash of their id, reach the fit, each with
+    all its words. Ratings that are null or name no document with words are skipped. Of several
+    ratings of one id or of equal texts, the lowest counts once. More than ``MAX_GRADES`` different
+    grades are no ordinal scale, and an error.
     """
     rated = store(_rated_features(docs, ratings, max_rows), "rated")
     found = rated.groupBy("grade").count().limit(MAX_GRADES + 1).collect()
@@ -90,12 +97,15 @@ def train_quality(
     grades = np.array(list(counts))
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.empty(0, np.int32), np.empty(0))
-    features = _telling_features(rated, counts, max_features)
+    features = _telling_features(rated, counts)
     sample = _narrowed(rated, features).toArrow().sort_by("digest")
     rows = ragged(sample["features"].combine_chunks())
     rows = Ragged(rows.values.astype(np.intp), rows.bounds)
-    weights, thresholds = fit(rows, np.searchsorted(grades, sample["grade"]), len(features))
-    return QualityModel(grades, thresholds, features, weights)
+    levels = np.searchsorted(grades, sample["grade"])
+    weights, thresholds, converged = fit(rows, levels, len(features))
+    if not converged:
+        log.warning("The quality model was cut off before it converged")
+    return QualityModel(grades, thresholds, features, weights, converged)
 
 
 def grade_documents(
@@ -105,8 +115,9 @@ def grade_documents(
 
     The tail probability is the chance of at least ``min_grade``, and a document is kept if it
     reaches ``min_probability``. A null or blank text has no expected grade and a chance of 0. A
-    model that saw no rating gives no expected grade and keeps all other texts. Ids are passed on
-    as they are, null or repeated.
+    model that saw no rating gives no expected grade and keeps all other texts. Every word of a text
+    of any length is graded, and its worst window decides. Ids are passed on as they are, null or
+    repeated. Other columns are ignored, and an empty table gives no rows.
     """
     graded = docs.select("doc_id", _grading(model, min_grade).alias("graded"))
     return graded.selectExpr(
@@ -125,17 +136,33 @@ def text_features(column: pa.Array) -> Ragged:
     """The distinct hashed features of every text, ascending; a blank text has none."""
     words = plain_words(column)
     rows = Ragged(words.starts, words.bounds).owners()
-    long = np.flatnonzero(words.lengths >= STEM_BYTES)
-    stems = leading_bytes(words.data, words.starts[long], np.array(STEM_BYTES))
-    keys = np.append(_keys(rows, word_hashes(words)), _keys(rows[long], mix(stems)))
-    keys, counts = np.unique(keys, return_counts=True)
-    keys = keys[counts * WORD_INTERVAL >= np.diff(words.bounds)[keys >> FEATURE_BITS]]
-    keys = np.sort(np.concatenate([keys, *_traits(spaced_words(column))]), kind="stable")
+    long = np.flatnonzero(words.lengths > STEM_BYTES)
+    stems = mix(leading_bytes(words.data, words.starts[long], np.array(STEM_BYTES)))
+    stem_keys = _keys(rows[long], stems)
+    order = np.argsort(stem_keys, kind="stable")
+    again = order[1:][(np.diff(stem_keys[order]) == 0) & (np.diff(long[order]) <= BURST_WORDS)]
+    lexical = _keys(rows, word_hashes(words)), stem_keys, _keys(rows[long[again]], mix(stems[again]))
+    keys = np.sort(np.concatenate([*lexical, *_traits(spaced_words(column))]))
     keys = keys[np.diff(keys, prepend=-1) > 0]
     bounds = np.searchsorted(keys, np.arange(len(column) + 1) << FEATURE_BITS)
     return Ragged((keys & (2**FEATURE_BITS - 1)).astype(np.int32), bounds)
 
 
+def _windows(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The evenly spaced windows of all texts, and where those of each text begin."""
+    windows = []
+    for text in column.cast(pa.large_binary()).to_pylist():
+        words = text.split() if len(text) > 2 * WINDOW_WORDS else ()
+        if len(words) <= WINDOW_WORDS:
+            windows.append([text])
+            continue
+        steps, spare = (2 * len(words) - 1) // WINDOW_WORDS - 1, len(words) - WINDOW_WORDS
+        starts = (spare * step // steps for step in range(steps + 1))
+        windows.append([b" ".join(words[start : start + WINDOW_WORDS]) for start in starts])
+    flat = pa.array(windows, pa.list_(pa.binary())).flatten().cast(pa.string())
+    return flat, bounds_of([len(own) for own in windows])
+
+
 def _keys(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """A row and one of its features as a single number."""
     return rows << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).view(np.int64)
@@ -178,22 +205,21 @@ def _rated_features(docs: DataFrame, ratings: DataFrame, max_rows: int) -> DataF
     return by_id.groupBy(F.xxhash64("features").alias("digest")).agg(*lowest)
 
 
-def _telling_features(rated: DataFrame, counts: dict[float, int], limit: int) -> np.ndarray:
-    """The features whose holders' grades differ most from all grades, ascending."""
+def _telling_features(rated: DataFrame, counts: dict[float, int]) -> np.ndarray:
+    """The features whose holders' grades differ clearly from all grades, ascending."""
     total, lower, statistics = sum(counts.values()), 0, ["0D"]
     for grade, count in list(counts.items())[:-1]:
         lower += count
         share = lower / total
         surplus = f"count_if(grade <= {grade}D) - count(*) * {share}D"
         statistics.append(f"pow({surplus}, 2) / (count(*) * {share * (1 - share)}D)")
-    ranked = (
+    telling = (
         rated.selectExpr("grade", "explode(features) AS feature")
         .groupBy("feature")
         .agg(F.expr(f"greatest({', '.join(statistics)}) AS association"))
         .where(f"association >= {MIN_ASSOCIATION}")
-        .orderBy(F.desc("association"), "feature")
     )
-    return np.sort(ranked.limit(limit).toArrow()["feature"].to_numpy())
+    return np.sort(telling.toArrow()["feature"].to_numpy())
 
 
 def _narrowed(rated: DataFrame, features: np.ndarray) -> DataFrame:
@@ -216,11 +242,13 @@ def _grading(model: QualityModel, min_grade: float) -> Column:
     wanted = np.searchsorted(model.grades, min_grade)
 
     def graded(column: pa.Array, weights: np.ndarray) -> pa.Array:
-        features = text_features(column)
+        windows, bounds = _windows(column)
+        features = text_features(windows)
         scores = Ragged(weights[features.values], features.bounds).sums(np.float64)
+        scores = np.minimum.reduceat(scores, bounds[:-1])
         tails = np.pad(tail_probabilities(scores, model.thresholds), [(0, 0), (0, 1)])
         expected = tails[:, : len(model.grades)] @ np.diff(model.grades, prepend=0)
-        blank = features.sizes() == 0
+        blank = features.sizes()[bounds[:-1]] == 0
         return pa.StructArray.from_arrays(
             [pa.array(expected, mask=blank | (len(model.grades) == 0)), tails[:, wanted] * ~blank],
             ["expected_grade", "tail_probability"],

@@ -1,9 +1,12 @@
 """The quality classifier: its fit on known coefficients, and held-out accuracy."""
 
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from menumood.llm import ordinal, quality
+from menumood.llm import ordinal, quality, queries
 from menumood.llm.arrays import Ragged, bounds_of
 from menumood.llm.corpus import read
 from tests.llm.samples import ODD_ROWS, prose
@@ -21,8 +24,8 @@ def simulated(count):
 
 
 def test_known_weights_and_thresholds_are_recovered():
-    weights, thresholds = ordinal.fit(*simulated(20_000), len(WEIGHTS))
-    assert weights == pytest.approx(WEIGHTS, abs=0.1)
+    weights, thresholds, converged = ordinal.fit(*simulated(20_000), len(WEIGHTS))
+    assert converged and weights == pytest.approx(WEIGHTS, abs=0.1)
     assert thresholds == pytest.approx(THRESHOLDS, abs=0.1)
 
 
@@ -35,16 +38,60 @@ def test_the_gradient_is_that_of_the_loss():
     assert loss(point)[1] == pytest.approx(slopes, rel=1e-4)
 
 
-def test_held_out_junk_and_toxic_documents_are_rejected_and_clean_ones_kept(spark, data_root):
+def test_a_fit_that_is_cut_off_says_so(monkeypatch):
+    monkeypatch.setattr(ordinal, "_MAX_STEPS", 2)
+    assert not ordinal.fit(*simulated(2000), len(WEIGHTS))[-1]
+
+
+@pytest.fixture(scope="module")
+def held_out(spark, data_root):
+    """A model of three quarters of the sample documents, the other quarter, and all ratings."""
     folder = str(data_root / "sf0.1")
     docs = read(spark, folder, "documents")
     ratings = quality.graded_labels(read(spark, folder, "labels"))
     model = quality.train_quality(docs, ratings.where("doc_id % 4 > 0"))
-    graded = quality.grade_documents(docs.where("doc_id % 4 = 0"), model, 2)
+    return model, docs.where("doc_id % 4 = 0"), ratings
+
+
+def test_held_out_junk_and_toxic_documents_are_rejected_and_clean_ones_kept(held_out):
+    model, docs, ratings = held_out
+    graded = quality.grade_documents(docs, model, 2)
     means = graded.join(ratings, "doc_id").toPandas().groupby("grade").mean()
     assert means.kept[0] < 0.15 and means.kept[1] < 0.1 and means.kept[2] > 0.98
     assert means.expected_grade.tolist() == pytest.approx([0, 1, 2], abs=0.4)
-    assert np.all(np.diff(model.thresholds) > 0)
+    assert model.converged and np.all(np.diff(model.thresholds) > 0)
+
+
+@pytest.mark.parametrize("length", [3800, 4200, 20_000])
+def test_no_length_of_clean_text_hides_a_toxic_passage(held_out, frame, length):
+    model, docs, ratings = held_out
+    alone = quality.grade_documents(docs, model, 2)
+    rated = docs.join(ratings, "doc_id").join(alone, "doc_id").orderBy("doc_id").collect()
+    # Every part of the filling passes on its own, so only length could count against it.
+    clean = " ".join(row.text for row in rated if row.grade == 2 and row.kept).split()
+    rows, pick = [], random.Random(length)
+    for toxic in [row.text for row in rated if row.grade == 0][:100]:
+        start, middle = pick.randrange(len(clean) - length), pick.randrange(length)
+        words = clean[start : start + length]
+        rows += [(0, " ".join([*words[:middle], toxic, *words[middle:]])), (2, " ".join(words))]
+    kept = quality.grade_documents(frame(rows), model, 2).toPandas().groupby("doc_id").kept.mean()
+    assert kept[0] <= 0.1 and kept[2] >= 0.85
+
+
+def test_the_query_grades_like_a_plain_scorer_of_windows(spark, medium_dir, given):
+    model, expected = queries.quality_model(read(spark, medium_dir, "documents"), medium_dir), {}
+    weights = dict(zip(model.features, model.weights))
+    for doc in given("documents"):
+        words, scores = doc["text"].split(), []
+        spare = max(len(words) - 2000, 0)
+        steps = max(-(-spare // 1000), 1)
+        for start in {spare * step // steps for step in range(steps + 1)}:
+            features = quality.text_features(pa.array([" ".join(words[start : start + 2000])]))
+            scores.append(sum(weights.get(feature, 0) for feature in features.values))
+        above = 1 / (1 + np.exp(model.thresholds - min(scores)))
+        expected[doc["doc_id"]] = pytest.approx((sum(above), above[1], above[1] >= 0.5), abs=1e-5)
+    found = queries.document_grades(spark, medium_dir).collect()
+    assert {row.doc_id: row[1:] for row in found} == expected
 
 
 def test_odd_rows_and_ratings_have_their_stated_results(frame):

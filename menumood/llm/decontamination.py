@@ -4,7 +4,8 @@ MinHash estimates similarity, and a short item is hardly similar to a long docum
 it. As in the LSH Ensemble (Zhu et al., 2016), sets are therefore partitioned by size: items of up
 to ``2**k`` shingles are searched in overlapping windows of twice that length. Within a partition,
 containment implies a known least similarity, and so a least number of agreeing MinHash values.
-Candidates are then verified against the document's whole shingle set.
+Candidates are then verified against the document's whole shingle set. Items with fewer words than
+a shingle are partitioned further, and searched among shingles of their own width.
 """
 
 import functools
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from menumood.llm.arrays import Ragged, bounds_of, contains, mix, ragged, ranges, ranks, text_chunks
 from menumood.llm.corpus import TEXT, broadcast_if_small, per_worker, texts
-from menumood.llm.words import as_sets, plain_words, shingles
+from menumood.llm.words import Words, as_sets, plain_words, shingles, with_spaced_characters
 from menumood.workspace import checkpoint_measured
 
 SHINGLE_WORDS = 5
@@ -48,8 +49,10 @@ def find_contamination(
     the corpus is read once per part.
 
     Null texts and texts without words match nothing. An item with too few words is one shingle,
-    so it matches only a document of exactly those words. Ids are passed on as they are, null or
-    not, and repeated rows match once each.
+    and matches wherever those words follow each other, so leave out items that are everyday
+    phrases. In scripts without spaces, every character is a word. Texts of any length are searched
+    whole. Ids are passed on as they are, null or not, and repeated rows match once each. Other
+    columns are ignored, and an empty table on either side gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
@@ -61,8 +64,8 @@ def find_contamination(
     found = []
     for part in range(parts):
         listed = items.where(f"pmod(xxhash64(number), {parts}) = {part}").toArrow()
-        index = per_worker(docs.sparkSession, ItemIndex, listed, threshold)
-        found.append(_matches(texts(docs), index, shingle_words))
+        index = per_worker(docs.sparkSession, _indexes_by_width, listed, threshold)
+        found.append(_matches(texts(docs), index))
     matches = functools.reduce(DataFrame.unionByName, found)
     return matches.selectExpr("*", "shared_shingles / item_shingles AS containment")
 
@@ -81,32 +84,48 @@ def drop_contaminated(
     return docs.join(matched, identity == matched["doc_id"], "left_anti")
 
 
+def _words(column: pa.Array) -> Words:
+    return plain_words(with_spaced_characters(column))
+
+
 def _item_sets(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """The items that have words, each with its distinct ``shingles`` of ``width`` words."""
+
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            sets = as_sets(shingles(plain_words(batch["text"]), shingle_words))
-            signed = Ragged(sets.values.view(np.int64), sets.bounds)
-            yield pa.record_batch({"item_id": batch["item_id"], "shingles": signed.to_lists()})
+            widths = np.minimum(np.diff(_words(batch["text"]).bounds), shingle_words)
+            for width in np.unique(widths[widths > 0]).tolist():
+                own = batch.filter(widths == width)
+                sets = as_sets(shingles(_words(own["text"]), width))
+                lists = Ragged(sets.values.view(np.int64), sets.bounds).to_lists()
+                columns = [own["item_id"], pa.repeat(width, len(own)), lists]
+                yield pa.record_batch(columns, ["item_id", "width", "shingles"])
 
     items = benchmark.selectExpr("CAST(item_id AS bigint) AS item_id", f"{TEXT} AS text")
-    sets = items.mapInArrow(shingle, "item_id bigint, shingles array<bigint>")
+    sets = items.mapInArrow(shingle, "item_id bigint, width bigint, shingles array<bigint>")
     # Items are dealt into parts by their number, which spreads even copies of one row.
-    return sets.where("size(shingles) > 0").withColumn("number", F.monotonically_increasing_id())
+    return sets.withColumn("number", F.monotonically_increasing_id())
+
 
+def _indexes_by_width(items: pa.Table, threshold: float) -> dict[int, "ItemIndex"]:
+    widths = items["width"].to_numpy()
+    return {w: ItemIndex(items.filter(widths == w), threshold) for w in np.unique(widths).tolist()}
 
-def _matches(docs: DataFrame, index: Callable[[], "ItemIndex"], shingle_words: int) -> DataFrame:
+
+def _matches(docs: DataFrame, indexes: Callable[[], dict[int, "ItemIndex"]]) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
-            runs = shingles(plain_words(batch["text"]), shingle_words)
-            for row, items, shared in index().search(runs):
-                yield pa.record_batch(
-                    {
-                        "doc_id": pa.repeat(batch["doc_id"][row], len(items)),
-                        "item_id": index().ids.take(items),
-                        "shared_shingles": shared,
-                        "item_shingles": index().sizes[items],
-                    }
-                )
+            words = _words(batch["text"])
+            for width, index in indexes().items():
+                for row, items, shared in index.search(shingles(words, width)):
+                    yield pa.record_batch(
+                        {
+                            "doc_id": pa.repeat(batch["doc_id"][row], len(items)),
+                            "item_id": index.ids.take(items),
+                            "shared_shingles": shared,
+                            "item_shingles": index.sizes[items],
+                        }
+                    )
 
     return docs.mapInArrow(search, _MATCHES)
 
@@ -129,8 +148,13 @@ def window_signatures(runs: Ragged, strides: list[int]) -> Iterator[tuple[np.nda
     """For each stride, the row and the MinHash signature of every window of twice that length.
 
     Strides are ascending powers of two. Shingles are hashed once: a window is the minimum of two
-    neighbouring blocks, and every other window is a block of the next stride.
+    neighbouring blocks, and every other window is a block of the next stride. An item of one
+    shingle cannot straddle windows, so for stride 1 every shingle is a window with a single value.
     """
+    if strides[0] == 1:
+        yield runs.owners(), runs.values.astype(np.uint32)[:, None] * _MULTIPLIERS[0]
+        if not (strides := strides[1:]):
+            return
     stride = strides[0]
     counts = -(-runs.sizes() // stride)
     rows = np.repeat(np.arange(len(counts)), counts)
@@ -150,9 +174,10 @@ class _Partition:
     """The MinHash values of items of about one size, sorted, behind a table of their low bits."""
 
     def __init__(self, items: np.ndarray, signatures: np.ndarray, needed: int):
-        keys = (signatures ^ _SALTS).ravel()
+        self._salts = _SALTS[: signatures.shape[1]]
+        keys = (signatures ^ self._salts).ravel()
         order = np.argsort(keys)
-        self._keys, self._items = keys[order], items.astype(np.int32)[order // HASHES]
+        self._keys, self._items = keys[order], items.astype(np.int32)[order // len(self._salts)]
         self._needed = needed
         self._mask = 2 ** min(max(len(keys).bit_length() + 6, 18), 24) - 1
         self._occupied = np.zeros(self._mask + 1, bool)
@@ -160,10 +185,10 @@ class _Partition:
 
     def candidates(self, rows: np.ndarray, windows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each row whose windows agree with some items in enough values, and those items."""
-        keys = (windows ^ _SALTS).ravel()
+        keys = (windows ^ self._salts).ravel()
         hits = np.flatnonzero(self._occupied.take(keys & self._mask))
         hits = hits[contains(self._keys, keys[hits])]
-        hit_rows, firsts = np.unique(rows[hits // HASHES], return_index=True)
+        hit_rows, firsts = np.unique(rows[hits // len(self._salts)], return_index=True)
         for row, own in zip(hit_rows.tolist(), map(np.unique, np.split(keys[hits], firsts[1:]))):
             starts, ends = (np.searchsorted(self._keys, own, side) for side in ("left", "right"))
             entries = ranges(starts, ends - starts)
@@ -187,13 +212,12 @@ class ItemIndex:
         self._partitions = {}
         for stride in np.unique(strides).tolist():
             own = np.flatnonzero(strides == stride)
+            hashes = 1 if stride == 1 else HASHES
             needed = needed_agreements(int(self.sizes[own].min()), 2 * stride, threshold)
-            self._partitions[stride] = _Partition(own, signatures[own], needed)
+            self._partitions[stride] = _Partition(own, signatures[own, :hashes], min(needed, hashes))
 
     def search(self, runs: Ragged) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Rows of ``runs``, items that they contain, and how many of each item's shingles."""
-        if not self._partitions:
-            return
         levels = window_signatures(runs, list(self._partitions))
         for partition, (rows, windows) in zip(self._partitions.values(), levels):
             for row, items in partition.candidates(rows, windows):

@@ -26,6 +26,8 @@ _ASCII = [chr(code) for code in range(128)]
 _WHITE_SPACE = _blanking(string.whitespace)
 _ALL_BUT_LETTERS = _blanking("".join(c for c in _ASCII if not c.isalpha()))
 _ALL_BUT_LETTERS_AND_DIGITS = _blanking("".join(c for c in _ASCII if not c.isalnum()))
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+_WIDE_PUNCTUATION = r"\x{3000}-\x{303F}！（），．：；？"
 
 
 class Words(NamedTuple):
@@ -54,6 +56,13 @@ def plain_words(texts: pa.Array, digits: bool = True) -> Words:
     return _find_words(data, text_bounds)
 
 
+def with_spaced_characters(texts: pa.Array) -> pa.Array:
+    """Make a word of every character of the scripts that are written without spaces."""
+    if not pc.any(pc.match_substring_regex(texts, f"[{_UNSPACED}{_WIDE_PUNCTUATION}]")).as_py():
+        return texts
+    return pc.replace_substring_regex(texts, f"[{_WIDE_PUNCTUATION}]|([{_UNSPACED}])", r" \1 ")
+
+
 def _joined_bytes(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The translated texts, each after a space, with room to read eight bytes from anywhere."""
     encoded = texts.cast(pa.large_binary())

@@ -13,11 +13,14 @@ ITEMS = "item_id bigint, text string"
 
 
 def every_pair(docs, items):
-    def sets(rows):
-        return [(i, shingle_set(re.findall(r"[^\W_]+", (text or "").lower()))) for i, text in rows]
-
-    wanted = sets(items)
-    shared = [(d, i, len(own & runs), len(runs)) for d, own in sets(docs) for i, runs in wanted]
+    def split(text):
+        return re.findall(r"[一-龥]|[^\W_一-龥]+", (text or "").lower())
+
+    wanted = [(i, min(len(split(text)), 5), shingle_set(split(text))) for i, text in items]
+    widths, shared = {width for _, width, _ in wanted}, []
+    for doc_id, text in docs:
+        own = {width: shingle_set(split(text), width) for width in widths}
+        shared += [(doc_id, i, len(own[width] & runs), len(runs)) for i, width, runs in wanted]
     return [(*row, row[2] / row[3]) for row in shared if row[2] >= 0.75 * row[3] > 0]
 
 
@@ -51,6 +54,15 @@ def test_items_of_every_size_are_found_whole_edited_and_in_two_places(frame, max
     assert_same_rows(found.collect(), expected)
 
 
+def test_items_of_few_words_or_without_spaces_are_found_inside_long_texts(frame):
+    texts = ["Pequod", "white whale", "call me Ishmael", "Who wrote Moby Dick?", "白鲸的作者是谁？", "捕鲸船"]
+    docs = [(i, f"{prose(i, 5000)} 请问，{text}谢谢 {prose(9, 99)}") for i, text in enumerate(texts)]
+    docs += [(7, "whale white, who wrote Moby, call me"), (8, "白鲸的作者不详。捕鲸"), (9, "white")]
+    found = find_contamination(frame(docs), frame(enumerate(texts), ITEMS)).collect()
+    assert sorted(row[:2] for row in found) == [(i, i) for i in range(len(texts))]
+    assert_same_rows(found, every_pair(docs, enumerate(texts)))
+
+
 def test_smaller_items_in_a_window_are_asked_for_fewer_agreements():
     assert 1 <= needed_agreements(17, 64, 0.75) < needed_agreements(32, 64, 0.75) < 21
 

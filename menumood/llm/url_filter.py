@@ -3,29 +3,38 @@
 Pages are first counted by host and path shape, with numbers and ids as wildcards. The tree then
 grows a level at a time: segments that are rare, or whose labels look like those of their siblings,
 merge into ``*``, and so do the subtrees below them. A template is rejected if the smoothed share
-of bad pages among its labelled ones is high. Every step is an aggregation or a lookup, so a host
-with a third of all pages is never gathered in one task.
+of bad pages among its labelled ones is high.
+
+The levels of a large subtree are aggregations and lookups, so a host with a third of all pages is
+never gathered in one task. Once a subtree is small, one task finishes it, however deep it is.
 """
 
+import functools
+import itertools
 import string
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from menumood.functions.sql import literal
 from menumood.llm.corpus import store
-from menumood.operators.skew import lookup_join
+from menumood.operators.skew import checkpoint_sized, lookup_join
 from menumood.workspace import checkpoint, checkpoint_measured
 
 ALLOW, BLOCK = "allow", "block"
-# Segments below this depth are all one wildcard, ``**``.
-MAX_DEPTH = 6
+# A subtree with up to this many path shapes is finished in one task, with the same result.
+SHAPES_PER_TASK = 50_000
 # A page is garbled if this share of its visible characters are symbols.
 MAX_SYMBOL_SHARE = 0.05
 
 _COUNTS = ("pages", "labelled", "bad")
+_PARENT = ("host", "parent")
+_SHAPES = """host string, shape string, pages bigint, labelled bigint, bad bigint,
+    segments array<string>"""
 
 
 class Rule(NamedTuple):
@@ -76,8 +85,9 @@ def filter_urls(
     ``rules`` that fit decides, the first of equally long ones; without any, the template does.
 
     The host follows the first ``://`` of the ``url``, with A-Z in lower case. A URL that is null
-    or lacks that mark has an empty host and path, and is allowed. Ids are passed on as they are,
-    and repeated rows count as often as they occur.
+    or lacks that mark has an empty host and path, and is allowed. Paths count to any depth. Ids are
+    passed on as they are, and repeated rows count as often as they occur. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")
@@ -101,11 +111,9 @@ def learn_templates(urls: DataFrame, tree: TreeSettings) -> DataFrame:
     shapes = urls.groupBy("host", "shape").agg(*map(F.expr, counts))
     shapes, overall = checkpoint_measured(
         shapes.selectExpr("*", "array_remove(split(shape, '/'), '') AS segments"),
-        "coalesce(max(size(segments)), 0) AS depth",
         "coalesce(try_divide(sum(bad), sum(labelled)), 0) AS share",
     )
-    for level in range(min(overall["depth"], MAX_DEPTH)):
-        shapes = checkpoint(_generalised(shapes, level, tree))
+    shapes = checkpoint(_grown(shapes, tree))
     shapes = shapes.selectExpr("*", "'/' || array_join(segments, '/') AS template")
 
     def smoothed(prior: str) -> str:
@@ -129,13 +137,8 @@ def _parsed(pages: DataFrame) -> DataFrame:
     lowered = f"translate({host}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     hexadecimal = literal(r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])[0-9a-f-]{12,}+(?![0-9a-z])")
     general = f"regexp_replace(regexp_replace(path, {hexadecimal}, '<id>'), '[0-9]+', '<n>')"
-    shape = f"""concat_ws('/', slice(segments, 1, {MAX_DEPTH}),
-        IF(size(segments) > {MAX_DEPTH}, '**', NULL))"""
-    return (
-        pages.selectExpr("page_id", "bad", f"{lowered} AS host", f"{path} AS path")
-        .selectExpr("*", f"array_remove(split({general}, '/'), '') AS segments")
-        .selectExpr("* EXCEPT (segments)", f"{shape} AS shape")
-    )
+    parts = pages.selectExpr("page_id", "bad", f"{lowered} AS host", f"{path} AS path")
+    return parts.selectExpr("*", f"concat_ws('/', array_remove(split({general}, '/'), '')) AS shape")
 
 
 def _fitting_rule(rules: Sequence[Rule]) -> str:
@@ -154,23 +157,71 @@ def _totals(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _generalised(shapes: DataFrame, level: int, tree: TreeSettings) -> DataFrame:
-    """Replace the segment at ``level`` by ``*`` unless its branch deserves a name of its own."""
-    parent, branch = ["host", "parent"], ["host", "parent", "segment"]
-    placed = shapes.selectExpr(
-        "*",
-        f"array_join(slice(segments, 1, {level}), '/') AS parent",
-        f"get(segments, {level}) AS segment",
-    )
-    inner = placed.where("segment IS NOT NULL")
-    pooled = _totals(inner, *parent).withColumnsRenamed({name: f"all_{name}" for name in _COUNTS})
-    frequent = _totals(inner, *branch).where(f"pages >= {tree.min_pages}")
-    # The two-proportion test of a branch against all its siblings together.
-    share, others = "try_divide(all_bad, all_labelled)", "(all_labelled - labelled)"
-    variance = f"{share} * (1 - {share}) * labelled * try_divide({others}, all_labelled)"
-    differs = f"pow(bad - labelled * {share}, 2) > {float(tree.distinct_z) ** 2}D * {variance}"
-    untested = f"least(labelled, {others}) < {tree.min_labels}"
-    named = lookup_join(frequent, pooled, parent).where(f"{untested} OR {differs}")
+def _keeps_name(
+    branch: Sequence[Column | int], siblings: Sequence[Column | int], tree: TreeSettings
+) -> Column | bool:
+    """Whether a branch stays apart from its ``siblings``, which include it, by their ``_COUNTS``."""
+    (pages, labelled, bad), (_, all_labelled, all_bad) = branch, siblings
+    others, surplus = all_labelled - labelled, bad * all_labelled - labelled * all_bad
+    # The two-proportion test of the branch against the others, multiplied out.
+    chance = all_bad * (all_labelled - all_bad) * labelled * others
+    differs = all_labelled * surplus * surplus > tree.distinct_z**2 * chance
+    untested = (labelled < tree.min_labels) | (others < tree.min_labels)
+    return (pages >= tree.min_pages) & (untested | differs)
+
+
+def _grown(shapes: DataFrame, tree: TreeSettings) -> DataFrame:
+    """The shapes with ``*`` for all ``segments`` whose branch deserves no name of its own."""
+    columns, ended, small = shapes.columns, [], []
+    for level in itertools.count():
+        ended.append(shapes.where(f"size(segments) = {level}"))
+        inner = shapes.where(f"size(segments) > {level}").selectExpr(
+            "*", f"{level} AS level", f"array_join(slice(segments, 1, {level}), '/') AS parent"
+        )
+        sizes = inner.groupBy(*_PARENT).count()
+        large, size = checkpoint_sized(sizes.where(f"count > {SHAPES_PER_TASK}"))
+        if not size:
+            small.append(inner)
+            break
+        marked = lookup_join(inner, large, _PARENT, "left", size)
+        small.append(marked.where("count IS NULL").drop("count"))
+        shapes = checkpoint(_one_level(marked.where("count IS NOT NULL"), tree).select(columns))
+
+    subtrees = functools.reduce(DataFrame.unionByName, small).groupBy(*_PARENT)
+    finished = subtrees.applyInArrow(lambda own: _all_levels(own, tree).select(columns), _SHAPES)
+    return functools.reduce(DataFrame.union, ended, finished)
+
+
+def _one_level(inner: DataFrame, tree: TreeSettings) -> DataFrame:
+    """Generalise the segment at ``level`` in subtrees of any size."""
+    branch, pooled_names = [*_PARENT, "segment"], [f"all_{name}" for name in _COUNTS]
+    placed = inner.selectExpr("*", "segments[level] AS segment")
+    pooled = _totals(placed, *_PARENT).toDF(*_PARENT, *pooled_names)
+    counts = ([F.col(name).cast("double") for name in names] for names in (_COUNTS, pooled_names))
+    named = lookup_join(_totals(placed, *branch), pooled, _PARENT).where(_keeps_name(*counts, tree))
     placed = lookup_join(placed, named.selectExpr(*branch, "true AS named"), branch, "left")
-    merged = f"transform(segments, (name, k) -> IF(k = {level} AND named IS NULL, '*', name))"
-    return placed.selectExpr("host", "shape", *_COUNTS, f"{merged} AS segments")
+    merged = "transform(segments, (name, k) -> IF(k = level AND named IS NULL, '*', name))"
+    return placed.withColumn("segments", F.expr(merged))
+
+
+def _all_levels(subtree: pa.Table, tree: TreeSettings) -> pa.Table:
+    """Generalise the segments of one small subtree, from its ``level`` down."""
+
+    def totals(members: list[dict]) -> list[int]:
+        return [sum(member[name] for member in members) for name in _COUNTS]
+
+    rows = subtree.to_pylist()
+    nodes = [(rows[0]["level"], rows)]
+    while nodes:
+        level, members = nodes.pop()
+        branches, children, pooled = defaultdict(list), defaultdict(list), totals(members)
+        for row in members:
+            branches[row["segments"][level]].append(row)
+        for segment, own in branches.items():
+            name = segment if _keeps_name(totals(own), pooled, tree) else "*"
+            for row in own:
+                row["segments"][level] = name
+                if len(row["segments"]) > level + 1:
+                    children[name].append(row)
+        nodes += [(level + 1, own) for own in children.values()]
+    return pa.Table.from_pylist(rows)

@@ -28,11 +28,10 @@ TARGET_BYTES = 2**30
 MAX_SHARDS = 2**18
 # What a row costs besides its text.
 ROW_BYTES = 8
-# Copies of one text stay together up to this share of a shard, or the size of the largest row.
-GROUP_SHARE = 0.01
 
 # A row's key in a dimension is its coordinate, then hashes of its text and id that break ties.
 _COORDINATE_BITS, _TEXT_BITS, _ID_BITS = 14, 26, 22
+_TIE_BITS = _TEXT_BITS + _ID_BITS
 _BINS = 4096
 _ROWS_PER_SLICE = 500_000
 _ENCODED = "CAST(coalesce(text, '') AS binary)"
@@ -68,16 +67,21 @@ def plan_shards(
     """Per row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     There are as many shards as ``target_bytes`` needs, unless ``shards`` names their number.
-    ``dimensions`` are columns: numbers keep their order, other values are placed by a hash.
-    Copies of a text share a shard unless they are too many for that; a shard misses the mean size
-    by about one such group or one row at most. Slots count from 0 in a fixed pseudo-random order.
+    ``dimensions`` are columns: a node's width is its share of the range of a number, or of the
+    bytes along the sorted values of any other type. Copies of a text share a shard unless they
+    exceed its mean size; a shard misses that size by about one such group or one row at most. Slots
+    count from 0 in a fixed pseudo-random order.
 
     A null text counts as empty, and null or non-finite metadata comes first. Ids are passed on as
-    they are; rows with the same id and text get the same shard and different slots.
+    they are; rows with the same id and text get the same shard and different slots. Other columns
+    are ignored, and an empty table gives no rows.
     """
     if not dimensions:
         raise ValueError("name at least one dimension")
     rows = store(_described(docs, dimensions), "metadata")
+    for k, name in enumerate(dimensions):
+        if not isinstance(docs.schema[name].dataType, NumericType):
+            rows = _ranked_by_bytes(rows, f"d{k}")
     extents = [f"{end}(d{k}) AS {end}{k}" for k in range(len(dimensions)) for end in ("min", "max")]
     whole = rows.selectExpr("count(*) AS n", "sum(size) AS bytes", "max(size) AS most", *extents)
     whole = {name: value or 0 for name, value in whole.first().asDict().items()}
@@ -138,23 +142,30 @@ def _paired(rows: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _described(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """The one pass over the texts; dimension ``k`` becomes the number ``dk``."""
-    numbers = []
+    """The one pass over the texts; dimension ``k`` becomes the column ``dk``."""
+    values = []
     for name in dimensions:
         value = quoted(name)
         if isinstance(docs.schema[name].dataType, NumericType):
-            numbers.append(f"IF(abs(double({value})) < double('inf'), double({value}), NULL)")
+            values.append(f"IF(abs(double({value})) < double('inf'), double({value}), NULL)")
         else:
-            numbers.append(f"IF({value} IS NULL, NULL, double(xxhash64({value})))")
+            values.append(value)
     return docs.selectExpr(
         "doc_id",
         f"{_SIZE} AS size",
         f"{_CRC32} AS text_crc32",
         f"xxhash64({_ENCODED}) AS digest",
-        *(f"{number} AS d{k}" for k, number in enumerate(numbers)),
+        *(f"{value} AS d{k}" for k, value in enumerate(values)),
     )
 
 
+def _ranked_by_bytes(rows: DataFrame, column: str) -> DataFrame:
+    """Replace each value by the bytes of all smaller values plus half of its own."""
+    values = rows.dropna(subset=column).groupBy(column).agg(F.sum("size").alias("bytes"))
+    ranks = running_totals(values, (), column, "bytes").selectExpr(column, "before + bytes / 2 rank")
+    return lookup_join(rows, ranks, [column], "left").drop(column).withColumnRenamed("rank", column)
+
+
 def _keyed(rows: DataFrame, dimensions: int, whole: dict[str, float], shards: int) -> DataFrame:
     """Add the ``keys``. All copies of a text take the coordinates of one of them."""
     coordinates = []
@@ -168,10 +179,10 @@ def _keyed(rows: DataFrame, dimensions: int, whole: dict[str, float], shards: in
         F.count("*").alias("count"),
     )
     groups = store(groups, "groups")
-    together = f"group_size <= {max(whole['most'], int(GROUP_SHARE * whole['bytes'] / shards))}"
+    together = f"group_size <= {max(whole['most'], whole['bytes'] // shards)}"
     tie = f"""shiftleft(pmod(digest, {2**_TEXT_BITS}), {_ID_BITS})
         + IF({together}, 0, pmod(xxhash64(doc_id), {2**_ID_BITS}))"""
-    keys = f"transform(coordinates, c -> shiftleft(c, {_TEXT_BITS + _ID_BITS}) + {tie})"
+    keys = f"transform(coordinates, c -> shiftleft(c, {_TIE_BITS}) + {tie})"
     rows = rows.select("doc_id", "size", "text_crc32", "digest")
     joined = join_by_group(rows, groups, "digest", sizes=groups)
     return joined.selectExpr("doc_id", "size", "text_crc32", f"{keys} AS keys")
@@ -195,11 +206,11 @@ def _descent(tree: list[_Node], depth: int) -> str:
 
 
 def _choose_dimensions(placed: DataFrame, splitting: list[_Node], dimensions: int) -> None:
-    """Give every node its widest dimension, and the range of its keys there."""
+    """Give every node the first of its widest dimensions, and the range of its keys there."""
     ranges = ", ".join(f"array(min(keys[{k}]), max(keys[{k}]))" for k in range(dimensions))
     extents = dict(placed.groupBy("node").agg(F.expr(f"array({ranges})")).collect())
     for node in splitting:
-        widths = [high - low for low, high in extents[node.left]]
+        widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in extents[node.left]]
         node.dimension = widths.index(max(widths))
         node.low, node.high = extents[node.left][node.dimension]
 

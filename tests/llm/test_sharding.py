@@ -1,5 +1,6 @@
 """Shards are balanced, gapless, compact in their metadata, and stored as planned."""
 
+import random
 import zlib
 
 import pandas as pd
@@ -39,6 +40,40 @@ def test_a_grid_is_cut_into_quadrants_of_the_target_size_whatever_its_partitions
     assert_same_rows(plan_shards(docs.repartition(7), ["x", "y"], shards=4).collect(), plan)
 
 
+def plain_tree(points: pd.DataFrame, first: int, shards: int, before: int, borders) -> dict:
+    """The shard of every point, by sorting each node along its widest coordinate."""
+    if shards == 1:
+        return dict.fromkeys(points.index, first)
+    half, widths = shards // 2, points[["x", "label"]].max() - points[["x", "label"]].min()
+    points = points.sort_values(widths.idxmax())
+    goes_left = 2 * (before + points["size"].cumsum() - borders[first + half]) <= points["size"]
+    left, right = points[goes_left], points[~goes_left]
+    later = plain_tree(right, first + half, shards - half, before + left["size"].sum(), borders)
+    return plain_tree(left, first, half, before, borders) | later
+
+
+def test_shards_are_the_leaves_of_a_plain_tree(frame):
+    pick = random.Random(2)
+    places = zip(pick.sample(range(1000), 300), pick.sample(range(1000), 300))
+    rows = [(i, f"{i:{pick.randint(20, 200)}}", x**1.2, f"s{s}") for i, (x, s) in enumerate(places)]
+    points = pd.DataFrame(rows, columns=["doc_id", "text", "x", "label"]).sort_values("label")
+    points["size"] = points.text.str.len() + 8
+    points["label"] = points["size"].cumsum() - points["size"] / 2
+    for name in ("x", "label"):
+        points[name] = (points[name] - points[name].min()) / (points[name].max() - points[name].min())
+    borders = [points["size"].sum() * shard // 7 for shard in range(7)]
+    docs = frame(rows, "doc_id bigint, text string, x double, label string")
+    plan = plan_shards(docs, ["x", "label"], shards=7).select("doc_id", "shard")
+    assert dict(plan.collect()) == plain_tree(points, 0, 7, 0, borders)
+
+
+def test_copies_that_fill_half_a_shard_stay_together(frame):
+    rows = [(i, f"{i:04}", float(i), None) for i in range(300)]
+    rows += [(i, "same", 149.5, None) for i in range(300, 400)]
+    plan = plan_shards(frame(rows, PLACED), ["x"], shards=2).where("doc_id >= 300")
+    assert plan.select("shard").distinct().count() == 1
+
+
 def test_a_text_with_most_of_the_rows_is_spread(frame):
     rows = [(i, "hot" if i % 5 else f"cold {i}", 1.0, None) for i in range(500)]
     plan = plan_shards(frame(rows, PLACED), ["x", "y"], shards=3)

@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from menumood.llm.arrays import Ragged, bounds_of, portions, ranks, stack, text_chunks
+from menumood.llm.arrays import Ragged, bounds_of, portions, stack, text_chunks
 from menumood.llm.corpus import TEXT, per_worker, store, texts
 from menumood.llm.lattice import PieceTrie
-from menumood.llm.words import WordMemo, Words, plain_words, spellings
+from menumood.llm.words import WordMemo, plain_words, spellings
 from menumood.workspace import task_count
 
 UNDETERMINED = "und"
@@ -30,8 +30,6 @@ ITERATIONS = 3
 MAX_LANGUAGES = 500
 # The share of every language's probability that is spread evenly, so that no piece is impossible.
 SMOOTHING = 1e-3
-# Longer runs of letters count as several words, which bounds the steps of the forward algorithm.
-MAX_WORD_BYTES = 1024
 
 _LATTICE_BYTES = 2**17
 
@@ -57,7 +55,7 @@ def train_languages(
     """Learn from the ``text`` and ``lang`` of all rows; those that lack one are skipped.
 
     Single bytes that the vocabulary lacks are added, so that every text can be spelled. Repeated
-    rows count as often as they occur.
+    rows count as often as they occur. More than ``MAX_LANGUAGES`` labels are an error.
     """
     pieces = sorted({*vocabulary, *(bytes([byte]) for byte in range(256))} - {b""})
     counts = store(_word_counts(docs), "word-counts")
@@ -77,8 +75,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, the likeliest language ``lang_pred`` and its probability ``score``.
 
     Only the text decides, and a tie goes to the language that sorts first. A text that is null or
-    has no letter gets ``und`` with score 0, as do all texts if the model knows no language. Ids
-    are passed on as they are, null or repeated.
+    has no letter gets ``und`` with score 0, as do all texts if the model knows no language. Texts
+    and words of any length are scored whole. Ids are passed on as they are, null or repeated. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if not model.languages:
         return texts(docs).selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score")
@@ -111,7 +110,7 @@ class Scorer:
 
     def log_likelihoods(self, column: pa.Array) -> np.ndarray:
         """The log likelihood of every text under every language."""
-        words = _words(column)
+        words = plain_words(column, digits=False)
         each = self._memo(words).values.reshape(-1, self._languages)
         return Ragged(each, words.bounds).sums(np.float64)
 
@@ -127,22 +126,11 @@ class Scorer:
         parts = []
         for rows in portions(spelled.sizes(), 4 * _LATTICE_BYTES // max(self._languages, 4)):
             lattice = self._trie.lattice(spelled.take(rows))
-            totals = lattice.forward(self._weights.take(lattice.pieces, axis=0))[lattice.lasts]
+            totals = lattice.totals(self._weights.take(lattice.pieces, axis=0))
             parts.append(Ragged(totals.ravel(), np.arange(len(totals) + 1) * self._languages))
         return stack(parts)
 
 
-def _words(column: pa.Array) -> Words:
-    words = plain_words(column, digits=False)
-    if words.lengths.max(initial=0) <= MAX_WORD_BYTES:
-        return words
-    parts = -(-words.lengths // MAX_WORD_BYTES)
-    skipped = ranks(parts) * MAX_WORD_BYTES
-    starts, lengths = np.repeat(words.starts, parts), np.repeat(words.lengths, parts)
-    lengths = np.minimum(lengths - skipped, MAX_WORD_BYTES)
-    return Words(words.data, starts + skipped, lengths, bounds_of(parts)[words.bounds])
-
-
 def _summed(table: pa.Table, *keys: str) -> pa.Table:
     totals = table.group_by(keys, use_threads=False).aggregate([("n", "sum")])
     return totals.select([*keys, "n_sum"]).rename_columns([*keys, "n"])
@@ -151,7 +139,7 @@ def _summed(table: pa.Table, *keys: str) -> pa.Table:
 def _word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, 2**22):
-            words = _words(batch["text"])
+            words = plain_words(batch["text"], digits=False)
             rows = Ragged(words.starts, words.bounds).owners()
             found = {"lang": batch["lang"].take(rows), "word": spellings(words).to_binary()}
             yield from _summed(pa.table({**found, "n": np.ones_like(rows)}), *found).to_batches()

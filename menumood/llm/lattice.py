@@ -11,14 +11,19 @@ from menumood.llm.words import SPACE
 _IMPOSSIBLE = np.float32(-1e30)
 # Symbols are the 256 bytes and one that ends a word.
 _WORD_END, _SYMBOLS = 256, 257
+_STRETCH_BYTES = 256
 
 
 class Lattice(NamedTuple):
     """Every occurrence of a piece in some words, as an edge between two numbered positions.
 
-    Words reach from position ``firsts`` to ``lasts``; ``depths`` are positions within the word.
+    Every spelling passes through a position that no piece spans, so the sum over all spellings is
+    the product of the sums on both sides. Long words are parted there into stretches, which reach
+    from position ``firsts`` to ``lasts``. ``depths`` are positions within the stretch, and word
+    ``k`` has the stretches from ``bounds[k]`` to before ``bounds[k + 1]``.
     """
 
+    bounds: np.ndarray
     firsts: np.ndarray
     lasts: np.ndarray
     depths: np.ndarray
@@ -26,12 +31,20 @@ class Lattice(NamedTuple):
     ends: np.ndarray
     pieces: np.ndarray
 
+    def stretches(self) -> np.ndarray:
+        """The stretch of every edge."""
+        return np.repeat(np.arange(len(self.firsts)), self.lasts - self.firsts + 1)[self.starts]
+
     def words(self) -> np.ndarray:
         """The word of every edge."""
-        return np.repeat(np.arange(len(self.firsts)), self.lasts - self.firsts + 1)[self.starts]
+        return Ragged(self.firsts, self.bounds).owners()[self.stretches()]
+
+    def totals(self, logs: np.ndarray) -> np.ndarray:
+        """The log weight of all ways to spell each word, given that of edges."""
+        return Ragged(self.forward(logs)[self.lasts], self.bounds).sums(np.float64)
 
     def forward(self, logs: np.ndarray) -> np.ndarray:
-        """The log weight of all ways to spell a word up to each position, given that of edges."""
+        """The log weight of all ways to spell a stretch up to each position."""
         return _path_sums(self.firsts, self.depths, self.starts, self.ends, logs)
 
     def posteriors(self, logs: np.ndarray) -> np.ndarray:
@@ -39,7 +52,7 @@ class Lattice(NamedTuple):
         forward = self.forward(logs)
         backward = _path_sums(self.lasts, -self.depths, self.ends, self.starts, logs)
         through = forward[self.starts] + logs + backward[self.ends]
-        return np.exp(through - forward[self.lasts][self.words()])
+        return np.exp(through - forward[self.lasts][self.stretches()])
 
 
 class PieceTrie:
@@ -71,18 +84,37 @@ class PieceTrie:
             pieces = self._piece_at[nodes]
             whole = np.flatnonzero(pieces >= 0)
             edges.append((starts[whole], starts[whole] + len(edges) + 1, pieces[whole]))
-        depths = ranks(sizes + 2).astype(np.int16)
-        return Lattice(bounds[:-1], bounds[1:] - 1, depths, *map(np.concatenate, zip(*edges)))
+        return _in_stretches(bounds, *map(np.concatenate, zip(*edges)))
+
+
+def _in_stretches(
+    bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray
+) -> Lattice:
+    """Part long words at unspanned positions, each of which becomes an end and a new start."""
+    firsts = bounds
+    if np.diff(bounds).max() > _STRETCH_BYTES:
+        opened, closed = (np.bincount(at, minlength=bounds[-1]) for at in (starts + 1, ends))
+        deep = ranks(np.diff(bounds)) >= _STRETCH_BYTES
+        free = np.flatnonzero(deep & (np.cumsum(opened - closed) == 0))
+        cuts = free[np.diff(free // _STRETCH_BYTES, prepend=-1) > 0]
+        starts, ends = starts + cuts.searchsorted(starts, "right"), ends + cuts.searchsorted(ends)
+        bounds = bounds + cuts.searchsorted(bounds)
+        firsts = np.union1d(bounds, cuts + np.arange(len(cuts)) + 1)
+    sizes = np.diff(firsts)
+    depths = ranks(sizes).astype(np.min_scalar_type(-sizes.max()))
+    stretches = firsts.searchsorted(bounds), firsts[:-1], firsts[1:] - 1
+    return Lattice(*stretches, depths, starts, ends, pieces)
 
 
 def _path_sums(
     origins: np.ndarray, turns: np.ndarray, tails: np.ndarray, heads: np.ndarray, logs: np.ndarray
 ) -> np.ndarray:
-    """For each position, the log of the summed weight of all paths to it from its word's origin.
+    """For each position, the log of the summed weight of all paths to it from its own origin.
 
-    Edges that leave positions of the same turn never meet, so all words advance together.
+    Edges that leave positions of the same turn never meet, so all stretches advance together.
     """
-    sums = np.full((len(turns), *logs.shape[1:]), _IMPOSSIBLE)
+    precision = np.float64 if int(np.ptp(turns)) > 2 * _STRETCH_BYTES else np.float32
+    sums = np.full((len(turns), *logs.shape[1:]), _IMPOSSIBLE, precision)
     sums[origins] = 0
     leaving = turns[tails]
     order = np.argsort(leaving, kind="stable")

@@ -1,6 +1,7 @@
 """Language identification: its sums against listed segmentations, and held-out accuracy."""
 
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -44,6 +45,45 @@ def test_the_forward_algorithm_sums_all_segmentations(scorer, chances):
         assert found == pytest.approx(np.log(total), abs=1e-4)
 
 
+@pytest.mark.parametrize("letters", ["ab", ["ab"]], ids=["unspanned places", "none"])
+def test_a_very_long_word_scores_as_in_one_forward_pass(scorer, chances, letters):
+    word = "".join(random.Random(1).choices(letters, k=5000))
+    spelled, sums = f" {word}".encode(), [np.zeros(2)]
+    for end in range(1, len(spelled) + 1):
+        fitting = [k for k, piece in enumerate(PIECES) if spelled.endswith(piece, 0, end)]
+        sums.append(np.logaddexp.reduce([sums[-len(PIECES[k])] + np.log(chances[k]) for k in fitting]))
+    assert scorer.log_likelihoods(pa.array(["ab", word, "b"]))[1] == pytest.approx(sums[-1], rel=1e-6)
+    usage = scorer.piece_usage(spellings(plain_words(pa.array([word]))), np.array([0]), np.ones(1))
+    used = sum(len(PIECES[cell // 2]) * n for cell, n in zip(*usage.to_pydict().values()))
+    assert used == pytest.approx(len(spelled), rel=1e-3)
+
+
+def test_training_and_prediction_equal_a_run_over_listed_segmentations(frame):
+    corpus, size = {"x": "abab aba abab b", "y": "ba bba ab"}, 256 + len(PIECES) - 3
+    joint = {}
+    for language, text in corpus.items():
+        chances = np.full(len(PIECES), 1 / size)
+        for _ in range(2):
+            usage = np.zeros(len(PIECES))
+            for word in text.split():
+                paths = list(segmentations(f" {word}".encode()))
+                for path in paths:
+                    share = chances[path].prod() / sum(chances[other].prod() for other in paths)
+                    np.add.at(usage, path, share)
+            chances = 0.999 * usage / usage.sum() + 0.001 / size
+        likelihood = sum(chances[path].prod() for path in segmentations(b" bab"))
+        joint[language] = len(text.split()) * likelihood
+    rows = [(1, text, language) for language, text in corpus.items()]
+    model, best = train_languages(frame(rows, LABELLED), PIECES, 2), max(joint, key=joint.get)
+    score = pytest.approx(joint[best] / sum(joint.values()), rel=1e-4)
+    assert identify_languages(frame([(1, "bab")]), model).collect() == [(1, best, score)]
+
+
+def test_too_many_labels_are_refused(frame):
+    with pytest.raises(ValueError, match="more than 500"):
+        train_languages(frame([(i, "a", str(i)) for i in range(501)], LABELLED), PIECES)
+
+
 def test_expected_piece_counts_weigh_all_segmentations(scorer, chances):
     expected = Counter()
     for word, language, n in [(b" ababa", 0, 3), (b" bab", 1, 2)]:

@@ -5,35 +5,41 @@ they are cut into blocks, and every pair of blocks that lie close enough along i
 tile adds up the products of the leading coordinates first. The rest can add at most the product
 of the two suffix norms, so a vector drops out as soon as no partner can reach the threshold.
 
-No link is missed, so the work grows with the square of the distinct vectors that the first
-coordinate cannot tell apart. Tiles are of bounded size, and report counts and a spanning forest
-instead of pairs.
+No link is missed, so the arithmetic grows with the square of the distinct vectors that the first
+coordinate cannot tell apart. The shuffles do not: every block is stored once in the shared folder,
+and tasks are dealt only the numbers of their blocks. They read the leading coordinates of these,
+and whole vectors only where some survive. Tiles report counts and a spanning forest, not pairs.
 """
 
 import functools
 import math
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from menumood.llm.arrays import Ragged, bounds_of
 from menumood.llm.components import components, joined
-from menumood.llm.corpus import join_by_group, store
-from menumood.workspace import checkpoint, task_count
+from menumood.llm.corpus import join_by_group, locate, store
+from menumood.workspace import checkpoint, new_folder, task_count
 
 THRESHOLD = 0.9
 BLOCK_BYTES = 16 * 2**20
-# The principal axes are found from a square matrix of this many rows at most.
-MAX_DIMENSIONS = 4096
+# The axes hold at most about this many numbers. Longer vectors get only their leading axes, and
+# all the rest counts towards the suffix norm.
+AXIS_CELLS = 2**20
 # The bound is checked when the coordinates so far carry these shares of the variance.
 STOPS = (0.4, 0.6, 0.8)
 
 _PATCH = 512
-_TILES_PER_TASK = 16
+_BLOCKS_PER_BAND = 12
+_POWER_STEPS = 2
 # Bounds are computed in single precision; they rule a pair out only by more than this.
 _SLACK = 1e-3
 _FOUND = "digest string, n_links bigint, node bigint, parent bigint"
@@ -57,7 +63,8 @@ def vector_duplicates(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and vectors of different lengths do not link. Repeated rows link with each other.
-    A row without an id takes no part: it is kept, with a null component.
+    A row without an id takes no part: it is kept, with a null component. Vectors may have any
+    length. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
@@ -68,14 +75,14 @@ def vector_duplicates(
     rows = embeddings.selectExpr(
         "CAST(vec_id AS bigint) AS vec_id", f"CAST(embedding AS array<{kind}>) AS vector"
     )
-    rows = checkpoint(rows.selectExpr("*", f"IF({usable}, {digest}, NULL) AS digest"))
-    linkable = rows.where("digest IS NOT NULL")
-    originals = linkable.groupBy("digest").agg(
+    rows = rows.selectExpr("*", f"IF({usable}, {digest}, NULL) AS digest")
+    vectors, rows = rows.where("digest IS NOT NULL"), checkpoint(rows.drop("vector"))
+    originals = vectors.groupBy("digest").agg(
         F.min("vec_id").alias("node"),
         F.count("*").alias("copies"),
         F.any_value("vector").alias("vector"),
     )
-    originals = checkpoint(originals)
+    originals = store(originals, "vectors")
 
     among_copies = originals.selectExpr("digest", "copies - 1 AS n_links", "node", "node AS parent")
     found = [among_copies, *_compared_by_length(originals, threshold, block_bytes)]
@@ -84,7 +91,7 @@ def vector_duplicates(
         F.sum("n_links").alias("n_links"), F.min("node").alias("original")
     )
     totals, sizes = store(totals, "totals"), originals.selectExpr("digest", "copies AS count")
-    counted = checkpoint(join_by_group(linkable.drop("vector"), totals, "digest", sizes))
+    counted = checkpoint(join_by_group(rows.dropna(subset="digest"), totals, "digest", sizes))
     copies = counted.selectExpr("vec_id AS node", "original AS parent")
     groups = components(found.select("node", "parent").unionByName(copies))
     unlinked = rows.where("digest IS NULL").selectExpr("vec_id", "0L AS n_links")
@@ -99,11 +106,8 @@ def vector_duplicates(
 
 def _compared_by_length(vectors: DataFrame, least: float, block_bytes: int) -> Iterator[DataFrame]:
     lengths = vectors.groupBy(F.size("vector")).count().where("count > 1")
-    for length, count in lengths.limit(MAX_DIMENSIONS + 1).collect():
-        if length > MAX_DIMENSIONS:
-            raise ValueError(f"vectors have {length} components; {MAX_DIMENSIONS} are supported")
+    for length, count in lengths.collect():
         alike = vectors.where(f"size(vector) = {length}")
-        # Every vector is sent once per block, so take only as many as memory and the tasks need.
         for_tasks = min(math.sqrt(2 * task_count(vectors.sparkSession)), count / _PATCH)
         blocks = math.ceil(max(count * 8 * max(length, 64) / block_bytes, for_tasks))
         yield _compared(alike, principal_axes(alike, length), blocks, least)
@@ -120,65 +124,138 @@ def _units(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _runs(units: np.ndarray, directions: np.ndarray, stops: list[int]) -> list[np.ndarray]:
+    """The principal coordinates between the stops, each run followed by its suffix norm."""
+    turned = units @ directions[:, : stops[-1]]
+    rests = np.sqrt((1 - np.cumsum(turned**2, axis=1)).clip(0))
+    return [
+        np.column_stack([turned[:, start:stop], rests[:, stop - 1]]).astype(np.float32)
+        for start, stop in pairwise([0, *stops])
+    ]
+
+
 def principal_axes(vectors: DataFrame, length: int) -> Axes:
-    """The principal axes of all ``vector`` values, as unit vectors."""
+    """The principal axes of all ``vector`` values; for long ones, by subspace iteration."""
+    width = min(length, max(1, AXIS_CELLS // length))
+    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(length, width))).Q
+    for _ in range(_POWER_STEPS if width < length else 0):
+        basis = np.linalg.qr(_scatter_times(vectors, basis)[0]).Q
+    scattered, whole = _scatter_times(vectors, basis)
+    variances, rotation = np.linalg.eigh(basis.T @ scattered)
+    carried = np.cumsum(variances[::-1].clip(0))
+    stops = np.minimum(np.searchsorted(carried, np.multiply(STOPS, whole)) + 1, width)
+    return Axes(basis @ rotation[:, ::-1], sorted(set(stops.tolist())))
+
+
+def _scatter_times(vectors: DataFrame, basis: np.ndarray) -> tuple[np.ndarray, float]:
+    """The scatter matrix of the unit vectors times ``basis``, and the trace of that matrix."""
+    shape = np.add(basis.shape, 1)
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((length + 1, length + 1))
+        total = np.zeros(shape)
         for batch in batches:
-            extended = np.column_stack([_units(batch["vector"]), np.ones(len(batch))])
-            total += extended.T @ extended
-        cells = np.flatnonzero(np.tril(total))
+            units, ones = _units(batch["vector"]), np.ones((len(batch), 1))
+            total += np.hstack([units, ones]).T @ np.hstack([units @ basis, ones])
+        cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "total": total.ravel()[cells]})
 
     found = vectors.select("vector").mapInArrow(moments, "cell bigint, total double")
     found = found.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    total = np.zeros((length + 1, length + 1))
+    total = np.zeros(shape)
     total.ravel()[found["cell"].to_numpy()] = found["total"].to_numpy()
-    sums, count = total[-1, :-1], total[-1, -1]
-    variances, directions = np.linalg.eigh(total[:-1, :-1] - np.outer(sums, sums) / count)
-    carried = np.cumsum(variances[::-1].clip(0))
-    stops = np.searchsorted(carried, np.multiply(STOPS, carried[-1])) + 1
-    return Axes(directions[:, ::-1].copy(), sorted(set(stops.tolist())))
+    sums, count = total[:-1, -1], total[-1, -1]
+    return total[:-1, :-1] - np.outer(sums, sums @ basis) / count, count - sums @ sums / count
 
 
-def _compared(vectors: DataFrame, axes: Axes, blocks: int, least: float) -> DataFrame:
-    spark, leading = vectors.sparkSession, axes.directions[:, 0].copy()
-    shared = spark.sparkContext.broadcast(tuple(axes))
+def _stored_blocks(vectors: DataFrame, axes: Axes, blocks: int) -> tuple[str, np.ndarray]:
+    """Write the vectors with their ``leading`` run by block; returns the folder and the borders."""
+    directions = axes.directions[:, : axes.stops[0]].copy()
 
     @F.arrow_udf("double")
     def first_coordinate(column: pa.Array) -> pa.Array:
-        return pa.array(_units(column) @ leading)
+        return pa.array((_units(column) * directions[:, 0]).sum(axis=1))
+
+    @F.arrow_udf("array<float>")
+    def leading(column: pa.Array) -> pa.Array:
+        (run,) = _runs(_units(column), directions, [directions.shape[1]])
+        return Ragged(run.ravel(), np.arange(len(run) + 1) * run.shape[1]).to_lists()
 
     # A tiny hashed shift lets a cut fall between any number of vectors at one position.
     shift = F.xxhash64("digest") * (_SLACK / 2**64)
-    placed = checkpoint(vectors.withColumn("position", first_coordinate("vector") + shift))
+    placed = vectors.withColumn("position", first_coordinate("vector") + shift)
     shares = [block / blocks for block in range(1, blocks)]
     cuts = np.array(placed.approxQuantile("position", shares, 0.05 / blocks) if shares else [])
-    # Unit vectors with the least cosine lie this far apart, so no coordinate differs by more.
-    reach = math.sqrt(2 - 2 * least) + 2 * _SLACK
-    lasts = np.searchsorted(cuts, np.append(cuts, np.inf) + reach)
-    firsts = np.searchsorted(lasts, np.arange(blocks))
 
-    @F.arrow_udf("block bigint, first bigint, last bigint")
-    def neighbourhood(position: pa.Array) -> pa.Array:
-        at = np.searchsorted(cuts, position.to_numpy())
-        return pa.StructArray.from_arrays([at, firsts[at], lasts[at]], ["block", "first", "last"])
+    @F.arrow_udf("bigint")
+    def block_at(position: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(cuts, position.to_numpy()))
 
-    def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        return _tile_links(tile, *(block.as_py() for block in key), Axes(*shared.value), least)
+    folder = new_folder(vectors.sparkSession, "blocks")
+    dealt = placed.withColumn("block", block_at("position")).drop("position").repartition("block")
+    dealt.withColumn("leading", leading("vector")).write.partitionBy("block").parquet(folder)
+    return folder, cuts
 
-    tiles = (
-        placed.select("*", neighbourhood("position").alias("near"))
-        .selectExpr("digest", "node", "copies", "vector", "near.*")
-        .selectExpr("* EXCEPT (first, last)", "explode(sequence(first, last)) AS other")
-        .selectExpr("* EXCEPT (other)", "least(block, other) low", "greatest(block, other) high")
+
+def _compared(vectors: DataFrame, axes: Axes, blocks: int, least: float) -> DataFrame:
+    spark = vectors.sparkSession
+    folder, cuts = _stored_blocks(vectors, axes, blocks)
+    # Unit vectors with the least cosine lie this far apart, so no coordinate differs by more.
+    reach = math.sqrt(2 - 2 * least) + 2 * _SLACK
+    lasts = np.searchsorted(cuts, np.append(cuts, np.inf) + reach)
+    shared = spark.sparkContext.broadcast(tuple(axes))
+    # A task compares two bands of blocks, so every block that it reads serves many tiles.
+    band = int(np.clip(blocks / math.sqrt(4 * task_count(spark)), 1, _BLOCKS_PER_BAND))
+    bands = [range(first, min(first + band, blocks)) for first in range(0, blocks, band)]
+    pairs = bounds_of([lasts[own[-1]] // band - k + 1 for k, own in enumerate(bands)])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (number for batch in batches for number in batch["id"].to_pylist()):
+            k = np.searchsorted(pairs, pair, "right") - 1
+            read = _block_reader(folder)
+            for high, low in product(bands[k + pair - pairs[k]], bands[k]):
+                if low <= high <= lasts[low] and (tile := _survivors(read, low, high, least)):
+                    yield from _tile_links(tile, low, high, Axes(*shared.value), least).to_batches()
+
+    tasks = int(pairs[-1])
+    return spark.range(tasks, numPartitions=tasks).mapInArrow(compare, _FOUND)
+
+
+def _block_reader(folder: str) -> Callable[..., pa.Table | None]:
+    """A function that reads some columns of a block, or None of an empty one, and keeps a band."""
+    system, path = locate(folder)
+    if system.get_file_info(path).type == FileType.NotFound:
+        raise FileNotFoundError(f"{folder} is not shared with this executor")
+
+    @functools.lru_cache(2 * _BLOCKS_PER_BAND + 4)
+    def read(block: int, *columns: str) -> pa.Table | None:
+        own = f"{path}/block={block}"
+        if system.get_file_info(own).type == FileType.NotFound:
+            return None
+        return pq.read_table(own, columns=list(columns), filesystem=system, use_threads=False)
+
+    return read
+
+
+def _survivors(read: Callable, low: int, high: int, least: float) -> pa.Table | None:
+    """The vectors of a tile that their leading coordinates leave a partner, if there are any."""
+    stored = [read(block, "leading") for block in (low, high)]
+    if not all(stored):
+        return None
+    rows, columns = (
+        np.asarray(own["leading"].combine_chunks().flatten()).reshape(len(own), -1) for own in stored
     )
-    # Tiles cost time rather than bytes, so adaptive execution must not merge their tasks.
-    count = int(np.sum(lasts - np.arange(blocks) + 1))
-    tasks = max(min(2 * count, task_count(spark)), count // _TILES_PER_TASK)
-    tiles = tiles.repartition(tasks, "low", "high")
-    return tiles.groupBy("low", "high").applyInArrow(compare, _FOUND)
+    live = {low: np.full(len(rows), low == high), high: np.full(len(columns), low == high)}
+    if low != high:
+        for top, left in product(range(0, len(rows), _PATCH), range(0, len(columns), _PATCH)):
+            down, across = slice(top, top + _PATCH), slice(left, left + _PATCH)
+            possible = rows[down] @ columns[across].T >= least - _SLACK
+            live[low][down] |= possible.any(axis=1)
+            live[high][across] |= possible.any(axis=0)
+    if not live[low].any():
+        return None
+    parts = [read(block, "digest", "node", "copies", "vector").filter(live[block]) for block in live]
+    numbers = np.repeat(list(live), [len(part) for part in parts])
+    return pa.concat_tables(parts).append_column("block", pa.array(numbers))
 
 
 class Tile:
@@ -187,11 +264,7 @@ class Tile:
     def __init__(self, column: pa.Array, axes: Axes):
         self._vectors = _scaled(column)
         self._norms = np.linalg.norm(self._vectors, axis=1)
-        turned = (self._vectors @ axes.directions / self._norms[:, None]).astype(np.float32)
-        self._runs = [
-            np.column_stack([turned[:, start:stop], np.linalg.norm(turned[:, stop:], axis=1)])
-            for start, stop in pairwise([0, *axes.stops])
-        ]
+        self._runs = _runs(self._vectors / self._norms[:, None], axes.directions, axes.stops)
 
     def close_pairs(
         self, rows: np.ndarray, columns: np.ndarray, least: float

@@ -31,6 +31,15 @@ def test_links_and_groups_are_exact_however_the_vectors_are_tiled(frame, block_b
     assert_same_rows(vector_duplicates(rows, block_bytes=block_bytes).collect(), expected)
 
 
+def test_vectors_of_thousands_of_components_are_compared(frame):
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(12, 5000))[np.arange(40) % 12] + random.normal(size=(40, 5000)) / 3
+    expected = all_cosines(vectors)
+    assert 12 < sum(kept for *_, kept in expected) < 40
+    rows = frame(enumerate(vectors.tolist()), VECTORS)
+    assert_same_rows(vector_duplicates(rows, block_bytes=500_000).collect(), expected)
+
+
 def test_the_sample_vectors_link_like_all_cosines_would(spark, medium_dir, given):
     rows = sorted(given("embeddings"), key=lambda row: row["vec_id"])
     expected = all_cosines(np.array([row["embedding"] for row in rows]))

@@ -52,7 +52,7 @@ def near_duplicates(
 
     A text with too few words is one shingle; a null or blank one has none and links with nothing.
     Rows that share an id count as one document. A row without an id takes no part: it is kept,
-    with a null component.
+    with a null component. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")

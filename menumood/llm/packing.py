@@ -34,6 +34,7 @@ def pack(
     the last sequence is not full. Documents follow each other in the order of their partitions.
 
     A null or empty text is the separator alone. Every row is packed, whatever its ``doc_id``.
+    Other columns are ignored, and an empty table has no pieces.
     """
     if sequence_length < 1:
         raise ValueError(f"sequence_length must be positive, not {sequence_length}")

@@ -1,4 +1,4 @@
-"""Personal data in texts: patterns propose spans, checksums confirm them, context scores them.
+"""Personal data and secrets: patterns propose spans, checks confirm them, context scores them.
 
 Everything is one SQL expression over a row, so there is no shuffle and no Python worker.
 Positions count code points from 0, and ends are exclusive.
@@ -77,9 +77,22 @@ _IBAN = "|".join(
 )
 _PHONE_WORDS = "phone tel telephone call mobile fax whatsapp teléfono móvil téléphone telefon handy"
 _SERIAL_WORDS = "order invoice serial tracking isbn sku pedido factura commande rechnung"
+_SECRET_WORDS = """token accesstoken authtoken secret secretkey key apikey password passwd pwd bearer
+    authorization credential credentials contraseña clave passwort"""
+# The published forms of cloud, source hosting, chat and payment keys, web tokens and private keys:
+# how each begins, and what follows.
+_KEY_FORMS = {
+    "AKIA": r"[0-9A-Z]{16}(?![0-9A-Z])",
+    "AIza": r"[\w-]{35}",
+    "gh[pousr]_": r"[A-Za-z0-9]{36,}+",
+    "xox[abprs]-": r"[A-Za-z0-9-]{10,}+",
+    "[rs]k_live_": r"[A-Za-z0-9]{20,}+",
+    "eyJ": r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+    "-----BEGIN ": r"[A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]++-----)?+",
+}
 
 # The look-arounds and possessive loops keep matching linear in the length of the text. The first
-# five kinds reach MIN_SCORE in any context; the last two only near a supporting word.
+# six kinds reach MIN_SCORE in any context; the last three only near a supporting word.
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -126,6 +139,15 @@ RECOGNIZERS = (
         "iban account bank transfer cuenta compte konto",
         _SERIAL_WORDS,
     ),
+    Recognizer(
+        "key",
+        "|".join(_KEY_FORMS),
+        rf"(?<![\w-])(?:{'|'.join(start + rest for start, rest in _KEY_FORMS.items())})",
+        "true",
+        0.9,
+        _SECRET_WORDS,
+        "sample placeholder",
+    ),
     Recognizer(
         "ssn",
         "[0-9]",
@@ -144,6 +166,15 @@ RECOGNIZERS = (
         _PHONE_WORDS,
         _SERIAL_WORDS,
     ),
+    Recognizer(
+        "secret",
+        "[0-9]",
+        r"(?<![\w+/-])[\w+/-]{20,}+={0,2}+",
+        "digits <> '' AND match RLIKE '[A-Za-z]' AND size(array_distinct(split(match, ''))) >= 8",
+        0.3,
+        _SECRET_WORDS,
+        "",
+    ),
 )
 
 
@@ -154,7 +185,8 @@ def find_personal_data(
 
     Spans are in the order of the recognizers, then by start. Those of one kind are the leftmost
     matches that do not overlap, less those that fail their check; different kinds may overlap.
-    A null or empty text has no spans. Ids are passed on as they are, null or repeated.
+    A null or empty text has no spans, and one of any length is searched whole. Ids are passed on as
+    they are, null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     spans = _let("whole", TEXT, _spans(min_score, recognizers))
     return docs.selectExpr("doc_id", f"{spans} AS spans")

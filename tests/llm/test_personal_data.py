@@ -1,6 +1,6 @@
 """Personal data, against plain regular expressions.
 
-Every address, card, account and telephone number here is made up for the tests.
+Every address, card, account, telephone number and secret here is made up for the tests.
 """
 
 import hashlib
@@ -84,6 +84,22 @@ def test_ambiguous_numbers_need_a_supporting_word(frame):
     assert supported == ["SSN [SSN]", "TELÉFONO: [TELEPHONE]."]
 
 
+def test_secrets_need_a_known_form_or_a_supporting_word(frame):
+    digest, body = hashlib.sha1(b"made up").hexdigest(), "MADEUP0123456789"
+    private = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
+    harmless = [f"commit {digest}", "token = " + "a1" * 20, "key internationalisations", "AKIA1"]
+    assert redacted(frame, *harmless) == harmless
+    secrets = [f'API_KEY="{digest.upper()}"', f"Bearer {body}/+{body}==", f"AKIA{body}.", private]
+    assert redacted(frame, *secrets) == ['API_KEY="[SECRET]"', "Bearer [SECRET]", "[KEY].", "[KEY]"]
+
+
+def test_no_token_of_the_sample_documents_survives_redaction(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    holds_a_token = """text RLIKE '(?i)token = "[0-9a-f]{8}'"""
+    assert docs.where(holds_a_token).count() > 100
+    assert docs.select(redacted_text().alias("text")).where(holds_a_token).count() == 0
+
+
 def test_redaction_merges_overlaps_and_leaves_all_else_untouched(frame):
     texts = ["\ufeff🌮 a@b.cd\ufeff, me@10.0.0.1 or +1 (555) 010-0199!", "x@y.z " * 600, None, ""]
     expected = ["\ufeff🌮 [EMAIL]\ufeff, [EMAIL] or [PHONE]!", "[EMAIL] " * 600, None, ""]

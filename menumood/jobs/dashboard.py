@@ -1,6 +1,7 @@
 """The dashboard jobs: everything that a front end shows, stored for every saved selection."""
 
 import logging
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,13 @@ from menumood.operators.enrichment import daily_metrics, daily_totals
 from menumood.operators.grouping import summarize, summarize_sets, sums, totals
 from menumood.operators.panels import KEYS
 from menumood.operators.performance import TALLY, TALLY_SUMS
-from menumood.operators.quantiles import DAILY_NUMBERS, describe, numeric_columns
+from menumood.operators.quantiles import (
+    DAILY_NUMBERS,
+    as_numbers,
+    describe_cells,
+    numeric_cells,
+    numeric_columns,
+)
 from menumood.operators.selections import (
     CHOICES,
     MATCHED_COLUMNS,
@@ -36,6 +43,8 @@ log = logging.getLogger(__name__)
 COLUMNS = (*SALE_FIELDS, "sales", "sentiment", "num_posts")
 LOGGED_SELECTIONS = 100
 
+_SOCIAL = ("max(sentiment) AS sentiment", "max(num_posts) AS num_posts")
+
 
 class _Sums(NamedTuple):
     """The daily cells of all records, and what follows from the tallies for each selection."""
@@ -44,8 +53,6 @@ class _Sums(NamedTuple):
     days: DataFrame
     factors: DataFrame
     items: DataFrame
-    levels: DataFrame
-    numeric_summary: DataFrame
 
 
 def _read(spark: SparkSession, enriched_path: str, file_format: str) -> DataFrame:
@@ -55,54 +62,69 @@ def _read(spark: SparkSession, enriched_path: str, file_format: str) -> DataFram
 
 
 def _add_up(enriched: DataFrame, selections: DataFrame) -> _Sums:
-    """Tally the records in one scan, by day and by menu item, and match only those tallies."""
-    sentiment = "max(sentiment) AS sentiment"
+    """Tally the records in one scan, and match each panel's tallies at their coarsest."""
     records = pool_unnamed_restaurants(enriched.select(*COLUMNS), selections)
+    by_period = [*CHOICES, "period"]
     cells = checkpoint(
         summarize_sets(
             with_period(records, selections),
-            [[*MATCHED_COLUMNS, "weather_condition"], [*CHOICES, "period", "menu_item_name"]],
+            [[*by_period, "date", "weather_condition"], [*by_period, "menu_item_name"]],
             *TALLY_SUMS,
-            sentiment,
-            "max(num_posts) AS num_posts",
+            *_SOCIAL,
             *comparison.moment_aggregates("sales"),
         )
     )
-    dated = cells.withColumns(
-        {"daily": F.expr("date IS NOT NULL"), "date": F.expr("coalesce(date, period)")}
-    )
-    matched = match_selections(dated, selections)
-    by_day, by_item = matched.where("daily"), matched.where("NOT daily")
-
-    def add(tallies: DataFrame, *by: str) -> DataFrame:
-        return checkpoint(summarize(tallies, [*KEYS, *by], *sums(*TALLY), sentiment))
-
-    moments = comparison.merge_moments(by_day, [*KEYS, *FACTORS])
-    numbers = for_every_selection(by_day.select(*KEYS, *DAILY_NUMBERS, "records"), selections)
-    per_selection = side_by_side(
-        cells.sparkSession,
-        lambda: add(by_day, "date", "restaurant_type"),
-        lambda: add(by_day, *FACTORS),
-        lambda: add(by_item, "menu_item_name"),
-        lambda: checkpoint(comparison.level_moments(moments, KEYS)),
-        lambda: describe(numbers, KEYS, "records"),
+    daily, tallies = cells.where("date IS NOT NULL"), sums(*TALLY)
+    parts = {
+        "days": summarize(daily, MATCHED_COLUMNS, *tallies, *_SOCIAL),
+        "factors": comparison.merge_moments(daily, [*by_period, "weather_condition"], *tallies),
+        "items": cells.where("date IS NULL"),
+    }
+    stacked = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        (part.withColumn("part", F.lit(name)) for name, part in parts.items()),
     )
-    return _Sums(cells.where("date IS NOT NULL"), *per_selection)
-
-
-def _count_values(enriched: DataFrame, selections: DataFrame) -> list[DataFrame]:
-    """Count records by restaurant and by amounts in one scan: their summary and the options."""
-    amounts = numeric_columns(enriched.drop("restaurant_id", *DAILY_NUMBERS))
-    records = enriched.selectExpr(*MATCHED_COLUMNS, "restaurant_id AS _id", *map(quoted, amounts))
-    sets = [[*MATCHED_COLUMNS, "_id"], [*MATCHED_COLUMNS, *amounts]]
-    counts = checkpoint(summarize_sets(pooled(records, selections), sets, "count(*) AS _records"))
-    matched = match_selections(counts, selections)
-    numbers = matched.selectExpr(*KEYS, "_id AS restaurant_id", *map(quoted, amounts), "_records")
-    return side_by_side(
-        counts.sparkSession,
-        lambda: describe(for_every_selection(numbers, selections), KEYS, "_records"),
-        lambda: filter_options(counts.withColumn("restaurant_id", F.col("_id"))),
+    matched = match_selections(stacked.withColumn("date", F.coalesce("date", "period")), selections)
+    days, factors, items = (matched.where(f"part = '{name}'") for name in parts)
+    per_selection = (
+        summarize(days, [*KEYS, "date", "restaurant_type"], *tallies, *_SOCIAL),
+        comparison.merge_moments(factors, [*KEYS, *FACTORS], *tallies),
+        summarize(items, [*KEYS, "menu_item_name"], *tallies),
     )
+    stored = side_by_side(cells.sparkSession, *(partial(checkpoint, df) for df in per_selection))
+    return _Sums(daily, *stored)
+
+
+def _counted_columns(enriched: DataFrame) -> list[str]:
+    return numeric_columns(enriched.drop(*DAILY_NUMBERS))
+
+
+def _count_values(enriched: DataFrame, selections: DataFrame) -> DataFrame:
+    """Count the values of each of the ``_counted_columns`` on their own, all in one scan.
+
+    The counts of the first, which is the restaurant, also keep its exact id as ``_id``.
+    """
+    numbers = f"{as_numbers(enriched, _counted_columns(enriched))} AS numbers"
+    records = enriched.selectExpr(*MATCHED_COLUMNS, "restaurant_id AS _id", numbers)
+    cells = pooled(records, selections).selectExpr("*", "posexplode(numbers) AS (position, value)")
+    keys = [*MATCHED_COLUMNS, "IF(position = 0, _id, NULL) AS _id", "position", "value"]
+    return checkpoint(summarize(cells, keys, "count(*) AS weight"))
+
+
+def _numeric_summary(
+    counted: list[str], counts: DataFrame, added: _Sums, selections: DataFrame
+) -> DataFrame:
+    """Every selection's ``describe``, from the value counts and, for the rest, the tallies."""
+    names = [*counted, *DAILY_NUMBERS]
+    tallied = [
+        numeric_cells(tallies, DAILY_NUMBERS, KEYS, "records").withColumn(
+            "position", F.col("position") + len(counted)
+        )
+        for tallies in (added.days, added.factors)
+    ]
+    matched = match_selections(counts, selections).select(tallied[0].columns)
+    every_column = selections.selectExpr(*KEYS, "0", f"explode(sequence(0, {len(names) - 1}))", "NULL")
+    return describe_cells(reduce(DataFrame.union, [matched, *tallied, every_column]), names, KEYS)
 
 
 def run_dashboard(
@@ -120,9 +142,11 @@ def run_dashboard(
     """
     forecast.check_horizon(horizon)
     enriched = parsed_once(_read(spark, enriched_path, file_format), file_format)
-    (unfiltered, days, factors, items, levels, cell_numbers), (numbers, options) = side_by_side(
+    added, counts = side_by_side(
         spark, lambda: _add_up(enriched, selections), lambda: _count_values(enriched, selections)
     )
+    unfiltered, days, factors, items = added
+    levels, counted = comparison.level_moments(factors, KEYS), _counted_columns(enriched)
     daily = daily_metrics(days, KEYS).drop("records")
     every_test = comparison.for_every_factor(levels, selections.select(*KEYS))
     sentiment_tests = correlation.sentiment_tests(for_every_selection(daily, selections), KEYS)
@@ -136,8 +160,8 @@ def run_dashboard(
         "group_stats": comparison.factor_stats(levels, KEYS),
         "daily": daily,
         "sentiment": correlation.sentiment_summary(sentiment_tests, KEYS),
-        "numeric_summary": numbers.union(cell_numbers),
-        "filter_options": options,
+        "numeric_summary": lambda: _numeric_summary(counted, counts, added, selections),
+        "filter_options": lambda: filter_options(counts.withColumn("restaurant_id", F.col("_id"))),
         "revenue_forecast": forecast.history_and_forecast(model, "sales"),
     }
     return write_results(spark, output, tables, optional=["anova", "sentiment", "revenue_forecast"])

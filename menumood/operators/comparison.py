@@ -47,8 +47,11 @@ def _with_distance(groups: DataFrame, keys: Keys) -> DataFrame:
     return groups.selectExpr("*", f"coalesce(n * pow({_MEAN} - {pooled}, 2), 0) AS distance")
 
 
-def merge_moments(groups: DataFrame, keys: Keys) -> DataFrame:
-    """Combine finer moments into those per ``keys``, without subtracting large squares."""
+def merge_moments(groups: DataFrame, keys: Keys, *also: str) -> DataFrame:
+    """Combine finer moments into those per ``keys``, without subtracting large squares.
+
+    ``also`` adds aggregates of other columns.
+    """
     return summarize(
         _with_distance(groups, keys),
         keys,
@@ -56,6 +59,7 @@ def merge_moments(groups: DataFrame, keys: Keys) -> DataFrame:
         "IF(min(low) < max(high), sum(m2 + distance), 0) AS m2",
         "min(low) AS low",
         "max(high) AS high",
+        *also,
     )
 
 

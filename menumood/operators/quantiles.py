@@ -168,30 +168,38 @@ def describe(df: DataFrame, keys: Keys = (), weight: str | None = None) -> DataF
     Dates count as days since 1970-01-01. A column without values has ``n`` 0 and null figures.
     ``weight`` names a column that says how many records each row stands for.
     """
-    numbers = {}
-    for field in df.schema:
-        if field.name in (*keys, weight):
-            continue
-        if isinstance(field.dataType, NumericType):
-            numbers[field.name] = f"nanvl(double({quoted(field.name)}), NULL)"
-        elif isinstance(field.dataType, DateType):
-            numbers[field.name] = f"double(unix_date({quoted(field.name)}))"
-    cells = df.selectExpr(
-        *keys,
-        f"{weight or 1} AS weight",
-        f"posexplode(array({', '.join(numbers.values())})) AS (position, value)",
-    )
+    names = [name for name in numeric_columns(df) if name not in (*keys, weight)]
+    return describe_cells(numeric_cells(df, names, keys, weight or "1"), names, keys)
+
+
+def as_numbers(df: DataFrame, names: Sequence[str]) -> str:
+    """The array of the named columns' values as doubles, with null for those that ``df`` lacks."""
+    kinds, numbers = dict(df.dtypes), []
+    for name in names:
+        value = quoted(name) if name in kinds else "NULL"
+        number = f"unix_date({value})" if kinds.get(name) == "date" else value
+        numbers.append(f"nanvl(double({number}), NULL)")
+    return f"array({', '.join(numbers)})"
+
+
+def numeric_cells(df: DataFrame, names: Sequence[str], keys: Keys, weight: str) -> DataFrame:
+    """Every row's ``keys`` and ``weight``, with the ``value`` at each ``position`` of ``names``."""
+    cells = f"posexplode({as_numbers(df, names)}) AS (position, value)"
+    return df.selectExpr(*keys, f"{weight} AS weight", cells)
+
+
+def describe_cells(cells: DataFrame, names: Sequence[str], keys: Keys = ()) -> DataFrame:
+    """``describe`` from ``numeric_cells``, which may come from different tables."""
     groups = [*keys, "position"]
     counts = summarize(cells, [*groups, "value"], "sum(IF(value IS NULL, 0, weight)) AS weight")
     if not keys:
-        every_column = df.sparkSession.range(len(numbers), numPartitions=1)
+        every_column = cells.sparkSession.range(len(names), numPartitions=1)
         counts = counts.union(every_column.selectExpr("int(id)", "NULL", "0"))
 
     mean = "IF(min(value) < max(value), sum(value * weight) / max(n), min(value)) AS mean"
-    names = ", ".join(map(literal, numbers))
     return summarize(
         _beside_quartiles(counts, groups, mean),
-        [*keys, f"elt(position + 1, {names}) AS column_name"],
+        [*keys, f"elt(position + 1, {', '.join(map(literal, names))}) AS column_name"],
         "max(n) AS n",
         "max(mean) AS mean",
         "IF(max(n) > 1, sqrt(sum(weight * pow(value - mean, 2)) / (max(n) - 1)), NULL) AS std",

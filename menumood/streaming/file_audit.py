@@ -55,12 +55,12 @@ def _names_in_batch(spark: SparkSession, output: str, number: int) -> DataFrame:
 
 def _take_filled_files(spark: SparkSession, landing: str, output: str) -> None:
     """Take the files that were empty when the stream met them and no longer are."""
-    for name in files.matching_names(spark, f"{output}/empty/*"):
+    taken = set(files.matching_names(spark, f"{output}/filled/*"))
+    for name in set(files.matching_names(spark, f"{output}/empty/*")) - taken:
         path, batch = f"{landing}/{name}", f"filled-{hashlib.sha256(name.encode()).hexdigest()}"
-        done = f"{output}/audit/batch={batch}/_taken"
-        if files.has_content(spark, path) and not files.exists(spark, done):
+        if files.has_content(spark, path):
             _take_in(spark.createDataFrame([(name,)], "file_name string"), [path], output, batch)
-            files.touch(spark, done)
+            files.touch(spark, f"{output}/filled/{name}")
 
 
 def start_file_audit(

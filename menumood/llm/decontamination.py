@@ -212,9 +212,11 @@ class ItemIndex:
         self._partitions = {}
         for stride in np.unique(strides).tolist():
             own = np.flatnonzero(strides == stride)
-            hashes = 1 if stride == 1 else HASHES
-            needed = needed_agreements(int(self.sizes[own].min()), 2 * stride, threshold)
-            self._partitions[stride] = _Partition(own, signatures[own, :hashes], min(needed, hashes))
+            if stride == 1:
+                self._partitions[stride] = _Partition(own, signatures[own, :1], needed=1)
+            else:
+                needed = needed_agreements(int(self.sizes[own].min()), 2 * stride, threshold)
+                self._partitions[stride] = _Partition(own, signatures[own], needed)
 
     def search(self, runs: Ragged) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Rows of ``runs``, items that they contain, and how many of each item's shingles."""

@@ -77,8 +77,8 @@ _IBAN = "|".join(
 )
 _PHONE_WORDS = "phone tel telephone call mobile fax whatsapp teléfono móvil téléphone telefon handy"
 _SERIAL_WORDS = "order invoice serial tracking isbn sku pedido factura commande rechnung"
-_SECRET_WORDS = """token accesstoken authtoken secret secretkey key apikey password passwd pwd bearer
-    authorization credential credentials contraseña clave passwort"""
+_SECRET_WORDS = """token accesstoken authtoken secret secretkey key apikey password passwd pwd
+    bearer authorization credential credentials contraseña clave passwort"""
 # The published forms of cloud, source hosting, chat and payment keys, web tokens and private keys:
 # how each begins, and what follows.
 _KEY_FORMS = {

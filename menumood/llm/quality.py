@@ -141,8 +141,8 @@ def text_features(column: pa.Array) -> Ragged:
     stem_keys = _keys(rows[long], stems)
     order = np.argsort(stem_keys, kind="stable")
     again = order[1:][(np.diff(stem_keys[order]) == 0) & (np.diff(long[order]) <= BURST_WORDS)]
-    lexical = _keys(rows, word_hashes(words)), stem_keys, _keys(rows[long[again]], mix(stems[again]))
-    keys = np.sort(np.concatenate([*lexical, *_traits(spaced_words(column))]))
+    word_keys, bursts = _keys(rows, word_hashes(words)), _keys(rows[long[again]], mix(stems[again]))
+    keys = np.sort(np.concatenate([word_keys, stem_keys, bursts, *_traits(spaced_words(column))]))
     keys = keys[np.diff(keys, prepend=-1) > 0]
     bounds = np.searchsorted(keys, np.arange(len(column) + 1) << FEATURE_BITS)
     return Ragged((keys & (2**FEATURE_BITS - 1)).astype(np.int32), bounds)

@@ -162,7 +162,8 @@ def _described(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def _ranked_by_bytes(rows: DataFrame, column: str) -> DataFrame:
     """Replace each value by the bytes of all smaller values plus half of its own."""
     values = rows.dropna(subset=column).groupBy(column).agg(F.sum("size").alias("bytes"))
-    ranks = running_totals(values, (), column, "bytes").selectExpr(column, "before + bytes / 2 rank")
+    ordered = running_totals(values, (), column, "bytes")
+    ranks = ordered.selectExpr(column, "before + bytes / 2 AS rank")
     return lookup_join(rows, ranks, [column], "left").drop(column).withColumnRenamed("rank", column)
 
 

@@ -137,8 +137,9 @@ def _parsed(pages: DataFrame) -> DataFrame:
     lowered = f"translate({host}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     hexadecimal = literal(r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])[0-9a-f-]{12,}+(?![0-9a-z])")
     general = f"regexp_replace(regexp_replace(path, {hexadecimal}, '<id>'), '[0-9]+', '<n>')"
+    shape = f"concat_ws('/', array_remove(split({general}, '/'), ''))"
     parts = pages.selectExpr("page_id", "bad", f"{lowered} AS host", f"{path} AS path")
-    return parts.selectExpr("*", f"concat_ws('/', array_remove(split({general}, '/'), '')) AS shape")
+    return parts.selectExpr("*", f"{shape} AS shape")
 
 
 def _fitting_rule(rules: Sequence[Rule]) -> str:
@@ -160,7 +161,7 @@ def _totals(df: DataFrame, *keys: str) -> DataFrame:
 def _keeps_name(
     branch: Sequence[Column | int], siblings: Sequence[Column | int], tree: TreeSettings
 ) -> Column | bool:
-    """Whether a branch stays apart from its ``siblings``, which include it, by their ``_COUNTS``."""
+    """By their ``_COUNTS``, whether a branch stays apart from its ``siblings`` (it included)."""
     (pages, labelled, bad), (_, all_labelled, all_bad) = branch, siblings
     others, surplus = all_labelled - labelled, bad * all_labelled - labelled * all_bad
     # The two-proportion test of the branch against the others, multiplied out.

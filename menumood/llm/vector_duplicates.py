@@ -113,9 +113,13 @@ def _compared_by_length(vectors: DataFrame, least: float, block_bytes: int) -> I
         yield _compared(alike, principal_axes(alike, length), blocks, least)
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    return np.asarray(column.flatten()).reshape(len(column), -1)
+
+
 def _scaled(column: pa.Array) -> np.ndarray:
     """The vectors, scaled without rounding so that their squares neither overflow nor vanish."""
-    vectors = np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
+    vectors = _matrix(column).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
@@ -241,9 +245,7 @@ def _survivors(read: Callable, low: int, high: int, least: float) -> pa.Table |
     stored = [read(block, "leading") for block in (low, high)]
     if not all(stored):
         return None
-    rows, columns = (
-        np.asarray(own["leading"].combine_chunks().flatten()).reshape(len(own), -1) for own in stored
-    )
+    rows, columns = (_matrix(own["leading"].combine_chunks()) for own in stored)
     live = {low: np.full(len(rows), low == high), high: np.full(len(columns), low == high)}
     if low != high:
         for top, left in product(range(0, len(rows), _PATCH), range(0, len(columns), _PATCH)):
@@ -253,7 +255,7 @@ def _survivors(read: Callable, low: int, high: int, least: float) -> pa.Table |
             live[high][across] |= possible.any(axis=0)
     if not live[low].any():
         return None
-    parts = [read(block, "digest", "node", "copies", "vector").filter(live[block]) for block in live]
+    parts = [read(at, "digest", "node", "copies", "vector").filter(live[at]) for at in live]
     numbers = np.repeat(list(live), [len(part) for part in parts])
     return pa.concat_tables(parts).append_column("block", pa.array(numbers))
 

@@ -51,8 +51,10 @@ def test_a_very_long_word_scores_as_in_one_forward_pass(scorer, chances, letters
     spelled, sums = f" {word}".encode(), [np.zeros(2)]
     for end in range(1, len(spelled) + 1):
         fitting = [k for k, piece in enumerate(PIECES) if spelled.endswith(piece, 0, end)]
-        sums.append(np.logaddexp.reduce([sums[-len(PIECES[k])] + np.log(chances[k]) for k in fitting]))
-    assert scorer.log_likelihoods(pa.array(["ab", word, "b"]))[1] == pytest.approx(sums[-1], rel=1e-6)
+        ways = [sums[-len(PIECES[k])] + np.log(chances[k]) for k in fitting]
+        sums.append(np.logaddexp.reduce(ways))
+    found = scorer.log_likelihoods(pa.array(["ab", word, "b"]))[1]
+    assert found == pytest.approx(sums[-1], rel=1e-6)
     usage = scorer.piece_usage(spellings(plain_words(pa.array([word]))), np.array([0]), np.ones(1))
     used = sum(len(PIECES[cell // 2]) * n for cell, n in zip(*usage.to_pydict().values()))
     assert used == pytest.approx(len(spelled), rel=1e-3)

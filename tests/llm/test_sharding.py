@@ -3,6 +3,7 @@
 import random
 import zlib
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -60,7 +61,7 @@ def test_shards_are_the_leaves_of_a_plain_tree(frame):
     points["size"] = points.text.str.len() + 8
     points["label"] = points["size"].cumsum() - points["size"] / 2
     for name in ("x", "label"):
-        points[name] = (points[name] - points[name].min()) / (points[name].max() - points[name].min())
+        points[name] = (points[name] - points[name].min()) / np.ptp(points[name])
     borders = [points["size"].sum() * shard // 7 for shard in range(7)]
     docs = frame(rows, "doc_id bigint, text string, x double, label string")
     plan = plan_shards(docs, ["x", "label"], shards=7).select("doc_id", "shard")

@@ -33,7 +33,8 @@ def test_links_and_groups_are_exact_however_the_vectors_are_tiled(frame, block_b
 
 def test_vectors_of_thousands_of_components_are_compared(frame):
     random = np.random.default_rng(1)
-    vectors = random.normal(size=(12, 5000))[np.arange(40) % 12] + random.normal(size=(40, 5000)) / 3
+    centres = random.normal(size=(12, 5000))
+    vectors = centres[np.arange(40) % 12] + random.normal(size=(40, 5000)) / 3
     expected = all_cosines(vectors)
     assert 12 < sum(kept for *_, kept in expected) < 40
     rows = frame(enumerate(vectors.tolist()), VECTORS)

@@ -21,11 +21,11 @@ def _all_tests(enriched: DataFrame) -> DataFrame:
     correlations = correlation.sentiment_tests(daily_metrics(enriched, [ITEM]), [ITEM])
     promotions = comparison.promotion_effect(enriched, [ITEM])
     levels = comparison.revenue_moments(enriched, [RESTAURANT], RESTAURANT_FACTORS)
-    factors = comparison.factor_anova(levels, [RESTAURANT])
+    factors, restaurant = comparison.factor_anova(levels, [RESTAURANT]), f"string({RESTAURANT})"
     families = [
         correlations.selectExpr("'item_sentiment_correlation'", ITEM, "measure", "p_value"),
         promotions.selectExpr("'item_promotion_effect'", ITEM, "'has_promotion'", "p_value"),
-        factors.selectExpr("'restaurant_revenue_anova'", "string(restaurant_id)", "factor", "p_value"),
+        factors.selectExpr("'restaurant_revenue_anova'", restaurant, "factor", "p_value"),
     ]
     return reduce(DataFrame.union, families).toDF("family", "subject", "variable", "p_value")
 

@@ -123,7 +123,7 @@ def _numeric_summary(
         for tallies in (added.days, added.factors)
     ]
     matched = match_selections(counts, selections).select(tallied[0].columns)
-    every_column = selections.selectExpr(*KEYS, "0", f"explode(sequence(0, {len(names) - 1}))", "NULL")
+    every_column = numeric_cells(selections.select(*KEYS), names, KEYS, "0")
     return describe_cells(reduce(DataFrame.union, [matched, *tallied, every_column]), names, KEYS)
 
 
@@ -153,11 +153,11 @@ def run_dashboard(
     revenue = packed_series(daily_totals(unfiltered), (), "sales")
     model = forecast.forecast_models(revenue, (), horizon)
     tables = {
-        "panels": panels.breakdown_panels(days, factors, items, KEYS),
-        "kpis": performance.kpis_from_tallies(for_every_selection(items, selections), KEYS),
-        "weekday_by_type": seasonality.weekday_type_revenue(days, KEYS),
+        "panels": lambda: panels.breakdown_panels(days, factors, items, KEYS),
+        "kpis": lambda: performance.kpis_from_tallies(for_every_selection(items, selections), KEYS),
+        "weekday_by_type": lambda: seasonality.weekday_type_revenue(days, KEYS),
         "anova": comparison.factor_anova(every_test, KEYS),
-        "group_stats": comparison.factor_stats(levels, KEYS),
+        "group_stats": lambda: comparison.factor_stats(levels, KEYS),
         "daily": daily,
         "sentiment": correlation.sentiment_summary(sentiment_tests, KEYS),
         "numeric_summary": lambda: _numeric_summary(counted, counts, added, selections),

@@ -37,7 +37,7 @@ def _kind_of(text: str) -> str:
 
 
 def _narrowest_type(kinds: str) -> str:
-    cases = [f"WHEN {kinds} | {own} = {own} THEN '{name}'" for name, (own, _) in COLUMN_TYPES.items()]
+    cases = [f"WHEN {kinds} & ~{own} = 0 THEN '{name}'" for name, (own, _) in COLUMN_TYPES.items()]
     return f"CASE {' '.join(cases)} END"
 
 

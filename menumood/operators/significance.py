@@ -7,6 +7,7 @@ bounded ranges of the p-values, and carried across ranges by a table of one row
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from menumood.functions.labels import significant
 from menumood.functions.sql import SO_FAR, over, quoted
@@ -28,13 +29,9 @@ def with_adjusted_p(tests: DataFrame, family: Keys = ()) -> DataFrame:
     tests, rows = checkpoint_counted(known(tests, *family, "p_value").selectExpr(*columns))
     numbered = tests.selectExpr("*", "monotonically_increasing_id() AS _row")
     sliced = in_ranges(numbered, [*family, "p_value", "_row"], rows)
-    ranked = sliced_running_totals(
-        sliced.selectExpr(*family, "_slice", "p_value", "_row", f"struct({', '.join(columns)}) own"),
-        family,
-        "_slice",
-        "p_value, _row",
-        "1",
-    ).selectExpr("*", "p_value * (n / (before + 1)) AS scaled")
+    sliced = sliced.select(*family, "_slice", "p_value", "_row", F.struct(*columns).alias("own"))
+    ranked = sliced_running_totals(sliced, family, "_slice", "p_value, _row", "1")
+    ranked = ranked.selectExpr("*", "p_value * (n / (before + 1)) AS scaled")
 
     place = [*family, "_slice"]
     later = f"min(least) {over(family, '_slice DESC', _EARLIER)} AS later"

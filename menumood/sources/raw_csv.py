@@ -59,13 +59,13 @@ _NEEDS_QUOTES = literal(r'[",\r\n]')
 class CsvFiles(NamedTuple):
     """Opened files: each one's ``path`` and ``header``, and the ``path`` and text of each record.
 
-    ``usual`` is the commonest header, and ``path_bytes`` the size of the ``count`` paths.
+    ``usual`` is the commonest header, and ``path_bytes`` the size of all their paths.
     """
 
     headers: DataFrame
     records: DataFrame
     usual: list[str]
-    count: int
+    file_count: int
     path_bytes: int
 
 
@@ -173,12 +173,12 @@ def _with_layouts(files: CsvFiles, names: Sequence[str]) -> DataFrame:
 
     Only files that differ from the usual layout are looked up, so that table stays small.
     """
-    places = [f"int(array_position(header, {literal(name)}))" for name in names]
-    layouts = files.headers.selectExpr("path", f"array({', '.join(places)}, size(header)) AS layout")
+    places = ", ".join(f"int(array_position(header, {literal(name)}))" for name in names)
+    layouts = files.headers.selectExpr("path", f"array({places}, size(header)) AS layout")
     usual_places = [files.usual.index(name) + 1 if name in files.usual else 0 for name in names]
     usual = f"array({', '.join(map(str, usual_places))}, {len(files.usual)})"
     unusual = layouts.where(f"layout <> {usual}")
-    at_most = files.path_bytes + files.count * 8 * (len(names) + 7)
+    at_most = files.path_bytes + files.file_count * 8 * (len(names) + 7)
     size = at_most if at_most <= skew.MAX_BROADCAST_BYTES else None
     return skew.lookup_join(files.records, unusual, ["path"], "left", size).selectExpr(
         file_name("path"),

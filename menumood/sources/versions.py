@@ -63,5 +63,6 @@ class Versions:
         return number or latest + 1
 
     def _listed(self, subfolder: str) -> list[Version]:
-        names = files.matching_names(self.spark, f"{files.escape_glob(self.folder)}/{subfolder}/*-*")
+        pattern = f"{files.escape_glob(self.folder)}/{subfolder}/[0-9]*-*"
+        names = files.matching_names(self.spark, pattern)
         return sorted(Version(int(n.split("-")[0]), f"{self.folder}/versions/{n}") for n in names)

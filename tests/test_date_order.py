@@ -15,7 +15,7 @@ def sales_file(*dates: str) -> str:
 
 def test_sales_and_posts_meet_on_the_days_that_their_own_files_mean(spark, delivered, caplog):
     sales = {
-        "day.csv": sales_file("31/01/2024", " 13/1/2024 ", "03/04/2024", "01/31/2024", "2024-03-04"),
+        "day.csv": sales_file("31/01/2024", " 13/1/2024 ", "03/04/2024", "1/31/2024", "2024-03-04"),
         "month.csv": sales_file("1/31/2024", "03/04/2024"),
         "tie.csv": sales_file("1/31/2024", "31/1/2024", "03/04/2024"),
         "unknown.csv": sales_file("03/04/2024", "31/02/2024", "31/01/1500", "NA"),

@@ -56,7 +56,8 @@ def test_trailing_windows_equal_a_count_over_their_records(spark, enriched, fold
                 sums = [sum(row[name] or 0 for row in rows) for name in ("sales", "quantity_sold")]
                 mood = sum(row.sentiment for row in rows) / len(rows)
                 items = len({row.menu_item_name for row in rows} - {None})
-                expected.append((scope, restaurant, length, day(end), len(rows), *sums, mood, items))
+                window = scope, restaurant, length, day(end)
+                expected.append((*window, len(rows), *sums, mood, items))
     assert_same_rows(run_trailing_kpis(spark, folder, [8, 1, 3, 400, 3]).collect(), expected)
 
 
@@ -66,10 +67,11 @@ def test_trailing_windows_equal_a_count_over_their_records(spark, enriched, fold
 def test_the_summary_answers_any_selection(spark, enriched, folder, selection):
     found = stored_kpis(spark, folder, selection)
     assert all("/summary/" in file for file in found.inputFiles())
-    assert_same_rows(found.collect(), performance.kpis(filtered_view(enriched, selection)).collect())
+    expected = performance.kpis(filtered_view(enriched, selection))
+    assert_same_rows(found.collect(), expected.collect())
 
 
-def test_saved_selections_meet_bitmaps_instead_of_items(spark, enriched, folder, table, monkeypatch):
+def test_selections_meet_bitmaps_instead_of_items(spark, enriched, folder, table, monkeypatch):
     saved, met, match = table("dashboard_filters", SELECTIONS), [], kpi_summary.match_selections
     for module in (kpi_summary, panels):
         monkeypatch.setattr(

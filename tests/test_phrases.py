@@ -39,7 +39,7 @@ def scored(request, spark, monkeypatch):
 def test_the_longest_term_from_the_left_wins(scored):
     expected = [
         ("Isn't good :)", 0.125, 2),
-        ("ISN’T a \n bit good!", -0.15625, 1),
+        ("ISN’T a\u00a0\n bit good!", -0.15625, 1),
         ("not very good", -0.5, 1),
         ("not, very good", -0.4375, 1),
         ("not very goodness, knot bad", 0.0, 0),
@@ -55,15 +55,17 @@ def test_the_longest_term_from_the_left_wins(scored):
 
 def test_random_posts_score_as_in_a_plain_matcher(scored):
     pick = random.Random(9)
-    parts = [term for term, _, _ in TERMS] + [*" " * 20, *"\t \x1c’'!):x𝐚É́", "NOT", "isn"]
+    parts = [term for term, _, _ in TERMS]
+    parts += [*" " * 20, *"\t\u2003\x1c’'!):x𝐚É\u0301", "NOT", "isn"]
     texts = ["".join(pick.choices(parts, k=pick.randrange(14))) for _ in range(1500)]
     texts += [None, *texts[:50], "isn't very good :) " * 1000]
     assert_same_rows(scored(texts), [(t, *brute_force.phrase_score(t, TERMS)) for t in texts])
 
 
 def test_a_lexicon_of_single_words_scores_as_without_phrases(table, lexicon):
-    posts, words = table("social_posts", odd_tables()["social_posts"]), "term NOT LIKE '% %'"
-    plain, matched = (score_texts(posts, lexicon.where(words), on).collect() for on in (False, True))
+    posts = table("social_posts", odd_tables()["social_posts"])
+    words = lexicon.where("term NOT LIKE '% %'")
+    plain, matched = (score_texts(posts, words, on).collect() for on in (False, True))
     assert_same_rows(matched, plain)
 
 

@@ -81,8 +81,9 @@ def test_a_stop_after_any_step_leaves_a_whole_version(
 def test_a_write_that_fails_midway_leaves_the_earlier_table(spark, versions):
     rows = spark.range(100).selectExpr("DATE '2024-01-01' AS date", "id")
     write_enriched(rows, versions.folder, "published")
+    failing = rows.selectExpr("date", "1 DIV (id - 99) AS id")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        write_enriched(rows.selectExpr("date", "1 DIV (id - 99) AS id"), versions.folder, "published")
+        write_enriched(failing, versions.folder, "published")
     assert_same_rows(read_enriched(spark, versions.folder, "published").collect(), rows.collect())
 
 
@@ -127,8 +128,9 @@ def test_a_filtered_view_leaves_most_rows_unread(spark, tmp_path):
 def test_the_commands_publish_and_list_versions(spark, delivered, tmp_path, capsys):
     sales = {"a.csv": "date,actual_selling_price,quantity_sold\n2024-01-01,2,3\n"}
     config = delivered(sales, {"a.csv": "date,post_text\n"})
+    settings = write_settings(tmp_path, config)
     for run in ("1", "2", "2"):
-        main(["publish", write_settings(tmp_path, config), "--run", run, "--output", config.enriched])
+        main(["publish", settings, "--run", run, "--output", config.enriched])
     main(["versions", config.enriched])
     assert capsys.readouterr().out.count("published ") == 2
     assert read_enriched(spark, config.enriched, "published").count() == 2

@@ -18,7 +18,8 @@ from tests.support import rows_of, run_sql
 HOUSED_SALES = expand("""
 WITH records AS {{sales}}, homes AS (
     SELECT restaurant_id AS id, first(restaurant_type ORDER BY n DESC, restaurant_type) AS home
-    FROM (SELECT restaurant_id, restaurant_type, count(*) AS n FROM records GROUP BY ALL) GROUP BY id
+    FROM (SELECT restaurant_id, restaurant_type, count(*) AS n FROM records GROUP BY ALL)
+    GROUP BY id
 )
 SELECT home, id, date, coalesce(sum(sales), 0)
 FROM records JOIN homes ON restaurant_id IS NOT DISTINCT FROM id GROUP BY ALL
@@ -39,14 +40,16 @@ def node_of(row) -> tuple:
 
 def test_a_deep_tree_with_fixed_nodes_equals_the_dense_solution(spark, as_if_large):
     random = np.random.default_rng(5)
-    leaves = {(a or None, b or None, c) for a, b, c in random.integers([3, 4, 60], size=(400, 3)).tolist()}
+    drawn = random.integers([3, 4, 60], size=(400, 3)).tolist()
+    leaves = {(a or None, b or None, c) for a, b, c in drawn}
     nodes = list({leaf[:depth] for leaf in leaves for depth in range(4)})
     weights = random.lognormal(0, 2, len(nodes)) * (random.random(len(nodes)) > 0.1)
     weights[nodes.index(())] = 3
     rows, expected = [], {}
     for date in (day(0), day(1)):
         base = random.normal(100, 30, len(nodes))
-        for node, *figures, solved in zip(nodes, base, weights, dense_solution(nodes, base, weights)):
+        solution = dense_solution(nodes, base, weights)
+        for node, *figures, solved in zip(nodes, base, weights, solution):
             rows.append((len(node), *(*node, None, None, None)[:3], date, *map(float, figures)))
             expected[rows[-1][:5]] = solved
     schema = "depth int, a int, b int, c int, date date, base double, weight double"
@@ -67,7 +70,8 @@ def test_series_models_and_sums_are_those_of_plain_python(spark, request, folder
     assert len(rows) == 3 * len(sums)
     for node, amounts in sums.items():
         series = pd.Series({date: float(amounts.get(date, 0)) for date in sums[()]})
-        values, own = series.reindex(calendar).ffill().to_numpy(), [r for r in rows if node_of(r) == node]
+        values = series.reindex(calendar).ffill().to_numpy()
+        own = [row for row in rows if node_of(row) == node]
         assert [(row.date - calendar[-1]).days for row in own] == [1, 2, 3]
         assert own[0].weight == pytest.approx(np.mean(np.diff(values)[-30:] ** 2))
         base = [values[-1]] * 3

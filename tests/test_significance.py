@@ -41,8 +41,9 @@ def test_families_that_span_many_ranges_equal_the_definition(spark, as_if_large,
     }
     expected = []
     for family, values in families.items():
-        scaled = [len(values) * p / rank for rank, p in enumerate(sorted(values), 1)]
-        expected += [(family, p, len(values), min(scaled[i:])) for i, p in enumerate(sorted(values))]
+        values.sort()
+        scaled = [len(values) * p / rank for rank, p in enumerate(values, 1)]
+        expected += [(family, p, len(values), min(scaled[i:])) for i, p in enumerate(values)]
 
     def noting_sizes(*arguments):
         sliced = skew.in_ranges(*arguments)
@@ -51,6 +52,7 @@ def test_families_that_span_many_ranges_equal_the_definition(spark, as_if_large,
 
     monkeypatch.setattr(significance, "in_ranges", noting_sizes)
     rows = [(family, p) for family, values in families.items() for p in values]
+    pick.shuffle(rows)
     found = with_adjusted_p(spark.createDataFrame(rows, TESTS), ["family"]).collect()
     assert_same_rows([row[:4] for row in found], expected)
     assert all(row.p_value <= row.adjusted_p <= 1 for row in found)
@@ -102,5 +104,6 @@ def test_group_differences_equal_a_computation_on_the_records(spark, request, fo
 
 def test_groups_without_any_spread_have_no_margin(spark):
     rows = [(0, "a", 1), (0, "a", 1), (0, "b", 9), (0, "c", None), (0, None, 3), (0, None, 4)]
-    groups = moments(spark.createDataFrame(rows, "k0 int, level string, x int"), ["k0", "level"], "x")
-    assert pairwise_differences(groups, ["k0"]).collect() == [(0, "a", "b", 2, 1, -8, None, False)]
+    records = spark.createDataFrame(rows, "id int, level string, x int")
+    groups = moments(records, ["id", "level"], "x")
+    assert pairwise_differences(groups, ["id"]).collect() == [(0, "a", "b", 2, 1, -8, None, False)]

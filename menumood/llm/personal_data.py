@@ -22,9 +22,9 @@ _SCAN_BLOCK = 256
 class Recognizer(NamedTuple):
     """One kind of personal data.
 
-    ``pattern`` proposes matches in texts that match the cheaper ``clue``, and the SQL condition
-    ``check`` confirms a ``match``, whose ``digits`` it may use too. The ``score`` rises by
-    ``SUPPORT`` near one of the ``supporting`` words and falls by ``DOUBT`` near a ``doubting`` one.
+    ``pattern`` proposes matches in a text ``whole`` that meets the cheaper SQL condition ``clue``.
+    The SQL condition ``check`` confirms a ``match``, whose ``digits`` it may use too. The ``score``
+    rises by ``SUPPORT`` near a ``supporting`` word and falls by ``DOUBT`` near a ``doubting`` one.
     """
 
     kind: str
@@ -80,23 +80,23 @@ _SERIAL_WORDS = "order invoice serial tracking isbn sku pedido factura commande
 _SECRET_WORDS = """token accesstoken authtoken secret secretkey key apikey password passwd pwd
     bearer authorization credential credentials contraseña clave passwort"""
 # The published forms of cloud, source hosting, chat and payment keys, web tokens and private keys:
-# how each begins, and what follows.
+# a literal part of each, and its pattern.
 _KEY_FORMS = {
-    "AKIA": r"[0-9A-Z]{16}(?![0-9A-Z])",
-    "AIza": r"[\w-]{35}",
-    "gh[pousr]_": r"[A-Za-z0-9]{36,}+",
-    "xox[abprs]-": r"[A-Za-z0-9-]{10,}+",
-    "[rs]k_live_": r"[A-Za-z0-9]{20,}+",
-    "eyJ": r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
-    "-----BEGIN ": r"[A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]++-----)?+",
+    "AKIA": r"AKIA[0-9A-Z]{16}(?![0-9A-Z])",
+    "AIza": r"AIza[\w-]{35}",
+    "_": r"gh[pousr]_[A-Za-z0-9]{36,}+|[rs]k_live_[A-Za-z0-9]{20,}+",
+    "xox": r"xox[abprs]-[A-Za-z0-9-]{10,}+",
+    "eyJ": r"eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+    "PRIVATE KEY": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]++-----)?+",
 }
+_HAS_A_DIGIT = "whole RLIKE '[0-9]'"
 
 # The look-arounds and possessive loops keep matching linear in the length of the text. The first
 # six kinds reach MIN_SCORE in any context; the last three only near a supporting word.
 RECOGNIZERS = (
     Recognizer(
         "email",
-        "@",
+        "contains(whole, '@')",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         "true",
         0.9,
@@ -105,7 +105,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "ip",
-        "[0-9]",
+        _HAS_A_DIGIT,
         r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
         _OCTETS,
         0.8,
@@ -114,7 +114,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "card",
-        "[0-9]",
+        _HAS_A_DIGIT,
         r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
         _LUHN,
         0.85,
@@ -123,7 +123,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "phone",
-        "[0-9]",
+        _HAS_A_DIGIT,
         r"\+[0-9][ ().0-9-]+[0-9]",
         "length(digits) >= 9 AND length(digits) <= 15",
         0.8,
@@ -132,7 +132,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        "[0-9]",
+        _HAS_A_DIGIT,
         rf"(?=[A-Z]{{2}}[0-9])(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])",
         _MOD_97,
         0.85,
@@ -141,8 +141,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "key",
-        "|".join(_KEY_FORMS),
-        rf"(?<![\w-])(?:{'|'.join(start + rest for start, rest in _KEY_FORMS.items())})",
+        " OR ".join(f"contains(whole, {literal(part)})" for part in _KEY_FORMS),
+        rf"(?<![\w-])(?:{'|'.join(_KEY_FORMS.values())})",
         "true",
         0.9,
         _SECRET_WORDS,
@@ -150,7 +150,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "ssn",
-        "[0-9]",
+        _HAS_A_DIGIT,
         r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",
         "digits NOT RLIKE '^(000|666|9|...00|.....0000)'",
         0.4,
@@ -159,7 +159,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "telephone",
-        "[0-9]",
+        _HAS_A_DIGIT,
         r"(?=[(0-9])(?<![\w+(])(?<![0-9)][ .-]?)(?:\(\d{2,5}\)|\d{2,5})(?:[ .-]\d{2,}+)++",
         "length(digits) >= 9 AND length(digits) <= 11",
         0.3,
@@ -168,7 +168,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "secret",
-        "[0-9]",
+        _HAS_A_DIGIT,
         r"(?<![\w+/-])[\w+/-]{20,}+={0,2}+",
         "digits <> '' AND match RLIKE '[A-Za-z]' AND size(array_distinct(split(match, ''))) >= 8",
         0.3,
@@ -220,7 +220,7 @@ def _spans(min_score: float, recognizers: Sequence[Recognizer]) -> str:
     ]
     return _let(
         "clues",
-        f"array({', '.join(f'whole RLIKE {literal(clue)}' for clue in clues)})",
+        f"array({', '.join(clues)})",
         f"filter(concat({', '.join(kinds)}), span -> span.score >= {float(min_score)}D)",
     )
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from menumood.llm.arrays import Ragged, bounds_of, mix, ragged, text_chunks
+from menumood.llm.arrays import Ragged, bounds_of, contains, mix, ragged, text_chunks
 from menumood.llm.corpus import TEXT, store, texts
 from menumood.llm.ordinal import fit, tail_probabilities
 from menumood.llm.words import (
@@ -32,7 +32,8 @@ from menumood.llm.words import (
 
 log = logging.getLogger(__name__)
 
-FEATURE_BITS = 22
+# With fewer bits, some word of a very long text would share its hash with a telling feature.
+FEATURE_BITS = 31
 MAX_TRAINING_ROWS = 30_000
 MAX_GRADES = 100
 MIN_PROBABILITY = 0.5
@@ -55,6 +56,7 @@ _CLASS_OF = np.array(
     [next((k for k, own in enumerate(_CLASS_MEMBERS, 1) if chr(b) in own), 0) for b in range(256)]
 )
 _SHAPES = _CLASSES**3
+_LOW_BITS = 2**20 - 1
 
 
 class QualityModel(NamedTuple):
@@ -222,16 +224,20 @@ def _telling_features(rated: DataFrame, counts: dict[float, int]) -> np.ndarray:
     return np.sort(telling.toArrow()["feature"].to_numpy())
 
 
-def _narrowed(rated: DataFrame, features: np.ndarray) -> DataFrame:
-    """Keep only the given features of every row, as their places among them."""
+def _among(rows: Ragged, features: np.ndarray) -> Ragged:
+    """Keep only the given ascending features of every row, as their places among them."""
+    occupied = np.zeros(_LOW_BITS + 1, bool)
+    occupied[features & _LOW_BITS] = True
+    likely = np.flatnonzero(occupied[rows.values & _LOW_BITS])
+    kept = likely[contains(features, rows.values[likely])]
+    places = np.searchsorted(features, rows.values[kept]).astype(np.int32)
+    return Ragged(places, np.searchsorted(kept, rows.bounds))
+
 
+def _narrowed(rated: DataFrame, features: np.ndarray) -> DataFrame:
     def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = np.full(2**FEATURE_BITS, -1, np.int32)
-        places[features] = np.arange(len(features))
         for batch in batches:
-            rows = ragged(batch["features"])
-            kept = np.flatnonzero(places[rows.values] >= 0)
-            rows = Ragged(places[rows.values[kept]], np.searchsorted(kept, rows.bounds))
+            rows = _among(ragged(batch["features"]), features)
             yield batch.drop_columns("features").append_column("features", rows.to_lists())
 
     return rated.mapInArrow(narrow, "digest bigint, grade double, features array<int>")
@@ -241,10 +247,11 @@ def _grading(model: QualityModel, min_grade: float) -> Column:
     """A struct of the ``expected_grade`` and ``tail_probability`` of the column ``text``."""
     wanted = np.searchsorted(model.grades, min_grade)
 
-    def graded(column: pa.Array, weights: np.ndarray) -> pa.Array:
+    def graded(column: pa.Array) -> pa.Array:
         windows, bounds = _windows(column)
         features = text_features(windows)
-        scores = Ragged(weights[features.values], features.bounds).sums(np.float64)
+        weighted = _among(features, model.features)
+        scores = Ragged(model.weights[weighted.values], weighted.bounds).sums()
         scores = np.minimum.reduceat(scores, bounds[:-1])
         tails = np.pad(tail_probabilities(scores, model.thresholds), [(0, 0), (0, 1)])
         expected = tails[:, : len(model.grades)] @ np.diff(model.grades, prepend=0)
@@ -256,11 +263,9 @@ def _grading(model: QualityModel, min_grade: float) -> Column:
 
     @F.arrow_udf("expected_grade double, tail_probability double")
     def grade(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        weights = np.zeros(2**FEATURE_BITS, np.float32)
-        weights[model.features] = model.weights
         for column in columns:
             chunks = text_chunks([pa.record_batch({"text": column})])
-            yield pa.concat_arrays([graded(chunk["text"], weights) for chunk in chunks])
+            yield pa.concat_arrays([graded(chunk["text"]) for chunk in chunks])
 
     # Grading is repeatable; the mark only stops Spark from copying it into later filters.
     return grade.asNondeterministic()(F.expr(TEXT))

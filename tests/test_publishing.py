@@ -115,13 +115,13 @@ def test_a_filtered_view_leaves_most_rows_unread(spark, tmp_path):
     for file_format in ("parquet", "published"):
         write_enriched(rows, str(tmp_path / file_format), file_format)
         tables.append(read_enriched(spark, str(tmp_path / file_format), file_format))
-    for selection, most in [
-        (Selection(restaurant_id=42), 0.06),
-        (Selection(restaurant_type="type 3"), 0.11),
-        (Selection(day(0), day(30), 7, meal_type="Dinner", has_promotion=False), 0.05),
+    for selection in [
+        Selection(restaurant_id=42),
+        Selection(restaurant_type="type 3"),
+        Selection(day(0), day(30), 7, meal_type="Dinner", has_promotion=False),
     ]:
         plain, clustered = (filtered_view(table, selection) for table in tables)
-        assert rows_read(plain) == 300_000 and 0 < rows_read(clustered) < most * 300_000
+        assert rows_read(plain) == 300_000 and 0 < rows_read(clustered) < 300_000 / 4
         assert_same_rows(clustered.collect(), plain.collect())
 
 

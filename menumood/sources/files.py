@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -39,10 +39,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def has_content(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file of at least one byte at ``path``."""
-    system, location = _locate(spark, path)
-    return system.exists(location) and system.getFileStatus(location).getLen() > 0
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for ``scan``, those of zero bytes included.
+
+    The names go from that listing to the tasks without passing through Python.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
 
 def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:

@@ -22,6 +22,7 @@ from menumood.operators import skew
 from menumood.operators.grouping import summarize
 from menumood.schemas import FLAGS, POST_FIELDS, SALE_FIELDS
 from menumood.session import with_settings
+from menumood.sources.files import input_files
 from menumood.workspace import checkpoint_measured, observed, task_count
 
 Paths = str | list[str]
@@ -256,7 +257,7 @@ def read_posts(spark: SparkSession, paths: Paths) -> DataFrame:
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Every file's ``file_name``, with only its header as ``content``."""
     # Spark's readers pass over files of zero bytes, but its listing has them.
-    listed = spark.createDataFrame(zip(spark.read.text(folder).inputFiles()), "path string")
+    listed = input_files(spark.read.text(folder)).toDF("path")
     both = _first_records(spark, folder).unionByName(listed, allowMissingColumns=True)
     return summarize(both, [file_name("path")], "coalesce(max(record), '') AS content")
 

@@ -1,6 +1,16 @@
-"""Ingesting sales CSV files as they land, with one audit row per file."""
+"""Ingesting sales CSV files as they land, with one audit row per file.
 
-import hashlib
+A file stream passes over a file of zero bytes, and does not return to it once it has been filled.
+Such files are found by comparing the landing folder with the job's own tables under its output:
+
+- ``records`` and ``audit`` have one partition per batch, which a repeated batch replaces.
+- ``pending`` names the files that have been seen empty.
+- ``claims`` names the files that are taken outside the stream's batches. It is written before their
+  records, so that a stopped attempt can be finished and the stream leaves these files alone.
+"""
+
+import uuid
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +23,18 @@ from menumood.schemas import SALE_FIELDS
 from menumood.sources import files
 from menumood.sources.raw_csv import file_name
 from menumood.streaming.batches import start
+from menumood.workspace import checkpoint
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PROBLEMS = ("rejected", "undated", "null_cells")
 _COUNTS = ("records", *_PROBLEMS)
+_TABLES = {
+    "audit": f"file_name string, {', '.join(f'{name} bigint' for name in _COUNTS)}, batch string",
+    "pending": "file_name string",
+    "claims": "file_name string, path string, batch string",
+}
+# A listing's own ``path`` is not escaped, unlike a URI.
+_NAME_IN_PATH = "substring_index(path, '/', -1) AS file_name"
 
 
 def _record_findings(records: DataFrame) -> DataFrame:
@@ -36,31 +54,63 @@ def _audit_rows(findings: DataFrame) -> DataFrame:
     return audit.selectExpr("*", f"{' + '.join(_PROBLEMS)} = 0 AS passed")
 
 
-def _take_in(names: DataFrame, paths: list[str], output: str, batch: int | str) -> None:
-    """Replace one partition of the records, and of the audit, which has a row for all ``names``."""
-    findings = names.selectExpr("file_name", *(f"0 AS {count}" for count in _COUNTS))
+def _no_findings(names: DataFrame) -> DataFrame:
+    return names.selectExpr("file_name", *(f"0L AS {count}" for count in _COUNTS))
+
+
+def _table(spark: SparkSession, output: str, name: str) -> DataFrame:
+    return spark.read.schema(_TABLES[name]).parquet(f"{output}/{name}")
+
+
+def _not_in(named: DataFrame, output: str, table: str) -> DataFrame:
+    return named.join(_table(named.sparkSession, output, table), "file_name", "left_anti")
+
+
+def _named(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The ``file_name`` and ``path`` of one batch of files, in a single partition."""
+    listed = spark.sql("SELECT explode(CAST(:paths AS array<string>)) AS path", {"paths": paths})
+    return listed.selectExpr(_NAME_IN_PATH, "path")
+
+
+def _take_in(spark: SparkSession, paths: list[str], output: str, batch: int | str) -> None:
+    """Replace one partition of the records and then of the audit, which gets a row per path."""
+    patterns, folder = sorted(map(files.escape_glob, paths)), f"{output}/records/batch={batch}"
+    findings = _no_findings(_named(spark, paths))
     if paths:
-        patterns, folder = list(map(files.escape_glob, paths)), f"{output}/records/batch={batch}"
-        records = ingest(names.sparkSession, patterns, SALE_FIELDS, folder)
+        records = ingest(spark, patterns, SALE_FIELDS, folder)
         findings = findings.unionByName(_record_findings(records))
     _audit_rows(findings).write.parquet(f"{output}/audit/batch={batch}", mode="overwrite")
 
 
-def _names_in_batch(spark: SparkSession, output: str, number: int) -> DataFrame:
-    """The batch's files by the stream's own log, since one of zero bytes gives it no row."""
-    log = f"{output}/progress/sources/0/{{{number},{number}.compact}}"
-    entries = spark.read.schema("path string, batchId bigint").json(log)
-    return entries.where(f"batchId = {number}").selectExpr(file_name("path"))
+def _untaken(spark: SparkSession, landing: str, output: str) -> DataFrame:
+    """The ``file_name`` of every landed file that the audit lacks; an empty one has no ``path``."""
+    listing = spark.read.format("binaryFile").load(landing)
+    every_file = files.input_files(listing).selectExpr(file_name("uri"), "NULL AS path")
+    both = listing.selectExpr(_NAME_IN_PATH, "path").union(every_file)
+    return checkpoint(_not_in(summarize(both, ["file_name"], "max(path) AS path"), output, "audit"))
+
+
+def _sweep(untaken: DataFrame, backlog: DataFrame, output: str, files_per_batch: int) -> None:
+    """Note the empty ones of the ``untaken`` files, and take all others but the ``backlog``."""
+    spark = untaken.sparkSession
+    newly_empty = _not_in(untaken.where("path IS NULL"), output, "pending").select("file_name")
+    if not newly_empty.isEmpty():
+        newly_empty.write.parquet(f"{output}/pending", mode="append")
+    due = untaken.where("path IS NOT NULL").join(backlog, "file_name", "left_anti")
+    remaining = (row.path for row in due.toLocalIterator())
+    while paths := list(islice(remaining, files_per_batch)):
+        batch = f"late-{uuid.uuid4().hex}"
+        claim = _named(spark, paths).selectExpr("*", f"'{batch}' AS batch")
+        claim.write.parquet(f"{output}/claims", mode="append")
+        _take_in(spark, paths, output, batch)
 
 
-def _take_filled_files(spark: SparkSession, landing: str, output: str) -> None:
-    """Take the files that were empty when the stream met them and no longer are."""
-    taken = set(files.matching_names(spark, f"{output}/filled/*"))
-    for name in set(files.matching_names(spark, f"{output}/empty/*")) - taken:
-        path, batch = f"{landing}/{name}", f"filled-{hashlib.sha256(name.encode()).hexdigest()}"
-        if files.has_content(spark, path):
-            _take_in(spark.createDataFrame([(name,)], "file_name string"), [path], output, batch)
-            files.touch(spark, f"{output}/filled/{name}")
+def _finish_claims(spark: SparkSession, output: str) -> None:
+    """Repeat the claimed batch, if any, that a stop left without all of its audit rows."""
+    claims = _table(spark, output, "claims")
+    stopped = claims.join(_not_in(claims, output, "audit").select("batch"), "batch", "left_semi")
+    for batch, paths in summarize(stopped, ["batch"], "collect_list(path)").collect():
+        _take_in(spark, paths, output, batch)
 
 
 def start_file_audit(
@@ -75,31 +125,38 @@ def start_file_audit(
 
     Accepted records are stored whether or not their file passes, and rejected ones are set aside
     as by ``ingest``. The stream carries only paths, at most ``files_per_batch`` at a time. A file
-    that is still empty is noted, and taken by the first batch or start after it has been filled.
+    that is still empty is noted. Once filled, it is taken at the next start or after the next batch
+    that is not full; each of these lists the landing folder once more.
 
     Spark remembers the names of all files up to ``max_file_age`` older than the newest, and
     ignores older ones. Lower it only if no file is moved in with an old timestamp.
     """
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        names = _names_in_batch(spark, output, number)
-        paths = {row.path.rpartition("/")[2]: row.path for row in batch.collect()}
-        for name in {row.file_name for row in names.collect()} - paths.keys():
-            files.touch(spark, f"{output}/empty/{name}")
-        # A repeated batch leaves a file that has been filled since to the step below.
-        for name in files.matching_names(spark, f"{output}/empty/*"):
-            paths.pop(name, None)
-        _take_in(names, sorted(paths.values()), output, number)
-        _take_filled_files(spark, landing, output)
-
-    files.touch(spark, f"{output}/audit/_created")
-    _take_filled_files(spark, landing, output)
+        # Beside a file whose name looks like a glob pattern, Spark brings the others twice.
+        brought = _named(spark, list({row.path for row in batch.collect()}))
+        # A file that has been seen empty is the sweep's, even if the stream brings it filled.
+        own = _not_in(_not_in(brought, output, "claims"), output, "pending")
+        paths = [row.path for row in own.collect()]
+        _take_in(spark, paths, output, number)
+        # A full batch has passed over no file.
+        if len(paths) < files_per_batch:
+            _sweep(_untaken(spark, landing, output), backlog, output, files_per_batch)
+
+    for table in _TABLES:
+        files.touch(spark, f"{output}/{table}/_created")
+    _finish_claims(spark, output)
+    untaken = _untaken(spark, landing, output)
+    # The stream will bring the files that have content now and have never been seen without.
+    unmet = _not_in(untaken.where("path IS NOT NULL"), output, "pending")
+    backlog = checkpoint(unmet.select("file_name"))
+    _sweep(untaken, backlog, output, files_per_batch)
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=max_file_age)
     return start(reader.load(landing).select("path"), write_batch, output, interval)
 
 
 def read_file_audit(spark: SparkSession, output: str) -> DataFrame:
-    """One row per file that ``start_file_audit`` has met; a late filling adds to its zeros."""
-    schema = ", ".join(["file_name string", *(f"{count} bigint" for count in _COUNTS)])
-    return _audit_rows(spark.read.schema(f"{schema}, batch string").parquet(f"{output}/audit"))
+    """One row per file that ``start_file_audit`` has met, with zeros for one that is empty."""
+    taken = _table(spark, output, "audit").drop("batch")
+    return _audit_rows(taken.unionByName(_no_findings(_table(spark, output, "pending"))))

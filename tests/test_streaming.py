@@ -140,3 +140,57 @@ def test_a_file_that_is_filled_later_ends_with_one_true_row(spark, tmp_path, out
         audits.append([row[1:] for row in file_audit.read_file_audit(spark, output).collect()])
     assert audits == [[(0, 0, 0, 0, True)], [(2, 1, 0, 14, False)], [(2, 1, 0, 14, False)]]
     assert spark.read.parquet(f"{output}/records").count() == 3
+
+
+def audited_and_stored(spark, output):
+    """The accepted records per file, by the audit and by the stored table."""
+    audit = file_audit.read_file_audit(spark, output).select("file_name", "records")
+    stored = spark.read.parquet(f"{output}/records").groupBy("file_name").count()
+    return dict(audit.collect()), dict(stored.collect())
+
+
+def test_files_that_change_during_a_batch_are_taken_once(spark, tmp_path, output, monkeypatch):
+    # Made-up files: one is filled just after the stream has passed over it, and another lands.
+    sale = "date,quantity_sold\n2024-01-01,1\n"
+    landing = write_files(tmp_path / "landing", {"first.csv": sale})
+    real_start = file_audit.start
+
+    def start_with_a_writer(stream, write_batch, *arguments):
+        def write_after_changes(batch, number):
+            write_files(tmp_path / "landing", {"slow.csv": sale, "new.csv": sale})
+            write_batch(batch, number)
+
+        write_files(tmp_path / "landing", {"slow.csv": ""})
+        return real_start(stream, write_after_changes, *arguments)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(file_audit, "start", start_with_a_writer)
+        file_audit.start_file_audit(spark, landing, output).awaitTermination()
+    once = {"first.csv": 1, "slow.csv": 1, "new.csv": 1}
+    assert audited_and_stored(spark, output) == (once, once)
+    file_audit.start_file_audit(spark, landing, output).awaitTermination()
+    assert audited_and_stored(spark, output) == (once, once)
+
+
+def test_a_stop_while_taking_filled_files_repeats_no_record(spark, tmp_path, output, monkeypatch):
+    # Made-up files, of which more are filled at once than a batch holds.
+    names, sale = ("a.csv", "b.csv", "c.csv"), "date,quantity_sold\n2024-01-01,1\n"
+    landing = write_files(tmp_path / "landing", dict.fromkeys(names, ""))
+    file_audit.start_file_audit(spark, landing, output).awaitTermination()
+    write_files(tmp_path / "landing", dict.fromkeys(names, sale))
+    real_ingest, sizes = file_audit.ingest, []
+
+    def ingest_and_stop_once(spark, paths, *arguments):
+        records = real_ingest(spark, paths, *arguments)
+        sizes.append(len(paths))
+        if len(sizes) == 1:
+            raise RuntimeError("stopped on purpose")
+        return records
+
+    monkeypatch.setattr(file_audit, "ingest", ingest_and_stop_once)
+    with pytest.raises(RuntimeError, match="stopped on purpose"):
+        file_audit.start_file_audit(spark, landing, output, files_per_batch=2)
+    file_audit.start_file_audit(spark, landing, output, files_per_batch=2).awaitTermination()
+    once = dict.fromkeys(names, 1)
+    assert sizes == [2, 2, 1]
+    assert audited_and_stored(spark, output) == (once, once)

@@ -25,8 +25,10 @@ from menumood.operators.quantiles import (
 from menumood.operators.selections import (
     CHOICES,
     MATCHED_COLUMNS,
+    SelectionIndex,
     filter_options,
     for_every_selection,
+    index_selections,
     match_selections,
     pool_unnamed_restaurants,
     pooled,
@@ -61,13 +63,13 @@ def _read(spark: SparkSession, enriched_path: str, file_format: str) -> DataFram
     return enriched
 
 
-def _add_up(enriched: DataFrame, selections: DataFrame) -> _Sums:
+def _add_up(enriched: DataFrame, index: SelectionIndex) -> _Sums:
     """Tally the records in one scan, and match each panel's tallies at their coarsest."""
-    records = pool_unnamed_restaurants(enriched.select(*COLUMNS), selections)
+    records = pool_unnamed_restaurants(enriched.select(*COLUMNS), index)
     by_period = [*CHOICES, "period"]
     cells = checkpoint(
         summarize_sets(
-            with_period(records, selections),
+            with_period(records, index),
             [[*by_period, "date", "weather_condition"], [*by_period, "menu_item_name"]],
             *TALLY_SUMS,
             *_SOCIAL,
@@ -84,7 +86,7 @@ def _add_up(enriched: DataFrame, selections: DataFrame) -> _Sums:
         partial(DataFrame.unionByName, allowMissingColumns=True),
         (part.withColumn("part", F.lit(name)) for name, part in parts.items()),
     )
-    matched = match_selections(stacked.withColumn("date", F.coalesce("date", "period")), selections)
+    matched = match_selections(stacked.withColumn("date", F.coalesce("date", "period")), index)
     days, factors, items = (matched.where(f"part = '{name}'") for name in parts)
     per_selection = (
         summarize(days, [*KEYS, "date", "restaurant_type"], *tallies, *_SOCIAL),
@@ -99,22 +101,22 @@ def _counted_columns(enriched: DataFrame) -> list[str]:
     return numeric_columns(enriched.drop(*DAILY_NUMBERS))
 
 
-def _count_values(enriched: DataFrame, selections: DataFrame) -> DataFrame:
+def _count_values(enriched: DataFrame, index: SelectionIndex) -> DataFrame:
     """Count the values of each of the ``_counted_columns`` on their own, all in one scan.
 
     The counts of the first, which is the restaurant, also keep its exact id as ``_id``.
     """
     numbers = f"{as_numbers(enriched, _counted_columns(enriched))} AS numbers"
     records = enriched.selectExpr(*MATCHED_COLUMNS, "restaurant_id AS _id", numbers)
-    cells = pooled(records, selections).selectExpr("*", "posexplode(numbers) AS (position, value)")
+    cells = pooled(records, index).selectExpr("*", "posexplode(numbers) AS (position, value)")
     keys = [*MATCHED_COLUMNS, "IF(position = 0, _id, NULL) AS _id", "position", "value"]
     return checkpoint(summarize(cells, keys, "count(*) AS weight"))
 
 
 def _numeric_summary(
-    counted: list[str], counts: DataFrame, added: _Sums, selections: DataFrame
+    counted: list[str], matched: DataFrame, added: _Sums, selections: DataFrame
 ) -> DataFrame:
-    """Every selection's ``describe``, from the value counts and, for the rest, the tallies."""
+    """Every selection's ``describe``, from ``matched`` value counts and from the tallies."""
     names = [*counted, *DAILY_NUMBERS]
     tallied = [
         numeric_cells(tallies, DAILY_NUMBERS, KEYS, "records").withColumn(
@@ -122,7 +124,7 @@ def _numeric_summary(
         )
         for tallies in (added.days, added.factors)
     ]
-    matched = match_selections(counts, selections).select(tallied[0].columns)
+    matched = matched.select(tallied[0].columns)
     every_column = numeric_cells(selections.select(*KEYS), names, KEYS, "0")
     return describe_cells(reduce(DataFrame.union, [matched, *tallied, every_column]), names, KEYS)
 
@@ -142,8 +144,15 @@ def run_dashboard(
     """
     forecast.check_horizon(horizon)
     enriched = parsed_once(_read(spark, enriched_path, file_format), file_format)
-    added, counts = side_by_side(
-        spark, lambda: _add_up(enriched, selections), lambda: _count_values(enriched, selections)
+    index = index_selections(selections)
+
+    def count_and_match() -> tuple[DataFrame, DataFrame]:
+        counts = _count_values(enriched, index)
+        options = filter_options(counts.withColumn("restaurant_id", F.col("_id")))
+        return match_selections(counts, index), options
+
+    added, (matched, options) = side_by_side(
+        spark, lambda: _add_up(enriched, index), count_and_match
     )
     unfiltered, days, factors, items = added
     levels, counted = comparison.level_moments(factors, KEYS), _counted_columns(enriched)
@@ -160,8 +169,8 @@ def run_dashboard(
         "group_stats": lambda: comparison.factor_stats(levels, KEYS),
         "daily": daily,
         "sentiment": correlation.sentiment_summary(sentiment_tests, KEYS),
-        "numeric_summary": lambda: _numeric_summary(counted, counts, added, selections),
-        "filter_options": lambda: filter_options(counts.withColumn("restaurant_id", F.col("_id"))),
+        "numeric_summary": lambda: _numeric_summary(counted, matched, added, selections),
+        "filter_options": options,
         "revenue_forecast": forecast.history_and_forecast(model, "sales"),
     }
     return write_results(spark, output, tables, optional=["anova", "sentiment", "revenue_forecast"])
@@ -183,7 +192,8 @@ def run_highlights(
     """
     forecast.check_horizon(horizon)
     enriched = parsed_once(_read(spark, enriched_path, file_format).select(*COLUMNS), file_format)
-    named = pool_unnamed_restaurants(enriched, selections)
+    index = index_selections(selections)
+    named = pool_unnamed_restaurants(enriched, index)
     cells, span = checkpoint_measured(
         summarize(named, MATCHED_COLUMNS, "count(*) AS records", *sums("sales")),
         "min(date) AS min_date",
@@ -191,7 +201,7 @@ def run_highlights(
     )
 
     def highlights() -> DataFrame:
-        matched, by = match_selections(cells, selections), [*KEYS, "date", "restaurant_type"]
+        matched, by = match_selections(cells, index), [*KEYS, "date", "restaurant_type"]
         type_days = checkpoint(summarize(matched, by, *sums("records", "sales")))
         bounds = [F.lit(day).cast("date").alias(name) for name, day in span.items()]
         return panels.highlights(type_days, selections).select("*", *bounds)

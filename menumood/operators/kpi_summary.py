@@ -18,6 +18,7 @@ from menumood.operators.grouping import Keys, known, summarize, sums
 from menumood.operators.selections import (
     MATCHED_COLUMNS,
     for_every_selection,
+    index_selections,
     match_selections,
     pooled,
 )
@@ -75,7 +76,8 @@ def summary_kpis(cells: DataFrame, keys: Keys = ()) -> DataFrame:
 
 def selection_kpis(cells: DataFrame, selections: DataFrame) -> DataFrame:
     """The ``summary_kpis`` of every saved selection, also of one without matches."""
-    matched = match_selections(_merged(pooled(cells, selections), MATCHED_COLUMNS), selections)
+    index = index_selections(selections)
+    matched = match_selections(_merged(pooled(cells, index), MATCHED_COLUMNS), index)
     return summary_kpis(for_every_selection(matched, selections), ["filter_id"])
 
 

@@ -21,6 +21,7 @@ from menumood.operators.quantiles import box_stats, thinned_counts
 from menumood.operators.selections import (
     MATCHED_COLUMNS,
     for_every_selection,
+    index_selections,
     match_selections,
     pooled,
 )
@@ -31,20 +32,22 @@ KEYS = ("filter_id",)
 
 def selection_kpis(enriched: DataFrame, selections: DataFrame) -> DataFrame:
     """The ``kpis`` of every selection, also of one without matches."""
-    items = tally(pooled(enriched, selections), [*MATCHED_COLUMNS, "menu_item_name"])
-    matched = match_selections(items, selections)
+    index = index_selections(selections)
+    items = tally(pooled(enriched, index), [*MATCHED_COLUMNS, "menu_item_name"])
+    matched = match_selections(items, index)
     return kpis_from_tallies(for_every_selection(matched, selections), KEYS)
 
 
 def selection_box_stats(sales: DataFrame, selections: DataFrame) -> DataFrame:
     """Every selection's exact ``box_stats`` of revenue for each ``factor`` and ``level``."""
     cells, groups = [*MATCHED_COLUMNS, "weather_condition"], [*KEYS, "factor", "level"]
+    index = index_selections(selections)
 
     def to_groups(rows: DataFrame) -> DataFrame:
-        matched = match_selections(rows, selections)
+        matched = match_selections(rows, index)
         return known(by_level(matched, FACTORS, matched.columns), "level")
 
-    priced = pooled(known(sales, "sales"), selections)
+    priced = pooled(known(sales, "sales"), index)
     counts = summarize(priced, [*cells, "sales AS value"], "count(*) AS weight")
     return box_stats(thinned_counts(counts, cells, to_groups, groups), groups)
 

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from menumood.functions.dates import FIRST_YEAR, LAST_YEAR
 from menumood.functions.sql import over
 from menumood.operators.grouping import by_level, known
-from menumood.operators.skew import lookup_join, running_totals
+from menumood.operators.skew import checkpoint_sized, lookup_join, row_bytes, running_totals
 from menumood.schemas import SALE_FIELDS
 
 # The columns that a selection can pin to one value, from the most to the least selective.
 CHOICES = ("restaurant_id", "restaurant_type", "meal_type", "has_promotion")
 MATCHED_COLUMNS = ("date", *CHOICES)
 LISTED_CHOICES = ("restaurant_id", "restaurant_type", "meal_type")
+# Up to this many selections are measured by one look at them, and their lookups are not stored.
+MAX_FEW_SELECTIONS = 1000
 
 _RANGED = "(start_date IS NOT NULL AND end_date IS NOT NULL)"
+_WANTED = {name: f"_wanted_{name}" for name in CHOICES}
 
 
 @dataclass(frozen=True)
@@ -45,26 +48,33 @@ def filtered_view(df: DataFrame, selection: Selection) -> DataFrame:
     return df
 
 
-def pool_unnamed_restaurants(df: DataFrame, selections: DataFrame) -> DataFrame:
-    """Blank every ``restaurant_id`` that no selection names, which changes no match.
+def _place(choice: int, value: str) -> str:
+    return f"named_struct('_choice', {choice}, '_hash', {value})"
 
-    Grouped by ``MATCHED_COLUMNS``, the result no longer grows with the number of restaurants. So
-    records can be added up first, and only their few sums repeated for each selection.
-    """
-    named = known(selections, "restaurant_id").selectExpr("restaurant_id", "true AS _named")
-    marked = lookup_join(df, named.distinct(), ["restaurant_id"], "left")
-    pooled = marked.withColumn("restaurant_id", F.expr("IF(_named, restaurant_id, NULL)"))
-    return pooled.drop("_named")
 
+def _month(date: str) -> str:
+    return f"(12 * year({date}) + month({date}))"
 
-def with_period(df: DataFrame, selections: DataFrame) -> DataFrame:
-    """Add ``period``: the first of a run of days that no selection's date range tells apart.
 
-    As a ``date`` it matches the same selections as the row's own, so sums that need no days can be
-    kept by period. It is null before and after all ranges.
-    """
+_EVERYTHING = _place(-2, "0")
+_CHOICE_PLACES = {
+    name: _place(position, f"hash(CAST({name} AS {SALE_FIELDS[name]}))")
+    for position, name in enumerate(CHOICES)
+}
+
+
+def _filing_places() -> str:
+    """The array of the places under which a selection is filed."""
+    months = f"sequence({_month('start_date')}, {_month('end_date')})"
+    cases = [f"WHEN {name} IS NOT NULL THEN array({at})" for name, at in _CHOICE_PLACES.items()]
+    cases.append(f"WHEN {_RANGED} THEN transform({months}, m -> {_place(-1, 'm')})")
+    return f"CASE {' '.join(cases)} ELSE array({_EVERYTHING}) END"
+
+
+def _periods(selections: DataFrame) -> DataFrame:
+    """The ``period`` of every ``date`` within the ranges. The calendar bounds this table."""
     calendar = f"least(greatest(bound, DATE '{FIRST_YEAR}-01-01'), DATE '{LAST_YEAR + 1}-01-01')"
-    days = (
+    return (
         selections.where(_RANGED)
         .selectExpr("explode(array(start_date, date_add(end_date, 1))) AS bound")
         .selectExpr(f"{calendar} AS period")
@@ -72,54 +82,94 @@ def with_period(df: DataFrame, selections: DataFrame) -> DataFrame:
         .selectExpr("period", f"date_sub(lead(period) {over((), 'period')}, 1) AS last")
         .selectExpr("explode(sequence(period, last)) AS date", "period")
     )
-    # The calendar bounds this table.
-    return df.join(F.broadcast(days), "date", "left")
 
 
-def pooled(df: DataFrame, selections: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class SelectionIndex:
+    """The lookups of a table of selections, each with a bound on its bytes where it needs one.
+
+    ``restaurants`` has the ids that selections name: as a list if there are few selections.
+    """
+
+    restaurants: list[int] | tuple[DataFrame, int]
+    periods: DataFrame
+    filed: tuple[DataFrame, int]
+
+
+Selections = DataFrame | SelectionIndex
+
+
+def index_selections(selections: Selections) -> SelectionIndex:
+    """Prepare a table of selections once, for any number of scans and matches."""
+    if isinstance(selections, SelectionIndex):
+        return selections
+    wishes = selections.selectExpr(
+        "filter_id",
+        "start_date AS _start",
+        "end_date AS _end",
+        *(f"{name} AS {alias}" for name, alias in _WANTED.items()),
+        f"{_filing_places()} AS _places",
+    )
+    filed = wishes.selectExpr("* EXCEPT (_places)", "inline(_places)")
+    measures = wishes.selectExpr(_WANTED["restaurant_id"], f"size(_places) * {row_bytes(filed)}")
+    head = measures.take(MAX_FEW_SELECTIONS + 1)
+    if len(head) <= MAX_FEW_SELECTIONS:
+        ids = sorted({restaurant for restaurant, _ in head} - {None})
+        # In a single partition, finding the periods takes no shuffle.
+        periods = _periods(selections.coalesce(1))
+        return SelectionIndex(ids, periods, (filed, sum(size for _, size in head)))
+    named = known(selections, "restaurant_id").selectExpr("restaurant_id", "true AS _named")
+    return SelectionIndex(
+        checkpoint_sized(named.distinct()), _periods(selections), checkpoint_sized(filed)
+    )
+
+
+def pool_unnamed_restaurants(df: DataFrame, selections: Selections) -> DataFrame:
+    """Blank every ``restaurant_id`` that no selection names, which changes no match.
+
+    Grouped by ``MATCHED_COLUMNS``, the result no longer grows with the number of restaurants. So
+    records can be added up first, and only their few sums repeated for each selection.
+    """
+    named, restaurant = index_selections(selections).restaurants, F.col("restaurant_id")
+    if isinstance(named, list):
+        return df.withColumn("restaurant_id", F.when(restaurant.isin(named), restaurant))
+    table, size = named
+    marked = lookup_join(df, table, ["restaurant_id"], "left", size)
+    return marked.withColumn("restaurant_id", F.when(F.col("_named"), restaurant)).drop("_named")
+
+
+def with_period(df: DataFrame, selections: Selections) -> DataFrame:
+    """Add ``period``: the first of a run of days that no selection's date range tells apart.
+
+    As a ``date`` it matches the same selections as the row's own, so sums that need no days can be
+    kept by period. It is null before and after all ranges.
+    """
+    return df.join(F.broadcast(index_selections(selections).periods), "date", "left")
+
+
+def pooled(df: DataFrame, selections: Selections) -> DataFrame:
     """Keep of ``restaurant_id`` and ``date`` only as much as the selections tell apart."""
-    periods = with_period(pool_unnamed_restaurants(df, selections), selections)
+    index = index_selections(selections)
+    periods = with_period(pool_unnamed_restaurants(df, index), index)
     return periods.drop("date").withColumnRenamed("period", "date")
 
 
-def match_selections(df: DataFrame, selections: DataFrame) -> DataFrame:
+def match_selections(df: DataFrame, selections: Selections) -> DataFrame:
     """Repeat each row for every saved selection that it passes, with that ``filter_id``.
 
     Each selection is filed under its most selective choice, or else under every month of its
     range, and each row looks up the places where a selection that it passes can be. That is an
     equi-join: a row never meets the selections of other restaurants or months.
     """
-
-    def place(choice: int, value: str) -> str:
-        return f"named_struct('_choice', {choice}, '_hash', {value})"
-
-    def month(date: str) -> str:
-        return f"12 * year({date}) + month({date})"
-
-    places = {
-        name: place(position, f"hash(CAST({name} AS {SALE_FIELDS[name]}))")
-        for position, name in enumerate(CHOICES)
-    }
-    everything = place(-2, "0")
-    months = f"sequence({month('start_date')}, {month('end_date')})"
-    first_set = [f"WHEN {name} IS NOT NULL THEN array({at})" for name, at in places.items()]
-    first_set.append(f"WHEN {_RANGED} THEN transform({months}, m -> {place(-1, 'm')})")
-    wanted = {name: f"_wanted_{name}" for name in CHOICES}
-    filed = selections.selectExpr(
-        "filter_id",
-        "start_date AS _start",
-        "end_date AS _end",
-        *(f"{name} AS {alias}" for name, alias in wanted.items()),
-        f"inline(CASE {' '.join(first_set)} ELSE array({everything}) END)",
-    )
-    passes = [f"({alias} IS NULL OR {alias} = {name})" for name, alias in wanted.items()]
+    filed, size = index_selections(selections).filed
+    passes = [f"({alias} IS NULL OR {alias} = {name})" for name, alias in _WANTED.items()]
     in_range = "(_start IS NULL OR _end IS NULL OR date BETWEEN _start AND _end)"
-    own_places = [*places.values(), place(-1, month("date")), everything]
+    own_places = [*_CHOICE_PLACES.values(), _place(-1, _month("date")), _EVERYTHING]
     probes = df.selectExpr("*", f"inline(array({', '.join(own_places)}))")
     return (
-        lookup_join(probes, filed, ["_choice", "_hash"])
+        lookup_join(probes, filed, ["_choice", "_hash"], size=size)
         .where(" AND ".join([in_range, *passes]))
-        .drop("_choice", "_hash", "_start", "_end", *wanted.values())
+        .drop("_choice", "_hash", "_start", "_end", *_WANTED.values())
     )
 
 

@@ -21,8 +21,8 @@ MAX_ROWS_PER_KEY = 1_000_000
 MAX_HOT_KEYS = 100_000
 
 
-def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint a table of scalars, structs and arrays of numbers, and bound its bytes."""
+def row_bytes(df: DataFrame) -> str:
+    """The expression that bounds the bytes of a row of scalars, structs and arrays of numbers."""
     lengths = [f"{24 * len(df.columns)}L"]
     for name, kind in df.dtypes:
         if kind in ("string", "binary"):
@@ -32,7 +32,12 @@ def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, int]:
         elif kind.startswith("struct"):
             fields = len(df.schema[name].dataType)
             lengths.append(f"{16 * fields} + coalesce(octet_length(string({quoted(name)})), 0)")
-    stored, size = checkpoint_measured(df, f"{total(' + '.join(lengths))} AS bytes")
+    return f"({' + '.join(lengths)})"
+
+
+def checkpoint_sized(df: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a table and add up its ``row_bytes``."""
+    stored, size = checkpoint_measured(df, f"{total(row_bytes(df))} AS bytes")
     return stored, size["bytes"]
 
 

@@ -8,6 +8,7 @@ from menumood.operators.enrichment import attach_sentiment, daily_totals
 from menumood.operators.grouping import Keys, summarize
 from menumood.operators.selections import (
     MATCHED_COLUMNS,
+    index_selections,
     match_selections,
     pool_unnamed_restaurants,
 )
@@ -39,7 +40,7 @@ class Dataset:
 
     def selected_sums(self, by: Keys, *aggregates: str) -> DataFrame:
         """Mergeable ``aggregates`` of ``sales``, once for each saved selection that they are in."""
-        saved = self.table("dashboard_filters")
+        saved = index_selections(self.table("dashboard_filters"))
         pooled = pool_unnamed_restaurants(self.sales(), saved)
         return match_selections(summarize(pooled, [*MATCHED_COLUMNS, *by], *aggregates), saved)
 

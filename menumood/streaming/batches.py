@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from menumood.schemas import TABLES, ddl
+from menumood.sources import files
 from menumood.sources.merged import MergedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -15,9 +16,15 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files landing in ``folder``, as a stream with the schema of a known table."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files landing in ``folder``, as a stream with the schema of a known table.
+
+    Subfolders such as ``date=2024-01-01`` give a column its values if one exists by now.
+    """
+    # Beside a file whose name looks like a glob pattern, Spark reads the batch's others twice,
+    # unless the folder is partitioned or searched recursively.
+    flat = files.first_match(spark, f"{folder}/*=*") is None
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=flat)
+    return reader.schema(ddl(TABLES[table])).parquet(folder)
 
 
 def start(

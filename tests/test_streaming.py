@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -71,6 +72,18 @@ def run_with_a_stop(monkeypatch):
     return run
 
 
+@pytest.mark.parametrize("subfolder, date", [("", None), ("date=soon", "soon")])
+def test_no_file_name_makes_a_stream_repeat_rows(spark, tmp_path, output, subfolder, date):
+    names, landing, seen = ("a", "b [1]", "c {2}"), tmp_path / "landing", []
+    (landing / subfolder).mkdir(parents=True)
+    for name in names:
+        pq.write_table(pa.table({"post_text": [name]}), landing / subfolder / f"{name}.parquet")
+    posts = batches.read_stream(spark, str(landing), "social_posts").select("post_text", "date")
+    query = batches.start(posts, lambda batch, _: seen.extend(batch.collect()), output, None)
+    query.awaitTermination()
+    assert sorted(seen) == [(name, date) for name in names]
+
+
 def test_daily_social(spark, data, stream, any_lexicon, output, run_with_a_stop):
     posts = stream("social_posts", 3)
     run_with_a_stop(lambda: totals.start_daily_social(posts, any_lexicon, output))

@@ -26,12 +26,13 @@ from menumood.operators.selections import (
     CHOICES,
     MATCHED_COLUMNS,
     SelectionIndex,
+    alike,
     filter_options,
     for_every_selection,
     index_selections,
     match_selections,
     pool_unnamed_restaurants,
-    pooled,
+    summarize_alike,
     with_period,
 )
 from menumood.operators.series import packed_series
@@ -70,7 +71,8 @@ def _add_up(enriched: DataFrame, index: SelectionIndex) -> _Sums:
     cells = checkpoint(
         summarize_sets(
             with_period(records, index),
-            [[*by_period, "date", "weather_condition"], [*by_period, "menu_item_name"]],
+            [[*CHOICES, "date", "weather_condition"], [*CHOICES, "_ranges", "menu_item_name"]],
+            "min(period) AS period",
             *TALLY_SUMS,
             *_SOCIAL,
             *comparison.moment_aggregates("sales"),
@@ -108,9 +110,15 @@ def _count_values(enriched: DataFrame, index: SelectionIndex) -> DataFrame:
     """
     numbers = f"{as_numbers(enriched, _counted_columns(enriched))} AS numbers"
     records = enriched.selectExpr(*MATCHED_COLUMNS, "restaurant_id AS _id", numbers)
-    cells = pooled(records, index).selectExpr("*", "posexplode(numbers) AS (position, value)")
-    keys = [*MATCHED_COLUMNS, "IF(position = 0, _id, NULL) AS _id", "position", "value"]
-    return checkpoint(summarize(cells, keys, "count(*) AS weight"))
+    cells = alike(records, index).selectExpr("*", "posexplode(numbers) AS (position, value)")
+    keys = ["IF(position = 0, _id, NULL) AS _id", "position", "value"]
+    return checkpoint(summarize_alike(cells, keys, "count(*) AS weight"))
+
+
+def _filter_options(counts: DataFrame, daily: DataFrame) -> DataFrame:
+    """The value counts have every restaurant, and the daily cells every type and meal."""
+    ids, labels = counts.selectExpr("_id AS restaurant_id"), daily.drop("restaurant_id")
+    return filter_options(ids.unionByName(labels, allowMissingColumns=True))
 
 
 def _numeric_summary(
@@ -148,10 +156,11 @@ def run_dashboard(
 
     def count_and_match() -> tuple[DataFrame, DataFrame]:
         counts = _count_values(enriched, index)
-        options = filter_options(counts.withColumn("restaurant_id", F.col("_id")))
-        return match_selections(counts, index), options
+        matched, by = match_selections(counts, index), [*KEYS, "position", "value"]
+        # Matching these counts is the largest step after the scans, so it waits for no panel.
+        return counts, checkpoint(summarize(matched, by, *sums("weight")))
 
-    added, (matched, options) = side_by_side(
+    added, (counts, matched) = side_by_side(
         spark, lambda: _add_up(enriched, index), count_and_match
     )
     unfiltered, days, factors, items = added
@@ -170,7 +179,7 @@ def run_dashboard(
         "daily": daily,
         "sentiment": correlation.sentiment_summary(sentiment_tests, KEYS),
         "numeric_summary": lambda: _numeric_summary(counted, matched, added, selections),
-        "filter_options": options,
+        "filter_options": lambda: _filter_options(counts, unfiltered),
         "revenue_forecast": forecast.history_and_forecast(model, "sales"),
     }
     return write_results(spark, output, tables, optional=["anova", "sentiment", "revenue_forecast"])

@@ -17,10 +17,11 @@ from menumood.functions.sql import SO_FAR, over
 from menumood.operators.grouping import Keys, known, summarize, sums
 from menumood.operators.selections import (
     MATCHED_COLUMNS,
+    alike,
     for_every_selection,
     index_selections,
     match_selections,
-    pooled,
+    summarize_alike,
 )
 from menumood.operators.skew import lookup_join, running_totals
 
@@ -30,6 +31,12 @@ DEFAULT_WINDOWS = (7, 30)
 _SUMS = ("records", "sales", "quantity_sold")
 # A cell's records share their day's sentiment. As decimals, totals can be subtracted again exactly.
 _EXACT_SENTIMENT = "CAST(max(sentiment) AS decimal(19, 18)) * CAST(sum(records) AS decimal(18))"
+_MERGING = (
+    "bit_or(bits) AS bits",
+    *sums(*_SUMS),
+    """IF(min(sentiment) < max(sentiment),
+        sum(sentiment * records) / sum(records), max(sentiment)) AS sentiment""",
+)
 
 
 def item_codes(sales: DataFrame) -> DataFrame:
@@ -56,9 +63,7 @@ def summary_cells(enriched: DataFrame, codes: DataFrame) -> DataFrame:
 
 def _merged(cells: DataFrame, keys: Keys) -> DataFrame:
     """Coarser cells of the same form."""
-    sentiment = """IF(min(sentiment) < max(sentiment),
-        sum(sentiment * records) / sum(records), max(sentiment)) AS sentiment"""
-    return summarize(cells, [*keys, "word"], "bit_or(bits) AS bits", *sums(*_SUMS), sentiment)
+    return summarize(cells, [*keys, "word"], *_MERGING)
 
 
 def summary_kpis(cells: DataFrame, keys: Keys = ()) -> DataFrame:
@@ -77,7 +82,7 @@ def summary_kpis(cells: DataFrame, keys: Keys = ()) -> DataFrame:
 def selection_kpis(cells: DataFrame, selections: DataFrame) -> DataFrame:
     """The ``summary_kpis`` of every saved selection, also of one without matches."""
     index = index_selections(selections)
-    matched = match_selections(_merged(pooled(cells, index), MATCHED_COLUMNS), index)
+    matched = match_selections(summarize_alike(alike(cells, index), ["word"], *_MERGING), index)
     return summary_kpis(for_every_selection(matched, selections), ["filter_id"])
 
 

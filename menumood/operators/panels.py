@@ -12,18 +12,20 @@ from menumood.operators import seasonality
 from menumood.operators.grouping import Keys, by_level, known, summarize, totals
 from menumood.operators.performance import (
     TALLY,
+    TALLY_SUMS,
     best_sellers,
     kpis_from_tallies,
-    tally,
     type_revenue_extremes,
 )
 from menumood.operators.quantiles import box_stats, thinned_counts
 from menumood.operators.selections import (
     MATCHED_COLUMNS,
+    alike,
     for_every_selection,
     index_selections,
     match_selections,
     pooled,
+    summarize_alike,
 )
 from menumood.schemas import FACTORS
 
@@ -33,7 +35,7 @@ KEYS = ("filter_id",)
 def selection_kpis(enriched: DataFrame, selections: DataFrame) -> DataFrame:
     """The ``kpis`` of every selection, also of one without matches."""
     index = index_selections(selections)
-    items = tally(pooled(enriched, index), [*MATCHED_COLUMNS, "menu_item_name"])
+    items = summarize_alike(alike(enriched, index), ["menu_item_name"], *TALLY_SUMS)
     matched = match_selections(items, index)
     return kpis_from_tallies(for_every_selection(matched, selections), KEYS)
 

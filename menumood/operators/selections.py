@@ -1,14 +1,14 @@
 """The dashboard's five filters, for one selection or for a whole table of saved ones."""
 
 import datetime
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from menumood.functions.dates import FIRST_YEAR, LAST_YEAR
-from menumood.functions.sql import over
-from menumood.operators.grouping import by_level, known
+from menumood.functions.sql import literal, over
+from menumood.operators.grouping import Keys, by_level, known, summarize
 from menumood.operators.skew import checkpoint_sized, lookup_join, row_bytes, running_totals
 from menumood.schemas import SALE_FIELDS
 
@@ -18,6 +18,8 @@ MATCHED_COLUMNS = ("date", *CHOICES)
 LISTED_CHOICES = ("restaurant_id", "restaurant_type", "meal_type")
 # Up to this many selections are measured by one look at them, and their lookups are not stored.
 MAX_FEW_SELECTIONS = 1000
+# Up to this many selections with a date range get one bit each. Beyond, sums are kept by period.
+MAX_RANGE_BITS = 63
 
 _RANGED = "(start_date IS NOT NULL AND end_date IS NOT NULL)"
 _WANTED = {name: f"_wanted_{name}" for name in CHOICES}
@@ -80,7 +82,7 @@ def _periods(selections: DataFrame) -> DataFrame:
         .selectExpr(f"{calendar} AS period")
         .distinct()
         .selectExpr("period", f"date_sub(lead(period) {over((), 'period')}, 1) AS last")
-        .selectExpr("explode(sequence(period, last)) AS date", "period")
+        .selectExpr("explode(sequence(period, last)) AS date", "period", "period AS _ranges")
     )
 
 
@@ -88,17 +90,48 @@ def _periods(selections: DataFrame) -> DataFrame:
 class SelectionIndex:
     """The lookups of a table of selections, each with a bound on its bytes where it needs one.
 
-    ``restaurants`` has the ids that selections name: as a list if there are few selections.
+    ``restaurants`` has the ids that selections name: as a list if there are few selections. Only
+    then does ``named`` have the values of the other choices. ``passed`` is the expression that
+    narrows the ``_ranges`` of a row's period to those whose other choices the row passes.
     """
 
     restaurants: list[int] | tuple[DataFrame, int]
     periods: DataFrame
     filed: tuple[DataFrame, int]
+    named: dict[str, list] = field(default_factory=dict)
+    passed: str = "_ranges"
 
 
 Selections = DataFrame | SelectionIndex
 
 
+def _named(wishes: list[Row], choice: str) -> list:
+    return sorted({wish[_WANTED[choice]] for wish in wishes} - {None})
+
+
+def _range_bits(ranged: list[Row]) -> tuple[str, str]:
+    """Expressions for the bits of the selections that hold a ``date``, and that a row passes."""
+    holding = [
+        f"IF(unix_date(date) BETWEEN {wish.first} AND {wish.last}, {1 << bit}L, 0L)"
+        for bit, wish in enumerate(ranged)
+    ]
+
+    def open_to(choice: str, value: object) -> str:
+        passes = [wish[_WANTED[choice]] in (None, value) for wish in ranged]
+        return f"{sum(passed << bit for bit, passed in enumerate(passes))}L"
+
+    narrowing = ["_ranges"]
+    for choice in CHOICES:
+        cases = [
+            f"WHEN {literal(value) if isinstance(value, str) else value}"
+            f" THEN {open_to(choice, value)}"
+            for value in _named(ranged, choice)
+        ]
+        if cases:
+            narrowing.append(f"CASE {choice} {' '.join(cases)} ELSE {open_to(choice, None)} END")
+    return " | ".join(["0L", *holding]), f"coalesce({' & '.join(narrowing)}, 0L)"
+
+
 def index_selections(selections: Selections) -> SelectionIndex:
     """Prepare a table of selections once, for any number of scans and matches."""
     if isinstance(selections, SelectionIndex):
@@ -111,17 +144,26 @@ def index_selections(selections: Selections) -> SelectionIndex:
         f"{_filing_places()} AS _places",
     )
     filed = wishes.selectExpr("* EXCEPT (_places)", "inline(_places)")
-    measures = wishes.selectExpr(_WANTED["restaurant_id"], f"size(_places) * {row_bytes(filed)}")
-    head = measures.take(MAX_FEW_SELECTIONS + 1)
-    if len(head) <= MAX_FEW_SELECTIONS:
-        ids = sorted({restaurant for restaurant, _ in head} - {None})
-        # In a single partition, finding the periods takes no shuffle.
-        periods = _periods(selections.coalesce(1))
-        return SelectionIndex(ids, periods, (filed, sum(size for _, size in head)))
-    named = known(selections, "restaurant_id").selectExpr("restaurant_id", "true AS _named")
-    return SelectionIndex(
-        checkpoint_sized(named.distinct()), _periods(selections), checkpoint_sized(filed)
-    )
+    head = wishes.selectExpr(
+        *_WANTED.values(),
+        "unix_date(_start) AS first",
+        "unix_date(_end) AS last",
+        f"size(_places) * {row_bytes(filed)} AS bytes",
+    ).take(MAX_FEW_SELECTIONS + 1)
+    if len(head) > MAX_FEW_SELECTIONS:
+        ids = known(selections, "restaurant_id").selectExpr("restaurant_id", "true AS _named")
+        return SelectionIndex(
+            checkpoint_sized(ids.distinct()), _periods(selections), checkpoint_sized(filed)
+        )
+    # In a single partition, finding the periods takes no shuffle.
+    periods, passed = _periods(selections.coalesce(1)), "_ranges"
+    ranged = [wish for wish in head if None not in (wish.first, wish.last)]
+    if len(ranged) <= MAX_RANGE_BITS:
+        holding, passed = _range_bits(ranged)
+        periods = periods.withColumn("_ranges", F.expr(holding))
+    named = {choice: _named(head, choice) for choice in CHOICES}
+    sized = filed, sum(wish.bytes for wish in head)
+    return SelectionIndex(named.pop("restaurant_id"), periods, sized, named, passed)
 
 
 def pool_unnamed_restaurants(df: DataFrame, selections: Selections) -> DataFrame:
@@ -143,8 +185,13 @@ def with_period(df: DataFrame, selections: Selections) -> DataFrame:
 
     As a ``date`` it matches the same selections as the row's own, so sums that need no days can be
     kept by period. It is null before and after all ranges.
+
+    ``_ranges`` is coarser, since it ignores the ranges of selections that the row fails anyway.
+    Rows that agree in it and in their ``CHOICES`` match the same selections.
     """
-    return df.join(F.broadcast(index_selections(selections).periods), "date", "left")
+    index = index_selections(selections)
+    dated = df.join(F.broadcast(index.periods), "date", "left")
+    return dated.withColumn("_ranges", F.expr(index.passed))
 
 
 def pooled(df: DataFrame, selections: Selections) -> DataFrame:
@@ -154,6 +201,24 @@ def pooled(df: DataFrame, selections: Selections) -> DataFrame:
     return periods.drop("date").withColumnRenamed("period", "date")
 
 
+def alike(df: DataFrame, selections: Selections) -> DataFrame:
+    """``pooled`` rows for ``summarize_alike``, without the labels that no selection names."""
+    index = index_selections(selections)
+    labels = {name: F.when(F.col(name).isin(own), F.col(name)) for name, own in index.named.items()}
+    return pooled(df.withColumns(labels) if labels else df, index)
+
+
+def summarize_alike(rows: DataFrame, keys: Keys, *aggregates: str) -> DataFrame:
+    """``summarize`` by ``keys`` those ``alike`` rows that the selections cannot tell apart.
+
+    Each group gets ``MATCHED_COLUMNS`` that match like all of its rows. A range for one restaurant
+    does not split the sums of the others. That matters for keys with many values, such as items or
+    amounts, which a task can only reduce if it has few groups for each.
+    """
+    by = [*CHOICES, "_ranges", *keys]
+    return summarize(rows, by, "min(date) AS date", *aggregates).drop("_ranges")
+
+
 def match_selections(df: DataFrame, selections: Selections) -> DataFrame:
     """Repeat each row for every saved selection that it passes, with that ``filter_id``.
 

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from menumood.llm.arrays import Ragged, bounds_of, portions, ranks, text_chunks
 from menumood.llm.corpus import texts
@@ -59,6 +60,40 @@ def find_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return texts(docs).mapInArrow(search, _RESULT)
 
 
+def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The rows with a ``text`` that has the words of ``collapsed``, but keeps its own layout.
+
+    A dropped word takes the white space before it along, and no other byte changes. So lines and
+    indentation survive, and a text without runs stays as it is, even a null or blank one. Texts of
+    any length are searched whole. All rows and other columns pass through, whatever their names.
+    """
+
+    @F.arrow_udf("binary")
+    def cut_out(written: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": written.fill_null(b"")})], _CHUNK_BYTES)
+        kept = pa.concat_arrays([_without_repeats(chunk["text"], min_words) for chunk in chunks])
+        return pc.if_else(written.is_valid(), kept, None)
+
+    return docs.withColumn("text", cut_out(F.col("text").cast("binary")).cast("string"))
+
+
+def _without_repeats(written: pa.Array, min_words: int) -> pa.Array:
+    """Every text without the bytes from the end of a run's first period to the end of that run."""
+    found = spaced_words(written)
+    symbols = spellings(found).to_binary().dictionary_encode().indices.to_numpy()
+    rows, starts, lengths, periods = maximal_runs(Ragged(symbols, found.bounds), min_words)
+    data = np.frombuffer(b"".join(written.to_pylist()), np.uint8)
+    # Words were found with a space before every text, which ``data`` does not have.
+    ends, before_run = found.starts + found.lengths, found.bounds[rows] + starts - 1
+    opened, closed = (
+        np.bincount(ends[before_run + reach] - rows - 1, minlength=len(data) + 1)
+        for reach in (periods, lengths)
+    )
+    kept = np.cumsum(opened - closed)[:-1] == 0
+    text_bounds = bounds_of(pc.binary_length(written).to_numpy())
+    return Ragged(data[kept], bounds_of(kept)[text_bounds]).to_binary()
+
+
 def maximal_runs(symbols: Ragged, min_length: int) -> tuple[np.ndarray, ...]:
     """The row, start, length and period of all runs in rows of symbols, in that order."""
     count = len(symbols.sizes())

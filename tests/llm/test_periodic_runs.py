@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from menumood.llm.extensions import COVER, MODULUS, CommonExtensions
-from menumood.llm.periodic_runs import find_runs
+from menumood.llm.periodic_runs import find_runs, remove_repeats
 from tests.llm.samples import ODD_ROWS, every_run, prose, without_repeats
 from tests.support import assert_same_rows
 
@@ -73,3 +73,37 @@ def test_very_long_texts_and_periods_are_searched_whole(frame):
         (1, 300_000, [(0, 300_000, 1)], "la"),
         (2, 200_002, [(1, 200_000, 100_000)], f"x {half} y"),
     ]
+
+
+def plain_removal(text):
+    if text is None:
+        return None
+    spaced = re.findall(r"[ \t-\r]*[^ \t-\r]+", text)
+    runs = every_run(re.findall(r"[^ \t-\r]+", text), 12)
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    kept = "".join(word for i, word in enumerate(spaced) if i not in dropped)
+    return kept + text[sum(map(len, spaced)) :]
+
+
+def test_removing_repeats_keeps_the_layout_and_all_other_columns(frame):
+    pick = random.Random(5)
+
+    def stuck():
+        parts = (pick.choices(["a", "é", "🌮"], k=pick.randint(1, 4)) for _ in range(4))
+        words = [word for part in parts for word in part * pick.randint(1, 7)]
+        return "".join(word + pick.choice([" ", "\n", "\r\n\t"]) for word in ["", *words])
+
+    rows = [*((i, stuck()) for i in range(200)), *ODD_ROWS]
+    expected = [(doc_id, plain_removal(text)) for doc_id, text in rows]
+    assert 10 < len(set(rows) & set(expected)) < 100
+    half = prose(1, 100_000)
+    cleaned = remove_repeats(frame([*rows, (-1, f"x\n{half}\n{half}\n\ny")]))
+    assert cleaned.columns == frame([]).columns
+    found = cleaned.select("doc_id", "text").collect()
+    assert_same_rows(found, [*expected, (-1, f"x\n{half}\n\ny")])
+
+
+def test_tables_without_words_lose_nothing(frame):
+    assert remove_repeats(frame([])).collect() == []
+    blank = remove_repeats(frame(ODD_ROWS[:3])).select("doc_id", "text")
+    assert_same_rows(blank.collect(), ODD_ROWS[:3])

@@ -56,12 +56,14 @@ def fill_in_middle(
     percent: int = 90,
     spm_percent: int = 20,
     sentinels: Sentinels = Sentinels(),
+    whole_lines: bool = False,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n`` code points, ``form``, ``output`` and its ``output_sha256``.
 
     ``percent`` of the documents are cut at two places, after ``prefix_chars`` and ``middle_chars``
     more code points. ``spm_percent`` of these take the form ``spm`` (suffix, prefix, middle) and
     the others ``psm``, with a sentinel before each part. Use another ``seed`` for every epoch.
+    With ``whole_lines``, as for source code, the middle grows to the lines in which its cuts fall.
 
     All other documents are ``plain``: unchanged, with null cuts. So is one that is empty, holds a
     sentinel or has no id. A null text counts as empty, a text of any length is cut whole, and
@@ -79,7 +81,7 @@ def fill_in_middle(
             yield written.append_column("output_sha256", table.digests())
 
     drawn = _drawn(texts(docs), seed, percent, spm_percent, sentinels)
-    return drawn.mapInArrow(rearrange, _EXAMPLES)
+    return (_widened_to_lines(drawn) if whole_lines else drawn).mapInArrow(rearrange, _EXAMPLES)
 
 
 def restore(examples: DataFrame, sentinels: Sentinels = Sentinels()) -> DataFrame:
@@ -132,6 +134,15 @@ def _drawn(
     )
 
 
+def _widened_to_lines(drawn: DataFrame) -> DataFrame:
+    """Move the first cut back to the start of its line, and the second past the next line feed."""
+    feed = literal("\n")
+    start = f"prefix_chars - length(substring_index(left(text, int(prefix_chars)), {feed}, -1))"
+    end = f"coalesce(nullif(locate({feed}, text, int(prefix_chars + middle_chars) + 1), 0), n)"
+    cuts = {"prefix_chars": start, "middle_chars": f"{end} - ({start})"}
+    return drawn.withColumns({name: F.expr(cut) for name, cut in cuts.items()})
+
+
 def _form_numbers(forms: pa.Array) -> np.ndarray:
     """Each form's place in ``FORMS``: 0 is plain, and -1 unknown."""
     return pc.index_in(forms, pa.array(list(FORMS), forms.type)).fill_null(-1).to_numpy()

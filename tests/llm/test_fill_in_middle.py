@@ -49,6 +49,21 @@ def test_outputs_hold_the_parts_in_the_order_of_their_form(frame):
             assert row.output == "".join(parts[letter] for letter in row.form)
 
 
+def test_a_middle_of_whole_lines_holds_the_drawn_one(frame):
+    rows = [*tricky_rows(600), *((-10 - i, prose(i, 40).replace(" ", "\n")) for i in range(50))]
+    docs, texts = frame([*rows, *ODD_ROWS]), dict([*rows, *ODD_ROWS])
+    drawn = {row.doc_id: row for row in fill_in_middle(docs).collect()}
+    for row in restore(fill_in_middle(docs, whole_lines=True)).collect():
+        text, free, cuts = texts[row.doc_id] or "", drawn[row.doc_id], (None, None)
+        if free.form != "plain":
+            start = text.rfind("\n", 0, free.prefix_chars) + 1
+            end = text.find("\n", free.prefix_chars + free.middle_chars) + 1 or len(text)
+            cuts = start, end - start
+            assert row.output.endswith(f"<M>{text[start:end]}")
+        assert (row.form, row.prefix_chars, row.middle_chars) == (free.form, *cuts)
+        assert row.restored == text
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(frame):
     docs = frame((i, prose(i, 30)) for i in range(40))
     first = fill_in_middle(docs).collect()

@@ -35,7 +35,8 @@ TYPES_FILE = "_column_types.json"
 
 # A restaurant has nearly always one type, so this order keeps together the rows of both.
 CLUSTERING = ("restaurant_type", "restaurant_id", "meal_type", "has_promotion", "date")
-# Readers skip row groups by their ranges, dictionaries and Bloom filters, and pages by theirs.
+# Readers skip row groups and pages by their ranges. Within its range, a row group is skipped by its
+# dictionary; Parquet writes the Bloom filter only where the ids are too varied to have one.
 SKIPPING_OPTIONS = {
     "parquet.block.size": 32 * 2**20,
     "parquet.page.row.count.limit": 2048,

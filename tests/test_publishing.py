@@ -7,7 +7,7 @@ from menumood.cli import main
 from menumood.jobs import publishing
 from menumood.operators.sentiment import score_posts
 from menumood.sources import files
-from menumood.sources.enriched import read_version
+from menumood.sources.enriched import SKIPPING_OPTIONS, read_version
 from menumood.sources.versions import Versions
 from tests.samples import day, post, sale, write_settings
 from tests.support import assert_same_rows
@@ -125,6 +125,25 @@ def test_a_filtered_view_leaves_most_rows_unread(spark, tmp_path):
         assert_same_rows(clustered.collect(), plain.collect())
 
 
+@pytest.mark.parametrize(
+    ("rows_each", "bloom_filter", "skipped"),
+    [(100, False, True), (1, True, True), (1, False, False)],
+    ids=["dictionary", "Bloom filter", "neither"],
+)
+def test_a_restaurant_within_the_range_of_others_costs_none_of_their_rows(
+    spark, tmp_path, monkeypatch, rows_each, bloom_filter, skipped
+):
+    if not bloom_filter:
+        for option in [name for name in SKIPPING_OPTIONS if "bloom" in name]:
+            monkeypatch.delitem(SKIPPING_OPTIONS, option)
+    even_ids = f"id DIV {rows_each} * 2 AS restaurant_id"
+    rows = spark.range(20_000).selectExpr("DATE '2024-01-01' AS date", even_ids)
+    write_enriched(rows, str(tmp_path), "published")
+    stored = read_enriched(spark, str(tmp_path), "published")
+    assert (rows_read(filtered_view(stored, Selection(restaurant_id=11))) == 0) == skipped
+    assert filtered_view(stored, Selection(restaurant_id=12)).count() == rows_each
+
+
 def test_the_commands_publish_and_list_versions(spark, delivered, tmp_path, capsys):
     sales = {"a.csv": "date,actual_selling_price,quantity_sold\n2024-01-01,2,3\n"}
     config = delivered(sales, {"a.csv": "date,post_text\n"})

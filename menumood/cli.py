@@ -87,8 +87,16 @@ def trailing(spark: SparkSession, args: Arguments) -> None:
     kpis.run_trailing_kpis(spark, folder, args.windows)
 
 
+def summarise(spark: SparkSession, args: Arguments) -> None:
+    """Like "trailing", but add the configured input files to the summary as one numbered run."""
+    check_windows(args.windows)
+    folder = f"{args.config.reports}/kpis"
+    kpis.run_delivery(spark, args.config, args.run, folder)
+    kpis.run_trailing_kpis(spark, folder, args.windows)
+
+
 def show_kpis(spark: SparkSession, args: Arguments) -> None:
-    """Show the headline figures of the given choices, from the summary that "trailing" stored."""
+    """Show the headline figures of the given choices, from the stored summary."""
     kpis.stored_kpis(spark, f"{args.config.reports}/kpis", _selection(args)).show()
 
 
@@ -206,8 +214,10 @@ def _parser() -> argparse.ArgumentParser:
     for options in (command("dashboard", build_dashboard), command("reconcile", reconcile)):
         options.add_argument("--horizon", type=int, default=DEFAULT_HORIZON, help="days ahead")
 
-    options = command("trailing", trailing)
-    options.add_argument("--windows", type=int, nargs="+", default=DEFAULT_WINDOWS, help="in days")
+    adding = command("summarise", summarise)
+    adding.add_argument("--run", type=int, required=True, help="number of this delivery")
+    for options in (command("trailing", trailing), adding):
+        options.add_argument("--windows", type=int, nargs="+", default=DEFAULT_WINDOWS, help="days")
     _add_choices(command("kpis", show_kpis))
 
     options = command("export", export)

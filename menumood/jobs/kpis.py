@@ -1,13 +1,29 @@
-"""Headline figures from a stored summary, so that no question reads the records again."""
+"""Headline figures from a stored summary, so that no question reads the records again.
 
+A summary is either replaced from the whole enriched table, or grows delivery by delivery. Its cells
+can be merged, so a delivery only adds its own and rewrites none, however late its rows are.
+"""
+
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from menumood.config import Config
+from menumood.jobs.ingestion import ingest_inputs
 from menumood.operators import kpi_summary
+from menumood.operators.cleaning import clean_sales
+from menumood.operators.enrichment import attach_sentiment
+from menumood.operators.grouping import totals
 from menumood.operators.selections import MATCHED_COLUMNS, Selection, filtered_view
+from menumood.operators.sentiment import daily_post_totals, score_posts, social_from_totals
 from menumood.schemas import MEASURES, require_columns
+from menumood.sources import files
+from menumood.sources.lexicon import read_lexicon
 from menumood.sources.tables import write_table
+from menumood.sources.versions import Version, Versions
+
+log = logging.getLogger(__name__)
 
 COLUMNS = (*MATCHED_COLUMNS, "menu_item_name", *MEASURES, "sentiment")
 
@@ -15,6 +31,8 @@ COLUMNS = (*MATCHED_COLUMNS, "menu_item_name", *MEASURES, "sentiment")
 def store_summary(enriched: DataFrame, folder: str) -> DataFrame:
     """Replace the ``item_codes`` and the ``summary`` under ``folder``, and return the summary."""
     require_columns(enriched, COLUMNS)
+    if Versions(enriched.sparkSession, folder).published():
+        raise ValueError(f"the summary in {folder} grows by deliveries; use another folder")
     records = enriched.select(*COLUMNS)
     codes = write_table(kpi_summary.item_codes(records), f"{folder}/item_codes")
     # In order of the days, a date range reads only its own part of each file.
@@ -22,10 +40,56 @@ def store_summary(enriched: DataFrame, folder: str) -> DataFrame:
     return write_table(cells, f"{folder}/summary")
 
 
+def add_delivery(run: int, sales: DataFrame, scored: DataFrame, folder: str) -> None:
+    """Add the sales and ``scored`` posts of delivery ``run`` to the summary under ``folder``.
+
+    Of earlier deliveries only the item codes are read. New codes, cells and post totals are
+    published together, so a stopped run leaves the figures as they were and can be restarted.
+    Submitting a finished run again changes nothing; any other must have a higher number.
+    """
+    spark = sales.sparkSession
+    if files.exists(spark, f"{folder}/summary"):
+        raise ValueError(f"the summary in {folder} is of a whole table; use another folder")
+    deliveries = Versions(spark, folder)
+    earlier = deliveries.published()
+    if any(version.number == run for version in earlier):
+        log.info("Run %d has already been summarised", run)
+        return
+    draft, records = deliveries.draft(run), clean_sales(sales)
+    require_columns(records, [*MATCHED_COLUMNS, "menu_item_name"])
+    known = _delivered(spark, earlier, "item_codes") if earlier else None
+    write_table(kpi_summary.item_codes(records, known), f"{draft.folder}/item_codes")
+    cells = kpi_summary.sales_cells(records, _delivered(spark, [*earlier, draft], "item_codes"))
+    write_table(cells.sortWithinPartitions("date"), f"{draft.folder}/summary")
+    write_table(daily_post_totals(scored), f"{draft.folder}/post_totals")
+    deliveries.publish(draft)
+    log.info("Added run %d to the summary in %s", run, folder)
+
+
+def run_delivery(spark: SparkSession, config: Config, run: int, folder: str) -> None:
+    """``add_delivery`` of the configured CSV files."""
+    sales, posts = ingest_inputs(spark, config)
+    scored = score_posts(posts, read_lexicon(spark, config.lexicon), config.match_phrases)
+    add_delivery(run, sales, scored, folder)
+
+
+def _delivered(spark: SparkSession, deliveries: Sequence[Version], table: str) -> DataFrame:
+    return spark.read.parquet(*(f"{version.folder}/{table}" for version in deliveries))
+
+
+def read_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells under ``folder``. Those of deliveries get the sentiment of all posts so far."""
+    deliveries = Versions(spark, folder).published()
+    if not deliveries:
+        return spark.read.parquet(f"{folder}/summary")
+    posts = _delivered(spark, deliveries, "post_totals")
+    social = social_from_totals(totals(posts, ["date"], *posts.drop("date").columns))
+    return attach_sentiment(_delivered(spark, deliveries, "summary"), social).drop("num_posts")
+
+
 def stored_kpis(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
     """The headline figures of any date range and choices, from the summary alone."""
-    cells = filtered_view(spark.read.parquet(f"{folder}/summary"), selection)
-    return kpi_summary.summary_kpis(cells)
+    return kpi_summary.summary_kpis(filtered_view(read_summary(spark, folder), selection))
 
 
 def run_trailing_kpis(
@@ -36,7 +100,7 @@ def run_trailing_kpis(
     It has the figures of every trailing window of the given lengths up to the last day with
     sales, in the ``scope`` of ``all`` records and of each ``restaurant``.
     """
-    cells = spark.read.parquet(f"{folder}/summary")
+    cells = read_summary(spark, folder)
     last_day = cells.selectExpr("max(date)").first()[0]
     overall = kpi_summary.trailing_kpis(cells, (), windows, last_day)
     each = kpi_summary.trailing_kpis(cells, ["restaurant_id"], windows, last_day)

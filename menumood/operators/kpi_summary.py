@@ -39,28 +39,38 @@ _MERGING = (
 )
 
 
-def item_codes(sales: DataFrame) -> DataFrame:
+def item_codes(sales: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """A ``code`` from 0 for every ``menu_item_name``.
 
     Items are numbered by their first day, so those that are on sale together share few words.
+    Given the ``earlier`` codes, only new items get one, after those, so stored bitmaps stay valid.
     """
     first = "struct(min(date), menu_item_name) AS arrival"
     items = summarize(known(sales, "menu_item_name"), ["menu_item_name"], first)
-    return running_totals(items, (), "arrival", "1").selectExpr("menu_item_name", "before AS code")
+    code = "before AS code"
+    if earlier is not None:
+        items = items.join(earlier, "menu_item_name", "left_anti")
+        code = f"{earlier.count()} + {code}"
+    return running_totals(items, (), "arrival", "1").selectExpr("menu_item_name", code)
 
 
-def summary_cells(enriched: DataFrame, codes: DataFrame) -> DataFrame:
+def sales_cells(sales: DataFrame, codes: DataFrame, *also: str) -> DataFrame:
     """Sums and item ``bits`` per day, value of the filters and ``word``; null for unnamed items."""
     return summarize(
-        lookup_join(enriched, codes, ["menu_item_name"], "left"),
+        lookup_join(sales, codes, ["menu_item_name"], "left"),
         [*MATCHED_COLUMNS, f"code DIV {WORD_BITS} AS word"],
         f"bit_or(shiftleft(1L, int(code % {WORD_BITS}))) AS bits",
         "count(*) AS records",
         *sums("sales", "quantity_sold"),
-        "max(sentiment) AS sentiment",
+        *also,
     )
 
 
+def summary_cells(enriched: DataFrame, codes: DataFrame) -> DataFrame:
+    """``sales_cells`` of enriched rows, with the ``sentiment`` that all rows of a day share."""
+    return sales_cells(enriched, codes, "max(sentiment) AS sentiment")
+
+
 def _merged(cells: DataFrame, keys: Keys) -> DataFrame:
     """Coarser cells of the same form."""
     return summarize(cells, [*keys, "word"], *_MERGING)

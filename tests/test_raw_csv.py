@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from menumood.jobs.ingestion import ingest
 from menumood.schemas import POST_FIELDS, SALE_FIELDS
+from menumood.session import with_settings
 from menumood.sources import raw_csv
 from tests import brute_force
 from tests.samples import write_files
@@ -111,6 +113,42 @@ def test_one_large_file_is_typed_and_written_by_all_tasks(spark, tmp_path, monke
     assert len({row[-1] for row in rows if row.file_name == "large.csv"}) == 4
 
 
+def test_the_records_of_one_large_file_are_found_by_all_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_csv, "SMALL_FILE_BYTES", 1000)
+    content = 'date,post_text\n0,"two\nlines"\n' + '1,"a, ""b"""\n2,12"\n' * 20_000
+    records = raw_csv.open_files(spark, write_files(tmp_path, {"a.csv": content})).records
+    per_task = Counter(row[0] for row in records.selectExpr("spark_partition_id()").collect())
+    assert per_task.total() == 40_001 and max(per_task.values()) < 10_100
+    assert "Exchange" not in records._jdf.queryExecution().executedPlan().toString()
+
+
+def test_split_files_give_the_records_of_whole_ones(spark, tmp_path, monkeypatch):
+    pick, signs = random.Random(2), [*'aé ,,"""\n\n', '""', ',"', "\r\n"]
+    files = {
+        f"{number}.csv": pick.choice(["", "\ufeff", "\r\n" * 200])
+        + pick.choice(["date,post_text\n", 'date,post_text,"' + "note\n" * 100 + '"\r\n'])
+        + "".join(pick.choices(signs, k=600))
+        for number in range(12)
+    }
+    files["a b+c%20é[1].csv"] = 'date,post_text\n1,"' + "no quote\n\n" * 100 + '"\n\r2,"\n3,x'
+    folder = write_files(tmp_path, files)
+    (tmp_path / "latin.csv").write_bytes(b"date,post_text\n" + b'1,"caf\xe9\n"\n' * 100)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(files["0.csv"].encode(), 0))
+
+    def read(session):
+        records = raw_csv.read_records(session, folder, POST_FIELDS).collect()
+        return [record if record.rejected_record is None else record[:1] for record in records]
+
+    whole = read(spark)
+    monkeypatch.setattr(raw_csv, "SMALL_FILE_BYTES", 300)
+    settings = {
+        "spark.sql.shuffle.partitions": 100,
+        "spark.sql.files.maxPartitionNum": 4,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
+    assert_same_rows(read(with_settings(spark, settings)), whole)
+
+
 def test_finding_the_header_of_a_large_file_does_not_read_it_to_its_end(spark, tmp_path):
     lines = random.Random(0).randbytes(15_000_000).hex("\n", 2000)
     (tmp_path / "cut off.csv.gz").write_bytes(gzip.compress(f"date,x\n{lines}".encode(), 1)[:-999])

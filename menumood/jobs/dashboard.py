@@ -37,6 +37,7 @@ from menumood.operators.selections import (
 )
 from menumood.operators.series import packed_series
 from menumood.schemas import FACTORS, SALE_FIELDS, require_columns
+from menumood.session import with_settings
 from menumood.sources.enriched import parsed_once, read_enriched
 from menumood.sources.tables import write_table
 from menumood.workspace import checkpoint, checkpoint_measured, side_by_side
@@ -45,6 +46,14 @@ log = logging.getLogger(__name__)
 
 COLUMNS = (*SALE_FIELDS, "sales", "sentiment", "num_posts")
 LOGGED_SELECTIONS = 100
+# A task writes each row straight to its extract. Once it has this many open, it sorts the rest.
+MAX_OPEN_EXTRACTS = 64
+# Every open extract holds a row group in memory, so these are small.
+EXTRACT_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": 4 * 2**20,
+    "partitionOverwriteMode": "static",
+}
 
 _SOCIAL = ("max(sentiment) AS sentiment", "max(num_posts) AS num_posts")
 
@@ -238,10 +247,10 @@ def run_export(
     One selection's rows can be read alone from ``rows/filter_id=N``. The table ``counts`` has the
     number of ``records`` of every selection, also of one without any. Returns both tables.
     """
-    enriched = with_calendar(_read(spark, enriched_path, file_format)).drop(*KEYS)
+    unsorted = with_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": MAX_OPEN_EXTRACTS})
+    enriched = with_calendar(_read(unsorted, enriched_path, file_format)).drop(*KEYS)
     matched, path = match_selections(enriched, selections), f"{output}/rows"
-    writer = matched.write.partitionBy(*KEYS).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
+    matched.write.partitionBy(*KEYS).options(**EXTRACT_OPTIONS).parquet(path, mode="overwrite")
     rows = spark.read.schema(matched.schema).parquet(path)
     ones = for_every_selection(rows.selectExpr(*KEYS, "1 AS records"), selections)
     counts = write_table(totals(ones, KEYS, "records"), f"{output}/counts")

@@ -20,6 +20,7 @@ from menumood.jobs.ingestion import ingest
 from menumood.operators.grouping import summarize, sums
 from menumood.operators.quality import nulls_in_row
 from menumood.schemas import SALE_FIELDS
+from menumood.session import with_settings
 from menumood.sources import files
 from menumood.sources.raw_csv import file_name
 from menumood.streaming.batches import start
@@ -35,6 +36,21 @@ _TABLES = {
 }
 # A listing's own ``path`` is not escaped, unlike a URI.
 _NAME_IN_PATH = "substring_index(path, '/', -1) AS file_name"
+# Spark's own estimate of 4 MB would give a task only a few dozen of the small files that land.
+_OPEN_COST_BYTES = 128 * 2**10
+
+
+def _for_many_files(spark: SparkSession) -> SparkSession:
+    """A session whose tasks each look up and read many files.
+
+    Given a list of paths, Spark would start a task for each, and every task reports to the driver.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+    }
+    return with_settings(spark, settings)
 
 
 def _record_findings(records: DataFrame) -> DataFrame:
@@ -86,7 +102,9 @@ def _untaken(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """The ``file_name`` of every landed file that the audit lacks; an empty one has no ``path``."""
     listing = spark.read.format("binaryFile").load(landing)
     every_file = files.input_files(listing).selectExpr(file_name("uri"), "NULL AS path")
-    both = listing.selectExpr(_NAME_IN_PATH, "path").union(every_file)
+    # No content is read, so the number of tasks need not grow with the folder.
+    filled = listing.selectExpr(_NAME_IN_PATH, "path")
+    both = filled.coalesce(spark.sparkContext.defaultParallelism).union(every_file)
     return checkpoint(_not_in(summarize(both, ["file_name"], "max(path) AS path"), output, "audit"))
 
 
@@ -131,6 +149,7 @@ def start_file_audit(
     Spark remembers the names of all files up to ``max_file_age`` older than the newest, and
     ignores older ones. Lower it only if no file is moved in with an old timestamp.
     """
+    caller, spark = spark, _for_many_files(spark)
 
     def write_batch(batch: DataFrame, number: int) -> None:
         # Beside a file whose name looks like a glob pattern, Spark brings the others twice.
@@ -153,7 +172,9 @@ def start_file_audit(
     _sweep(untaken, backlog, output, files_per_batch)
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=max_file_age)
-    return start(reader.load(landing).select("path"), write_batch, output, interval)
+    # A join belongs to the session of its left side, so the query is among the caller's streams.
+    landed = caller.range(1).hint("broadcast").crossJoin(reader.load(landing))
+    return start(landed.select("path"), write_batch, output, interval)
 
 
 def read_file_audit(spark: SparkSession, output: str) -> DataFrame:

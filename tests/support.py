@@ -1,11 +1,14 @@
 """Comparing results."""
 
 import math
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from menumood.schemas import TABLES
 
@@ -57,3 +60,22 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the sums of some of Spark's metrics over the stages that ran within it."""
+    context, sums = spark.sparkContext._jsc.sc(), Counter()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return (newest_first.apply(place) for place in range(newest_first.size()))
+
+    last_before = next((stage.stageId() for stage in stages()), -1)
+    yield sums
+    for stage in stages():
+        if stage.stageId() <= last_before:
+            break
+        sums.update(tasks=stage.numCompleteTasks(), shuffled_rows=stage.shuffleWriteRecords())

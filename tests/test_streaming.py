@@ -14,7 +14,7 @@ from menumood.plans.dataset import Dataset
 from menumood.schemas import SALE_FIELDS
 from menumood.streaming import batches, enrichment, file_audit, totals
 from tests.samples import write_files
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, measured
 
 
 @pytest.fixture
@@ -207,3 +207,16 @@ def test_a_stop_while_taking_filled_files_repeats_no_record(spark, tmp_path, out
     once = dict.fromkeys(names, 1)
     assert sizes == [2, 2, 1]
     assert audited_and_stored(spark, output) == (once, once)
+
+
+def test_the_audit_takes_no_task_per_file(spark, tmp_path, output):
+    # Made-up files with one sale each.
+    names, sale = [f"{n}.csv" for n in range(400)], "date,quantity_sold\n2024-01-01,1\n"
+    landing = write_files(tmp_path / "landing", dict.fromkeys(names, sale))
+    with measured(spark) as work:
+        query = file_audit.start_file_audit(spark, landing, output)
+        assert query.id in [active.id for active in spark.streams.active]
+        query.awaitTermination()
+    once = dict.fromkeys(names, 1)
+    assert audited_and_stored(spark, output) == (once, once)
+    assert 0 < work["tasks"] < len(names) / 2

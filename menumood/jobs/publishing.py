@@ -1,7 +1,8 @@
 """Publishing the enriched table delivery by delivery, in whole versions only.
 
 Where ``incremental`` rewrites the touched days in place, this job writes every version anew. That
-costs more, and in return no reader ever sees a run half applied.
+costs more, and in return no reader ever sees a run half applied. Earlier rows are copied in the
+order they have and only the delivery is sorted, until the deliveries make up a share of the table.
 """
 
 import logging
@@ -14,6 +15,7 @@ from menumood.operators.cleaning import clean_sales
 from menumood.operators.enrichment import attach_sentiment
 from menumood.operators.grouping import totals
 from menumood.operators.sentiment import daily_post_totals, score_posts, social_from_totals
+from menumood.sources import files
 from menumood.sources.enriched import read_version, write_version
 from menumood.sources.lexicon import read_lexicon
 from menumood.sources.tables import write_table
@@ -21,6 +23,32 @@ from menumood.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
 
+# A view may have to read all of a small delivery. Beyond this share, all rows are sorted together.
+MAX_APPENDED_SHARE = 0.2
+# In a version, the number of sales delivered since all rows were last sorted together.
+APPENDED_FILE = "_appended"
+
+
+def _appended(spark: SparkSession, version: Version) -> int:
+    path = f"{version.folder}/{APPENDED_FILE}"
+    return int(files.read_text(spark, path)) if files.exists(spark, path) else 0
+
+
+def _write_extended(current: Version, rows: DataFrame, social: DataFrame, draft: Version) -> None:
+    """Write the rows of ``current`` and the new ``rows``, all with the sentiment of ``social``."""
+    spark = social.sparkSession
+    earlier, new = read_version(spark, current), rows.count()
+    carried, added = (
+        attach_sentiment(old.unionByName(delivered, allowMissingColumns=True), social)
+        for old, delivered in ((earlier, rows.limit(0)), (earlier.limit(0), rows))
+    )
+    appended = _appended(spark, current) + new
+    if appended > MAX_APPENDED_SHARE * (earlier.count() + new):
+        write_version(carried.union(added), draft)
+    else:
+        files.write_text(spark, f"{draft.folder}/{APPENDED_FILE}", str(appended))
+        write_version(added, draft, carried)
+
 
 def draft_delivery(run: int, sales: DataFrame, scored: DataFrame, table: Versions) -> Version:
     """Write, without publishing it, the current version plus some sales and ``scored`` posts.
@@ -28,14 +56,16 @@ def draft_delivery(run: int, sales: DataFrame, scored: DataFrame, table: Version
     A version also holds the posts' sums per day, so that a late post can change the sentiment of
     earlier sales. A draft builds only on what is published, so a stopped one leaves no trace.
     """
-    draft = table.draft(run)
+    draft, current = table.draft(run), max(table.published(), default=None)
     rows, post_totals = clean_sales(sales), daily_post_totals(scored)
-    for current in table.published()[-1:]:
-        rows = read_version(table.spark, current).unionByName(rows, allowMissingColumns=True)
+    if current:
         both = table.spark.read.parquet(f"{current.folder}/post_totals").union(post_totals)
         post_totals = totals(both, ["date"], *both.drop("date").columns)
     social = social_from_totals(write_table(post_totals, f"{draft.folder}/post_totals"))
-    write_version(attach_sentiment(rows, social), draft)
+    if current:
+        _write_extended(current, rows, social, draft)
+    else:
+        write_version(attach_sentiment(rows, social), draft)
     return draft
 
 

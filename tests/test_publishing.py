@@ -10,7 +10,7 @@ from menumood.sources import files
 from menumood.sources.enriched import SKIPPING_OPTIONS, read_version
 from menumood.sources.versions import Versions
 from tests.samples import day, post, sale, write_settings
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, measured
 
 # Made-up deliveries: the second has a repeated sale and a late post, the third nothing new.
 SALES = {1: [sale(0), sale(1), sale(None)], 2: [sale(0), sale(2, None)], 3: []}
@@ -125,6 +125,36 @@ def test_a_filtered_view_leaves_most_rows_unread(spark, tmp_path):
         assert_same_rows(clustered.collect(), plain.collect())
 
 
+def test_earlier_rows_are_sorted_again_only_once_deliveries_add_up(spark, table, lexicon, versions):
+    def sales(first, last):
+        # Made-up sales in no useful order.
+        return spark.range(first, last).selectExpr(
+            "string(date_add(DATE '2024-01-01', int(id % 3))) AS date",
+            "pmod(xxhash64(id), 200) AS restaurant_id",
+            "2 AS actual_selling_price",
+            "id AS quantity_sold",
+            *(["'later' AS note"] if first else []),
+        )
+
+    def publish(run, first, last):
+        scored = score_posts(table("social_posts", POSTS[run]), lexicon)
+        with measured(spark) as work:
+            publishing.publish_delivery(run, sales(first, last), scored, versions)
+        return work["shuffled_rows"]
+
+    publish(1, 0, 100_000)
+    assert 15_000 <= publish(2, 100_000, 115_000) < 16_000
+    assert publish(3, 115_000, 130_000) >= 130_000
+    second = read_version(spark, versions.get(2))
+    both = sales(0, 100_000).unionByName(sales(100_000, 115_000), allowMissingColumns=True)
+    expected = enrich(both, table("social_posts", POSTS[1] + POSTS[2]), lexicon)
+    assert second.columns[-4:] == ["sales", "note", "sentiment", "num_posts"]
+    expected = expected.select(second.columns)
+    assert second.dtypes == expected.dtypes
+    assert second.count() == 115_000 and expected.exceptAll(second).isEmpty()
+    assert 0 < rows_read(filtered_view(second, Selection(restaurant_id=42))) < 115_000 / 4
+
+
 @pytest.mark.parametrize(
     ("rows_each", "bloom_filter", "skipped"),
     [(100, False, True), (1, True, True), (1, False, False)],
